@@ -1,0 +1,38 @@
+"""Reading input tables as streams."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+
+from vitalrisk.sources.files import Folder
+from vitalrisk.sources.outputs import new_version, sealed_versions
+from vitalrisk.sources.tables import SCHEMAS, read_table, table_path
+
+MIN_BATCHES = 3
+MAX_FILES_PER_BATCH = 20_000
+
+
+def arrivals(input_dir: str, name: str, root: Folder) -> DataFrame:
+    """A table as a stream whose backlog is worked off in several batches.
+
+    A folder is read in place, and files added to it later are picked up. Spark cannot divide a
+    single file between batches, so such a table is first cut into pieces, once, under `root`.
+    """
+    path, table = table_path(input_dir, name), read_table(root.spark, input_dir, name)
+    if Folder(root.spark, path).is_file():
+        path = _in_pieces(table, root / "pieces" / name)
+        table = root.spark.read.schema(SCHEMAS[name]).parquet(path)
+    files = min(max(len(table.inputFiles()) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    reader = root.spark.readStream.schema(SCHEMAS[name])
+    return reader.option("maxFilesPerTrigger", files).parquet(path)
+
+
+def _in_pieces(table: DataFrame, root: Folder) -> str:
+    version = next(sealed_versions(root), None)
+    if version is None:
+        rows = math.ceil(table.count() / MIN_BATCHES)
+        with new_version(root) as version:
+            table.write.option("maxRecordsPerFile", rows).parquet((version / "rows").path)
+    return (version / "rows").path

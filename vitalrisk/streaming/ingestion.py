@@ -1,0 +1,69 @@
+"""Keeping the labelled records, and their scaler, current as they arrive."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from vitalrisk.operators import uploads
+from vitalrisk.operators.records import usable_rows
+from vitalrisk.operators.scaling import Scaler, scaler_stats
+from vitalrisk.runtime import concurrently
+from vitalrisk.sources.files import Folder
+from vitalrisk.sources.keyed_table import KeyedTable
+from vitalrisk.sources.models import save_scaler
+from vitalrisk.sources.outputs import new_version, output_folder, read_output, write_table
+from vitalrisk.sources.tables import SCHEMAS
+from vitalrisk.spec import CHECKUPS, VITALS
+from vitalrisk.streaming.arrivals import arrivals
+from vitalrisk.streaming.sinks import for_each_batch
+
+
+def latest_records(root: Folder) -> KeyedTable:
+    """The table that `stream_upload_upsert` keeps: each record's latest valid version."""
+    schema = StructType.fromDDL(uploads.VERSION_SCHEMA)
+    return KeyedTable(root / "records", schema, ["record_id"], precedence=uploads.VERSION)
+
+
+def quarantined_uploads(root: Folder) -> KeyedTable:
+    """The uploads that `stream_upload_upsert` rejected, with the reason in `status`."""
+    schema = StructType.fromDDL(f"{SCHEMAS['checkup_uploads']}, status string")
+    return KeyedTable(root / "quarantine", schema, ["upload_id"])
+
+
+def stream_upload_upsert(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Validate arriving uploads, and keep `latest_records` and `quarantined_uploads` current.
+
+    The table itself lets the newest version win, so a batch needs no state and reads no old rows.
+    """
+    root = output_folder(spark, output_dir, "stream_upload_upsert")
+    records, quarantine = latest_records(root), quarantined_uploads(root)
+
+    def upsert(batch: DataFrame) -> None:
+        accept = partial(records.upsert, uploads.winning_versions(batch))
+        concurrently(spark, [accept, partial(quarantine.upsert, uploads.rejected_uploads(batch))])
+
+    for_each_batch(arrivals(input_dir, "checkup_uploads", root), root, upsert)
+    return records.read().drop("sent_at")
+
+
+def stream_scaler_stats(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the scaler equal to a fit over all checkups so far, without reading old ones again.
+
+    After each batch, `stats` and `scaler.json` are published as a new version of the outputs.
+    """
+    root = output_folder(spark, output_dir, "stream_scaler_stats")
+
+    def publish(stats: DataFrame) -> None:
+        with new_version(root) as folder:
+            save_scaler(Scaler.from_stats(write_table(stats, folder / "stats"), CHECKUPS), folder)
+
+    usable = usable_rows(arrivals(input_dir, "checkups", root), CHECKUPS)
+    for_each_batch(scaler_stats(usable, VITALS), root, publish, "complete")
+    return read_output(spark, root.path, "stats")

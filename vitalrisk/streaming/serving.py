@@ -1,0 +1,50 @@
+"""Scoring requests as they arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vitalrisk.functions.values import utc_day
+from vitalrisk.operators import requests
+from vitalrisk.sources import models
+from vitalrisk.sources.outputs import output_folder
+from vitalrisk.spec import VITALS
+from vitalrisk.streaming.arrivals import arrivals
+from vitalrisk.streaming.sinks import append_rows, keep_current
+
+RISK_COUNTS = ("n_low", "n_moderate", "n_high")
+
+
+def score_stream(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    model_name: str = models.CURRENT,
+) -> DataFrame:
+    """Score each arriving request exactly once, as `score_records` would, into `results`."""
+    root = output_folder(spark, output_dir, "score_stream")
+    model = models.stored_model(spark, input_dir, model_name)
+    bound = requests.bind_requests(arrivals(input_dir, "scoring_requests", root))
+    answered = requests.answer(requests.once_each(bound, *VITALS), model)
+    return append_rows(answered, root, "results")
+
+
+def stream_daily_risk_counts(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    model_name: str = models.CURRENT,
+) -> DataFrame:
+    """Keep `daily_counts` of predicted risk per clinic. A late request revises its own day."""
+    root = output_folder(spark, output_dir, "stream_daily_risk_counts")
+    model = models.stored_model(spark, input_dir, model_name)
+    bound = requests.bind_requests(arrivals(input_dir, "scoring_requests", root))
+    day = utc_day(F.coalesce("requested_at", "received_at")).alias("day")
+    key = ["clinic_id", "day"]
+    answered = requests.answer(requests.once_each(bound, "clinic_id", day, *VITALS), model, *key)
+    counts = answered.groupBy(*key).agg(
+        *[F.count_if(F.col("prediction") == c).alias(name) for c, name in enumerate(RISK_COUNTS)],
+        F.count_if(F.isnull("prediction")).alias("n_unscorable"),
+    )
+    return keep_current(counts, root, "daily_counts", key)

@@ -1,0 +1,65 @@
+"""Running a stream into a table, exactly once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from vitalrisk.sources.files import Folder
+from vitalrisk.sources.keyed_table import KeyedTable
+
+# State is never evicted, so it is kept on disk, and each batch uploads only its own changes.
+# A session that sets any of these itself keeps its own choice.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def append_rows(stream: DataFrame, root: Folder, name: str) -> DataFrame:
+    """Append new rows to the Parquet table `name`, and return that table."""
+    path = (root / name).path
+    _catch_up(stream.writeStream.format("parquet").option("path", path), root)
+    return root.spark.read.schema(stream.schema).parquet(path)
+
+
+def keep_current(aggregate: DataFrame, root: Folder, name: str, key: list[str]) -> DataFrame:
+    """Upsert the groups that each batch changes into the keyed table `name`, and return it."""
+    table = KeyedTable(root / name, aggregate.schema, key)
+    for_each_batch(aggregate, root, table.upsert, "update")
+    return table.read()
+
+
+def for_each_batch(
+    stream: DataFrame, root: Folder, write: Callable[[DataFrame], None], mode: str = "append"
+) -> None:
+    """Pass each batch to `write`, which sees the last batch again if a stop interrupted it."""
+    _catch_up(stream.writeStream.outputMode(mode).foreachBatch(lambda rows, _: write(rows)), root)
+
+
+def _catch_up(writer: DataStreamWriter, root: Folder) -> None:
+    writer = writer.option("checkpointLocation", (root / "checkpoint").path)
+    with _state_defaults(root.spark):
+        query = writer.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they need only hold until then."""
+    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_DEFAULTS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
