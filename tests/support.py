@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitalrisk.sources.tables import SCHEMAS
+from vitalrisk.spec import VITALS
 
 NAN, INF = math.nan, math.inf
 
@@ -43,6 +46,37 @@ def stored_rows(folder: str | Path, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
+def usable_matrix(folder: str | Path) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids, vitals and labels of the usable checkups, found without Spark."""
+    checkups = stored_rows(folder, "checkups")
+    x = np.array([[row[name] for name in VITALS] for row in checkups], dtype=float)
+    y = np.array([row["risk_level"] for row in checkups], dtype=float)
+    usable = np.isfinite(x).all(axis=1) & np.isin(y, [0, 1, 2])
+    return np.array([row["record_id"] for row in checkups])[usable], x[usable], y[usable].astype(int)
+
+
+def plain_forward(scaler: Mapping, tensors: Mapping, x: np.ndarray) -> np.ndarray:
+    """Log-probabilities by the written-out formula, one row per record. Weights may be complex."""
+    t = {name: np.asarray(value) for name, value in tensors.items()}
+    a = ((x - scaler["mean"]) / scaler["scale"]) @ t["w1"] + t["b1"]
+    a = a * (a.real > 0)
+    h = t["bn_gamma"] * (a - t["bn_mean"]) / np.sqrt(t["bn_var"] + 0.001) + t["bn_beta"]
+    g = h @ t["w2"] + t["b2"]
+    o = (g * (g.real > 0)) @ t["w3"] + t["b3"]
+    o = o - o.real.max(axis=1, keepdims=True)
+    return o - np.log(np.exp(o).sum(axis=1, keepdims=True))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):

@@ -14,19 +14,25 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _finite_test(name: str) -> str:
+def _finite_test(value: str) -> str:
     # Spark orders NaN above infinity, so two comparisons rule out all three special values.
-    return f"{quoted(name)} > double('-inf') AND {quoted(name)} < double('inf')"
+    return f"{value} > double('-inf') AND {value} < double('inf')"
 
 
 def all_finite(*names: str) -> Column:
     """True where none of the columns is null, NaN or infinite. Elsewhere false or null."""
-    return F.expr(" AND ".join(map(_finite_test, names)))
+    return F.expr(" AND ".join(_finite_test(quoted(name)) for name in names))
+
+
+def is_finite_list(name: str, length: int) -> Column:
+    """True where a list is exactly `length` finite numbers. Elsewhere false or null."""
+    elements = [_finite_test(f"get({quoted(name)}, {i})") for i in range(length)]
+    return F.expr(" AND ".join([f"size({quoted(name)}) = {length}", *elements]))
 
 
 def finite(name: str) -> Column:
     """The column with NaN and infinities turned to null, in its own type."""
-    return F.expr(f"CASE WHEN {_finite_test(name)} THEN {quoted(name)} END")
+    return F.expr(f"CASE WHEN {_finite_test(quoted(name))} THEN {quoted(name)} END")
 
 
 def doubles(names: Sequence[str]) -> Column:

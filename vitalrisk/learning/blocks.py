@@ -65,12 +65,11 @@ class Blocks:
         size = n_rows * len(spec.features) * np.dtype(dtype).itemsize
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = min(count, max(cores, math.ceil(size / TASK_BYTES)))
-        mean, scale = (np.array(stat)[:, None] for stat in (scaler.mean, scaler.scale))
         features, label = list(spec.features), spec.label
 
         def pack_block(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
             order = np.argsort(group["_lot"].to_numpy(), kind="stable")
-            z = (stack_columns(group.select(features).columns)[:, order] - mean) / scale
+            z = scaler.standardized(stack_columns(group.select(features).columns)[:, order])
             return pa.table(
                 {
                     "number": [key[1]],

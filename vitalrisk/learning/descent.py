@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from vitalrisk.learning.blocks import Block
-from vitalrisk.learning.network import NORM_EPSILON, PENALISED, Network, Shape, log_softmax
+from vitalrisk.learning.network import NORM_EPSILON, Network, Shape, log_softmax
 from vitalrisk.learning.settings import Settings
 
 # Adam's decay rates and epsilon, and the decay of batch normalisation's moving statistics.
@@ -79,12 +79,11 @@ class Epoch:
         """The block's features, labels and dropout masks, in this epoch's order."""
         generator = np.random.default_rng([self.settings.seed, self.number, block.number])
         order = generator.permutation(block.labels.size)
-        masks = [
-            generator.integers(2**16, size=(order.size, units), dtype=np.uint16)
-            >= int(rate * 2**16)
-            for units, rate in zip(self.settings.hidden_units, self.settings.dropout)
-        ]
-        return [block.features.T[order], block.labels[order], *masks]
+        masks = []
+        for units, rate in zip(self.settings.hidden_units, self.settings.dropout):
+            noise = generator.bit_generator.random_raw((order.size, math.ceil(units / 4)))
+            masks.append(noise.view(np.uint16)[:, :units] >= int(rate * 2**16))
+        return [block.features.T.take(order, axis=0), block.labels[order], *masks]
 
     def _descend(self, state: np.ndarray, rows: Sequence[np.ndarray], steps: int) -> np.ndarray:
         shape, batch = self.optimiser.shape, self.settings.batch_size
@@ -94,11 +93,11 @@ class Epoch:
         row_weights = self.class_weights.astype(np.float32)[labels]
         targets = labels[:, None] == np.arange(shape.classes)[:, None]
         log_p = np.empty(targets.shape, np.float32)
-        kernels = [tensors[name].reshape(len(labels), -1) for name in PENALISED]
+        kernels, kernel_slopes = state[0, :, shape.penalised], gradient[:, shape.penalised]
         squares = np.empty(labels.shape, np.float32)
         for step, start in enumerate(range(0, labels.shape[1], batch), steps + 1):
             at = slice(start, start + batch)
-            squares[:, at] = sum(np.vecdot(kernel, kernel) for kernel in kernels)[:, None]
+            squares[:, at] = np.vecdot(kernels, kernels)[:, None]
             log_p[..., at] = backpropagate(
                 tensors,
                 slopes,
@@ -108,6 +107,7 @@ class Epoch:
                 (first_mask[:, at], second_mask[:, at]),
                 self.settings,
             )
+            kernel_slopes += 2 * self.settings.l2 * kernels
             adam_step(state, gradient, self.rate, step)
         losses = -row_weights * np.take_along_axis(log_p, labels[:, None], axis=1)[:, 0]
         losses += self.settings.l2 * squares
@@ -127,8 +127,8 @@ def backpropagate(
     """Run one batch per copy in training mode and return its log-probabilities.
 
     `z` and the dropout `masks` are (copies, rows, units); the one-hot `targets` and the result are
-    (copies, classes, rows). The gradient of the weighted mean cross-entropy plus the penalty is
-    written to `slopes`, and the moving statistics in `t` are updated.
+    (copies, classes, rows). The gradient of the weighted mean cross-entropy is written to
+    `slopes`, and the moving statistics in `t` are updated.
     """
     n = z.shape[1]
     ones = np.ones((1, n), z.dtype)
@@ -167,6 +167,4 @@ def backpropagate(
     error *= first > 0
     slopes["w1"][:] = z.mT @ error
     slopes["b1"][:, None] = ones @ error
-    for name in PENALISED:
-        slopes[name] += 2 * settings.l2 * t[name]
     return log_p

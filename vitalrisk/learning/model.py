@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from vitalrisk.functions.batches import as_lists, stack_columns
 from vitalrisk.learning.network import Network
 from vitalrisk.operators.scaling import Scaler
-from vitalrisk.spec import TableSpec
 
 # Records with a larger reading are shrunk to this size. The softmax saturated long before.
 LARGEST_READING = 1e150
@@ -27,30 +22,18 @@ class RiskModel:
     network: Network
 
     @classmethod
-    def from_documents(cls, scaler: Mapping, tensors: Mapping, spec: TableSpec) -> RiskModel:
-        """Assemble a stored model, refusing one that does not fit the table's shape."""
-        fitted, width = Scaler.from_document(scaler), len(spec.features)
-        if len(fitted.mean) != width:
-            raise ValueError(f"the scaler has {len(fitted.mean)} features, expected {width}")
-        return cls(fitted, Network.from_tensors(tensors, width, spec.n_classes))
-
-    def probability(self, features: Sequence[str]) -> Column:
-        """A list of probabilities from the raw feature columns; null unless all are finite.
-
-        The forward pass runs as matrix products over Arrow batches. Written as column expressions,
-        it would be too large a method for the JVM to compile.
-        """
-        if len(features) != self.network.shape.features:
-            raise ValueError(f"the model takes {self.network.shape.features} features")
-        network = self.network
-        mean, scale = (np.array(stat)[:, None] for stat in (self.scaler.mean, self.scaler.scale))
-
-        def probability(*columns: pa.Array) -> pa.Array:
-            x = stack_columns(columns)
-            size = np.abs(x).max(axis=0)
-            incomplete = ~np.isfinite(size)
-            x[:, incomplete], size[incomplete] = 0.0, 0.0
-            x /= np.maximum(size / LARGEST_READING, 1.0)
-            return as_lists(np.exp(network.log_probabilities((x - mean) / scale)).T, incomplete)
-
-        return F.arrow_udf(probability, "array<double>")(*features)
+    def from_documents(
+        cls, scaler: Mapping, tensors: Mapping, features: int, classes: int
+    ) -> RiskModel:
+        """Assemble a stored model, refusing one with another number of features or classes."""
+        fitted = Scaler.from_document(scaler)
+        if len(fitted.mean) != features:
+            raise ValueError(f"the scaler has {len(fitted.mean)} features, expected {features}")
+        return cls(fitted, Network.from_tensors(tensors, features, classes))
+
+    def probabilities(self, x: np.ndarray) -> np.ndarray:
+        """Class probabilities of finite raw features. Both have one column per record."""
+        if len(x) != self.network.shape.features:
+            raise ValueError(f"the model takes {self.network.shape.features} features, got {len(x)}")
+        shrunk = x / np.maximum(np.abs(x).max(axis=0) / LARGEST_READING, 1.0)
+        return np.exp(self.network.log_probabilities(self.scaler.standardized(shrunk)))

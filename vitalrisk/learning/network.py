@@ -9,8 +9,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+KERNELS = ("w1", "w2", "w3")
 NORM_EPSILON = 1e-3
-PENALISED = ("w1", "w2")
+# Few enough for the activations to stay in the processor's cache.
+RECORDS_AT_ONCE = 1024
 
 
 class Shape(NamedTuple):
@@ -40,6 +42,11 @@ class Shape(NamedTuple):
     def size(self) -> int:
         return sum(math.prod(dims) for dims in self.tensors().values())
 
+    @property
+    def penalised(self) -> slice:
+        """The two hidden kernels, which are all that the weight penalty applies to."""
+        return slice(self.first * (self.features + self.second))
+
     def views(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """Named, writable views of a weight vector, or of a stack of weight vectors."""
         views, start = {}, 0
@@ -63,7 +70,7 @@ class Network:
         generator = np.random.default_rng(seed)
         network = cls(shape, np.zeros(shape.size))
         tensors = network.tensors
-        for name in ("w1", "w2", "w3"):
+        for name in KERNELS:
             limit = math.sqrt(6 / sum(tensors[name].shape))
             tensors[name][:] = generator.uniform(-limit, limit, tensors[name].shape)
         tensors["bn_gamma"][:] = 1.0
@@ -93,7 +100,17 @@ class Network:
 
     def penalty(self, l2: float) -> float:
         """The weight penalty: `l2` times the summed squares of the two hidden kernels."""
-        return l2 * sum(float(np.square(self.tensors[name]).sum()) for name in PENALISED)
+        return l2 * float(np.square(self.weights[self.shape.penalised]).sum())
+
+    def quantized(self, bits: int) -> Network:
+        """A copy for phones: each kernel rounded to signed `bits`-bit multiples of one step."""
+        if bits < 2:
+            raise ValueError("a signed weight needs at least two bits")
+        copy = Network(self.shape, self.weights.copy())
+        for kernel in (copy.tensors[name] for name in KERNELS):
+            step = np.abs(kernel).max() / (2 ** (bits - 1) - 1) or 1.0
+            kernel[:] = np.rint(kernel / step) * step
+        return copy
 
     def normalisation(self) -> tuple[np.ndarray, np.ndarray]:
         """The gain and offset that batch normalisation amounts to outside training."""
@@ -112,7 +129,8 @@ class Network:
         return first, second, log_softmax(_dense(t["w3"], t["b3"], second))
 
     def log_probabilities(self, z: np.ndarray) -> np.ndarray:
-        return self.forward(z)[-1]
+        pieces = np.array_split(z, z.shape[1] // RECORDS_AT_ONCE + 1, axis=1)
+        return np.hstack([self.forward(piece)[-1] for piece in pieces])
 
 
 def log_softmax(logits: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from vitalrisk.learning.blocks import Block, Blocks
 from vitalrisk.learning.descent import Optimiser, adam_step
 from vitalrisk.learning.model import RiskModel
-from vitalrisk.learning.network import PENALISED, Network
+from vitalrisk.learning.network import Network
 from vitalrisk.learning.settings import L2
 from vitalrisk.operators.classes import balanced_weights, class_sizes
 from vitalrisk.spec import SEED, TableSpec
@@ -56,9 +56,8 @@ def refit(
             loss, accuracy = means[:2].tolist()
             figures.append(StepFigures(step, loss + network.penalty(l2), accuracy))
             if step < steps:
-                gradient = means[2:]
-                for name in PENALISED:
-                    network.shape.views(gradient)[name] += 2 * l2 * network.tensors[name]
+                gradient, penalised = means[2:], network.shape.penalised
+                gradient[penalised] += 2 * l2 * network.weights[penalised]
                 adam_step(optimiser.state, gradient, rate, step + 1)
     return RiskModel(model.scaler, optimiser.network), figures
 

@@ -29,6 +29,7 @@ class Schedule:
 class Settings:
     """Network shape, regularisation and optimiser options.
 
+    Without `restore_best`, the last epoch's weights are kept, whatever their validation loss.
     `block_rows` is the number of rows that one copy of the network learns from before the copies
     are averaged. It, and not the size of the cluster, decides how the work is divided.
     """
@@ -42,6 +43,7 @@ class Settings:
     batch_size: int = 32
     max_epochs: int = 80
     schedule: Schedule = Schedule()
+    restore_best: bool = True
     block_rows: int = 24_576
     seed: int = SEED
 

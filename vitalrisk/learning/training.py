@@ -43,7 +43,7 @@ PROGRESS_FILE = "progress.json"
 
 @dataclass(frozen=True)
 class Fit:
-    """A finished run: the weights of its best epoch, and how it got there."""
+    """A finished run: the model that it kept, and how it got there."""
 
     model: RiskModel
     settings: Settings
@@ -107,7 +107,8 @@ class TrainingSet:
             progress = progress.after(optimiser, figures, settings.schedule)
             if saves:
                 saves.add(progress)
-        return Fit(RiskModel(self.scaler, progress.best), settings, progress.history)
+        network = progress.best if settings.restore_best else progress.optimiser.network
+        return Fit(RiskModel(self.scaler, network), settings, progress.history)
 
     def _weights(self, settings: Settings) -> np.ndarray:
         weights = balanced_weights(self.class_sizes) if settings.class_weighted else {}

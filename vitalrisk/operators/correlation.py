@@ -1,88 +1,101 @@
 """Pearson correlations between features, as the lower triangle with its diagonal.
 
+Each task reduces its rows to one matrix of centred products. Spark merges these cell by cell, so
+what is shuffled depends on the width and on the number of tasks, not on the number of rows.
+
 `r` is null where either side is constant, which includes having fewer than two rows. Constancy is
 read from the extremes, because merged variances of equal values need not be exactly 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalrisk.functions.batches import stack_columns
 from vitalrisk.functions.values import name_at
-from vitalrisk.runtime import small_frame
 
 _SIDE = ("mean", "squares", "min", "max")
-_MOMENTS = ("products", *(f"{name}_{side}" for side in "ab" for name in _SIDE))
+_FIGURES = ("products", *(f"{name}_{side}" for side in "ab" for name in _SIDE))
+_SCHEMA = "pos_a int, pos_b int, n bigint, " + ", ".join(f"{name} double" for name in _FIGURES)
+
+
+class _Moments:
+    """Cell [a, b] of each matrix describes feature a over the rows that have both a and b."""
 
+    def __init__(self, width: int):
+        self.n, self.mean, self.squares, self.products = np.zeros((4, width, width))
+        self.min, self.max = np.full((width, width), np.inf), np.full((width, width), -np.inf)
 
-def _triangle(width: int) -> list[tuple[int, int]]:
-    return [(a, b) for a in range(width) for b in range(a + 1)]
+    def add(self, x: np.ndarray, present: np.ndarray) -> None:
+        """Merge in records, one per column of `x`, that all have just the `present` features."""
+        x, cells, count = x[present], np.ix_(present, present), x.shape[1]
+        if x.size == 0:
+            return
+        centre = x.mean(axis=1, keepdims=True)
+        centred = x - centre
+        products = centred @ centred.T
+        shift, share = centre - self.mean[cells], count / (self.n[cells] + count)
+        between = self.n[cells] * share * shift
+        self.products[cells] += products + between * shift.T
+        self.squares[cells] += products.diagonal()[:, None] + between * shift
+        self.mean[cells] += share * shift
+        self.n[cells] += count
+        self.min[cells] = np.minimum(self.min[cells], x.min(axis=1, keepdims=True))
+        self.max[cells] = np.maximum(self.max[cells], x.max(axis=1, keepdims=True))
+
+    def triangle(self) -> pa.RecordBatch:
+        a, b = (index.astype(np.int32) for index in np.tril_indices(len(self.n)))
+        sides = [getattr(self, name)[cell] for cell in ((a, b), (b, a)) for name in _SIDE]
+        columns = [a, b, self.n[a, b].astype(np.int64), self.products[a, b], *sides]
+        return pa.record_batch(columns, ["pos_a", "pos_b", "n", *_FIGURES])
 
 
 def column_correlations(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """`col_a`, `col_b`, `n` and `r` for a few columns, each over the rows where both are present."""
-    names, cells = list(columns), _triangle(len(columns))
-    numbered = df.select(*[c.cast("double").alias(f"c{i}") for i, c in enumerate(columns.values())])
-    terms = ", ".join(f"{cell}, c{a}, c{b}" for cell, (a, b) in enumerate(cells))
-    stacked = numbered.selectExpr(f"stack({len(cells)}, {terms}) AS (cell, x, y)")
-    r = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    found = (
-        stacked.where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("cell")
-        .agg(
-            F.count("*").alias("n"),
-            F.expr(f"if(min(x) < max(x) AND min(y) < max(y), {r}, NULL) AS r"),
-        )
-    )
-    grid = [(cell, a, b) for cell, (a, b) in enumerate(cells)]
-    return (
-        small_frame(df.sparkSession, grid, "cell int, a int, b int")
-        .join(F.broadcast(found), "cell", "left")
-        .select(
-            name_at(names, "a").alias("col_a"),
-            name_at(names, "b").alias("col_b"),
-            F.expr("coalesce(n, 0) AS n"),
-            "r",
-        )
+    """`col_a`, `col_b`, `n` and `r`, each over the rows where both of its columns are finite."""
+
+    def add_batch(moments: _Moments, batch: pa.RecordBatch) -> None:
+        x = stack_columns(batch.columns)
+        complete = np.isfinite(x).all(axis=0)
+        moments.add(x.compress(complete, axis=1), np.ones(len(x), bool))
+        gappy = x.compress(~complete, axis=1)
+        patterns, pattern_of = np.unique(np.isfinite(gappy).T, axis=0, return_inverse=True)
+        for number, present in enumerate(patterns):
+            moments.add(gappy[:, pattern_of == number], present)
+
+    names = list(columns)
+    numbers = df.select(*[c.cast("double").alias(f"c{i}") for i, c in enumerate(columns.values())])
+    return _correlations(numbers, len(names), add_batch).select(
+        name_at(names, "pos_a").alias("col_a"), name_at(names, "pos_b").alias("col_b"), "n", "r"
     )
 
 
 def vector_correlations(df: DataFrame, vector: str, width: int) -> DataFrame:
-    """`pos_a`, `pos_b`, `n` and `r` over the rows whose list is exactly `width` finite numbers.
+    """`pos_a`, `pos_b`, `n` and `r` over the rows whose list is exactly `width` finite numbers."""
+
+    def add_batch(moments: _Moments, batch: pa.RecordBatch) -> None:
+        rows = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+        moments.add(rows[np.isfinite(rows).all(axis=1)].T.astype(float), np.ones(width, bool))
 
-    Each task reduces its rows to one matrix of centred products. Spark merges these cell by cell,
-    so what is shuffled depends on the width and the number of tasks, not on the number of rows.
-    """
+    return _correlations(df.where(F.size(vector) == width).select(vector), width, add_batch)
 
+
+def _correlations(
+    df: DataFrame, width: int, add_batch: Callable[[_Moments, pa.RecordBatch], None]
+) -> DataFrame:
     def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, mean, products = 0, np.zeros(width), np.zeros((width, width))
-        low, high = np.full(width, np.inf), np.full(width, -np.inf)
+        moments = _Moments(width)
         for batch in batches:
-            rows = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-            rows = rows[np.isfinite(rows).all(axis=1)].astype(float)
-            if len(rows):
-                low, high = np.minimum(low, rows.min(axis=0)), np.maximum(high, rows.max(axis=0))
-                centre, share = rows.mean(axis=0), len(rows) / (n + len(rows))
-                rows -= centre
-                products += rows.T @ rows + n * share * np.outer(centre - mean, centre - mean)
-                n, mean = n + len(rows), mean + share * (centre - mean)
-        a, b = (index.astype(np.int32) for index in np.tril_indices(width))
-        sides = [stat[index] for index in (a, b) for stat in (mean, products.diagonal(), low, high)]
-        yield pa.record_batch(
-            [a, b, np.full(a.size, n), products[a, b], *sides], ["pos_a", "pos_b", "n", *_MOMENTS]
-        )
-
-    cell = "pos_a int, pos_b int, n bigint"
-    schema = ", ".join([cell, *(f"{name} double" for name in _MOMENTS)])
-    parts = df.where(F.size(vector) == width).select(vector).mapInArrow(reduce_task, schema)
-    zeros = small_frame(df.sparkSession, [(a, b, 0) for a, b in _triangle(width)], cell)
+            add_batch(moments, batch)
+        yield moments.triangle()
+
+    no_rows = df.sparkSession.createDataFrame(pa.table(_Moments(width).triangle()), _SCHEMA)
     pair = Window.partitionBy("pos_a", "pos_b")
-    centred = parts.unionByName(zeros, allowMissingColumns=True).withColumns(
+    centred = no_rows.union(df.mapInArrow(reduce_task, _SCHEMA)).withColumns(
         {
             mean: F.col(mean)
             - F.try_divide(F.expr(f"sum(n * {mean})").over(pair), F.sum("n").over(pair))

@@ -15,7 +15,13 @@ def join_groups(
 ) -> DataFrame:
     """An equi-join in which null is a group like any other, as it is in `groupBy`."""
     other = {name: f"_other_{name}" for name in by}
-    same = [F.col(name).eqNullSafe(F.col(other[name])) for name in by]
+    # Plain equality, where it is enough, allows the much faster join on integer keys.
+    same = [
+        F.col(name).eqNullSafe(F.col(other[name]))
+        if left.schema[name].nullable and right.schema[name].nullable
+        else F.col(name) == F.col(other[name])
+        for name in by
+    ]
     return left.join(right.withColumnsRenamed(other), same, how).drop(*other.values())
 
 

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalrisk.functions.probabilities import likeliest_class
-from vitalrisk.functions.values import constant, quoted
+from vitalrisk.functions.batches import stack_columns
+from vitalrisk.functions.values import constant
 from vitalrisk.operators.records import name_features
-from vitalrisk.operators.scoring import Scorer, score_with_each
-from vitalrisk.operators.shuffling import with_donor
+from vitalrisk.operators.scoring import Scorer
+from vitalrisk.operators.shuffling import in_rings
 from vitalrisk.spec import SEED, TableSpec
 
 IMPORTANT_DROP = 0.005
-UNSHUFFLED = -1
 
 
 def accuracy_drops(
@@ -23,28 +24,43 @@ def accuracy_drops(
 ) -> DataFrame:
     """`n`, `baseline`, `permuted` and `accuracy_drop` per `model_name` and `feature`.
 
-    One shuffle of the usable `rows` serves every feature and model: each row gets a donor, and is
-    then scored as it is and once with each of the donor's features in turn.
+    The permutation is that of `shuffling.permute`, and one shuffle of the usable `rows` serves all
+    features and models: each ring is scored as it is, and with each feature moved on by one row.
     """
-    donated = with_donor(rows, spec.key, spec.features, seed)
-    variants = donated.selectExpr(
-        "*", f"explode(sequence({UNSHUFFLED}, {len(spec.features) - 1})) AS position"
-    ).withColumns(
-        {
-            name: F.expr(f"if(position = {i}, donor.{quoted(name)}, {quoted(name)})")
-            for i, name in enumerate(spec.features)
-        }
-    )
-    right = F.count_if(likeliest_class() == F.col(spec.label))
-    accuracies = (
-        score_with_each(variants, models, spec.features)
-        .groupBy("model_name", "position")
-        .agg(F.count("*").alias("n"), (right / F.count("*")).alias("permuted"))
+    features, label = list(spec.features), spec.label
+
+    def count_right(ring: pa.Table) -> pa.Table:
+        order = np.argsort(ring["_lot"].to_numpy())
+        x = stack_columns(ring.select(features).columns).take(order, axis=1)
+        labels = ring[label].to_numpy()[order]
+
+        def right(model: Scorer, shuffled: int | None = None) -> int:
+            variant = x.copy()
+            if shuffled is not None:
+                variant[shuffled] = np.roll(x[shuffled], -1)
+            return int((model.probabilities(variant).argmax(axis=0) == labels).sum())
+
+        return pa.table(
+            {
+                "model_name": list(models),
+                "n": [labels.size] * len(models),
+                "intact": [right(model) for model in models.values()],
+                "shuffled": [[right(model, i) for i in range(len(x))] for model in models.values()],
+            }
+        )
+
+    rings = in_rings(rows, spec.key, seed).select("_ring", "_lot", label, *features)
+    counts = rings.groupBy("_ring").applyInArrow(
+        count_right, "model_name string, n bigint, intact bigint, shuffled array<bigint>"
     )
-    baseline = F.min_by("permuted", "position").over(Window.partitionBy("model_name"))
     drops = (
-        accuracies.select("model_name", "position", "n", baseline.alias("baseline"), "permuted")
-        .where(F.col("position") != UNSHUFFLED)
+        counts.selectExpr("*", "posexplode(shuffled) AS (position, hits)")
+        .groupBy("model_name", "position")
+        .agg(
+            F.sum("n").alias("n"),
+            F.expr("sum(intact) / sum(n) AS baseline"),
+            F.expr("sum(hits) / sum(n) AS permuted"),
+        )
         .withColumn("accuracy_drop", F.expr("baseline - permuted"))
     )
     return name_features(drops, spec.features)

@@ -43,7 +43,7 @@ class Profile:
     """The distributions of a table's features, all derived from one scan of it."""
 
     def __init__(self, df: DataFrame, spec: TableSpec):
-        self._features = spec.features
+        self._df, self._spec, self._features = df, spec, spec.features
         self._values = materialize(tally_readings(df, spec))
         self._labelled = self._values.where("label IS NOT NULL")
 
@@ -55,6 +55,19 @@ class Profile:
         """Quartiles, whiskers and the number of outliers per feature and class."""
         return name_features(self._class_summary.select(*BY_CLASS, *BOX), self._features)
 
+    def outliers(self) -> DataFrame:
+        """Every reading past a whisker, with its row's key. This takes a second scan."""
+        spec = self._spec
+        label = known_class(spec.label, spec.n_classes).alias("label")
+        whiskers = self._class_summary.select(*BY_CLASS, "whisker_lo", "whisker_hi")
+        placed = readings(self._df, spec.features, spec.key, label).join(
+            F.broadcast(whiskers), list(BY_CLASS)
+        )
+        past = placed.where("value < whisker_lo OR value > whisker_hi")
+        return name_features(
+            past.select(spec.key, *BY_CLASS, "value", "whisker_lo", "whisker_hi"), spec.features
+        )
+
     def densities(self) -> DataFrame:
         """The smoothed distribution per feature and class."""
         curves = kernel_density(self._labelled, self._class_summary, BY_CLASS)
@@ -103,6 +116,7 @@ def sketch_groups(
     df: DataFrame, features: Sequence[str], by: Sequence[str], rank_error: float
 ) -> DataFrame:
     """A one-pass profile, with sketched quartiles, of each feature in each of many groups."""
-    grouped = readings(df, features, *by).groupBy(*by, "position")
-    summaries = grouped.agg(sketched_summary(F.col("value"), rank_error).alias("summary"))
-    return name_features(summaries.select(*by, "position", "summary.*"), features)
+    sketches = [sketched_summary(finite(name).cast("double"), rank_error) for name in features]
+    wide = df.groupBy(*by).agg(F.array(*sketches).alias("summaries"))
+    long = wide.select(*by, F.posexplode("summaries").alias("position", "summary"))
+    return name_features(long.select(*by, "position", "summary.*").where("n > 0"), features)

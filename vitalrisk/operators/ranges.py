@@ -10,17 +10,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalrisk.functions.values import constant
+from vitalrisk.functions.batches import stack_columns
+from vitalrisk.functions.values import quoted
 from vitalrisk.operators.groups import join_groups
 from vitalrisk.runtime import parallelism
 
 RANGE = "_range"
 MAX_RANGE_BITS = 16
 RANGES_PER_TASK = 4
-ROWS_PER_RANGE = 2_000_000
+ROWS_PER_RANGE = 100_000
 PROBES_PER_RANGE = 16
 
 
@@ -30,47 +33,64 @@ def range_bits(spark: SparkSession, rows: int = 0) -> int:
     return min((wanted - 1).bit_length(), MAX_RANGE_BITS)
 
 
-def _sort_key(by: Sequence[str], order: Sequence[str]) -> list[Column]:
-    parts = [F.xxhash64(*by), *map(F.col, order)]
-    return [part.alias(f"k{i}") for i, part in enumerate(parts)]
+def _sort_key(by: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+    # Adding 0 turns -0.0 into 0.0, which a binary search would otherwise tell apart.
+    parts = [f"xxhash64({', '.join(map(quoted, by))})", *map(quoted, order)]
+    return {f"_key{i}": F.expr(f"double({part}) + 0D") for i, part in enumerate(parts)}
 
 
-@dataclass(frozen=True)
+def _splits(edges: np.ndarray) -> list[float]:
+    return np.unique([-np.inf, *edges, np.inf]).tolist()
+
+
+@dataclass(frozen=True, eq=False)
 class Ranges:
-    """Cuts through rows ordered by group, then by numeric columns that are finite throughout.
+    """Cuts through rows ordered by a hash of their group, then by one or two finite columns.
 
     The cuts are fixed values, so a row gets the same range in every pass and every retried task.
     """
 
     by: Sequence[str]
     order: Sequence[str]
-    cuts: list[dict]
-    key_type: str
+    cuts: np.ndarray
 
     @classmethod
     def balanced(
         cls, df: DataFrame, by: Sequence[str], order: Sequence[str], rows: int | None = None
     ) -> Ranges:
         """Place the cuts at even steps through a bounded number of random probes of `df`."""
+        if not 1 <= len(order) <= 2:
+            raise ValueError("ranges follow one or two columns")
         rows = df.count() if rows is None else rows
         count = 2 ** range_bits(df.sparkSession, rows)
-        keys = df.select(*_sort_key(by, order))
+        keys = df.select(*[part.alias(name) for name, part in _sort_key(by, order).items()])
         share = min(1.0, PROBES_PER_RANGE * count / max(rows, 1))
-        probes = sorted(keys.sample(fraction=share, seed=0).collect())
-        cuts = [probes[i * len(probes) // count].asDict() for i in range(1, count) if probes]
-        return cls(by, order, cuts, keys.schema.simpleString())
+        probes = stack_columns(keys.sample(fraction=share, seed=0).toArrow().columns)
+        if probes.size == 0:
+            return cls(by, order, np.zeros((len(probes), 1)))
+        even_steps = np.arange(1, count) * probes.shape[1] // count
+        return cls(by, order, probes[:, np.lexsort(probes[::-1])[even_steps]])
 
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add each row's range, rising with the order, by a binary search through the cuts."""
-        key = F.struct(*_sort_key(self.by, self.order))
-        df = df.withColumns({"_key": key, RANGE: F.lit(0)})
-        step = len(self.cuts) + 1
-        while step > 1:
-            pivots = constant(self.cuts[step // 2 - 1 :: step], f"array<{self.key_type}>")
-            upper_half = F.when(F.col("_key") >= F.get(pivots, RANGE), 1).otherwise(0)
-            df = df.withColumn(RANGE, F.shiftleft(RANGE, 1) + upper_half)
-            step //= 2
-        return df.drop("_key")
+        """Add each row's range, which rises with the order.
+
+        `Bucketizer` searches a single number. So each part of the sort key is first replaced by its
+        place among the cuts' values, below, at or above each, and the places are read as the digits
+        of one number that compares with the cuts as the whole key does.
+        """
+        key = _sort_key(self.by, self.order)
+        just_above = np.nextafter(self.cuts, np.finfo(float).max)
+        splits = [_splits(edges) for edges in np.hstack([self.cuts, just_above])]
+        digits = [f"{name}_place" for name in key]
+        number, cut_numbers = "0", 0
+        for digit, edges, part in zip(digits, splits, self.cuts):
+            number = f"({number}) * {len(edges)} + {digit}"
+            cut_numbers = cut_numbers * len(edges) + np.searchsorted(edges, part)
+        places = Bucketizer(splitsArray=splits, inputCols=list(key), outputCols=digits)
+        search = Bucketizer(splits=_splits(cut_numbers), inputCol="_number", outputCol="_found")
+        numbered = places.transform(df.withColumns(key)).withColumn("_number", F.expr(number))
+        found = F.expr("coalesce(int(_found), 0)").alias(RANGE)
+        return search.transform(numbered).select(*df.columns, found)
 
 
 def with_range_offsets(ranged: DataFrame, by: Sequence[str], weight: Column) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalrisk.functions.probabilities import per_class
-from vitalrisk.functions.values import all_finite, utc_day
+from vitalrisk.functions.values import is_finite_list, utc_day
 from vitalrisk.operators.records import bind_positions, name_features, readings
 from vitalrisk.operators.scaling import Scaler
 from vitalrisk.operators.scoring import Scorer, score, with_verdict
@@ -16,37 +16,35 @@ RESULT = ("scorable", *RISK_PROBABILITIES, "prediction", "class_name", "confiden
 EXTREME_Z = 3
 
 
-def bind_requests(requests: DataFrame) -> DataFrame:
-    """Add a column per vital, and `scorable`: whether `vitals` is exactly six finite numbers."""
-    return _with_scorable(bind_positions(requests, "vitals", VITALS))
+def _is_scorable() -> Column:
+    return is_finite_list("vitals", len(VITALS))
 
 
-def _with_scorable(bound: DataFrame) -> DataFrame:
-    return bound.withColumn("scorable", all_finite(*VITALS).eqNullSafe(True))
-
-
-def once_each(bound: DataFrame, *keep: Column | str) -> DataFrame:
-    """`request_id` and the `keep` columns, without the copies that a phone's retries leave."""
-    return bound.select("request_id", *keep).dropDuplicates(["request_id"])
+def distinct_requests(requests: DataFrame, *keep: Column | str) -> DataFrame:
+    """`request_id`, the `keep` columns and a column per vital, without the copies of retries."""
+    bound = bind_positions(requests, "vitals", VITALS)
+    return bound.select("request_id", *keep, *VITALS).dropDuplicates(["request_id"])
 
 
 def scorable_requests(requests: DataFrame, *keep: Column | str) -> DataFrame:
-    """Each scorable request once, with its vitals as columns."""
-    return once_each(bind_requests(requests).where("scorable"), *keep, *VITALS)
+    """The `distinct_requests` whose `vitals` is exactly six finite numbers."""
+    return distinct_requests(requests.where(_is_scorable()), *keep)
 
 
 def unscorable_requests(requests: DataFrame) -> DataFrame:
     """Each other request once, as it came, with the `reason`."""
     reason = F.when(F.isnull("vitals"), "missing_vitals")
-    reason = reason.when(~F.col("well_formed"), "wrong_length").otherwise("unusable_vital")
-    fields = [name for name in requests.columns if name != "request_id"]
-    return once_each(bind_requests(requests).where("NOT scorable"), *fields, reason.alias("reason"))
+    reason = reason.when(F.size("vitals") != len(VITALS), "wrong_length")
+    unscorable = requests.where(~_is_scorable().eqNullSafe(True)).dropDuplicates(["request_id"])
+    return unscorable.withColumn("reason", reason.otherwise("unusable_vital"))
 
 
 def answer(bound: DataFrame, model: Scorer, *keep: str) -> DataFrame:
     """`request_id`, the `keep` columns and the `RESULT`, which is null unless `scorable`."""
-    scored = with_verdict(score(_with_scorable(bound), model, VITALS), RISK_NAMES)
-    return scored.select("*", *per_class(RISK_PROBABILITIES)).select("request_id", *keep, *RESULT)
+    scored = with_verdict(score(bound, model, VITALS), RISK_NAMES).select(
+        "*", F.isnotnull("probability").alias("scorable"), *per_class(RISK_PROBABILITIES)
+    )
+    return scored.select("request_id", *keep, *RESULT)
 
 
 def monthly_drift(requests: DataFrame, scaler: Scaler) -> DataFrame:

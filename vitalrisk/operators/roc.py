@@ -21,15 +21,19 @@ ROC_TOLERANCE = 0.002
 STEPS_PER_LOG_ODDS, MAX_LOG_ODDS = 256, 40
 
 
+def _count_steps(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return scores.groupBy(*groups, "score").agg(
+        F.sum("is_positive").alias("pos"), F.expr("sum(1 - is_positive) AS neg")
+    )
+
+
 def score_steps(
     scores: DataFrame, by: Sequence[str] = (), ranges: Ranges | None = None
 ) -> DataFrame:
     """The exact steps of `class_scores` rows. Tied scores are merged before they are shuffled."""
     groups = [*by, "class_id"]
-    steps = scores.groupBy(*groups, "score").agg(
-        F.sum("is_positive").alias("pos"), F.expr("sum(1 - is_positive) AS neg")
-    )
-    return (ranges or Ranges.balanced(scores, groups, ["score"])).assign(steps)
+    ranges = ranges or Ranges.balanced(scores, groups, ["score"])
+    return ranges.assign(_count_steps(scores, groups))
 
 
 def exact_steps(scored: DataFrame, n_classes: int) -> DataFrame:
@@ -38,29 +42,34 @@ def exact_steps(scored: DataFrame, n_classes: int) -> DataFrame:
 
 
 def coarse_steps(scored: DataFrame, n_classes: int, tolerance: float = ROC_TOLERANCE) -> DataFrame:
-    """Steps from a single pass and a bounded histogram, with a proven error.
+    """Steps from one pass into a histogram of bounded size, with a proven error.
 
     If every step that merges different scores holds at most `tolerance` of the positives or of the
     negatives, then the area and the curve are within `tolerance` of the exact ones. That is checked
-    on the histogram, and the exact steps are returned where scores lie too close for it to hold.
+    on the histogram, and a step that is too crowded is replaced by the exact steps of its rows.
     """
-    log_odds = "coalesce(ln(score), -1e9) - coalesce(log1p(-score), -1e9)"
-    level = f"least(greatest({log_odds}, -{MAX_LOG_ODDS}), {MAX_LOG_ODDS})"
-    steps = materialize(
-        class_scores(scored, n_classes)
-        .groupBy("class_id", F.expr(f"int(floor({level} * {STEPS_PER_LOG_ODDS})) AS level"))
+    log_odds = "ln(greatest(score, 1e-300D) / greatest(1 - score, 1e-300D))"
+    level = f"least(greatest({log_odds}, -{MAX_LOG_ODDS}), {MAX_LOG_ODDS}) * {STEPS_PER_LOG_ODDS}"
+    scores = class_scores(scored, n_classes).withColumn("level", F.expr(f"int(floor({level}))"))
+    in_class = "OVER (PARTITION BY class_id)"
+    heavy = " AND ".join(f"{n} > {tolerance}D * sum({n}) {in_class}" for n in ("pos", "neg"))
+    histogram = materialize(
+        scores.groupBy("class_id", "level")
         .agg(
             F.min("score").alias("score"),
-            F.expr("min(score) < max(score) AS merged"),
+            F.max("score").alias("top"),
             F.sum("is_positive").alias("pos"),
             F.expr("sum(1 - is_positive) AS neg"),
         )
+        .withColumn("crowded", F.expr(f"score < top AND {heavy}"))
     )
-    in_class = "OVER (PARTITION BY class_id)"
-    too_wide = " AND ".join(f"{n} > {tolerance}D * sum({n}) {in_class}" for n in ("pos", "neg"))
-    if steps.selectExpr(f"merged AND {too_wide} AS too_wide").where("too_wide").isEmpty():
-        return steps.withColumn(RANGE, F.shiftright("level", 8)).drop("level", "merged")
-    return exact_steps(scored, n_classes)
+    steps = histogram.where("NOT crowded").select("class_id", "score", "pos", "neg")
+    crowded = histogram.where("crowded").select("class_id", "level")
+    if crowded.isEmpty():
+        return steps.withColumn(RANGE, F.lit(0))
+    refined = scores.join(F.broadcast(crowded), ["class_id", "level"], "left_semi")
+    steps = steps.union(_count_steps(refined, ["class_id"]))
+    return Ranges.balanced(refined, ["class_id"], ["score"]).assign(steps)
 
 
 def _down_the_range(groups: Sequence[str]) -> WindowSpec:

@@ -6,6 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +59,10 @@ class Scaler:
         )
 
     @classmethod
-    def from_document(cls, document: Mapping[str, object]) -> Scaler:
+    def from_document(cls, document: object) -> Scaler:
         """Read a scaler that is fit to score with, or say what is wrong with it."""
-        names, mean, scale = (document.get(name) for name in ("feature_names", "mean", "scale"))
+        members = document if isinstance(document, Mapping) else {}
+        names, mean, scale = (members.get(name) for name in ("feature_names", "mean", "scale"))
         if not all(isinstance(member, list) for member in (names, mean, scale)):
             raise ValueError("a scaler needs the lists mean, scale and feature_names")
         if not len(names) == len(mean) == len(scale):
@@ -79,6 +81,10 @@ class Scaler:
             "note": DOCUMENT_NOTE,
         }
 
+    def standardized(self, x: np.ndarray) -> np.ndarray:
+        """(value - mean) / scale for a matrix with one column per record."""
+        return (x - np.array(self.mean)[:, None]) / np.array(self.scale)[:, None]
+
     def scaled(self, features: Sequence[str]) -> list[Column]:
         """(value - mean) / scale for each column; null where the value is not finite."""
         return [

@@ -5,24 +5,43 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalrisk.functions.batches import as_lists, stack_columns
 from vitalrisk.functions.probabilities import confidence, likeliest_class
 from vitalrisk.functions.values import name_at
 from vitalrisk.spec import TableSpec
 
 
 class Scorer(Protocol):
-    """Any model that can state its class probabilities as a column."""
+    """Any model that can be pickled and applied to a batch of records."""
 
-    def probability(self, features: Sequence[str]) -> Column:
-        """A list of probabilities from the raw feature columns; null unless all are finite."""
+    def probabilities(self, x: np.ndarray) -> np.ndarray:
+        """Class probabilities of finite raw features. Both have one column per record."""
+
+
+def probability(model: Scorer, features: Sequence[str]) -> Column:
+    """The model's list of probabilities; null unless all features are finite.
+
+    The model runs as matrix products over Arrow batches. Written as column expressions, even a
+    small network is too long a method for the JVM to compile.
+    """
+
+    def predict(*columns: pa.Array) -> pa.Array:
+        x = stack_columns(columns)
+        incomplete = ~np.isfinite(x).all(axis=0)
+        x[:, incomplete] = 0.0
+        return as_lists(model.probabilities(x).T, incomplete)
+
+    return F.arrow_udf(predict, "array<double>")(*features)
 
 
 def score(df: DataFrame, model: Scorer, features: Sequence[str]) -> DataFrame:
     """Add the model's `probability` list."""
-    return df.withColumn("probability", model.probability(features))
+    return df.withColumn("probability", probability(model, features))
 
 
 def score_labelled(rows: DataFrame, model: Scorer, spec: TableSpec) -> DataFrame:
@@ -36,7 +55,7 @@ def score_with_each(
 ) -> DataFrame:
     """Each row once per model, with `model_name` and `probability`, from a single scan."""
     results = [
-        F.struct(F.lit(name).alias("model_name"), model.probability(features).alias("probability"))
+        F.struct(F.lit(name).alias("model_name"), probability(model, features).alias("probability"))
         for name, model in models.items()
     ]
     return df.select("*", F.inline(F.array(*results)))
@@ -52,16 +71,29 @@ def with_verdict(scored: DataFrame, class_names: Sequence[str]) -> DataFrame:
     )
 
 
+def compare(
+    df: DataFrame, original: Scorer, candidates: Mapping[str, Scorer], spec: TableSpec
+) -> DataFrame:
+    """Per record and `candidate`: its class, the original's, and the largest probability `shift`."""
+    lists = [probability(model, spec.features) for model in (original, *candidates.values())]
+    scored = df.select(spec.key, *[column.alias(f"_{i}") for i, column in enumerate(lists)])
+
+    def against_original(name: str, own: str) -> Column:
+        shifts = ", ".join(f"abs({own}[{c}] - _0[{c}])" for c in range(spec.n_classes))
+        return F.struct(
+            F.lit(name).alias("candidate"),
+            likeliest_class("_0").alias("original_prediction"),
+            likeliest_class(own).alias("candidate_prediction"),
+            F.expr(f"greatest({shifts}) AS shift"),
+        )
+
+    comparisons = [against_original(name, f"_{i}") for i, name in enumerate(candidates, 1)]
+    return scored.select(spec.key, F.inline(F.array(*comparisons)))
+
+
 def disagreements(
     df: DataFrame, original: Scorer, candidates: Mapping[str, Scorer], spec: TableSpec
 ) -> DataFrame:
-    """Each record and `candidate` whose class differs from the original's, with both classes."""
-    expected = likeliest_class("_expected").alias("original_prediction")
-    known = df.withColumn("_expected", original.probability(spec.features))
-    compared = score_with_each(known, candidates, spec.features).select(
-        F.col("model_name").alias("candidate"),
-        spec.key,
-        expected,
-        likeliest_class().alias("candidate_prediction"),
-    )
+    """The rows of `compare` in which the two classes differ."""
+    compared = compare(df, original, candidates, spec)
     return compared.where("original_prediction != candidate_prediction")

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalrisk.functions.draws import lot, lot_bucket
@@ -13,7 +12,8 @@ from vitalrisk.functions.values import constant
 from vitalrisk.operators.ranges import range_bits
 from vitalrisk.spec import SEED
 
-RING_ROWS = 2_000
+# Just under the number of rows that a window keeps in its fastest buffer.
+RING_ROWS = 3_800
 
 
 def with_position(df: DataFrame, key: str, seed: int = SEED) -> DataFrame:
@@ -32,22 +32,26 @@ def with_position(df: DataFrame, key: str, seed: int = SEED) -> DataFrame:
     return drawn.select(*df.columns, position.alias("position"))
 
 
-def with_donor(df: DataFrame, key: str, columns: Sequence[str], seed: int = SEED) -> DataFrame:
-    """Add `donor`, a struct of the `columns` of a random other row. Every row donates once.
+def in_rings(df: DataFrame, key: str, seed: int = SEED) -> DataFrame:
+    """Deal the rows at random into a `_ring` of bounded size, in which they stand by `_lot`.
 
-    Rows are dealt at random into rings of bounded size, and each takes from the next in its ring.
-    Any row of the table is thus equally likely to be the donor, at the cost of one even shuffle
-    where two rankings and a join would take four.
+    A row's neighbour in its ring is equally likely to be any other row of the table. Passing values
+    between neighbours is thus a random permutation that costs one even shuffle, where ranking the
+    table twice and joining on the rank would cost four.
     """
     rings = df.count() // RING_ROWS + 1
-    drawn = df.withColumn("_lot", lot(key, seed, "donor"))
-    ring = Window.partitionBy(F.pmod("_lot", F.lit(rings))).orderBy("_lot", key)
-    gift = F.struct(*columns)
-    first = F.first(gift).over(ring.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return drawn.select(*df.columns, F.coalesce(F.lead(gift).over(ring), first).alias("donor"))
+    drawn = df.withColumn("_lot", lot(key, seed, "ring"))
+    return drawn.withColumn("_ring", F.pmod("_lot", F.lit(rings)))
 
 
 def permute(df: DataFrame, key: str, column: str, seed: int = SEED) -> DataFrame:
     """Shuffle one column across all rows, and add `donor_id`, the key of the row it came from."""
-    taken = {column: F.col("donor")[column], "donor_id": F.col("donor")[key]}
-    return with_donor(df, key, [key, column], seed).withColumns(taken).drop("donor")
+    ring = Window.partitionBy("_ring").orderBy("_lot", key)
+    so_far = ring.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def of_neighbour(name: str) -> Column:
+        closes_ring = F.lead(key).over(ring).isNull()
+        return F.when(closes_ring, F.first(name).over(so_far)).otherwise(F.lead(name).over(ring))
+
+    taken = {column: of_neighbour(column), "donor_id": of_neighbour(key)}
+    return in_rings(df, key, seed).withColumns(taken).drop("_lot", "_ring")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalrisk.functions.probabilities import likeliest_class, per_class
-from vitalrisk.learning.settings import Settings
+from vitalrisk.learning.settings import Schedule, Settings
 from vitalrisk.learning.training import train, training_set
 from vitalrisk.operators import metrics, splitting
 from vitalrisk.operators.predictions import outcomes, with_outcome
@@ -25,8 +25,16 @@ from vitalrisk.spec import CHECKUPS, EMBEDDINGS, N_RISKS, RISK_PROBABILITIES, VI
 
 # Comparing settings or folds needs less patience than producing the final model.
 TRIAL = Settings(max_epochs=15)
-PLAIN = replace(
-    TRIAL, class_weighted=False, dropout=(0.0, 0.0), batch_norm=False, l2=0.0, learning_rate=0.003
+# A fixed number of epochs at a fixed rate, so that only the training rows shape the baseline.
+PLAIN = Settings(
+    dropout=(0.0, 0.0),
+    batch_norm=False,
+    l2=0.0,
+    class_weighted=False,
+    learning_rate=0.003,
+    max_epochs=10,
+    schedule=Schedule(rate_factor=1.0),
+    restore_best=False,
 )
 TUNING_SCHEMA = (
     "learning_rate double, weighted boolean, n_val bigint, val_loss double, val_accuracy double, "

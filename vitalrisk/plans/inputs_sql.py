@@ -25,7 +25,7 @@ USABLE = f"({COMPLETE} AND risk_level IN (0, 1, 2))"
 USABLE_CHECKUPS = f"(SELECT *, risk_level AS label, {VITAL_LIST} AS x FROM checkups WHERE {USABLE})"
 READINGS = f"""(
     SELECT * FROM (
-        SELECT risk_level AS label, {USABLE} AS usable,
+        SELECT record_id, risk_level AS label, {USABLE} AS usable,
                unnest({VITAL_NAMES}) AS feature, unnest({VITAL_LIST}) AS v
         FROM checkups
     ) WHERE isfinite(v))"""
@@ -135,15 +135,17 @@ def _units(layer: int) -> str:
     )
 
 
-MODELS = f"""(
-    SELECT *, (scaler_json::JSON -> 'mean')::DOUBLE[] AS means,
-           (scaler_json::JSON -> 'scale')::DOUBLE[] AS scales,
-           {_units(1)}, {_units(2)}, {_units(3)},
-           0.001 * list_sum(list_transform(flatten(w1 || w2), lambda w: w * w)) AS penalty
-    FROM risk_models)"""
+def models(table: str = "risk_models") -> str:
+    """Stored models with their scaler as lists, their kernels by output unit, and their penalty."""
+    return f"""(
+        SELECT *, (scaler_json::JSON -> 'mean')::DOUBLE[] AS means,
+               (scaler_json::JSON -> 'scale')::DOUBLE[] AS scales,
+               {_units(1)}, {_units(2)}, {_units(3)},
+               0.001 * list_sum(list_transform(flatten(w1 || w2), lambda w: w * w)) AS penalty
+        FROM {table})"""
 
 
-def scored_by(rows: str, models: str = "model_name = 'current'") -> str:
+def scored_by(rows: str, chosen: str = "model_name = 'current'", table: str = "risk_models") -> str:
     """`rows`, whose list `x` holds six finite vitals, with each chosen model's `probability`."""
     return f"""(
         SELECT * EXCLUDE (z, a, h, g, o, e), list_transform(e, lambda v: v / list_sum(e))
@@ -155,4 +157,4 @@ def scored_by(rows: str, models: str = "model_name = 'current'") -> str:
                   bn_gamma[j] * (v - bn_mean[j]) / sqrt(bn_var[j] + 0.001) + bn_beta[j]) AS h
         FROM (SELECT *, list_transform({_layer("z", 1)}, lambda v: greatest(v, 0)) AS a
         FROM (SELECT *, list_transform(x, lambda v, j: (v - means[j]) / scales[j]) AS z
-        FROM {rows} JOIN {MODELS} ON {models})))))))"""
+        FROM {rows} JOIN {models(table)} ON {chosen})))))))"""

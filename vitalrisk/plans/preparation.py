@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitalrisk.functions.values import is_class
 from vitalrisk.operators import records, shuffling, splitting
 from vitalrisk.operators.classes import weigh_classes, with_weight
-from vitalrisk.operators.requests import once_each
+from vitalrisk.operators.requests import distinct_requests
 from vitalrisk.operators.scaling import Scaler, scaler_stats
 from vitalrisk.plans.inputs import matching_cohort_size, usable_checkups
 from vitalrisk.runtime import concurrently
@@ -81,7 +81,7 @@ def fit_scaler(spark: SparkSession, input_dir: str) -> DataFrame:
 def standardize(spark: SparkSession, input_dir: str) -> DataFrame:
     """All checkups and requests, scaled with the statistics of the usable checkups alone."""
     checkups = read_table(spark, input_dir, "checkups")
-    requests = once_each(bind_records(spark, input_dir), *VITALS)
+    requests = distinct_requests(read_table(spark, input_dir, "scoring_requests"))
     both = checkups.selectExpr("'checkup' AS source", "record_id AS id", *VITALS).union(
         requests.selectExpr("'request'", "request_id", *VITALS)
     )

@@ -35,6 +35,11 @@ def feature_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiling.Profile(_checkups(spark, input_dir), CHECKUPS).box_stats()
 
 
+def feature_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The readings past the whiskers of their vital and class, such as those in a wrong unit."""
+    return profiling.Profile(_checkups(spark, input_dir), CHECKUPS).outliers()
+
+
 def feature_density(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each vital's smoothed distribution within each risk class, at 100 points."""
     return profiling.Profile(_checkups(spark, input_dir), CHECKUPS).densities()

@@ -43,6 +43,11 @@ DESCRIBE_FEATURES = f"""
 
 FEATURE_BOX_STATS = box_stats(_LABELLED, "feature, label")
 
+FEATURE_OUTLIERS = f"""
+    SELECT record_id, feature, label, v AS value, whisker_lo, whisker_hi
+    FROM {READINGS} JOIN ({FEATURE_BOX_STATS}) USING (feature, label)
+    WHERE v < q1 - 1.5 * (q3 - q1) - 1e-9 OR v > q3 + 1.5 * (q3 - q1) + 1e-9"""
+
 FEATURE_DENSITY = densities(_LABELLED, "feature, label")
 
 _WITH_LABEL = f"""

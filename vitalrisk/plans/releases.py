@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalrisk.functions.probabilities import per_class
 from vitalrisk.functions.values import all_finite, constant
+from vitalrisk.learning.model import RiskModel
 from vitalrisk.learning.refitting import STEPS_SCHEMA, refit
 from vitalrisk.learning.settings import L2
 from vitalrisk.operators import importance, metrics, scoring
@@ -121,6 +124,33 @@ def verify_model_export(
         return write_table(summary, folder / "summary")
 
 
+def quantization_impact(
+    spark: SparkSession,
+    input_dir: str,
+    model_name: str = models.CURRENT,
+    widths: Sequence[int] = (8, 6, 4),
+) -> DataFrame:
+    """What shrinking a stored model's kernels to each number of `bits` would cost on a phone.
+
+    Over all checkups with six finite vitals: the `mismatches` with the full model's class, those
+    that lose a high-risk alert, and the largest change in any probability.
+    """
+    model = models.stored_model(spark, input_dir, model_name)
+    copies = {str(bits): RiskModel(model.scaler, model.network.quantized(bits)) for bits in widths}
+    complete = read_table(spark, input_dir, "checkups").where(all_finite(*VITALS))
+    differs = "original_prediction != candidate_prediction"
+    return (
+        scoring.compare(complete, model, copies, CHECKUPS)
+        .groupBy(F.col("candidate").cast("int").alias("bits"))
+        .agg(
+            F.count("*").alias("n"),
+            F.expr(f"count_if({differs}) AS mismatches"),
+            F.expr(f"count_if({differs} AND original_prediction = {HIGH_RISK}) AS high_risk_lost"),
+            F.max("shift").alias("max_shift"),
+        )
+    )
+
+
 def refit_saved_model(
     spark: SparkSession,
     input_dir: str,

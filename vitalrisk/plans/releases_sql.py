@@ -51,3 +51,21 @@ VERIFY_MODEL_EXPORT = f"""
            count(*) FILTER (differs AND original = 2) AS high_risk_lost, mismatches = 0 AS verified
     FROM (VALUES ('reloaded', 'current'), ('compact', 'compact')) t(candidate, model_name)
     LEFT JOIN compared USING (model_name) GROUP BY candidate"""
+
+
+def _rounded(kernel: str) -> str:
+    step = f"(list_max(list_transform(flatten({kernel}), lambda v: abs(v))) / (2 ** (bits - 1) - 1))"
+    return f"""list_transform({kernel}, lambda r:
+        list_transform(r, lambda w: round_even(w / {step}, 0) * {step})) AS {kernel}"""
+
+
+QUANTIZATION_IMPACT = f"""
+    WITH copies AS (
+        SELECT * REPLACE ({_rounded("w1")}, {_rounded("w2")}, {_rounded("w3")})
+        FROM (SELECT *, unnest([8, 6, 4]) AS bits FROM risk_models)),
+    original AS (
+        SELECT record_id, probability AS p, {PREDICTION} AS class FROM {scored_by(_COMPLETE)})
+    SELECT bits, count(*) AS n, count(*) FILTER ({PREDICTION} != class) AS mismatches,
+           count(*) FILTER ({PREDICTION} != class AND class = 2) AS high_risk_lost,
+           max(list_max(list_transform(p, lambda v, i: abs(v - probability[i])))) AS max_shift
+    FROM {scored_by(_COMPLETE, table="copies")} JOIN original USING (record_id) GROUP BY bits"""

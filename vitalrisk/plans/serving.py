@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from vitalrisk.functions.probabilities import likeliest_class
 from vitalrisk.operators import requests
-from vitalrisk.operators.scoring import Scorer
+from vitalrisk.operators.scoring import Scorer, probability
 from vitalrisk.sources import models
 from vitalrisk.sources.files import Folder
 from vitalrisk.sources.keyed_table import KeyedTable
@@ -70,7 +70,7 @@ def rescore_requests(
     stored = models.stored_models(spark, input_dir, *names.values())
     incoming = read_checked(spark, input_dir, "scoring_requests")
     scored = requests.scorable_requests(incoming, "clinic_id").withColumns(
-        {side: stored[name].probability(VITALS) for side, name in names.items()}
+        {side: probability(stored[name], VITALS) for side, name in names.items()}
     )
     both = scored.select(
         "request_id",

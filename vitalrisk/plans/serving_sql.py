@@ -1,11 +1,11 @@
 """The queries over scoring requests in DuckDB's SQL."""
 
 from vitalrisk.plans.inputs_sql import (
-    MODELS,
     PREDICTION,
     REQUESTS,
     RISK_NAMES,
     VITAL_NAMES,
+    models,
     scored_by,
 )
 
@@ -34,5 +34,5 @@ REQUEST_DRIFT = f"""
     FROM (
         SELECT date_trunc('month', make_timestamp(epoch_us(requested_at)))::DATE AS month,
                unnest({VITAL_NAMES}) AS feature, (unnest(x) - unnest(means)) / unnest(scales) AS z
-        FROM {_SCORABLE} JOIN {MODELS} ON model_name = 'current' WHERE requested_at IS NOT NULL)
+        FROM {_SCORABLE} JOIN {models()} ON model_name = 'current' WHERE requested_at IS NOT NULL)
     GROUP BY month, feature"""

@@ -72,7 +72,7 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     """A few rows of statistics as a local relation, which needs no Python workers to read."""
     struct = StructType.fromDDL(schema)
     columns = {name: [row[i] for row in rows] for i, name in enumerate(struct.names)}
-    return spark.createDataFrame(pa.table(columns), struct)
+    return spark.createDataFrame(pa.table(columns), struct).coalesce(1)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

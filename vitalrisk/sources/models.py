@@ -13,7 +13,7 @@ from vitalrisk.learning.settings import Settings
 from vitalrisk.operators.scaling import DOCUMENT_SCHEMA, Scaler
 from vitalrisk.sources.files import Folder
 from vitalrisk.sources.tables import read_table
-from vitalrisk.spec import CHECKUPS, TableSpec
+from vitalrisk.spec import CHECKUPS, N_RISKS, VITALS, TableSpec
 
 CURRENT, PREVIOUS, COMPACT = "current", "previous", "compact"
 SCALER_FILE, NETWORK_FILE, SETTINGS_FILE = "scaler.json", "network.json", "settings.json"
@@ -37,7 +37,8 @@ def stored_model(spark: SparkSession, input_dir: str, name: str = CURRENT) -> Ri
 
 def _from_row(row: Row) -> RiskModel:
     try:
-        return RiskModel.from_documents(json.loads(row.scaler_json or "{}"), row.asDict(), CHECKUPS)
+        scaler = json.loads(row.scaler_json or "{}")
+        return RiskModel.from_documents(scaler, row.asDict(), len(VITALS), N_RISKS)
     except ValueError as error:
         raise ValueError(f"model {row.model_name} is unusable: {error}") from error
 
@@ -68,6 +69,6 @@ def load_model(folder: Folder, spec: TableSpec = CHECKUPS) -> RiskModel:
     """Load an exported model, failing on a missing file or a shape that does not fit `spec`."""
     scaler, tensors = folder.read_json(SCALER_FILE), folder.read_json(NETWORK_FILE)
     try:
-        return RiskModel.from_documents(scaler, tensors, spec)
+        return RiskModel.from_documents(scaler, tensors, len(spec.features), spec.n_classes)
     except ValueError as error:
         raise ValueError(f"the model in {folder.path} is unusable: {error}") from error

@@ -25,8 +25,8 @@ def score_stream(
     """Score each arriving request exactly once, as `score_records` would, into `results`."""
     root = output_folder(spark, output_dir, "score_stream")
     model = models.stored_model(spark, input_dir, model_name)
-    bound = requests.bind_requests(arrivals(input_dir, "scoring_requests", root))
-    answered = requests.answer(requests.once_each(bound, *VITALS), model)
+    incoming = arrivals(input_dir, "scoring_requests", root)
+    answered = requests.answer(requests.distinct_requests(incoming), model)
     return append_rows(answered, root, "results")
 
 
@@ -39,10 +39,10 @@ def stream_daily_risk_counts(
     """Keep `daily_counts` of predicted risk per clinic. A late request revises its own day."""
     root = output_folder(spark, output_dir, "stream_daily_risk_counts")
     model = models.stored_model(spark, input_dir, model_name)
-    bound = requests.bind_requests(arrivals(input_dir, "scoring_requests", root))
+    incoming = arrivals(input_dir, "scoring_requests", root)
     day = utc_day(F.coalesce("requested_at", "received_at")).alias("day")
     key = ["clinic_id", "day"]
-    answered = requests.answer(requests.once_each(bound, "clinic_id", day, *VITALS), model, *key)
+    answered = requests.answer(requests.distinct_requests(incoming, "clinic_id", day), model, *key)
     counts = answered.groupBy(*key).agg(
         *[F.count_if(F.col("prediction") == c).alias(name) for c, name in enumerate(RISK_COUNTS)],
         F.count_if(F.isnull("prediction")).alias("n_unscorable"),

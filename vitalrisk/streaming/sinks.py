@@ -11,13 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from vitalrisk.sources.files import Folder
 from vitalrisk.sources.keyed_table import KeyedTable
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # State is never evicted, so it is kept on disk, and each batch uploads only its own changes.
-# A session that sets any of these itself keeps its own choice.
+# A session that chooses a state store itself is left as it is.
 STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -56,6 +57,8 @@ def _catch_up(writer: DataStreamWriter, root: Folder) -> None:
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need only hold until then."""
     unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    if STATE_STORE not in unset:
+        unset = []
     for name in unset:
         spark.conf.set(name, STATE_DEFAULTS[name])
     try:
