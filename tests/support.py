@@ -52,7 +52,8 @@ def usable_matrix(folder: str | Path) -> tuple[np.ndarray, np.ndarray, np.ndarra
     x = np.array([[row[name] for name in VITALS] for row in checkups], dtype=float)
     y = np.array([row["risk_level"] for row in checkups], dtype=float)
     usable = np.isfinite(x).all(axis=1) & np.isin(y, [0, 1, 2])
-    return np.array([row["record_id"] for row in checkups])[usable], x[usable], y[usable].astype(int)
+    ids = np.array([row["record_id"] for row in checkups])
+    return ids[usable], x[usable], y[usable].astype(int)
 
 
 def plain_forward(scaler: Mapping, tensors: Mapping, x: np.ndarray) -> np.ndarray:

@@ -64,7 +64,8 @@ def test_a_block_trains_the_same_alone_and_stacked():
 def test_one_batch_reports_its_weighted_loss_plus_the_penalty():
     block, network = random_block(0, 20), Network.random(SHAPE, 1)
     settings = replace(SETTINGS, dropout=(0.0, 0.0), batch_norm=False, l2=0.05)
-    _, ((loss, right),) = Epoch(1, 0.001, Optimiser.start(network), WEIGHTS, settings).train([block])
+    epoch = Epoch(1, 0.001, Optimiser.start(network), WEIGHTS, settings)
+    _, ((loss, right),) = epoch.train([block])
     log_p = network.log_probabilities(block.features)
     expected = -(WEIGHTS[block.labels] * log_p[block.labels, np.arange(20)]).mean()
     assert loss / 20 == pytest.approx(expected + network.penalty(0.05), rel=1e-5)
@@ -79,7 +80,8 @@ def test_the_penalty_shrinks_only_the_hidden_kernels_and_statistics_follow_the_b
     np.testing.assert_allclose(new["w3"], old["w3"], rtol=1e-6)
     active = np.maximum(block.features.T @ old["w1"], 0)
     np.testing.assert_allclose(new["bn_mean"], 0.01 * active.mean(axis=0), rtol=1e-4)
-    np.testing.assert_allclose(new["bn_var"], 0.99 * old["bn_var"] + 0.01 * active.var(axis=0), 1e-5)
+    moved = 0.99 * old["bn_var"] + 0.01 * active.var(axis=0)
+    np.testing.assert_allclose(new["bn_var"], moved, rtol=1e-5)
 
 
 def test_small_gains_postpone_the_stop_but_not_the_rate_cuts():

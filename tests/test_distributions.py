@@ -21,6 +21,7 @@ from vitalrisk.operators.distributions import (
 from vitalrisk.operators.scaling import scaler_stats
 from vitalrisk.plans import holdout, profiles
 from vitalrisk.runtime import small_frame
+from vitalrisk.spec import TableSpec
 
 RANDOM = np.random.default_rng(3)
 GROUPS = {
@@ -57,7 +58,8 @@ def assert_sketched(row, values, error):
 
 
 def test_small_summaries(spark):
-    summary = summarize(as_values(spark, {"a": [1, 2, 3, 4, NAN, INF], "b": [1, 2, 3, 4, 100]}), ["g"])
+    values = as_values(spark, {"a": [1, 2, 3, 4, NAN, INF], "b": [1, 2, 3, 4, 100]})
+    summary = summarize(values, ["g"])
     assert_same_rows(
         summary.where("g = 'a'").select(*DESCRIPTION),
         [(4, 2.5, math.sqrt(5 / 3), 1.0, 1.75, 2.5, 3.25, 4.0)],
@@ -111,8 +113,8 @@ def test_clinic_sketches_keep_their_rank_error(spark, request, tables):
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
 def test_approximate_probability_profiles_keep_their_errors(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    stacked = holdout.stack_probabilities(spark, folder).toPandas()
-    groups = {key: rows.probability.to_numpy() for key, rows in stacked.groupby(["class_id", "label"])}
+    stacked = holdout.stack_probabilities(spark, folder).toPandas().groupby(["class_id", "label"])
+    groups = {key: rows.probability.to_numpy() for key, rows in stacked}
     sketches = holdout.probability_profile_approx(spark, folder).collect()
     assert len(sketches) == len(groups)
     for row in sketches:
@@ -148,4 +150,4 @@ def test_correlations_merge_across_batches_and_gaps(spark):
 def test_a_constant_feature_has_scale_one_across_partitions(spark):
     df = spark.range(1, 5, 1, 3).withColumn("flat", F.lit(0.1))
     expected = [("id", 4, 2.5, math.sqrt(1.25)), ("flat", 4, 0.1, 1.0)]
-    assert_same_rows(scaler_stats(df, ["id", "flat"]), expected)
+    assert_same_rows(scaler_stats(df, TableSpec("id", ("id", "flat"), "label", ())), expected)

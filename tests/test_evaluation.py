@@ -58,7 +58,9 @@ def test_report_of_ten_rows(ten_rows):
     assert (quality.grade, quality.log_loss) == ("POOR", pytest.approx(0.738690, abs=1e-6))
 
 
-@pytest.mark.parametrize(("right", "grade"), [(17, "GOOD"), (16, "FAIR"), (15, "FAIR"), (14, "POOR")])
+@pytest.mark.parametrize(
+    ("right", "grade"), [(17, "GOOD"), (16, "FAIR"), (15, "FAIR"), (14, "POOR")]
+)
 def test_grade_boundaries(spark, right, grade):
     scored = small_frame(spark, [(int(i >= right), [1.0, 0.0]) for i in range(20)], SCHEMA)
     assert metrics.quality(outcomes(scored, 2)).first().grade == grade
@@ -90,7 +92,8 @@ def test_coarse_roc_keeps_its_error_bound(spark, shape):
     steps = roc.coarse_steps(scored, 2)
     areas, curves = roc.class_areas(steps, 2).sort("class_id"), roc.thinned_curves(steps).toPandas()
     for class_id, area in enumerate(areas.collect()):
-        pos, neg = (np.sort(scores[(labels == class_id) == kind, class_id]) for kind in (True, False))
+        pos = np.sort(scores[labels == class_id, class_id])
+        neg = np.sort(scores[labels != class_id, class_id])
         beaten = np.searchsorted(neg, pos, "left") + np.searchsorted(neg, pos, "right")
         assert (area.n_pos, area.n_neg) == (len(pos), len(neg))
         assert area.auc == pytest.approx(beaten.mean() / 2 / len(neg), abs=0.002)
@@ -144,7 +147,8 @@ def test_importance_is_near_its_mean_over_all_shuffles(spark, request, model_row
     for row in ranked:
         model, shuffled = stored[row.model_name], np.array(VITALS) == row.feature
         values, counts = np.unique(x[:, shuffled], return_counts=True)
-        mean = np.average([accuracy(model, np.where(shuffled, v, x)) for v in values], weights=counts)
+        accuracies = [accuracy(model, np.where(shuffled, value, x)) for value in values]
+        mean = np.average(accuracies, weights=counts)
         assert row.baseline == pytest.approx(accuracy(model, x))
         assert abs(row.accuracy_drop - (row.baseline - mean)) < 2 / math.sqrt(len(y))
         assert row.important == (row.accuracy_drop > 0.005)

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -19,8 +20,12 @@ CHECKUP = dict(zip(VITALS, (27, 113, 74, 5.8, 36.7, 77)), record_id=1, risk_leve
 
 
 def upload(upload_id, record_id, minute, age):
-    payload = f"{age},120,80,6.0,37.0,80,1"
-    return {"upload_id": upload_id, "record_id": record_id, "sent_at": at(minute), "payload": payload}
+    return {
+        "upload_id": upload_id,
+        "record_id": record_id,
+        "sent_at": at(minute),
+        "payload": f"{age},120,80,6.0,37.0,80,1",
+    }
 
 
 def test_prepared_rows_are_scaled_and_weighted_by_the_training_rows(spark, awkward_dir, tmp_path):
@@ -45,8 +50,13 @@ def test_prepared_rows_are_scaled_and_weighted_by_the_training_rows(spark, awkwa
 
 
 def test_unusable_checkups_are_quarantined_with_the_first_reason(spark, tmp_path):
-    flaws = [{"age": None, "risk_level": 9}, {"body_temp": NAN}, {"risk_level": None}, {"risk_level": -1}]
-    write_rows(tmp_path, "checkups", [CHECKUP | flaw | {"record_id": i} for i, flaw in enumerate(flaws)])
+    flaws = [
+        {"record_id": 0, "age": None, "risk_level": 9},
+        {"record_id": 1, "body_temp": NAN},
+        {"record_id": 2, "risk_level": None},
+        {"record_id": 3, "risk_level": -1},
+    ]
+    write_rows(tmp_path, "checkups", [CHECKUP | flaw for flaw in flaws])
     assert preparation.prepare_training_data(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
     reasons = ["unusable_age", "unusable_body_temp", "missing_label", "unknown_label"]
     quarantine = read_output(spark, str(tmp_path / "out"), "quarantine")
@@ -98,9 +108,11 @@ def test_requests_are_answered_or_quarantined_once_after_a_rerun(spark, awkward_
         read_output(spark, str(tmp_path), name).collect()
         for name in ("scored_requests", "unscorable_requests")
     )
-    sent = {(r["request_id"], r["name"], r["note"]) for r in stored_rows(awkward_dir, "scoring_requests")}
-    assert_same_rows([(r.request_id, r.name, r.note) for r in scored + unscorable], sent)
-    assert {row.reason for row in unscorable} == {"missing_vitals", "wrong_length", "unusable_vital"}
+    fields = itemgetter("request_id", "name", "note")
+    sent = set(map(fields, stored_rows(awkward_dir, "scoring_requests")))
+    assert_same_rows(map(fields, scored + unscorable), sent)
+    reasons = {row.reason for row in unscorable}
+    assert reasons == {"missing_vitals", "wrong_length", "unusable_vital"}
 
 
 def test_evaluation_writes_its_diagnostics(spark, small_dir, tmp_path):

@@ -1,3 +1,4 @@
+import sys
 from collections import Counter
 from random import Random
 
@@ -50,7 +51,7 @@ def test_rank_with_thousands_of_ranges(spark, skewed):
     assert_same_rows(ranked, with_rank(skewed, ["g"], ["v", "id"], "rank"))
 
 
-@pytest.mark.parametrize("rows", [[], [("a", 1.7976931348623157e308)], [("a", 1.0), ("b", -5e-324)]])
+@pytest.mark.parametrize("rows", [[], [("a", sys.float_info.max)], [("a", 1.0), ("b", -5e-324)]])
 def test_rank_of_tiny_tables(spark, rows):
     ranked = with_rank(small_frame(spark, rows, "g string, v double"), ["g"], ["v"], "rank")
     assert_same_rows(ranked, [(*row, 1) for row in rows])

@@ -82,7 +82,8 @@ def test_folds_of_a_class_differ_by_at_most_one_row(spark):
 
 @pytest.mark.parametrize("query", [preparation.stratified_split, preparation.stable_split])
 def test_checkup_splits_are_unrelated_to_id_class_and_clinic(spark, medium_dir, query):
-    checkups = [row for row in stored_rows(medium_dir, "checkups") if row["risk_level"] in (0, 1, 2)]
+    checkups = stored_rows(medium_dir, "checkups")
+    checkups = [row for row in checkups if row["risk_level"] in (0, 1, 2)]
     splits = {row.record_id: row.split for row in query(spark, medium_dir).collect()}
     assert splits.keys() == {row["record_id"] for row in checkups}
     tested = [splits[record_id] == "test" for record_id in sorted(splits)]

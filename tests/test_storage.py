@@ -15,6 +15,7 @@ from vitalrisk.sources.models import load_model, read_scaler, save_model, stored
 from vitalrisk.spec import VITALS
 
 SCHEMA = "k int, version int, text string"
+AGE_ONLY = {"mean": [0], "scale": [1], "feature_names": ["Age"]}
 
 
 @pytest.fixture
@@ -37,7 +38,7 @@ def test_the_last_upsert_wins_whenever_changes_are_folded(spark, folder, max_cha
 
 def test_precedence_outranks_the_order_of_writing(spark, folder):
     table = keyed_table(folder, precedence=["version"])
-    table.replace(small_frame(spark, [(1, 5, "stored"), (2, 5, "stored"), (3, 5, "stored")], SCHEMA))
+    table.replace(small_frame(spark, [(k, 5, "stored") for k in (1, 2, 3)], SCHEMA))
     table.upsert(small_frame(spark, [(1, 4, "older"), (2, 6, "newer")], SCHEMA))
     assert_same_rows(table.read(), [(1, 5, "stored"), (2, 6, "newer"), (3, 5, "stored")])
 
@@ -86,8 +87,8 @@ def test_an_incomplete_export_is_refused(spark, small_dir, folder):
         ({"bn_var": [-1.0] * 32}, "negative variance"),
         ({"scaler_json": "{"}, "is unusable"),
         ({"scaler_json": "[]"}, "a scaler needs the lists"),
-        ({"scaler_json": json.dumps({"mean": [0], "scale": [1], "feature_names": ["Age"]})}, "expected 6"),
-        ({"scaler_json": json.dumps({"mean": [0], "scale": [0], "feature_names": ["Age"]})}, "not positive"),
+        ({"scaler_json": json.dumps(AGE_ONLY)}, "expected 6"),
+        ({"scaler_json": json.dumps(AGE_ONLY | {"scale": [0]})}, "not positive"),
     ],
 )
 def test_a_misshapen_stored_model_is_refused(spark, model_rows, tmp_path, damage, message):

@@ -1,17 +1,20 @@
 """Streaming jobs give the batch answer whatever the arrival order, batches and stops."""
 
 import json
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, stored_rows, write_rows
+from tests.support import assert_matches_sql, assert_same_rows, setting, stored_rows, write_rows
 from tests.test_against_sql import STREAMING
 from vitalrisk.plans import ingestion
 from vitalrisk.sources.files import Folder
-from vitalrisk.streaming import monitors, records
-from vitalrisk.streaming.sinks import STATE_DEFAULTS
+from vitalrisk.streaming import monitors, records, requests
+from vitalrisk.streaming.job import STATE_DEFAULTS
 
 STREAMED = ("scoring_requests", "holdout_scores", "device_scores", "checkups", "checkup_uploads")
 
@@ -58,6 +61,27 @@ def test_a_single_file_is_streamed_in_batches_and_only_once(spark, small_dir, tm
     assert len(committed_batches(tmp_path)) == 3
 
 
+def test_a_polling_job_picks_up_files_while_it_runs(spark, awkward_dir, model_rows, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    rows = stored_rows(awkward_dir, "scoring_requests")
+    write_rows(inbox, "risk_models", model_rows)
+    write_rows(inbox, "scoring_requests", rows[::2], "early")
+    # Spark ignores a name with a leading underscore, so this file has not arrived yet.
+    write_rows(inbox, "scoring_requests", rows[1::2], "_late")
+    late = inbox / "scoring_requests.parquet" / "_late.parquet"
+    os.utime(late, (0, 0))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(requests.score_stream, spark, str(inbox), str(output), poll_seconds=1)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            late.rename(late.with_name("late.parquet"))
+            query.processAllAvailable()
+            query.stop()
+        assert_matches_sql(job.result(), STREAMING[requests.score_stream], awkward_dir)
+
+
 def test_rejected_uploads_are_quarantined_once(spark, awkward_dir, tmp_path):
     records.stream_upload_upsert(spark, awkward_dir, str(tmp_path))
     quarantine = records.quarantined_uploads(Folder(spark, str(tmp_path))).read()
@@ -66,6 +90,8 @@ def test_rejected_uploads_are_quarantined_once(spark, awkward_dir, tmp_path):
 
 
 def test_a_job_leaves_the_session_as_it_was(spark, small_dir):
-    monitors.stream_accuracy_monitor(spark, small_dir)
+    with setting(spark, "spark.sql.shuffle.partitions", 123):
+        monitors.stream_accuracy_monitor(spark, small_dir)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "123"
     assert not spark.streams.active
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)

@@ -172,7 +172,8 @@ def test_refit_follows_adam_on_numerically_differentiated_gradients(
         right = plain_forward(scaler, stored | free, x).argmax(axis=1) == y
         expected.append((step, float(objective(free)), float(right.mean())))
 
-    assert_same_rows(releases.refit_saved_model(spark, awkward_dir, str(tmp_path), steps=4), expected)
+    found = releases.refit_saved_model(spark, awkward_dir, str(tmp_path), steps=4)
+    assert_same_rows(found, expected)
     saved = load_model(current_version(spark, str(tmp_path)) / "model")
     assert list(saved.scaler.mean) == scaler["mean"]
     for name, tensor in saved.network.tensors.items():

@@ -74,10 +74,13 @@ def test_a_job_that_fails_publishes_nothing(spark, empty_dir, tmp_path):
 
 
 def test_a_new_model_mostly_agrees_with_the_stored_one(spark, small_dir, tmp_path):
-    answers = end_to_end.train_diagnose_score(spark, small_dir, str(tmp_path)).toPandas()
+    result = end_to_end.train_diagnose_score(spark, small_dir, str(tmp_path))
+    answers = result.toPandas()
     both = answers.merge(serving.score_records(spark, small_dir).toPandas(), on="request_id")
     assert len(both) == len(answers) == answers.request_id.nunique()
     assert (both.prediction_x == both.prediction_y)[both.scorable_y].mean() >= 0.85
+    served = serving.score_records(spark, small_dir, model_dir=str(tmp_path)).drop("name")
+    assert_same_rows(served, result)
     for name in [*STUDY_TABLES, "confidence_histograms", "probability_boxes", "feature_importance"]:
         assert not read_output(spark, str(tmp_path), name).isEmpty()
 
@@ -157,7 +160,8 @@ def test_a_fold_does_not_influence_the_model_that_scores_it(spark, awkward_dir,
     before = experiments.cross_validate_classifier(spark, awkward_dir, settings=quick)
     changed = [row.record_id for row in before.where("fold = 0").take(10)]
     checkups = stored_rows(awkward_dir, "checkups")
-    write_rows(tmp_path, "checkups", [r | {"age": 500} if r["record_id"] in changed else r for r in checkups])
+    aged = [row | {"age": 500} if row["record_id"] in changed else row for row in checkups]
+    write_rows(tmp_path, "checkups", aged)
     after = experiments.cross_validate_classifier(spark, str(tmp_path), settings=quick)
     differing = after.exceptAll(before).collect()
     assert {row.record_id for row in differing if row.fold == 0} == set(changed)

@@ -1,4 +1,4 @@
-"""Profile labelled tables, train a risk classifier on them, and evaluate and apply it with Spark."""
+"""Profile labelled tables, and train, evaluate and apply a risk classifier, with Spark."""
 
 import sys
 

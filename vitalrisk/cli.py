@@ -70,7 +70,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     many = isinstance(default, tuple)
     command.add_argument(
         "--" + name.replace("_", "-"),
-        type=type(default[0] if many else default),
+        type=str if default is None else type(default[0] if many else default),
         nargs="+" if many else None,
         default=default,
         help="default: %(default)s",

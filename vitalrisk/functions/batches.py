@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def stack_columns(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
@@ -13,6 +14,11 @@ def stack_columns(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
 
 
+def stack_lists(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists of `width` numbers as a matrix of doubles with one column per list."""
+    return stack_columns([pc.list_flatten(lists)]).reshape(-1, width).T
+
+
 def as_lists(rows: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
     """Each row of a matrix as a list, or as null where `missing` is true."""
     offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]

@@ -26,8 +26,9 @@ def all_finite(*names: str) -> Column:
 
 def is_finite_list(name: str, length: int) -> Column:
     """True where a list is exactly `length` finite numbers. Elsewhere false or null."""
-    elements = [_finite_test(f"get({quoted(name)}, {i})") for i in range(length)]
-    return F.expr(" AND ".join([f"size({quoted(name)}) = {length}", *elements]))
+    # `array_contains` is null, rather than false, for a list that holds a null.
+    lacks = [f"NOT array_contains({quoted(name)}, float('{x}'))" for x in ("nan", "inf", "-inf")]
+    return F.expr(" AND ".join([f"size({quoted(name)}) = {length}", *lacks]))
 
 
 def finite(name: str) -> Column:

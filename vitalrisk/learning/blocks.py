@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalrisk.functions.batches import as_lists, stack_columns
+from vitalrisk.functions.batches import as_lists, stack_columns, stack_lists
 from vitalrisk.functions.draws import lot
 from vitalrisk.operators.scaling import Scaler
 from vitalrisk.spec import TableSpec
@@ -65,15 +65,19 @@ class Blocks:
         size = n_rows * len(spec.features) * np.dtype(dtype).itemsize
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = min(count, max(cores, math.ceil(size / TASK_BYTES)))
-        features, label = list(spec.features), spec.label
+        features, label = list(spec.stored_columns), spec.label
 
         def pack_block(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
             order = np.argsort(group["_lot"].to_numpy(), kind="stable")
-            z = scaler.standardized(stack_columns(group.select(features).columns)[:, order])
+            if spec.packed_in:
+                x = stack_lists(group[spec.packed_in], len(spec.features))
+            else:
+                x = stack_columns(group.select(features).columns)
+            z = scaler.standardized(x[:, order])
             return pa.table(
                 {
-                    "number": [key[1]],
-                    "held_out": [key[2]],
+                    "number": [key[0]],
+                    "held_out": [key[1]],
                     "features": [z.clip(-LARGEST_Z, LARGEST_Z).astype(dtype).tobytes()],
                     "labels": [group[label].to_numpy()[order].astype(np.int32).tobytes()],
                 }
@@ -89,7 +93,7 @@ class Blocks:
         table = (
             dealt.withColumn("_task", F.pmod("_block", F.lit(tasks)).cast("int"))
             .repartitionById(tasks, "_task")
-            .groupBy("_task", "_block", "_held_out")
+            .groupBy("_block", "_held_out", "_task")
             .applyInArrow(
                 pack_block, "number bigint, held_out boolean, features binary, labels binary"
             )
@@ -124,18 +128,16 @@ class Blocks:
 
 def add_vectors(partial: DataFrame, partitions: int, fan_in: int = FAN_IN) -> np.ndarray:
     """Add up the one `sums` vector of each partition, in a tree and always in the same order."""
-    if partitions > fan_in:
-        partial = partial.withColumn("node", F.spark_partition_id())
-        while partitions > fan_in:
-            partial = (
-                partial.groupBy(F.expr(f"node div {fan_in} AS parent"))
-                .agg(F.expr("sort_array(collect_list(struct(node, sums))).sums AS parts"))
-                .selectExpr(
-                    "aggregate(slice(parts, 2, size(parts)), parts[0], "
-                    "(a, b) -> zip_with(a, b, (x, y) -> x + y)) AS sums",
-                    "parent AS node",
-                )
+    nodes = partial.selectExpr("spark_partition_id() AS node", "sums")
+    while partitions > fan_in:
+        nodes = (
+            nodes.groupBy(F.expr(f"node div {fan_in} AS parent"))
+            .agg(F.expr("sort_array(collect_list(struct(node, sums))).sums AS parts"))
+            .selectExpr(
+                "parent AS node",
+                "aggregate(slice(parts, 2, size(parts)), parts[0], "
+                "(a, b) -> zip_with(a, b, (x, y) -> x + y)) AS sums",
             )
-            partitions = math.ceil(partitions / fan_in)
-        partial = partial.orderBy("node")
-    return np.sum([row.sums for row in partial.collect()], axis=0)
+        )
+        partitions = math.ceil(partitions / fan_in)
+    return np.sum([sums for _, sums in sorted(nodes.collect())], axis=0)

@@ -79,10 +79,11 @@ class Epoch:
         """The block's features, labels and dropout masks, in this epoch's order."""
         generator = np.random.default_rng([self.settings.seed, self.number, block.number])
         order = generator.permutation(block.labels.size)
-        masks = []
-        for units, rate in zip(self.settings.hidden_units, self.settings.dropout):
-            noise = generator.bit_generator.random_raw((order.size, math.ceil(units / 4)))
-            masks.append(noise.view(np.uint16)[:, :units] >= int(rate * 2**16))
+        masks = [
+            generator.integers(2**16, size=(order.size, units), dtype=np.uint16)
+            >= int(rate * 2**16)
+            for units, rate in zip(self.settings.hidden_units, self.settings.dropout)
+        ]
         return [block.features.T.take(order, axis=0), block.labels[order], *masks]
 
     def _descend(self, state: np.ndarray, rows: Sequence[np.ndarray], steps: int) -> np.ndarray:

@@ -34,6 +34,6 @@ class RiskModel:
     def probabilities(self, x: np.ndarray) -> np.ndarray:
         """Class probabilities of finite raw features. Both have one column per record."""
         if len(x) != self.network.shape.features:
-            raise ValueError(f"the model takes {self.network.shape.features} features, got {len(x)}")
+            raise ValueError(f"expected {self.network.shape.features} features, got {len(x)}")
         shrunk = x / np.maximum(np.abs(x).max(axis=0) / LARGEST_READING, 1.0)
         return np.exp(self.network.log_probabilities(self.scaler.standardized(shrunk)))

@@ -35,7 +35,9 @@ class _Columns(
     """The parameters that both stages have."""
 
 
-class RiskClassifier(Estimator, _Columns, HasLabelCol, HasMaxIter, HasStepSize, HasRegParam, HasSeed):
+class RiskClassifier(
+    Estimator, _Columns, HasLabelCol, HasMaxIter, HasStepSize, HasRegParam, HasSeed
+):
     """Standardises the `inputCols` and trains the network, holding out an eighth for validation.
 
     Rows with a missing feature or an unknown label are left out. The defaults fit the checkups.
@@ -100,7 +102,8 @@ class RiskClassifierModel(Model, _Columns):
     @property
     def model(self) -> RiskModel:
         scaler, tensors = json.loads(self.getOrDefault(self.documents))
-        return RiskModel.from_documents(scaler, tensors, len(self.getInputCols()), len(tensors["b3"]))
+        features, classes = len(self.getInputCols()), len(tensors["b3"])
+        return RiskModel.from_documents(scaler, tensors, features, classes)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         listed = self.getProbabilityCol()

@@ -40,7 +40,7 @@ def weigh_classes(train: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def with_weight(df: DataFrame, weights: DataFrame, spec: TableSpec, trains: Column) -> DataFrame:
-    """Add the `weight` from `weigh_classes` to the rows where `trains` holds, and null to others."""
+    """Add the `weight` from `weigh_classes` where `trains` holds, and null elsewhere."""
     per_class = weights.select(F.col("label").alias("_class"), "weight")
     keyed = df.withColumn("_class", F.when(trains, F.col(spec.label)))
     return keyed.join(F.broadcast(per_class), "_class", "left").drop("_class")

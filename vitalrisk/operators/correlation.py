@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalrisk.functions.batches import stack_columns
+from vitalrisk.functions.batches import stack_columns, stack_lists
 from vitalrisk.functions.values import name_at
 
 _SIDE = ("mean", "squares", "min", "max")
@@ -78,8 +78,8 @@ def vector_correlations(df: DataFrame, vector: str, width: int) -> DataFrame:
     """`pos_a`, `pos_b`, `n` and `r` over the rows whose list is exactly `width` finite numbers."""
 
     def add_batch(moments: _Moments, batch: pa.RecordBatch) -> None:
-        rows = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-        moments.add(rows[np.isfinite(rows).all(axis=1)].T.astype(float), np.ones(width, bool))
+        x = stack_lists(batch.column(0), width)
+        moments.add(x[:, np.isfinite(x).all(axis=0)], np.ones(width, bool))
 
     return _correlations(df.where(F.size(vector) == width).select(vector), width, add_batch)
 

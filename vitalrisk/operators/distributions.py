@@ -48,7 +48,7 @@ def quartiles(
 
 
 def _select_quartiles(values: DataFrame, by: Sequence[str], rows: int) -> DataFrame:
-    """Count the values in each range, then shuffle and sort only the ranges that hold a quartile."""
+    """Count the values in each range, then shuffle and sort only those that hold a quartile."""
     ranged = Ranges.balanced(values, by, ["value"], rows).assign(values)
     holds_quartile = " OR ".join(
         f"(_before <= ceil({p}D * (_total - 1)) AND floor({p}D * (_total - 1)) < _through)"

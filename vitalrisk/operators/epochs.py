@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from vitalrisk.functions.values import finite
 from vitalrisk.learning.settings import Schedule
-from vitalrisk.runtime import materialize
+from vitalrisk.runtime import fresh_folder, materialize
+from vitalrisk.sources.files import Folder
+from vitalrisk.sources.outputs import write_table
 
 FIGURES = ("loss", "accuracy", "val_loss", "val_accuracy", "lr")
 PAGE_EPOCHS = 65_536
@@ -26,7 +28,7 @@ def latest_epochs(logs: DataFrame) -> DataFrame:
 
 
 def summarize_history(epochs: DataFrame) -> DataFrame:
-    """Per run: `epochs_run`, the best validation figures, and the first epoch with the best loss."""
+    """Per run: `epochs_run`, the best validation figures, and the first epoch of lowest loss."""
     return epochs.groupBy("run_id").agg(
         F.expr("int(count(*)) AS epochs_run"),
         F.max("val_accuracy").alias("best_val_accuracy"),
@@ -81,7 +83,8 @@ def replay_early_stopping(
         "if(best IS NULL, NULL, struct(best.val_loss, best.epoch, skipped + best.place AS place))"
     )
 
-    earlier = Window.partitionBy("run_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    run = Window.partitionBy("run_id").orderBy("page")
+    earlier = run.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         paged.groupBy("run_id", "page")
         .agg(F.count("*").alias("length"), F.min("best").alias("best"))
@@ -125,23 +128,19 @@ def audit_rates(
     and so on.
     """
     lines = F.sort_array(F.collect_list(F.struct("epoch", "val_loss", "lr")))
-    pages = materialize(
-        epochs.groupBy("run_id", _page(page_epochs))
-        .agg(lines.alias("lines"))
-        .withColumn("turn", F.row_number().over(Window.partitionBy("run_id").orderBy("page")))
-    )
+    pages = epochs.groupBy("run_id", _page(page_epochs)).agg(lines.alias("lines"))
+    first, last = epochs.select(_page(page_epochs)).agg(F.min("page"), F.max("page")).first()
     states = runs.selectExpr(
         "run_id",
         "struct(double('inf') AS mark, 0 AS wait, "
         "array(struct(int(NULL) AS after, double(learning_rate) AS rate)) AS rates) AS state",
     )
-    advanced = F.aggregate("lines", "state", partial(_advance, schedule))
-    turns, folded = pages.agg(F.max("turn")).first()[0] or 1, []
-    for turn in range(1, turns + 1):
-        page = pages.where(F.col("turn") == turn).join(states, "run_id")
-        page = page.withColumn("state", advanced)
-        folded.append(materialize(page) if turn < turns else page)
-        states = folded[-1].select("run_id", "state")
+    advanced, folded = F.aggregate("lines", "state", partial(_advance, schedule)), []
+    for turn in [pages] if first == last else _in_turns(pages):
+        if folded:
+            folded[-1] = materialize(folded[-1])
+            states = folded[-1].select("run_id", "state")
+        folded.append(turn.join(states, "run_id").withColumn("state", advanced))
 
     logged = reduce(DataFrame.union, folded).select("run_id", "state.rates", F.inline("lines"))
     expected = "filter(rates, r -> r.after IS NULL OR r.after < epoch)[0].rate AS expected_lr"
@@ -153,6 +152,16 @@ def audit_rates(
     )
 
 
+def _in_turns(pages: DataFrame) -> list[DataFrame]:
+    """Every run's first page, then its second, and so on, stored so that each is read alone."""
+    spark = pages.sparkSession
+    turn = F.row_number().over(Window.partitionBy("run_id").orderBy("page"))
+    folder = Folder(spark, fresh_folder(spark, "epoch_pages"))
+    stored = write_table(pages.withColumn("turn", turn), folder, partition_by="turn")
+    (turns,) = stored.agg(F.max("turn")).first()
+    return [stored.where(F.col("turn") == number) for number in range(1, turns + 1)]
+
+
 def _advance(schedule: Schedule, state: Column, line: Column) -> Column:
     """The schedule after one epoch. `rates` lists the run's few rate changes, newest first."""
     moved = (line.val_loss < state.mark - schedule.min_delta).eqNullSafe(True)

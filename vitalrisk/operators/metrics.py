@@ -1,4 +1,4 @@
-"""Accuracy, loss and per-class reports. Each is one aggregate over rows that carry their outcome."""
+"""Accuracy, loss and per-class reports, as aggregates over rows that carry their outcome."""
 
 from __future__ import annotations
 

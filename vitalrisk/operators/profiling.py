@@ -75,8 +75,8 @@ class Profile:
 
     def class_means(self, names: Sequence[str]) -> DataFrame:
         """One row per feature, with its mean in each class under that class's entry in `names`."""
-        mean = "sum(weight * value) FILTER (WHERE label = {0}) / sum(weight) FILTER (WHERE label = {0})"
-        means = [F.expr(mean.format(c)).alias(name) for c, name in enumerate(names)]
+        weights = {name: f"if(label = {c}, weight, NULL)" for c, name in enumerate(names)}
+        means = [F.expr(f"sum({w} * value) / sum({w})").alias(name) for name, w in weights.items()]
         return name_features(self._labelled.groupBy("position").agg(*means), self._features)
 
     @cached_property

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from vitalrisk.functions.values import (
     doubles,
     finite,
     is_class,
+    is_finite_list,
     known_class,
     name_at,
     quoted,
@@ -19,20 +22,32 @@ from vitalrisk.functions.values import (
 from vitalrisk.spec import TableSpec
 
 
+def _feature_tests(spec: TableSpec) -> dict[str, Column]:
+    if spec.packed_in:
+        return {spec.packed_in: is_finite_list(spec.packed_in, len(spec.features))}
+    return {name: all_finite(name) for name in spec.features}
+
+
 def is_usable(spec: TableSpec) -> Column:
     """True for rows that can be learned from: all features finite and the label a known class."""
-    return all_finite(*spec.features) & is_class(spec.label, spec.n_classes)
+    return reduce(and_, _feature_tests(spec).values(), is_class(spec.label, spec.n_classes))
 
 
 def usable_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """The key, features and label of the usable rows."""
-    label = F.col(spec.label).cast("int").alias(spec.label)
-    return df.where(is_usable(spec)).select(spec.key, *spec.features, label)
+    """The key, features and label of the usable rows. Packed features also get a column each."""
+    features = [quoted(name) for name in spec.stored_columns]
+    if spec.packed_in:
+        features += [f"{features[0]}[{i}] AS {quoted(x)}" for i, x in enumerate(spec.features)]
+    key, label = quoted(spec.key), quoted(spec.label)
+    return df.where(is_usable(spec)).selectExpr(key, *features, f"int({label}) AS {label}")
 
 
 def rejected_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
     """All other rows as they came, each with the first `reason` that applies."""
-    reasons = [F.when(finite(name).isNull(), f"unusable_{name}") for name in spec.features]
+    reasons = [
+        F.when(~test.eqNullSafe(True), f"unusable_{name}")
+        for name, test in _feature_tests(spec).items()
+    ]
     reasons.append(F.when(F.isnull(spec.label), "missing_label").otherwise("unknown_label"))
     return df.where(~is_usable(spec).eqNullSafe(True)).withColumn("reason", F.coalesce(*reasons))
 

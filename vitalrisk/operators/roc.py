@@ -118,7 +118,7 @@ def class_areas(steps: DataFrame, n_classes: int) -> DataFrame:
 
 
 def _range_totals(steps: DataFrame) -> DataFrame:
-    """Per class and range: counts above it and in the class, and the top step of the range below."""
+    """Per class and range: counts above it and in the class, and the next range's top step."""
     totals = steps.groupBy("class_id", RANGE).agg(
         *[F.sum(n).alias(n) for n in ("pos", "neg")],
         *[F.max_by(n, "score").alias(f"top_{n}") for n in ("pos", "neg")],

@@ -10,31 +10,34 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalrisk.functions.values import all_finite, finite, quoted
+from vitalrisk.functions.values import finite, quoted
+from vitalrisk.operators.records import name_features
 from vitalrisk.spec import TableSpec
 
 # The members of a scaler document, and the note, that the phone app expects.
-DOCUMENT_SCHEMA = "mean array<double>, scale array<double>, feature_names array<string>, note string"
+DOCUMENT_SCHEMA = (
+    "mean array<double>, scale array<double>, feature_names array<string>, note string"
+)
 DOCUMENT_NOTE = "Apply: z = (x - mean[i]) / scale[i] for each feature i"
 
 
-def scaler_stats(train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """`feature`, `n`, `mean` and `scale` over the complete rows of a table or a stream.
+def scaler_stats(train: DataFrame, spec: TableSpec) -> DataFrame:
+    """`feature`, `n`, `mean` and `scale` over a table or a stream of usable rows.
 
     The scale is the population standard deviation, or 1 for a constant feature. Constancy is read
     from the extremes, because merged variances of equal values need not be exactly 0.
     """
-    stats = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.expr("count(*) AS n"),
-            F.expr(f"avg({x}) AS mean"),
-            F.expr(f"if(min({x}) = max({x}), 1D, stddev_pop({x})) AS scale"),
-        )
-        for name, x in ((name, f"double({quoted(name)})") for name in features)
-    ]
-    fitted = train.where(all_finite(*features)).agg(F.array(*stats).alias("stats"))
-    return fitted.select(F.inline("stats"))
+
+    def figures(name: str) -> list[Column]:
+        x = f"double({quoted(name)})"
+        scale = f"if(min({x}) = max({x}), 1D, stddev_pop({x})) AS scale"
+        return [F.expr(figure) for figure in ("count(*) AS n", f"avg({x}) AS mean", scale)]
+
+    if spec.packed_in:
+        values = train.select(F.posexplode(spec.packed_in).alias("position", "value"))
+        return name_features(values.groupBy("position").agg(*figures("value")), spec.features)
+    stats = [F.struct(F.lit(name).alias("feature"), *figures(name)) for name in spec.features]
+    return train.agg(F.array(*stats).alias("stats")).select(F.inline("stats"))
 
 
 @dataclass(frozen=True)
@@ -47,16 +50,13 @@ class Scaler:
 
     @classmethod
     def fit(cls, train: DataFrame, spec: TableSpec) -> Scaler:
-        return cls.from_stats(scaler_stats(train, spec.features), spec)
+        return cls.from_stats(scaler_stats(train, spec), spec)
 
     @classmethod
     def from_stats(cls, stats: DataFrame, spec: TableSpec) -> Scaler:
-        rows = {row.feature: row for row in stats.collect()}
-        return cls(
-            spec.export_names or spec.features,
-            tuple(rows[name].mean for name in spec.features),
-            tuple(rows[name].scale for name in spec.features),
-        )
+        found = {row.feature: (row.mean, row.scale) for row in stats.collect()}
+        mean, scale = zip(*(found.get(name, (None, None)) for name in spec.features))
+        return cls(spec.export_names or spec.features, mean, scale)
 
     @classmethod
     def from_document(cls, document: object) -> Scaler:

@@ -45,8 +45,8 @@ def score(df: DataFrame, model: Scorer, features: Sequence[str]) -> DataFrame:
 
 
 def score_labelled(rows: DataFrame, model: Scorer, spec: TableSpec) -> DataFrame:
-    """Turn labelled rows into a scored table: `label` and `probability` in place of the features."""
-    scored = score(rows, model, spec.features).drop(*spec.features)
+    """Usable rows as a scored table: `label`, and `probability` in place of the features."""
+    scored = score(rows, model, spec.features).drop(*spec.features, *spec.stored_columns)
     return scored.withColumnRenamed(spec.label, "label")
 
 
@@ -74,7 +74,7 @@ def with_verdict(scored: DataFrame, class_names: Sequence[str]) -> DataFrame:
 def compare(
     df: DataFrame, original: Scorer, candidates: Mapping[str, Scorer], spec: TableSpec
 ) -> DataFrame:
-    """Per record and `candidate`: its class, the original's, and the largest probability `shift`."""
+    """Per record and `candidate`: its class, the original's, and its largest `shift`."""
     lists = [probability(model, spec.features) for model in (original, *candidates.values())]
     scored = df.select(spec.key, *[column.alias(f"_{i}") for i, column in enumerate(lists)])
 

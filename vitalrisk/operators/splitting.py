@@ -78,7 +78,7 @@ def with_folds(df: DataFrame, spec: TableSpec, folds: int, seed: int = SEED) ->
 def with_stable_split(
     df: DataFrame, key: str, test: float = TEST_SHARE, val: float = VAL_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Add a `split` that depends on the key alone: shares are approximate, but no row ever moves."""
+    """Add a `split` that depends on the key alone: shares are rough, but no row ever moves."""
     draw = uniform(key, seed, "stable split")
     split = F.when(draw < test, TEST).when(draw < test + (1 - test) * val, VAL).otherwise(TRAIN)
     return df.withColumn("split", split)

@@ -66,7 +66,9 @@ def merge_changes(winners: DataFrame, target: DataFrame) -> DataFrame:
     A record that the target started with is `updated`. One that came by upload is `inserted`, and
     stays so through later corrections.
     """
-    stored = target.select("record_id", F.struct(*VERSION).alias("stored"), "action")
+    # A few winners can be broadcast to this semi-join, which spares the target its shuffle.
+    touched = target.join(winners, "record_id", "left_semi")
+    stored = touched.select("record_id", F.struct(*VERSION).alias("stored"), "action")
     compared = winners.join(stored, "record_id", "left")
     newer = compared.where(F.isnull("stored") | (F.struct(*VERSION) > F.col("stored")))
     return newer.withColumn("action", F.expr("if(action != 'inserted', 'updated', 'inserted')"))

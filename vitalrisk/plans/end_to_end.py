@@ -1,8 +1,9 @@
 """The whole job, from labelled records to a tested and exported model.
 
 All three variants write the profile tables of `profile_cohort`, `model` with its `scaler.json`,
-`history`, `test_scores`, `report`, `confusion`, `confusion_normalized`, `roc_curves`, `roc_areas`
-and `summary`.
+`history`, `test_scores`, `quality`, `report`, `confusion`, `confusion_normalized`, `roc_curves`,
+`roc_areas` and `summary`. Given a `progress_dir`, training saves its state there after each epoch,
+and a job that is started again carries on from it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from vitalrisk.learning.settings import Settings
 from vitalrisk.learning.training import Fit, train
 from vitalrisk.operators import importance, metrics, scoring, splitting
 from vitalrisk.operators.classes import balanced_weights, class_sizes
-from vitalrisk.operators.predictions import outcomes
 from vitalrisk.operators.profiling import Profile
 from vitalrisk.operators.records import rejected_rows, usable_rows
 from vitalrisk.operators.requests import RESULT
@@ -50,6 +50,7 @@ def run_study(
     spec: TableSpec,
     folder: Folder,
     settings: Settings = Settings(),
+    progress_dir: str | None = None,
     with_confidence: bool = False,
 ) -> Study:
     """Profile, split, train, export and test any labelled table, writing the results to `folder`.
@@ -59,10 +60,10 @@ def run_study(
     """
     spark, usable = df.sparkSession, usable_rows(df, spec)
     rows = splitting.with_stratified_split(usable, spec, seed=settings.seed)
-    fit, profile, n_rejected, sizes = concurrently(
+    fit, tables, n_rejected, sizes = concurrently(
         spark,
         [
-            partial(train, rows, spec, settings),
+            partial(train, rows, spec, settings, progress_dir),
             lambda: write_profile(usable, Profile(usable, spec), spec, folder),
             lambda: write_table(rejected_rows(df, spec), folder / "quarantine").count(),
             lambda: splitting.split_sizes(class_sizes(usable, spec)),
@@ -73,27 +74,19 @@ def run_study(
 
     test_rows = rows.where(F.col("split") == splitting.TEST).drop("split")
     scored = write_table(scoring.score_labelled(test_rows, exported, spec), folder / "test_scores")
-    closing = {
-        "history": fit.history(spark),
-        "summary": _summary(fit, outcomes(scored, spec.n_classes), sizes, n_rejected),
-    }
-    evaluation, closing = concurrently(
-        spark,
-        [
-            partial(write_evaluation, scored, spec, folder, with_confidence),
-            partial(write_tables, folder, closing),
-        ],
-    )
-    return Study(fit, exported, test_rows, sizes, profile | evaluation | closing)
+    tables |= write_evaluation(scored, spec, folder, with_confidence)
+    summary = _summary(fit, tables["quality"], sizes, n_rejected)
+    tables |= write_tables(folder, {"history": fit.history(spark), "summary": summary})
+    return Study(fit, exported, test_rows, sizes, tables)
 
 
 def _summary(
-    fit: Fit, tested: DataFrame, sizes: dict[int, tuple[int, int, int]], n_rejected: int
+    fit: Fit, quality: DataFrame, sizes: dict[int, tuple[int, int, int]], n_rejected: int
 ) -> DataFrame:
     n_train, n_val, n_test = map(sum, zip(*sizes.values()))
     counts = {"n": n_train + n_val + n_test, "n_rejected": n_rejected}
     counts |= {"n_train": n_train, "n_val": n_val, "n_test": n_test}
-    return metrics.quality(tested).select(
+    return quality.select(
         *[F.lit(count).cast("bigint").alias(name) for name, count in counts.items()],
         F.lit(len(fit.epochs)).alias("epochs_run"),
         F.lit(max(epoch.val_accuracy for epoch in fit.epochs)).alias("best_val_accuracy"),
@@ -109,11 +102,12 @@ def train_evaluate_export(
     input_dir: str,
     output_dir: str | None = None,
     settings: Settings = Settings(),
+    progress_dir: str | None = None,
 ) -> DataFrame:
-    """Profile the checkups, train and test the risk network, export it, and return a summary row."""
+    """Profile the checkups, train, test and export the risk network, and return a summary row."""
     checkups = read_checked(spark, input_dir, "checkups")
     with new_version(output_folder(spark, output_dir, "train_evaluate_export")) as folder:
-        return run_study(checkups, CHECKUPS, folder, settings).tables["summary"]
+        return run_study(checkups, CHECKUPS, folder, settings, progress_dir).tables["summary"]
 
 
 def train_diagnose_score(
@@ -121,6 +115,7 @@ def train_diagnose_score(
     input_dir: str,
     output_dir: str | None = None,
     settings: Settings = Settings(),
+    progress_dir: str | None = None,
 ) -> DataFrame:
     """Train, write every diagnostic, verify the export, and return its answers to the requests.
 
@@ -131,7 +126,7 @@ def train_diagnose_score(
     checkups = read_checked(spark, input_dir, "checkups")
     incoming = read_checked(spark, input_dir, "scoring_requests")
     with new_version(output_folder(spark, output_dir, "train_diagnose_score")) as folder:
-        study = run_study(checkups, CHECKUPS, folder, settings, with_confidence=True)
+        study = run_study(checkups, CHECKUPS, folder, settings, progress_dir, with_confidence=True)
         export = {"exported": study.exported}
 
         def explain() -> None:

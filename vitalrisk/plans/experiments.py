@@ -1,4 +1,4 @@
-"""Training jobs: one run, its learning curves, a baseline, tuning, cross-validation and resuming."""
+"""Training jobs: single runs, a baseline, tuning, cross-validation and resuming."""
 
 from __future__ import annotations
 
@@ -14,10 +14,10 @@ from vitalrisk.learning.settings import Schedule, Settings
 from vitalrisk.learning.training import train, training_set
 from vitalrisk.operators import metrics, splitting
 from vitalrisk.operators.predictions import outcomes, with_outcome
-from vitalrisk.operators.records import bind_positions, usable_rows
+from vitalrisk.operators.records import usable_rows
 from vitalrisk.operators.scoring import Scorer, score_labelled, score_with_each
 from vitalrisk.plans.inputs import split_checkups, usable_checkups
-from vitalrisk.runtime import concurrently, materialize, small_frame
+from vitalrisk.runtime import concurrently, small_frame
 from vitalrisk.sources.models import load_model, save_model
 from vitalrisk.sources.outputs import new_version, output_folder, write_table, write_tables
 from vitalrisk.sources.tables import read_checked
@@ -65,13 +65,15 @@ def train_classifier(
     input_dir: str,
     output_dir: str | None = None,
     settings: Settings = Settings(),
+    progress_dir: str | None = None,
 ) -> DataFrame:
     """Train the risk network, and return the saved model's probabilities for every usable checkup.
 
-    Writes `model` and `history`.
+    Writes `model` and `history`. Given a `progress_dir`, the state is saved there after each epoch,
+    and a job that is started again carries on from it.
     """
     rows = split_checkups(spark, input_dir, settings.seed)
-    fit = train(rows, CHECKUPS, settings)
+    fit = train(rows, CHECKUPS, settings, progress_dir)
     with new_version(output_folder(spark, output_dir, "train_classifier")) as folder:
         save_model(fit.model, folder / "model", settings)
         write_table(fit.history(spark), folder / "history")
@@ -104,8 +106,7 @@ def train_any_table(
     Nothing but the `TableSpec` differs from the checkups. Writes `model`, `history` and `report`.
     """
     spec = EMBEDDINGS
-    bound = bind_positions(read_checked(spark, input_dir, "embeddings"), "embedding", spec.features)
-    usable = usable_rows(materialize(bound.drop("embedding")), spec)
+    usable = usable_rows(read_checked(spark, input_dir, "embeddings"), spec)
     rows = splitting.with_stratified_split(usable, spec, seed=settings.seed)
     fit = train(rows, spec, settings)
     with new_version(output_folder(spark, output_dir, "train_any_table")) as folder:

@@ -13,7 +13,7 @@ from vitalrisk.operators.records import without_specials
 from vitalrisk.runtime import concurrently
 from vitalrisk.sources.files import Folder
 from vitalrisk.sources.keyed_table import KeyedTable
-from vitalrisk.sources.outputs import new_version, output_folder, write_table, write_tables
+from vitalrisk.sources.outputs import new_version, output_folder, write_tables
 from vitalrisk.sources.tables import read_checked
 from vitalrisk.spec import VITALS
 
@@ -45,19 +45,22 @@ def merge_uploads(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Upsert each record's latest valid upload, and return the merged table as read back.
 
     The `merged_checkups` table is started from the checkups if there is none. An upload that is
-    not newer than the stored version changes nothing. Rejected uploads are written to `quarantine`.
+    not newer than the stored version changes nothing. Also writes `winners` and `quarantine`.
     """
     root = output_folder(spark, output_dir, "merge_uploads")
     raw, target = read_checked(spark, input_dir, "checkup_uploads"), merged_checkups(root)
 
-    def merge() -> None:
+    def start_target() -> None:
         if not target.exists():
             checkups = without_specials(read_checked(spark, input_dir, "checkups"), VITALS)
             unversioned = dict.fromkeys(uploads.VERSION, F.lit(None))
             target.replace(checkups.withColumns(unversioned | {"action": F.lit("kept")}))
-        target.upsert(uploads.merge_changes(uploads.winning_versions(raw), target.read()))
 
+    sorted_out = {
+        "winners": uploads.winning_versions(raw),
+        "quarantine": uploads.rejected_uploads(raw),
+    }
     with new_version(root) as folder:
-        set_aside = partial(write_table, uploads.rejected_uploads(raw), folder / "quarantine")
-        concurrently(spark, [merge, set_aside])
+        _, written = concurrently(spark, [start_target, partial(write_tables, folder, sorted_out)])
+        target.upsert(uploads.merge_changes(written["winners"], target.read()))
     return target.read().select("record_id", "action", "upload_id", *uploads.FIELDS)

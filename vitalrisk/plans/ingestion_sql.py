@@ -18,7 +18,8 @@ PARSED = r"""(
                    ELSE 'ok' END AS status,
                if(status = 'ok', list_transform(f, lambda field: nullif(field, '')), NULL) AS v
         FROM (
-            SELECT DISTINCT *, list_transform(string_split(payload, ','), lambda s: trim(s, ' ')) AS f
+            SELECT DISTINCT *,
+                   list_transform(string_split(payload, ','), lambda s: trim(s, ' ')) AS f
             FROM checkup_uploads)))"""
 
 WINNERS = f"""(

@@ -98,7 +98,8 @@ def box_stats(values: str, by: str) -> str:
                greatest(max(v) FILTER (inside), q3) AS whisker_hi,
                count(*) FILTER (NOT inside) AS n_outliers
         FROM (
-            SELECT *, v BETWEEN q1 - 1.5 * (q3 - q1) - 1e-9 AND q3 + 1.5 * (q3 - q1) + 1e-9 AS inside
+            SELECT *, v BETWEEN q1 - 1.5 * (q3 - q1) - 1e-9 AND q3 + 1.5 * (q3 - q1) + 1e-9
+                AS inside
             FROM vals JOIN box USING ({by}))
         GROUP BY {by}, n, q1, median, q3"""
 

@@ -75,7 +75,7 @@ def stable_split(spark: SparkSession, input_dir: str, seed: int = SEED) -> DataF
 
 def fit_scaler(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each vital's mean and scale over the usable checkups."""
-    return scaler_stats(usable_checkups(spark, input_dir), VITALS)
+    return scaler_stats(usable_checkups(spark, input_dir), CHECKUPS)
 
 
 def standardize(spark: SparkSession, input_dir: str) -> DataFrame:

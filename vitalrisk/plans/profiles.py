@@ -65,7 +65,8 @@ def clinic_profile_approx(
 def describe_continuous(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exact statistics of the measures in `lineitem`, where nearly every value may be distinct."""
     lines = read_table(spark, input_dir, "lineitem")
-    return profiling.describe(values_of(readings(lines, lines.columns), ["position"]), lines.columns)
+    values = values_of(readings(lines, lines.columns), ["position"])
+    return profiling.describe(values, lines.columns)
 
 
 def box_stats_skewed(spark: SparkSession, input_dir: str) -> DataFrame:

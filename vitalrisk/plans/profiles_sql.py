@@ -96,8 +96,8 @@ CORRELATION_WIDE = _triangle(
 )
 
 PROFILE_COHORT = f"""
-    SELECT feature, n, (SELECT count(*) FROM checkups) - n AS n_missing, mean, std, min, median, max,
-           mean_low, mean_moderate, mean_high, r_label
+    SELECT feature, n, (SELECT count(*) FROM checkups) - n AS n_missing,
+           mean, std, min, median, max, mean_low, mean_moderate, mean_high, r_label
     FROM ({DESCRIBE_FEATURES}) LEFT JOIN (
         SELECT feature, avg(a) FILTER (b = 0) AS mean_low, avg(a) FILTER (b = 1) AS mean_moderate,
                avg(a) FILTER (b = 2) AS mean_high, {_R} AS r_label

@@ -1,4 +1,4 @@
-"""Working with the stored releases of the model: running, comparing, explaining and exporting them."""
+"""Running, comparing, explaining and exporting the stored releases of the model."""
 
 from __future__ import annotations
 
@@ -13,14 +13,22 @@ from vitalrisk.learning.model import RiskModel
 from vitalrisk.learning.refitting import STEPS_SCHEMA, refit
 from vitalrisk.learning.settings import L2
 from vitalrisk.operators import importance, metrics, scoring
-from vitalrisk.operators.predictions import outcomes, with_outcome
+from vitalrisk.operators.predictions import with_outcome
 from vitalrisk.plans.inputs import usable_checkups
 from vitalrisk.plans.reports import write_evaluation
 from vitalrisk.runtime import small_frame
 from vitalrisk.sources import models
 from vitalrisk.sources.outputs import new_version, output_folder, write_table
 from vitalrisk.sources.tables import read_checked, read_table
-from vitalrisk.spec import CHECKUPS, HIGH_RISK, N_RISKS, RISK_NAMES, RISK_PROBABILITIES, SEED, VITALS
+from vitalrisk.spec import (
+    CHECKUPS,
+    HIGH_RISK,
+    N_RISKS,
+    RISK_NAMES,
+    RISK_PROBABILITIES,
+    SEED,
+    VITALS,
+)
 
 
 def predict_proba(
@@ -40,6 +48,7 @@ def compare_models(spark: SparkSession, input_dir: str) -> DataFrame:
     quality = metrics.quality(marked, ["model_name"]).fillna(0.0, "high_risk_recall")
     penalties = {name: model.network.penalty(L2) for name, model in stored.items()}
     penalty = constant(penalties, "map<string, double>")[F.col("model_name")]
+    # The window has no partition, as it spans one row per model.
     order = Window.orderBy(F.desc("high_risk_recall"), F.desc("accuracy"), "model_name")
     return quality.select(
         *("model_name", "n", "accuracy", "grade", "high_risk_recall", "log_loss"),
@@ -69,18 +78,20 @@ def evaluate_saved_model(
     input_dir: str,
     output_dir: str | None = None,
     model_name: str = models.CURRENT,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Score the usable checkups with a stored model, and return its quality per class and overall.
+    """Score the usable checkups with a saved model, and return its quality per class and overall.
 
-    Writes `scores`, `report`, `confusion`, `confusion_normalized`, `roc_curves`, `roc_areas`,
-    `confidence_histograms`, `probability_boxes` and `summary`.
+    The model is a stored one, or the export in a training job's output folder `model_dir`.
+    Writes `scores`, `quality`, `report`, `confusion`, `confusion_normalized`, `roc_curves`,
+    `roc_areas`, `confidence_histograms`, `probability_boxes` and `summary`.
     """
-    model = models.stored_model(spark, input_dir, model_name)
+    model = models.chosen_model(spark, input_dir, model_name, model_dir)
     rows = usable_checkups(spark, input_dir)
     with new_version(output_folder(spark, output_dir, "evaluate_saved_model")) as folder:
         scored = write_table(scoring.score_labelled(rows, model, CHECKUPS), folder / "scores")
         tables = write_evaluation(scored, CHECKUPS, folder, with_confidence=True)
-        overall = metrics.quality(outcomes(scored, N_RISKS)).first()
+        overall = tables["quality"].first()
         areas = tables["roc_areas"].selectExpr("class_id AS label", "auc")
         summary = metrics.class_metrics(tables["confusion"], RISK_NAMES).join(areas, "label")
         figures = {

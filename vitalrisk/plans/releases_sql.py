@@ -54,7 +54,8 @@ VERIFY_MODEL_EXPORT = f"""
 
 
 def _rounded(kernel: str) -> str:
-    step = f"(list_max(list_transform(flatten({kernel}), lambda v: abs(v))) / (2 ** (bits - 1) - 1))"
+    largest = f"list_max(list_transform(flatten({kernel}), lambda v: abs(v)))"
+    step = f"({largest} / (2 ** (bits - 1) - 1))"
     return f"""list_transform({kernel}, lambda r:
         list_transform(r, lambda w: round_even(w / {step}, 0) * {step})) AS {kernel}"""
 

@@ -12,7 +12,7 @@ from vitalrisk.operators.predictions import outcomes
 from vitalrisk.operators.profiling import Profile, correlations
 from vitalrisk.runtime import concurrently, materialize
 from vitalrisk.sources.files import Folder
-from vitalrisk.sources.outputs import write_table, write_tables
+from vitalrisk.sources.outputs import write_tables
 from vitalrisk.spec import TableSpec
 
 
@@ -35,19 +35,21 @@ def write_profile(
 def write_evaluation(
     scored: DataFrame, spec: TableSpec, folder: Folder, with_confidence: bool = False
 ) -> dict[str, DataFrame]:
-    """Write the report, confusion matrices and ROC of a stored scored table.
+    """Write the overall quality, report, confusion matrices and ROC of a stored scored table.
 
     `with_confidence` adds the confidence histograms and the probabilities' box statistics.
     """
     k = spec.n_classes
 
     def errors() -> dict[str, DataFrame]:
-        cells = write_table(metrics.confusion(outcomes(scored, k), k), folder / "confusion")
+        judged = outcomes(scored, k)
+        counted = {"quality": metrics.quality(judged), "confusion": metrics.confusion(judged, k)}
+        counted = write_tables(folder, counted)
         derived = {
-            "confusion_normalized": metrics.with_share(cells),
-            "report": metrics.report(cells, spec.class_names),
+            "confusion_normalized": metrics.with_share(counted["confusion"]),
+            "report": metrics.report(counted["confusion"], spec.class_names),
         }
-        return {"confusion": cells} | write_tables(folder, derived)
+        return counted | write_tables(folder, derived)
 
     def ranking() -> dict[str, DataFrame]:
         steps = materialize(roc.exact_steps(scored, k))

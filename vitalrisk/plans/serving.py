@@ -25,10 +25,8 @@ def write_answers(incoming: DataFrame, model: Scorer, folder: Folder) -> DataFra
     """Write `scored_requests` and `unscorable_requests`, and return one row for every request."""
     kept = ("clinic_id", "name", "note")
     answered = requests.answer(requests.scorable_requests(incoming, *kept), model, *kept)
-    tables = write_tables(
-        folder,
-        {"scored_requests": answered, "unscorable_requests": requests.unscorable_requests(incoming)},
-    )
+    unscorable = requests.unscorable_requests(incoming)
+    tables = write_tables(folder, {"scored_requests": answered, "unscorable_requests": unscorable})
     unanswered = tables["unscorable_requests"].selectExpr("request_id", *kept, "false AS scorable")
     return tables["scored_requests"].unionByName(unanswered, allowMissingColumns=True)
 
@@ -38,12 +36,14 @@ def score_records(
     input_dir: str,
     output_dir: str | None = None,
     model_name: str = models.CURRENT,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Give each request its class probabilities, risk name and confidence from a stored model.
+    """Give each request its class probabilities, risk name and confidence.
 
-    Writes `scored_requests`, and `unscorable_requests` with the reason.
+    The model is a stored one, or the export in a training job's output folder `model_dir`. Writes
+    `scored_requests`, and `unscorable_requests` with the reason.
     """
-    model = models.stored_model(spark, input_dir, model_name)
+    model = models.chosen_model(spark, input_dir, model_name, model_dir)
     incoming = read_checked(spark, input_dir, "scoring_requests")
     with new_version(output_folder(spark, output_dir, "score_records")) as folder:
         return write_answers(incoming, model, folder).select("request_id", "name", *requests.RESULT)

@@ -36,6 +36,10 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, named by `spark.checkpoint.dir`, that every executor can read and write.
 
@@ -44,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = _single_machine_folder().name
     if context.getCheckpointDir() is None:

@@ -12,11 +12,14 @@ from vitalrisk.learning.model import RiskModel
 from vitalrisk.learning.settings import Settings
 from vitalrisk.operators.scaling import DOCUMENT_SCHEMA, Scaler
 from vitalrisk.sources.files import Folder
+from vitalrisk.sources.outputs import current_version
 from vitalrisk.sources.tables import read_table
 from vitalrisk.spec import CHECKUPS, N_RISKS, VITALS, TableSpec
 
 CURRENT, PREVIOUS, COMPACT = "current", "previous", "compact"
 SCALER_FILE, NETWORK_FILE, SETTINGS_FILE = "scaler.json", "network.json", "settings.json"
+# Loaded models are sent to every task, so their number is checked.
+MAX_MODELS = 256
 
 
 def stored_models(spark: SparkSession, input_dir: str, *names: str) -> dict[str, RiskModel]:
@@ -24,7 +27,9 @@ def stored_models(spark: SparkSession, input_dir: str, *names: str) -> dict[str,
     table = read_table(spark, input_dir, "risk_models")
     if names:
         table = table.where(F.col("model_name").isin(*names))
-    rows = {row.model_name: row for row in table.collect()}
+    rows = {row.model_name: row for row in table.take(MAX_MODELS + 1)}
+    if len(rows) > MAX_MODELS:
+        raise ValueError(f"more than {MAX_MODELS} models cannot be loaded at once; name fewer")
     missing = [name for name in names if name not in rows]
     if missing or not rows:
         raise LookupError(f"risk_models has no model {', '.join(missing) or 'at all'}")
@@ -35,6 +40,15 @@ def stored_model(spark: SparkSession, input_dir: str, name: str = CURRENT) -> Ri
     return stored_models(spark, input_dir, name)[name]
 
 
+def chosen_model(
+    spark: SparkSession, input_dir: str, name: str, model_dir: str | None = None
+) -> RiskModel:
+    """The model last exported to a job's output folder `model_dir`, or else the stored `name`."""
+    if model_dir:
+        return load_model(current_version(spark, model_dir) / "model")
+    return stored_model(spark, input_dir, name)
+
+
 def _from_row(row: Row) -> RiskModel:
     try:
         scaler = json.loads(row.scaler_json or "{}")

@@ -14,6 +14,10 @@ class TableSpec:
     `key` is unique and never null. `features` are numeric columns, in model order. `label` holds
     positions in `class_names`. `export_names` are the feature names written to scaler documents;
     they default to the column names.
+
+    A wide table may hold its features by position in one list column, named by `packed_in`. Pass
+    it through `usable_rows` first. Validation and training then work on the list, which is several
+    times faster than generating code for every feature.
     """
 
     key: str
@@ -21,11 +25,17 @@ class TableSpec:
     label: str
     class_names: tuple[str, ...]
     export_names: tuple[str, ...] | None = None
+    packed_in: str | None = None
 
     @property
     def n_classes(self) -> int:
         return len(self.class_names)
 
+    @property
+    def stored_columns(self) -> tuple[str, ...]:
+        """The columns that the features are stored in."""
+        return (self.packed_in,) if self.packed_in else self.features
+
 
 @dataclass(frozen=True)
 class FeatureRanges:
@@ -66,4 +76,5 @@ EMBEDDINGS = TableSpec(
     features=tuple(f"x{position}" for position in range(64)),
     label="label",
     class_names=tuple(f"class {label}" for label in range(10)),
+    packed_in="embedding",
 )

@@ -11,21 +11,21 @@ from vitalrisk.operators import metrics
 from vitalrisk.operators.predictions import outcomes
 from vitalrisk.sources.outputs import output_folder
 from vitalrisk.spec import N_RISKS
-from vitalrisk.streaming.arrivals import arrivals
-from vitalrisk.streaming.sinks import append_rows, keep_current
+from vitalrisk.streaming.job import StreamJob
 
 # One record's phone results are spread over up to this many join keys. It is part of the state.
 SALTS = 1024
 
 
 def stream_accuracy_monitor(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, poll_seconds: int = 0
 ) -> DataFrame:
     """Keep the model's `daily_quality` current as labelled scores come in, however late."""
     root = output_folder(spark, output_dir, "stream_accuracy_monitor")
-    marked = outcomes(arrivals(input_dir, "holdout_scores", root), N_RISKS)
+    job = StreamJob(input_dir, root, poll_seconds)
+    marked = outcomes(job.arrivals("holdout_scores"), N_RISKS)
     daily = metrics.quality(marked.withColumn("day", utc_day("scored_at")), ["day"])
-    return keep_current(daily.select("day", *metrics.SCREENING), root, "daily_quality", ["day"])
+    return job.keep_current(daily.select("day", *metrics.SCREENING), "daily_quality", ["day"])
 
 
 def parity_alerts(device: DataFrame, server: DataFrame) -> DataFrame:
@@ -56,9 +56,10 @@ def parity_alerts(device: DataFrame, server: DataFrame) -> DataFrame:
 
 
 def stream_device_parity(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, poll_seconds: int = 0
 ) -> DataFrame:
     """Add to `alerts`, once, whenever a phone and the server disagree, whichever reports first."""
     root = output_folder(spark, output_dir, "stream_device_parity")
-    device, server = (arrivals(input_dir, t, root) for t in ("device_scores", "holdout_scores"))
-    return append_rows(parity_alerts(device, server), root, "alerts")
+    job = StreamJob(input_dir, root, poll_seconds)
+    alerts = parity_alerts(job.arrivals("device_scores"), job.arrivals("holdout_scores"))
+    return job.append_rows(alerts, "alerts")

@@ -16,9 +16,8 @@ from vitalrisk.sources.keyed_table import KeyedTable
 from vitalrisk.sources.models import save_scaler
 from vitalrisk.sources.outputs import new_version, output_folder, read_output, write_table
 from vitalrisk.sources.tables import SCHEMAS
-from vitalrisk.spec import CHECKUPS, VITALS
-from vitalrisk.streaming.arrivals import arrivals
-from vitalrisk.streaming.sinks import for_each_batch
+from vitalrisk.spec import CHECKUPS
+from vitalrisk.streaming.job import StreamJob
 
 
 def latest_records(root: Folder) -> KeyedTable:
@@ -34,36 +33,38 @@ def quarantined_uploads(root: Folder) -> KeyedTable:
 
 
 def stream_upload_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, poll_seconds: int = 0
 ) -> DataFrame:
     """Validate arriving uploads, and keep `latest_records` and `quarantined_uploads` current.
 
     The table itself lets the newest version win, so a batch needs no state and reads no old rows.
     """
     root = output_folder(spark, output_dir, "stream_upload_upsert")
+    job = StreamJob(input_dir, root, poll_seconds)
     records, quarantine = latest_records(root), quarantined_uploads(root)
 
     def upsert(batch: DataFrame) -> None:
         accept = partial(records.upsert, uploads.winning_versions(batch))
         concurrently(spark, [accept, partial(quarantine.upsert, uploads.rejected_uploads(batch))])
 
-    for_each_batch(arrivals(input_dir, "checkup_uploads", root), root, upsert)
+    job.for_each_batch(job.arrivals("checkup_uploads"), upsert)
     return records.read().drop("sent_at")
 
 
 def stream_scaler_stats(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, poll_seconds: int = 0
 ) -> DataFrame:
     """Keep the scaler equal to a fit over all checkups so far, without reading old ones again.
 
     After each batch, `stats` and `scaler.json` are published as a new version of the outputs.
     """
     root = output_folder(spark, output_dir, "stream_scaler_stats")
+    job = StreamJob(input_dir, root, poll_seconds)
 
     def publish(stats: DataFrame) -> None:
         with new_version(root) as folder:
             save_scaler(Scaler.from_stats(write_table(stats, folder / "stats"), CHECKUPS), folder)
 
-    usable = usable_rows(arrivals(input_dir, "checkups", root), CHECKUPS)
-    for_each_batch(scaler_stats(usable, VITALS), root, publish, "complete")
+    usable = usable_rows(job.arrivals("checkups"), CHECKUPS)
+    job.for_each_batch(scaler_stats(usable, CHECKUPS), publish, "complete")
     return read_output(spark, root.path, "stats")

@@ -1,4 +1,7 @@
-"""Scoring requests as they arrive."""
+"""Scoring requests as they arrive.
+
+The model is a stored one, or the export in a training job's output folder `model_dir`.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +12,7 @@ from vitalrisk.functions.values import utc_day
 from vitalrisk.operators import requests
 from vitalrisk.sources import models
 from vitalrisk.sources.outputs import output_folder
-from vitalrisk.spec import VITALS
-from vitalrisk.streaming.arrivals import arrivals
-from vitalrisk.streaming.sinks import append_rows, keep_current
+from vitalrisk.streaming.job import StreamJob
 
 RISK_COUNTS = ("n_low", "n_moderate", "n_high")
 
@@ -21,13 +22,16 @@ def score_stream(
     input_dir: str,
     output_dir: str | None = None,
     model_name: str = models.CURRENT,
+    model_dir: str | None = None,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Score each arriving request exactly once, as `score_records` would, into `results`."""
     root = output_folder(spark, output_dir, "score_stream")
-    model = models.stored_model(spark, input_dir, model_name)
-    incoming = arrivals(input_dir, "scoring_requests", root)
+    job = StreamJob(input_dir, root, poll_seconds)
+    model = models.chosen_model(spark, input_dir, model_name, model_dir)
+    incoming = job.arrivals("scoring_requests")
     answered = requests.answer(requests.distinct_requests(incoming), model)
-    return append_rows(answered, root, "results")
+    return job.append_rows(answered, "results")
 
 
 def stream_daily_risk_counts(
@@ -35,11 +39,14 @@ def stream_daily_risk_counts(
     input_dir: str,
     output_dir: str | None = None,
     model_name: str = models.CURRENT,
+    model_dir: str | None = None,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Keep `daily_counts` of predicted risk per clinic. A late request revises its own day."""
     root = output_folder(spark, output_dir, "stream_daily_risk_counts")
-    model = models.stored_model(spark, input_dir, model_name)
-    incoming = arrivals(input_dir, "scoring_requests", root)
+    job = StreamJob(input_dir, root, poll_seconds)
+    model = models.chosen_model(spark, input_dir, model_name, model_dir)
+    incoming = job.arrivals("scoring_requests")
     day = utc_day(F.coalesce("requested_at", "received_at")).alias("day")
     key = ["clinic_id", "day"]
     answered = requests.answer(requests.distinct_requests(incoming, "clinic_id", day), model, *key)
@@ -47,4 +54,4 @@ def stream_daily_risk_counts(
         *[F.count_if(F.col("prediction") == c).alias(name) for c, name in enumerate(RISK_COUNTS)],
         F.count_if(F.isnull("prediction")).alias("n_unscorable"),
     )
-    return keep_current(counts, root, "daily_counts", key)
+    return job.keep_current(counts, "daily_counts", key)

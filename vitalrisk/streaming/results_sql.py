@@ -10,12 +10,15 @@ SCORED_REQUESTS = f"SELECT * EXCLUDE (name) FROM ({SCORE_RECORDS})"
 
 DAILY_RISK_COUNTS = f"""
     SELECT clinic_id, make_timestamp(epoch_us(coalesce(requested_at, received_at)))::DATE AS day,
-           count(*) FILTER (prediction = 0) AS n_low, count(*) FILTER (prediction = 1) AS n_moderate,
-           count(*) FILTER (prediction = 2) AS n_high, count(*) FILTER (NOT scorable) AS n_unscorable
+           count(*) FILTER (prediction = 0) AS n_low,
+           count(*) FILTER (prediction = 1) AS n_moderate,
+           count(*) FILTER (prediction = 2) AS n_high,
+           count(*) FILTER (NOT scorable) AS n_unscorable
     FROM {REQUESTS} JOIN ({SCORE_RECORDS}) USING (request_id, scorable) GROUP BY clinic_id, day"""
 
 DAILY_QUALITY = f"""
-    SELECT make_timestamp(epoch_us(scored_at))::DATE AS day, {SCREENING} FROM {JUDGED} GROUP BY day"""
+    SELECT make_timestamp(epoch_us(scored_at))::DATE AS day, {SCREENING}
+    FROM {JUDGED} GROUP BY day"""
 
 SCALER_STATS = FIT_SCALER
 
