@@ -60,8 +60,8 @@ PAYLOADS = [
 ]
 
 
-def tables() -> dict[str, list[dict]]:
-    random = Random(7)
+def tables(seed: int = 7) -> dict[str, list[dict]]:
+    random = Random(seed)
 
     def often(usual, *odd):
         return usual if random.random() < 0.9 else random.choice(odd)

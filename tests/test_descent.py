@@ -7,7 +7,7 @@ import pytest
 
 from vitalrisk.learning.blocks import Block
 from vitalrisk.learning.descent import Epoch, Optimiser, adam_step, backpropagate
-from vitalrisk.learning.network import Network, Shape
+from vitalrisk.learning.network import Network, Shape, log_softmax
 from vitalrisk.learning.progress import Counters
 from vitalrisk.learning.settings import Schedule, Settings
 
@@ -66,7 +66,7 @@ def test_one_batch_reports_its_weighted_loss_plus_the_penalty():
     settings = replace(SETTINGS, dropout=(0.0, 0.0), batch_norm=False, l2=0.05)
     epoch = Epoch(1, 0.001, Optimiser.start(network), WEIGHTS, settings)
     _, ((loss, right),) = epoch.train([block])
-    log_p = network.log_probabilities(block.features)
+    log_p = log_softmax(network.logits(block.features))
     expected = -(WEIGHTS[block.labels] * log_p[block.labels, np.arange(20)]).mean()
     assert loss / 20 == pytest.approx(expected + network.penalty(0.05), rel=1e-5)
     assert right == (log_p.argmax(axis=0) == block.labels).sum()

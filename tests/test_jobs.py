@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_rows, at, stored_rows, usable_matrix, write_rows
+from vitalrisk.operators.records import rejected_rows, usable_rows
 from vitalrisk.plans import ingestion, preparation, profiles, releases, serving
 from vitalrisk.sources.files import Folder
 from vitalrisk.sources.outputs import current_version, read_output
 from vitalrisk.sources.tables import read_table
-from vitalrisk.spec import VITALS
+from vitalrisk.spec import CHECKUPS, VITALS
 
 # Patients and uploads in this file are made up for the tests.
 CHECKUP = dict(zip(VITALS, (27, 113, 74, 5.8, 36.7, 77)), record_id=1, risk_level=0)
@@ -63,6 +64,13 @@ def test_unusable_checkups_are_quarantined_with_the_first_reason(spark, tmp_path
     assert_same_rows(quarantine.select("record_id", "reason"), enumerate(reasons))
 
 
+def test_a_nan_that_file_statistics_hide_is_still_quarantined(spark, tmp_path):
+    write_rows(tmp_path, "checkups", [CHECKUP, CHECKUP | {"record_id": 2, "body_temp": NAN}])
+    checkups = read_table(spark, str(tmp_path), "checkups")
+    assert [row.record_id for row in usable_rows(checkups, CHECKUPS).collect()] == [1]
+    assert [row.record_id for row in rejected_rows(checkups, CHECKUPS).collect()] == [2]
+
+
 def test_the_scaler_is_one_document_that_replaces_the_last(spark, small_dir, awkward_dir, tmp_path):
     for folder in (small_dir, awkward_dir):
         preparation.export_scaler(spark, folder, str(tmp_path))

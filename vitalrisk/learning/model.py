@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from vitalrisk.learning.network import Network
+from vitalrisk.learning.network import Network, softmax
 from vitalrisk.operators.scaling import Scaler
 
 # Records with a larger reading are shrunk to this size. The softmax saturated long before.
@@ -36,4 +36,4 @@ class RiskModel:
         if len(x) != self.network.shape.features:
             raise ValueError(f"expected {self.network.shape.features} features, got {len(x)}")
         shrunk = x / np.maximum(np.abs(x).max(axis=0) / LARGEST_READING, 1.0)
-        return np.exp(self.network.log_probabilities(self.scaler.standardized(shrunk)))
+        return softmax(self.network.logits(self.scaler.standardized(shrunk)))

@@ -119,22 +119,28 @@ class Network:
         return gain, t["bn_beta"] - gain * t["bn_mean"]
 
     def forward(self, z: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Both hidden layers' activations and the log-probabilities, with one column per record."""
+        """Both hidden layers' activations and the logits, with one column per record."""
         t = self.tensors
         gain, offset = self.normalisation()
         first = _dense(t["w1"], t["b1"], z)
         np.maximum(first, 0, out=first)
         second = _dense(gain[:, None] * t["w2"], offset @ t["w2"] + t["b2"], first)
         np.maximum(second, 0, out=second)
-        return first, second, log_softmax(_dense(t["w3"], t["b3"], second))
+        return first, second, _dense(t["w3"], t["b3"], second)
 
-    def log_probabilities(self, z: np.ndarray) -> np.ndarray:
+    def logits(self, z: np.ndarray) -> np.ndarray:
         pieces = np.array_split(z, z.shape[1] // RECORDS_AT_ONCE + 1, axis=1)
         return np.hstack([self.forward(piece)[-1] for piece in pieces])
 
 
+def softmax(logits: np.ndarray) -> np.ndarray:
+    """Probabilities over the class axis, the last but one, safe from overflow."""
+    odds = np.exp(logits - logits.max(axis=-2, keepdims=True))
+    return odds / odds.sum(axis=-2, keepdims=True)
+
+
 def log_softmax(logits: np.ndarray) -> np.ndarray:
-    """Log-probabilities over the class axis, the last but one, safe from overflow."""
+    """The logarithm of `softmax`, finite even where that rounds to 0."""
     shifted = logits - logits.max(axis=-2, keepdims=True)
     shifted -= np.log(np.exp(shifted).sum(axis=-2, keepdims=True))
     return shifted

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from vitalrisk.learning.blocks import Block, Blocks
 from vitalrisk.learning.descent import Optimiser, adam_step
 from vitalrisk.learning.model import RiskModel
-from vitalrisk.learning.network import Network
+from vitalrisk.learning.network import Network, log_softmax
 from vitalrisk.learning.settings import L2
 from vitalrisk.operators.classes import balanced_weights, class_sizes
 from vitalrisk.spec import SEED, TableSpec
@@ -70,7 +70,8 @@ def gradient_sums(
     t, slopes = network.tensors, network.shape.views(sums[2:])
     gain, offset = network.normalisation()
     for block in blocks:
-        first, second, log_p = network.forward(block.features)
+        first, second, logits = network.forward(block.features)
+        log_p = log_softmax(logits)
         weights, true = class_weights[block.labels], (block.labels, np.arange(block.labels.size))
         sums[:2] += (-weights @ log_p[true], (log_p.argmax(axis=0) == block.labels).sum())
         error = np.exp(log_p)

@@ -25,7 +25,7 @@ from vitalrisk.functions.probabilities import PROBABILITY_CLIP
 from vitalrisk.learning.blocks import Block, Blocks
 from vitalrisk.learning.descent import Epoch, Optimiser
 from vitalrisk.learning.model import RiskModel
-from vitalrisk.learning.network import Network, Shape
+from vitalrisk.learning.network import Network, Shape, softmax
 from vitalrisk.learning.progress import HISTORY_SCHEMA, EpochFigures, Progress
 from vitalrisk.learning.settings import Settings
 from vitalrisk.operators.classes import balanced_weights, class_sizes
@@ -137,10 +137,10 @@ def _measure(epoch: Epoch | None, validate: Network | None, blocks: Iterator[Blo
     states = np.zeros(epoch.optimiser.state.size if epoch else 0)
     for group in batched(blocks, BLOCKS_AT_ONCE):
         for block in (block for block in group if block.held_out):
-            log_p = validate.log_probabilities(block.features)
-            true = np.take_along_axis(log_p, block.labels[None], axis=0)
-            loss = -true.clip(math.log(PROBABILITY_CLIP), math.log1p(-PROBABILITY_CLIP)).sum()
-            validated += (block.labels.size, loss, (log_p.argmax(axis=0) == block.labels).sum())
+            p = softmax(validate.logits(block.features))
+            true = np.take_along_axis(p, block.labels[None], axis=0)
+            loss = -np.log(true.clip(PROBABILITY_CLIP, 1 - PROBABILITY_CLIP)).sum()
+            validated += (block.labels.size, loss, (p.argmax(axis=0) == block.labels).sum())
         if learning := [block for block in group if not block.held_out]:
             for block, state, totals in zip(learning, *epoch.train(learning)):
                 trained += (block.labels.size, *totals)

@@ -102,8 +102,8 @@ def _correlations(
             for mean in ("mean_a", "mean_b")
         }
     )
-    norms = " * ".join(f"sqrt(sum(squares_{s} + n * mean_{s} * mean_{s}))" for s in "ab")
-    r = f"try_divide(sum(products + n * mean_a * mean_b), {norms})"
+    squares = " * ".join(f"sum(squares_{s} + n * mean_{s} * mean_{s})" for s in "ab")
+    r = f"try_divide(sum(products + n * mean_a * mean_b), sqrt({squares}))"
     return centred.groupBy("pos_a", "pos_b").agg(
         F.sum("n").alias("n"),
         F.expr(f"if(min(min_a) < max(max_a) AND min(min_b) < max(max_b), {r}, NULL) AS r"),

@@ -35,8 +35,10 @@ REQUESTS = f"""(
                AS scorable
     FROM scoring_requests)"""
 
-SOUND = """(len(probability) = 3 AND probability[1] BETWEEN 0 AND 1
-    AND probability[2] BETWEEN 0 AND 1 AND probability[3] BETWEEN 0 AND 1)"""
+# NaN is tested by name, as DuckDB may answer BETWEEN from Parquet statistics that leave it out.
+SOUND = """(len(probability) = 3 AND NOT isnan(list_sum(probability))
+    AND probability[1] BETWEEN 0 AND 1 AND probability[2] BETWEEN 0 AND 1
+    AND probability[3] BETWEEN 0 AND 1)"""
 PREDICTION = """CASE
     WHEN probability[1] >= probability[2] AND probability[1] >= probability[3] THEN 0
     WHEN probability[2] >= probability[3] THEN 1 ELSE 2 END"""
