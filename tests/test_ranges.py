@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, setting
-from vitalrisk.operators.groups import latest, with_group_stats
+from vitalrisk.operators.groups import latest, with_group_stats, without_nearby_copies
 from vitalrisk.operators.ranges import RANGE, Ranges, range_bits, with_rank
 from vitalrisk.runtime import small_frame
 
@@ -68,3 +68,9 @@ def test_latest_keeps_null_keys_and_the_winners_null_values(spark):
     rows = [(None, 1, "old"), (None, 2, None), (1, None, "unversioned"), (1, 0, "new")]
     versions = small_frame(spark, rows, "k int, version int, text string")
     assert_same_rows(latest(versions, ["k"], ["version"]), [(None, 2, None), (1, 0, "new")])
+
+
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    flooded = spark.range(0, 9000, 1, 3).selectExpr("if(id % 3 = 0, 0, id) AS k")
+    counts = Counter(row.k for row in without_nearby_copies(flooded, ["k"]).collect())
+    assert len(counts) == 6001 and counts[0] == 3

@@ -23,7 +23,7 @@ from vitalrisk.functions.draws import lot
 from vitalrisk.operators.scaling import Scaler
 from vitalrisk.spec import TableSpec
 
-TASK_BYTES = 64 * 2**20
+TASK_BYTES = 256 * 2**20
 # No task, and not the application either, adds up more partial sums than this.
 FAN_IN = 64
 # Held-out readings are kept within this many scales of the mean, to fit single precision.

@@ -59,7 +59,8 @@ def find_overfitting(epochs: DataFrame) -> DataFrame:
 
 
 def _page(page_epochs: int) -> Column:
-    return F.floor(F.col("epoch") / page_epochs).alias("page")
+    # Never null, so that a join on it adds no filter that would keep Spark from reusing a shuffle.
+    return F.expr(f"coalesce(floor(epoch / {page_epochs}), 0)").alias("page")
 
 
 def replay_early_stopping(

@@ -1,9 +1,10 @@
-"""Per-group lookups that stay balanced when one group holds a large share of the rows."""
+"""Per-group steps that stay balanced when one group holds a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,3 +51,17 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     values = [name for name in rows.columns if name not in key]
     winner = F.max_by(F.struct(*values), F.struct(*order)).alias("_winner")
     return rows.groupBy(*key).agg(winner).select(*key, "_winner.*").select(*rows.columns)
+
+
+def without_nearby_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the copies that lie in the same Arrow batch, without state or a shuffle.
+
+    A table's `dropDuplicates` merges copies before its shuffle, but a stream's does not. Put this
+    in front of a stateful step, and a flood of copies of one row no longer lands in a single task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return rows.mapInArrow(first_of_each, rows.schema)

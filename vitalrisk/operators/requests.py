@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalrisk.functions.probabilities import per_class
 from vitalrisk.functions.values import is_finite_list, utc_day
+from vitalrisk.operators.groups import without_nearby_copies
 from vitalrisk.operators.records import bind_positions, name_features, readings
 from vitalrisk.operators.scaling import Scaler
 from vitalrisk.operators.scoring import Scorer, score, with_verdict
@@ -22,8 +23,10 @@ def _is_scorable() -> Column:
 
 def distinct_requests(requests: DataFrame, *keep: Column | str) -> DataFrame:
     """`request_id`, the `keep` columns and a column per vital, without the copies of retries."""
-    bound = bind_positions(requests, "vitals", VITALS)
-    return bound.select("request_id", *keep, *VITALS).dropDuplicates(["request_id"])
+    bound = bind_positions(requests, "vitals", VITALS).select("request_id", *keep, *VITALS)
+    if bound.isStreaming:
+        bound = without_nearby_copies(bound, ["request_id"])
+    return bound.dropDuplicates(["request_id"])
 
 
 def scorable_requests(requests: DataFrame, *keep: Column | str) -> DataFrame:

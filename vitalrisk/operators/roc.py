@@ -19,6 +19,7 @@ from vitalrisk.runtime import materialize, small_frame
 ROC_TOLERANCE = 0.002
 # Coarse steps are even in log-odds, so they are finest near 0 and 1, where scores pile up.
 STEPS_PER_LOG_ODDS, MAX_LOG_ODDS = 256, 40
+_STEP_SCHEMA = f"class_id int, score double, pos bigint, neg bigint, {RANGE} int"
 
 
 def _count_steps(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -113,8 +114,7 @@ def areas(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def class_areas(steps: DataFrame, n_classes: int) -> DataFrame:
     """`areas` with a row for every class, even if there are no scores."""
     empty = [(c, 0.0, 0, 0, 0) for c in range(n_classes)]
-    schema = f"class_id int, score double, pos bigint, neg bigint, {RANGE} int"
-    return areas(steps.unionByName(small_frame(steps.sparkSession, empty, schema)))
+    return areas(steps.unionByName(small_frame(steps.sparkSession, empty, _STEP_SCHEMA)))
 
 
 def _range_totals(steps: DataFrame) -> DataFrame:
@@ -141,13 +141,15 @@ def _with_totals(steps: DataFrame) -> DataFrame:
 
 
 def _points(placed: DataFrame) -> DataFrame:
-    """Each step as a threshold, with the `tp` and `fp` rows that score at least as much."""
-    so_far = _so_far(_down_the_range(["class_id"]))
+    """Each step as a threshold: the `tp` and `fp` rows that reach it, and the next step's size."""
+    down = _down_the_range(["class_id"])
     counted = placed.withColumns(
         {
             "threshold": F.col("score"),
-            "tp": F.col("pos_above") + F.sum("pos").over(so_far),
-            "fp": F.col("neg_above") + F.sum("neg").over(so_far),
+            "tp": F.col("pos_above") + F.sum("pos").over(_so_far(down)),
+            "fp": F.col("neg_above") + F.sum("neg").over(_so_far(down)),
+            "next_pos": F.coalesce(F.lead("pos").over(down), "pos_below"),
+            "next_neg": F.coalesce(F.lead("neg").over(down), "neg_below"),
         }
     )
     return counted.withColumns(
@@ -160,19 +162,13 @@ def curves(steps: DataFrame, n_classes: int, drop_intermediate: bool = True) ->
 
     `drop_intermediate` leaves out inner points that are reached and left by equal steps.
     """
-    top = 2**31 - 1
-    origins = [(c, None, 0, 0, top) for c in range(n_classes)]
-    schema = f"class_id int, score double, pos bigint, neg bigint, {RANGE} int"
-    steps = steps.unionByName(small_frame(steps.sparkSession, origins, schema))
+    above_all_ranges = 2**31 - 1
+    origins = [(c, None, 0, 0, above_all_ranges) for c in range(n_classes)]
+    steps = steps.unionByName(small_frame(steps.sparkSession, origins, _STEP_SCHEMA))
     points = _points(_with_totals(steps))
     if drop_intermediate:
-        down = _down_the_range(["class_id"])
-        following = {
-            f"next_{n}": F.coalesce(F.lead(n).over(down), f"{n}_below") for n in ("pos", "neg")
-        }
-        points = points.withColumns(following).where(
-            "tp + fp = pos + neg OR NOT (pos <=> next_pos AND neg <=> next_neg)"
-        )
+        is_first = "tp + fp = pos + neg"
+        points = points.where(f"{is_first} OR NOT (pos <=> next_pos AND neg <=> next_neg)")
     return points.select("class_id", "threshold", "fp", "tp", "fpr", "tpr")
 
 
@@ -191,10 +187,10 @@ def thinned_curves(steps: DataFrame, intervals: int = 100) -> DataFrame:
     )
 
 
-def recall_thresholds(steps: DataFrame, targets_pct: Sequence[int]) -> DataFrame:
+def recall_thresholds(scores: DataFrame, targets_pct: Sequence[int]) -> DataFrame:
     """Per class and `target_pct`, the highest threshold that reaches that recall, and its cost.
 
-    Only the ranges in which a target is reached are sorted.
+    `scores` are rows of `class_scores`. Only the ranges in which a target is reached are shuffled.
     """
 
     def reached_between(before: str, after: str, target: int | str) -> str:
@@ -202,7 +198,13 @@ def recall_thresholds(steps: DataFrame, targets_pct: Sequence[int]) -> DataFrame
         return f"(100 * ({before}) < {needed} AND {needed} <= 100 * ({after}))"
 
     in_range = [reached_between("pos_above", "pos_above + pos_inside", t) for t in targets_pct]
-    points = _points(_with_totals(steps).where(" OR ".join(in_range)))
+    ranged = Ranges.balanced(scores, ["class_id"], ["score"]).assign(scores)
+    singles = ranged.selectExpr(
+        "class_id", RANGE, "score", "is_positive AS pos", "1 - is_positive AS neg"
+    )
+    needed = _with_totals(singles).where(" OR ".join(in_range))
+    step = needed.drop("pos", "neg").columns
+    points = _points(needed.groupBy(step).agg(*[F.sum(n).alias(n) for n in ("pos", "neg")]))
     return (
         points.withColumn("target_pct", F.explode(F.lit(list(targets_pct))))
         .where(reached_between("tp - pos", "tp", "target_pct"))

@@ -23,8 +23,8 @@ from vitalrisk.sources.outputs import new_version, output_folder, write_table, w
 from vitalrisk.sources.tables import read_checked
 from vitalrisk.spec import CHECKUPS, EMBEDDINGS, N_RISKS, RISK_PROBABILITIES, VITALS, TableSpec
 
-# Comparing settings or folds needs less patience than producing the final model.
-TRIAL = Settings(max_epochs=15)
+# Accuracy levels off within ten epochs, which is enough for comparing settings or folds.
+TRIAL = Settings(max_epochs=10)
 # A fixed number of epochs at a fixed rate, so that only the training rows shape the baseline.
 PLAIN = Settings(
     dropout=(0.0, 0.0),

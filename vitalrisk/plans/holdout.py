@@ -124,8 +124,8 @@ def high_risk_threshold(
 ) -> DataFrame:
     """The alert threshold that catches each wanted share of high-risk records, and its cost."""
     scores = predictions.class_scores(_scores(spark, input_dir), N_RISKS)
-    steps = roc.score_steps(scores.where(F.col("class_id") == HIGH_RISK))
-    return roc.recall_thresholds(steps, targets_pct).drop("class_id")
+    high_risk = scores.where(F.col("class_id") == HIGH_RISK)
+    return roc.recall_thresholds(high_risk, targets_pct).drop("class_id")
 
 
 def confidence_histogram(spark: SparkSession, input_dir: str) -> DataFrame:

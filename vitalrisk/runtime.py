@@ -23,6 +23,7 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the call site of every column expression takes longer than planning it.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitalrisk.functions.probabilities import is_sound, likeliest_class
 from vitalrisk.functions.values import utc_day
 from vitalrisk.operators import metrics
+from vitalrisk.operators.groups import without_nearby_copies
 from vitalrisk.operators.predictions import outcomes
 from vitalrisk.sources.outputs import output_folder
 from vitalrisk.spec import N_RISKS
@@ -34,15 +35,14 @@ def parity_alerts(device: DataFrame, server: DataFrame) -> DataFrame:
     A phone may score one record any number of times, so its results are salted by their time. The
     server's result is then sent to just the salts in use, which for most records is a single one.
     """
-    phone = (
-        device.where(is_sound(N_RISKS))
-        .select(
-            "record_id",
-            F.col("scored_at").alias("device_scored_at"),
-            likeliest_class().alias("device_prediction"),
-        )
-        .withColumn("salt", F.pmod(F.xxhash64("device_scored_at"), F.lit(SALTS)))
+    result_key = ["record_id", "device_scored_at"]
+    results = device.where(is_sound(N_RISKS)).select(
+        "record_id",
+        F.col("scored_at").alias("device_scored_at"),
+        likeliest_class().alias("device_prediction"),
     )
+    salt = F.pmod(F.xxhash64("device_scored_at"), F.lit(SALTS))
+    phone = without_nearby_copies(results, result_key).withColumn("salt", salt)
     expected = server.where(is_sound(N_RISKS)).select(
         "record_id", likeliest_class().alias("holdout_prediction")
     )
@@ -50,8 +50,8 @@ def parity_alerts(device: DataFrame, server: DataFrame) -> DataFrame:
     return (
         phone.join(delivered, ["record_id", "salt"])
         .where("holdout_prediction != device_prediction")
-        .select("record_id", "device_scored_at", "holdout_prediction", "device_prediction")
-        .dropDuplicates(["record_id", "device_scored_at"])
+        .select(*result_key, "holdout_prediction", "device_prediction")
+        .dropDuplicates(result_key)
     )
 
 
