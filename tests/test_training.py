@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plain_forward, setting, usable_matrix
 from vitalrisk.learning.blocks import add_vectors
+from vitalrisk.learning.passes import run_pass
 from vitalrisk.learning.settings import Schedule, Settings
 from vitalrisk.learning.stages import RiskClassifier
-from vitalrisk.learning.training import TrainingSet, train, training_set
+from vitalrisk.learning.training import train, training_set
 from vitalrisk.operators import metrics
 from vitalrisk.operators.predictions import outcomes
 from vitalrisk.operators.scoring import score_labelled
@@ -109,18 +110,28 @@ def test_resuming_skips_a_half_written_save_and_repeats_no_epoch(
     (tmp_path / "v00000003").mkdir()
     (tmp_path / "v00000003" / "progress.json").write_text('{"run": {"sett')
 
-    trained, run_pass = [], TrainingSet._run_pass
+    trained = []
 
-    def recording(self, epoch, validate):
+    def recording(blocks, epoch, validate):
         trained.extend([epoch.number] if epoch else [])
-        return run_pass(self, epoch, validate)
+        return run_pass(blocks, epoch, validate)
 
-    monkeypatch.setattr(TrainingSet, "_run_pass", recording)
+    monkeypatch.setattr("vitalrisk.learning.training.run_pass", recording)
     for _ in range(2):
         assert_same_run(train(rows, CHECKUPS, SHORT, str(tmp_path)), short_fit)
         assert trained == [3, 4]
 
 
+def test_stopping_after_every_epoch_keeps_the_rate_cuts_and_the_best_weights(rows, tmp_path):
+    hasty = Settings(learning_rate=0.05, schedule=Schedule(stop_patience=4, flat_patience=2))
+    with training_set(rows, CHECKUPS, hasty) as data:
+        unbroken = data.fit(hasty)
+        for epoch in range(1, len(unbroken.epochs) + 2):
+            resumed = data.fit(hasty, str(tmp_path), pause_after=epoch)
+    assert unbroken.epochs[-1].lr < 0.05
+    assert_same_run(resumed, unbroken)
+
+
 def test_a_save_from_another_run_is_refused(rows, tmp_path):
     train(rows, CHECKUPS, SHORT, str(tmp_path), pause_after=1)
     with pytest.raises(ValueError, match="other settings or other rows"):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -94,5 +95,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("vitalrisk").setLevel(logging.INFO)
     with build_session() as spark:
         run(spark, options).show(ROWS_SHOWN, truncate=60)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +13,11 @@ import numpy as np
 from vitalrisk.learning.descent import Optimiser
 from vitalrisk.learning.network import Network, Shape
 from vitalrisk.learning.settings import Schedule, Settings
+from vitalrisk.operators.scaling import Scaler
+from vitalrisk.sources.files import Folder
+from vitalrisk.sources.outputs import new_version, sealed_versions
+
+PROGRESS_FILE = "progress.json"
 
 
 class EpochFigures(NamedTuple):
@@ -28,7 +35,11 @@ HISTORY_SCHEMA = "epoch int, " + ", ".join(f"{name} double" for name in EpochFig
 
 
 class Counters(NamedTuple):
-    """Where a run stands in its `Schedule`."""
+    """Where a run stands in its `Schedule`.
+
+    `stale` counts the epochs since the `lowest` loss. `mark` is the loss of the last non-flat
+    epoch, and `flat` counts the epochs since then or since the last cut.
+    """
 
     rate: float
     epochs: int = 0
@@ -66,13 +77,8 @@ class Progress:
 
     def after(self, optimiser: Optimiser, figures: EpochFigures, schedule: Schedule) -> Progress:
         counters = self.counters.after(figures.val_loss, schedule)
-        return replace(
-            self,
-            optimiser=optimiser,
-            best=optimiser.network if counters.stale == 0 else self.best,
-            counters=counters,
-            history=(*self.history, figures),
-        )
+        best = optimiser.network if counters.stale == 0 else self.best
+        return Progress(optimiser, best, counters, (*self.history, figures))
 
     def document(self) -> dict[str, object]:
         return {
@@ -93,3 +99,36 @@ class Progress:
             Counters(**document["counters"]),
             tuple(EpochFigures(**figures) for figures in document["history"]),
         )
+
+
+class ProgressStore:
+    """A run's state after each epoch, as sealed versions: a half-written save is never read.
+
+    A save also records the settings and the training rows' statistics, so that a run never carries
+    on from another's. Only the epoch limit may change in between.
+    """
+
+    def __init__(
+        self, root: Folder, settings: Settings, class_sizes: Mapping[int, int], scaler: Scaler
+    ):
+        options = {name: value for name, value in asdict(settings).items() if name != "max_epochs"}
+        self._root = root
+        self._run = json.loads(json.dumps({"settings": options, "classes": class_sizes}))
+        self._scaler = [*scaler.mean, *scaler.scale]
+
+    def latest(self) -> Progress | None:
+        version = next(sealed_versions(self._root), None)
+        if version is None:
+            return None
+        saved = version.read_json(PROGRESS_FILE)
+        same_rows = len(saved["scaler"]) == len(self._scaler) and np.allclose(
+            saved["scaler"], self._scaler, rtol=1e-9, atol=1e-12
+        )
+        if saved["run"] != self._run or not same_rows:
+            raise ValueError(f"{self._root.path} holds a run with other settings or other rows")
+        return Progress.from_document(saved["progress"])
+
+    def add(self, progress: Progress) -> None:
+        document = {"run": self._run, "scaler": self._scaler, "progress": progress.document()}
+        with new_version(self._root) as version:
+            version.write_json(PROGRESS_FILE, document)

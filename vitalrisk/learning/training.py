@@ -8,37 +8,32 @@ block this is plain mini-batch training. Only these few thousand numbers ever le
 
 from __future__ import annotations
 
-import json
+import logging
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalrisk.functions.probabilities import PROBABILITY_CLIP
-from vitalrisk.learning.blocks import Block, Blocks
-from vitalrisk.learning.descent import Epoch, Optimiser
+from vitalrisk.learning.blocks import Blocks
+from vitalrisk.learning.descent import Epoch
 from vitalrisk.learning.model import RiskModel
-from vitalrisk.learning.network import Network, Shape, softmax
-from vitalrisk.learning.progress import HISTORY_SCHEMA, EpochFigures, Progress
+from vitalrisk.learning.network import Shape
+from vitalrisk.learning.passes import Trained, run_pass
+from vitalrisk.learning.progress import HISTORY_SCHEMA, EpochFigures, Progress, ProgressStore
 from vitalrisk.learning.settings import Settings
 from vitalrisk.operators.classes import balanced_weights, class_sizes
 from vitalrisk.operators.scaling import Scaler
 from vitalrisk.operators.splitting import TRAIN, VAL
 from vitalrisk.runtime import concurrently, small_frame
 from vitalrisk.sources.files import Folder
-from vitalrisk.sources.outputs import new_version, sealed_versions
 from vitalrisk.spec import TableSpec
 
-# A task holds this many blocks at a time, about half of them training blocks.
-BLOCKS_AT_ONCE = 16
-PROGRESS_FILE = "progress.json"
+_LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -57,14 +52,6 @@ class Fit:
         return small_frame(spark, self.epochs, HISTORY_SCHEMA)
 
 
-class _Pass(NamedTuple):
-    """What a pass over the blocks found. The half that it was not asked for is None."""
-
-    optimiser: Optimiser | None
-    trained: tuple[float, float] | None
-    validated: tuple[float, float] | None
-
-
 @dataclass(frozen=True)
 class TrainingSet:
     """Packed training and validation rows, which any number of runs can share."""
@@ -83,104 +70,60 @@ class TrainingSet:
         complete save carries on from it.
         """
         shape = Shape(len(self.spec.features), *settings.hidden_units, self.spec.n_classes)
-        saves = progress_dir and _Saves(self, settings, progress_dir)
-        progress = (saves and saves.latest()) or Progress.start(shape, settings)
+        store = self._store(settings, progress_dir) if progress_dir else None
+        progress = (store and store.latest()) or Progress.start(shape, settings)
         limit = replace(settings, max_epochs=min(settings.max_epochs, pause_after or math.inf))
         ahead = None
         while not progress.counters.finished(limit):
-            number, rate = progress.counters.epochs + 1, progress.counters.rate
-            epoch = Epoch(number, rate, progress.optimiser, self._weights(settings), settings)
-            optimiser, (loss, accuracy), _ = ahead or self._run_pass(epoch, None)
-
-            # Where no validation result can end the run or cut the rate, the job that validates
-            # this epoch also trains the next.
-            worst = progress.counters.after(math.inf, settings.schedule)
-            certain = worst.rate == rate and not worst.finished(limit)
-            following = replace(epoch, number=number + 1, optimiser=optimiser) if certain else None
-            result = self._run_pass(following, optimiser.network)
-            ahead = result if certain else None
-
-            val_loss = result.validated[0] + optimiser.network.penalty(settings.l2)
-            figures = EpochFigures(number, loss, accuracy, val_loss, result.validated[1], rate)
-            if not math.isfinite(loss + val_loss):
-                raise FloatingPointError(f"training diverged in epoch {number}")
-            progress = progress.after(optimiser, figures, settings.schedule)
-            if saves:
-                saves.add(progress)
+            progress, ahead = self._advance(progress, ahead, limit)
+            if store:
+                store.add(progress)
         network = progress.best if settings.restore_best else progress.optimiser.network
         return Fit(RiskModel(self.scaler, network), settings, progress.history)
 
+    def _advance(
+        self, progress: Progress, trained: Trained | None, settings: Settings
+    ) -> tuple[Progress, Trained | None]:
+        """Finish the next epoch, training it first unless it comes already `trained`.
+
+        Where no validation result can end the run or cut the rate, the job that validates this
+        epoch also trains the following one, whose result is returned for the next call.
+        """
+        number, rate = progress.counters.epochs + 1, progress.counters.rate
+        epoch = Epoch(number, rate, progress.optimiser, self._weights(settings), settings)
+        if trained is None:
+            trained, _ = run_pass(self.blocks, epoch, None)
+
+        following, worst = None, progress.counters.after(math.inf, settings.schedule)
+        if worst.rate == rate and not worst.finished(settings):
+            following = replace(epoch, number=number + 1, optimiser=trained.optimiser)
+        network = trained.optimiser.network
+        ahead, validated = run_pass(self.blocks, following, network)
+
+        val_loss = validated.log_loss + network.penalty(settings.l2)
+        if not math.isfinite(trained.loss + val_loss):
+            raise FloatingPointError(f"training diverged in epoch {number}")
+        figures = EpochFigures(
+            number, trained.loss, trained.accuracy, val_loss, validated.accuracy, rate
+        )
+        _LOG.info("%s", figures)
+        return progress.after(trained.optimiser, figures, settings.schedule), ahead
+
     def _weights(self, settings: Settings) -> np.ndarray:
         weights = balanced_weights(self.class_sizes) if settings.class_weighted else {}
         return np.array([weights.get(c, 1.0) for c in range(self.spec.n_classes)])
 
-    def _run_pass(self, epoch: Epoch | None, validate: Network | None) -> _Pass:
-        blocks = self.blocks
-        if not (epoch and validate):
-            blocks = blocks.where("held_out" if validate else "NOT held_out")
-        sums = blocks.total(partial(_measure, epoch, validate))
-        (n_val, *validated), (n_train, *trained) = sums[:6].reshape(2, 3).tolist()
-        if validate and n_val == 0:
-            raise ValueError("there are no validation rows")
-        validated = tuple(total / n_val for total in validated) if validate else None
-        if not epoch:
-            return _Pass(None, None, validated)
-        steps = math.ceil(n_train / self.blocks.count / epoch.settings.batch_size)
-        state = sums[6:].reshape(3, -1) / n_train
-        optimiser = Optimiser(epoch.optimiser.shape, state, epoch.optimiser.steps + steps)
-        return _Pass(optimiser, tuple(total / n_train for total in trained), validated)
-
-
-def _measure(epoch: Epoch | None, validate: Network | None, blocks: Iterator[Block]) -> np.ndarray:
-    """Rows, loss and right answers in validation, the same in training, and the weighted states."""
-    validated, trained = np.zeros(3), np.zeros(3)
-    states = np.zeros(epoch.optimiser.state.size if epoch else 0)
-    for group in batched(blocks, BLOCKS_AT_ONCE):
-        for block in (block for block in group if block.held_out):
-            p = softmax(validate.logits(block.features))
-            true = np.take_along_axis(p, block.labels[None], axis=0)
-            loss = -np.log(true.clip(PROBABILITY_CLIP, 1 - PROBABILITY_CLIP)).sum()
-            validated += (block.labels.size, loss, (p.argmax(axis=0) == block.labels).sum())
-        if learning := [block for block in group if not block.held_out]:
-            for block, state, totals in zip(learning, *epoch.train(learning)):
-                trained += (block.labels.size, *totals)
-                states += block.labels.size * state.ravel().astype(float)
-    return np.concatenate([validated, trained, states])
-
-
-class _Saves:
-    """A run's state after each epoch, as sealed versions: a half-written save is never read."""
-
-    def __init__(self, data: TrainingSet, settings: Settings, folder: str):
-        self._root = Folder(data.blocks.table.sparkSession, folder)
-        options = {name: value for name, value in asdict(settings).items() if name != "max_epochs"}
-        self._run = json.loads(json.dumps({"settings": options, "classes": data.class_sizes}))
-        self._scaler = [*data.scaler.mean, *data.scaler.scale]
-
-    def latest(self) -> Progress | None:
-        version = next(sealed_versions(self._root), None)
-        if version is None:
-            return None
-        saved = version.read_json(PROGRESS_FILE)
-        same_rows = len(saved["scaler"]) == len(self._scaler) and np.allclose(
-            saved["scaler"], self._scaler, rtol=1e-9, atol=1e-12
-        )
-        if saved["run"] != self._run or not same_rows:
-            raise ValueError(f"{self._root.path} holds a run with other settings or other rows")
-        return Progress.from_document(saved["progress"])
-
-    def add(self, progress: Progress) -> None:
-        document = {"run": self._run, "scaler": self._scaler, "progress": progress.document()}
-        with new_version(self._root) as version:
-            version.write_json(PROGRESS_FILE, document)
+    def _store(self, settings: Settings, progress_dir: str) -> ProgressStore:
+        root = Folder(self.blocks.table.sparkSession, progress_dir)
+        return ProgressStore(root, settings, self.class_sizes, self.scaler)
 
 
 @contextmanager
 def training_set(rows: DataFrame, spec: TableSpec, settings: Settings) -> Iterator[TrainingSet]:
-    """Fit the scaler and pack the usable `rows`, which carry a `split`. Test rows are not read."""
-    train = rows.where(F.col("split") == TRAIN)
+    """Fit the scaler and pack the usable `rows`, which carry a `split`. Test rows are left out."""
+    training = rows.where(F.col("split") == TRAIN)
     scaler, sizes = concurrently(
-        rows.sparkSession, [partial(Scaler.fit, train, spec), partial(class_sizes, train, spec)]
+        rows.sparkSession, [partial(fit, training, spec) for fit in (Scaler.fit, class_sizes)]
     )
     if not sizes:
         raise ValueError("there are no usable training rows")

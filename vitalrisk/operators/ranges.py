@@ -99,14 +99,15 @@ def with_range_offsets(ranged: DataFrame, by: Sequence[str], weight: Column) ->
     All three are null for a group that lies in one range. Each cut splits at most one group, so
     the table that is broadcast has at most two rows per cut.
     """
-    group = Window.partitionBy(*by)
+    rising = Window.partitionBy(*by).orderBy(RANGE)
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spans = (
         ranged.groupBy(*by, RANGE)
         .agg(F.sum(weight).alias("_inside"))
         .withColumns(
             {
-                "_through": F.sum("_inside").over(group.orderBy(RANGE)),
-                "_total": F.sum("_inside").over(group),
+                "_through": F.sum("_inside").over(rising),
+                "_total": F.sum("_inside").over(whole),
             }
         )
         .where("_inside < _total")
