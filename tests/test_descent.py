@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from vitalrisk.learning.blocks import Block
-from vitalrisk.learning.descent import Epoch, Optimiser, adam_step, backpropagate
+from vitalrisk.learning.descent import Copies, Epoch, Optimiser, adam_step
 from vitalrisk.learning.network import Network, Shape, log_softmax
 from vitalrisk.learning.progress import Counters
 from vitalrisk.learning.settings import Schedule, Settings
@@ -26,16 +26,15 @@ def random_block(number: int, rows: int) -> Block:
 def test_gradient_matches_finite_differences(batch_norm):
     random = np.random.default_rng(0)
     weights = Network.random(SHAPE, 1).weights + random.normal(scale=0.2, size=SHAPE.size)
-    z, labels = random.normal(size=(1, 11, 3)), random.integers(3, size=(1, 11))
-    targets = labels[:, None] == np.arange(3)[:, None]
-    masks = tuple(random.random((1, 11, units)) > 0.3 for units in (5, 4))
+    z = np.vstack([random.normal(size=(3, 11)), np.ones(11)])[None]
+    labels, mask = random.integers(3, size=(1, 1, 11)), random.random((1, 9, 11)) > 0.3
+    targets, shares = labels == np.arange(3)[:, None], WEIGHTS[labels] / 11
     settings = replace(SETTINGS, batch_norm=batch_norm)
 
     def loss_and_gradient(at):
-        tensors, gradient = SHAPE.views(at[None].copy()), np.zeros((1, SHAPE.size))
-        slopes = SHAPE.views(gradient)
-        log_p = backpropagate(tensors, slopes, z, targets, WEIGHTS[labels], masks, settings)
-        return -(WEIGHTS[labels] * (log_p * targets).sum(axis=1)).mean(), gradient[0]
+        copies = Copies(SHAPE, at[None].copy(), 11, settings)
+        p = copies.backpropagate(z, targets, shares, mask)
+        return -(shares * np.log(p) * targets).sum(), copies.gradient[0]
 
     nudges = 1e-6 * np.eye(SHAPE.size)
     rises = [loss_and_gradient(weights + d)[0] - loss_and_gradient(weights - d)[0] for d in nudges]

@@ -2,8 +2,8 @@
 
 Rows are dealt by a hash of their key into blocks of bounded size, and each block is cached as one
 binary value. A pass then hands Python a few buffers instead of converting every row again. What a
-block holds depends on the data and the seed alone, so a lost executor's blocks are rebuilt as they
-were, and results do not depend on the size of the cluster.
+block holds depends on the data and the seed alone, so results do not depend on the size of the
+cluster. The blocks are also checkpointed, so a lost executor's share is simply read again.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from vitalrisk.functions.batches import as_lists, stack_columns, stack_lists
 from vitalrisk.functions.draws import lot
 from vitalrisk.operators.scaling import Scaler
+from vitalrisk.runtime import materialize
 from vitalrisk.spec import TableSpec
 
 TASK_BYTES = 256 * 2**20
@@ -98,7 +99,7 @@ class Blocks:
                 pack_block, "number bigint, held_out boolean, features binary, labels binary"
             )
         )
-        return cls(table.persist(), count, tasks, dtype)
+        return cls(materialize(table).persist(), count, tasks, dtype)
 
     def __enter__(self) -> Blocks:
         return self

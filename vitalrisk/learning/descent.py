@@ -13,8 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from vitalrisk.functions.probabilities import PROBABILITY_CLIP
 from vitalrisk.learning.blocks import Block
-from vitalrisk.learning.network import NORM_EPSILON, Network, Shape, log_softmax
+from vitalrisk.learning.network import NORM_EPSILON, Network, Shape, softmax
 from vitalrisk.learning.settings import Settings
 
 # Adam's decay rates and epsilon, and the decay of batch normalisation's moving statistics.
@@ -50,6 +51,76 @@ def adam_step(state: np.ndarray, gradient: np.ndarray, rate: float, step: int) -
     weights -= size * mean / (np.sqrt(square) + ADAM_EPSILON * correction)
 
 
+class Copies:
+    """A stack of weight vectors run in training mode, on batches of `rows` records each."""
+
+    def __init__(self, shape: Shape, weights: np.ndarray, rows: int, settings: Settings):
+        self.gradient = np.zeros_like(weights)
+        self._layers, self._layer_slopes = shape.layers(weights), shape.layers(self.gradient)
+        self._norm, self._norm_slopes = (
+            {name: view[..., None] for name, view in shape.views(stack).items()}
+            for stack in (weights, self.gradient)
+        )
+        self._batch_norm = settings.batch_norm
+        boosts = np.repeat([1 / (1 - rate) for rate in settings.dropout], settings.hidden_units)
+        self._boosts = np.tile(boosts[:, None], rows).astype(weights.dtype)
+        self._mean_of = np.full((rows, 1), 1 / rows, weights.dtype)
+        # The inputs of the later layers. Their last row stays 1, and meets the bias.
+        self._inputs = [
+            np.ones((len(weights), units + 1, rows), weights.dtype)
+            for units in settings.hidden_units
+        ]
+
+    def backpropagate(
+        self, z: np.ndarray, targets: np.ndarray, shares: np.ndarray, mask: np.ndarray
+    ) -> np.ndarray:
+        """Run one batch per copy, and return its probabilities.
+
+        All arrays are (copies, units, rows): the features `z` with a last row of ones, the one-hot
+        `targets`, each row's share of the loss, and the hidden units that dropout keeps. Fills in
+        the cross-entropy's `gradient`, and moves the normalisation statistics.
+        """
+        (w1, w2, w3), slopes, (hidden, last) = self._layers, self._layer_slopes, self._inputs
+        kept, width = mask * self._boosts, w1.shape[-1]
+
+        first = np.maximum(w1.mT @ z, 0)
+        normalised = self._normalise(first) if self._batch_norm else first
+        np.multiply(normalised, kept[:, :width], out=hidden[:, :-1])
+        second = w2.mT @ hidden
+        gate = (second > 0) * kept[:, width:]
+        np.multiply(second, gate, out=last[:, :-1])
+        p = softmax(w3.mT @ last)
+
+        error = (p - targets) * shares
+        np.matmul(last, error.mT, out=slopes[2])
+        error = (w3[:, :-1] @ error) * gate
+        np.matmul(hidden, error.mT, out=slopes[1])
+        error = (w2[:, :-1] @ error) * kept[:, :width]
+        if self._batch_norm:
+            self._back_through_normalisation(error)
+        error *= first > 0
+        np.matmul(z, error.mT, out=slopes[0])
+        return p
+
+    def _normalise(self, active: np.ndarray) -> np.ndarray:
+        norm = self._norm
+        mean = active @ self._mean_of
+        self._unit = active - mean
+        variance = np.square(self._unit) @ self._mean_of
+        self._inverse_std = 1 / np.sqrt(variance + NORM_EPSILON)
+        self._unit *= self._inverse_std
+        norm["bn_mean"] += (1 - NORM_MOMENTUM) * (mean - norm["bn_mean"])
+        norm["bn_var"] += (1 - NORM_MOMENTUM) * (variance - norm["bn_var"])
+        return self._unit * norm["bn_gamma"] + norm["bn_beta"]
+
+    def _back_through_normalisation(self, error: np.ndarray) -> None:
+        along_unit, mean = (error * self._unit) @ self._mean_of, error @ self._mean_of
+        np.multiply(along_unit, error.shape[-1], out=self._norm_slopes["bn_gamma"])
+        np.multiply(mean, error.shape[-1], out=self._norm_slopes["bn_beta"])
+        error -= self._unit * along_unit + mean
+        error *= self._norm["bn_gamma"] * self._inverse_std
+
+
 @dataclass(frozen=True, eq=False)
 class Epoch:
     """Everything that a task needs to train its blocks for one epoch."""
@@ -61,111 +132,55 @@ class Epoch:
     settings: Settings
 
     def train(self, blocks: Sequence[Block]) -> tuple[np.ndarray, np.ndarray]:
-        """Each block's final optimiser state, and its summed loss and number of right answers."""
-        batch = self.settings.batch_size
+        """Each block's final optimiser state, and its summed loss and number of right answers.
+
+        The blocks step together while all have a full batch left. Each then finishes alone.
+        """
         state = np.repeat(self.optimiser.state[:, None].astype(np.float32), len(blocks), axis=1)
-        totals = np.zeros((len(blocks), 2))
         drawn = [self._draw(block) for block in blocks]
-        shared = min(block.labels.size for block in blocks) // batch * batch
-        stacked = [np.stack([part[:shared] for part in parts]) for parts in zip(*drawn)]
-        totals += self._descend(state, stacked, self.optimiser.steps)
-        for i, parts in enumerate(drawn):
-            rest = [part[None, shared:] for part in parts]
-            steps = self.optimiser.steps + shared // batch
-            totals[i : i + 1] += self._descend(state[:, i : i + 1], rest, steps)
+        shared = min(block.labels.size for block in blocks) // self.settings.batch_size
+        stacked = [np.stack([part[:shared] for part in parts], axis=1) for parts in zip(*drawn)]
+        totals = self._descend(state, 0, *stacked)
+        for i, (block, parts) in enumerate(zip(blocks, drawn)):
+            full, rest = divmod(block.labels.size, self.settings.batch_size)
+            own = slice(i, i + 1)
+            whole = (part[shared:full, None] for part in parts)
+            totals[own] += self._descend(state[:, own], shared, *whole)
+            short = (part[full:, None, :, :rest] for part in parts)
+            totals[own] += self._descend(state[:, own], full, *short)
         return state.swapaxes(0, 1), totals
 
-    def _draw(self, block: Block) -> list[np.ndarray]:
-        """The block's features, labels and dropout masks, in this epoch's order."""
-        generator = np.random.default_rng([self.settings.seed, self.number, block.number])
-        order = generator.permutation(block.labels.size)
-        masks = [
-            generator.integers(2**16, size=(order.size, units), dtype=np.uint16)
-            >= int(rate * 2**16)
-            for units, rate in zip(self.settings.hidden_units, self.settings.dropout)
-        ]
-        return [block.features.T.take(order, axis=0), block.labels[order], *masks]
-
-    def _descend(self, state: np.ndarray, rows: Sequence[np.ndarray], steps: int) -> np.ndarray:
-        shape, batch = self.optimiser.shape, self.settings.batch_size
-        features, labels, first_mask, second_mask = rows
-        gradient = np.zeros_like(state[0])
-        tensors, slopes = shape.views(state[0]), shape.views(gradient)
-        row_weights = self.class_weights.astype(np.float32)[labels]
-        targets = labels[:, None] == np.arange(shape.classes)[:, None]
-        log_p = np.empty(targets.shape, np.float32)
-        kernels, kernel_slopes = state[0, :, shape.penalised], gradient[:, shape.penalised]
-        squares = np.empty(labels.shape, np.float32)
-        for step, start in enumerate(range(0, labels.shape[1], batch), steps + 1):
-            at = slice(start, start + batch)
-            squares[:, at] = np.vecdot(kernels, kernels)[:, None]
-            log_p[..., at] = backpropagate(
-                tensors,
-                slopes,
-                features[:, at],
-                targets[..., at],
-                row_weights[:, at],
-                (first_mask[:, at], second_mask[:, at]),
-                self.settings,
-            )
-            kernel_slopes += 2 * self.settings.l2 * kernels
-            adam_step(state, gradient, self.rate, step)
-        losses = -row_weights * np.take_along_axis(log_p, labels[:, None], axis=1)[:, 0]
-        losses += self.settings.l2 * squares
-        right = log_p.argmax(axis=1) == labels
-        return np.column_stack([losses.sum(axis=1, dtype=float), right.sum(axis=1)])
-
-
-def backpropagate(
-    t: dict[str, np.ndarray],
-    slopes: dict[str, np.ndarray],
-    z: np.ndarray,
-    targets: np.ndarray,
-    row_weights: np.ndarray,
-    masks: tuple[np.ndarray, np.ndarray],
-    settings: Settings,
-) -> np.ndarray:
-    """Run one batch per copy in training mode and return its log-probabilities.
-
-    `z` and the dropout `masks` are (copies, rows, units); the one-hot `targets` and the result are
-    (copies, classes, rows). The gradient of the weighted mean cross-entropy is written to
-    `slopes`, and the moving statistics in `t` are updated.
-    """
-    n = z.shape[1]
-    ones = np.ones((1, n), z.dtype)
-    mean_of = ones / n
-    kept = [mask * z.dtype.type(1 / (1 - rate)) for mask, rate in zip(masks, settings.dropout)]
-
-    first = np.maximum(z @ t["w1"] + t["b1"][:, None], 0)
-    if settings.batch_norm:
-        mean = mean_of @ first
-        unit = first - mean
-        variance = mean_of @ (unit * unit)
-        inverse_std = 1 / np.sqrt(variance + NORM_EPSILON)
-        unit *= inverse_std
-        t["bn_mean"] += (1 - NORM_MOMENTUM) * (mean[:, 0] - t["bn_mean"])
-        t["bn_var"] += (1 - NORM_MOMENTUM) * (variance[:, 0] - t["bn_var"])
-        hidden = (unit * t["bn_gamma"][:, None] + t["bn_beta"][:, None]) * kept[0]
-    else:
-        hidden = first * kept[0]
-    second = hidden @ t["w2"] + t["b2"][:, None]
-    second_gate = (second > 0) * kept[1]
-    second *= second_gate
-    log_p = log_softmax(t["w3"].mT @ second.mT + t["b3"][..., None])
-
-    error = ((np.exp(log_p) - targets) * (row_weights[:, None] / n)).mT
-    slopes["w3"][:] = second.mT @ error
-    slopes["b3"][:, None] = ones @ error
-    error = (error @ t["w3"].mT) * second_gate
-    slopes["w2"][:] = hidden.mT @ error
-    slopes["b2"][:, None] = ones @ error
-    error = (error @ t["w2"].mT) * kept[0]
-    if settings.batch_norm:
-        along_unit, total = ones @ (error * unit), ones @ error
-        slopes["bn_gamma"][:, None], slopes["bn_beta"][:, None] = along_unit, total
-        error -= unit * (along_unit / n) + total / n
-        error *= t["bn_gamma"][:, None] * inverse_std
-    error *= first > 0
-    slopes["w1"][:] = z.mT @ error
-    slopes["b1"][:, None] = ones @ error
-    return log_p
+    def _draw(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """This epoch's features, labels and dropout masks, as (batches, units, rows)."""
+        settings, n = self.settings, block.labels.size
+        generator = np.random.default_rng([settings.seed, self.number, block.number])
+        batches = math.ceil(n / settings.batch_size)
+        order = np.resize(generator.permutation(n), (batches, settings.batch_size))
+        z = np.vstack([block.features, np.ones(n, np.float32)]).take(order, axis=1)
+        rates = np.repeat(settings.dropout, settings.hidden_units)[:, None]
+        words = (batches, len(rates), math.ceil(settings.batch_size / 4))
+        noise = generator.bit_generator.random_raw(words).view(np.uint16)
+        mask = noise[..., : settings.batch_size] >= (rates * 2**16).astype(np.uint16)
+        return z.swapaxes(0, 1), block.labels[order][:, None], mask
+
+    def _descend(
+        self, state: np.ndarray, done: int, z: np.ndarray, labels: np.ndarray, masks: np.ndarray
+    ) -> np.ndarray:
+        """Step through (batches, copies, units, rows), `done` batches into the epoch."""
+        if labels.size == 0:
+            return np.zeros((state.shape[1], 2))
+        shape, weights, rows = self.optimiser.shape, state[0], labels.shape[-1]
+        copies = Copies(shape, weights, rows, self.settings)
+        targets = (labels == np.arange(shape.classes)[:, None]).astype(np.float32)
+        shares = (self.class_weights / rows).astype(np.float32)[labels]
+        decay = np.float32(2 * self.settings.l2) * shape.penalised
+        p, penalties = np.empty_like(targets), np.empty(labels.shape[:2])
+        for i, batch in enumerate(zip(z, targets, shares, masks)):
+            p[i] = copies.backpropagate(*batch)
+            pull = decay * weights
+            penalties[i] = np.vecdot(pull, weights)
+            adam_step(state, copies.gradient + pull, self.rate, self.optimiser.steps + done + i + 1)
+        true = np.take_along_axis(p, labels, axis=2).clip(PROBABILITY_CLIP)
+        losses = penalties / 2 - (shares * np.log(true)).sum(axis=(2, 3))
+        right = (p.argmax(axis=2, keepdims=True) == labels).sum(axis=(0, 2, 3))
+        return np.column_stack([rows * losses.sum(axis=0), right])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,10 +28,10 @@ class Shape(NamedTuple):
         """Kernels are indexed [input][output]."""
         return {
             "w1": (self.features, self.first),
-            "w2": (self.first, self.second),
-            "w3": (self.second, self.classes),
             "b1": (self.first,),
+            "w2": (self.first, self.second),
             "b2": (self.second,),
+            "w3": (self.second, self.classes),
             "b3": (self.classes,),
             "bn_gamma": (self.first,),
             "bn_beta": (self.first,),
@@ -43,9 +44,12 @@ class Shape(NamedTuple):
         return sum(math.prod(dims) for dims in self.tensors().values())
 
     @property
-    def penalised(self) -> slice:
-        """The two hidden kernels, which are all that the weight penalty applies to."""
-        return slice(self.first * (self.features + self.second))
+    def penalised(self) -> np.ndarray:
+        """Which weights the penalty applies to: those of the two hidden kernels."""
+        chosen = np.zeros(self.size, bool)
+        for name in KERNELS[:2]:
+            self.views(chosen)[name][:] = True
+        return chosen
 
     def views(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """Named, writable views of a weight vector, or of a stack of weight vectors."""
@@ -56,6 +60,15 @@ class Shape(NamedTuple):
             start = stop
         return views
 
+    def layers(self, stack: np.ndarray) -> list[np.ndarray]:
+        """Views of the three kernels in a stack of vectors, each with its bias as a last row."""
+        layers, start = [], 0
+        for inputs, outputs in pairwise(self):
+            stop = start + (inputs + 1) * outputs
+            layers.append(stack[:, start:stop].reshape(-1, inputs + 1, outputs))
+            start = stop
+        return layers
+
 
 @dataclass(frozen=True, eq=False)
 class Network:
@@ -136,7 +149,8 @@ class Network:
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Probabilities over the class axis, the last but one, safe from overflow."""
     odds = np.exp(logits - logits.max(axis=-2, keepdims=True))
-    return odds / odds.sum(axis=-2, keepdims=True)
+    odds /= odds.sum(axis=-2, keepdims=True)
+    return odds
 
 
 def log_softmax(logits: np.ndarray) -> np.ndarray:

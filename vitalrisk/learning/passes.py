@@ -16,7 +16,7 @@ from vitalrisk.learning.descent import Epoch, Optimiser
 from vitalrisk.learning.network import Network, softmax
 
 # A task holds this many blocks at a time, about half of them training blocks.
-BLOCKS_AT_ONCE = 16
+BLOCKS_AT_ONCE = 24
 
 
 class Trained(NamedTuple):
