@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
@@ -17,8 +17,7 @@ from vitalrisk.operators.ranges import RANGE, Ranges
 from vitalrisk.runtime import materialize, small_frame
 
 ROC_TOLERANCE = 0.002
-# Coarse steps are even in log-odds, so they are finest near 0 and 1, where scores pile up.
-STEPS_PER_LOG_ODDS, MAX_LOG_ODDS = 256, 40
+BINS_PER_LOG_ODDS = 256
 _STEP_SCHEMA = f"class_id int, score double, pos bigint, neg bigint, {RANGE} int"
 
 
@@ -42,16 +41,26 @@ def exact_steps(scored: DataFrame, n_classes: int) -> DataFrame:
     return score_steps(class_scores(scored, n_classes))
 
 
+def _level() -> Column:
+    """One of under 200,000 histogram bins, rising with the score.
+
+    Bins are even in log-odds, so they are finest near 0 and 1, where scores pile up. A whole number
+    of thousandths, where rounded scores tie, gets a bin to itself.
+    """
+    log_odds = "ln(greatest(score, 1e-300D) / greatest(1 - score, 1e-300D))"
+    thousandths = "floor(1000 * score) + ceil(1000 * score)"
+    return F.expr(f"int(floor({log_odds} * {BINS_PER_LOG_ODDS}) + {thousandths})")
+
+
 def coarse_steps(scored: DataFrame, n_classes: int, tolerance: float = ROC_TOLERANCE) -> DataFrame:
     """Steps from one pass into a histogram of bounded size, with a proven error.
 
     If every step that merges different scores holds at most `tolerance` of the positives or of the
     negatives, then the area and the curve are within `tolerance` of the exact ones. That is checked
-    on the histogram, and a step that is too crowded is replaced by the exact steps of its rows.
+    on the histogram. A class has under 1 / `tolerance` steps that are too crowded, and each is
+    replaced by the exact steps of its rows.
     """
-    log_odds = "ln(greatest(score, 1e-300D) / greatest(1 - score, 1e-300D))"
-    level = f"least(greatest({log_odds}, -{MAX_LOG_ODDS}), {MAX_LOG_ODDS}) * {STEPS_PER_LOG_ODDS}"
-    scores = class_scores(scored, n_classes).withColumn("level", F.expr(f"int(floor({level}))"))
+    scores = class_scores(scored, n_classes).withColumn("level", _level())
     in_class = "OVER (PARTITION BY class_id)"
     heavy = " AND ".join(f"{n} > {tolerance}D * sum({n}) {in_class}" for n in ("pos", "neg"))
     histogram = materialize(
@@ -65,12 +74,13 @@ def coarse_steps(scored: DataFrame, n_classes: int, tolerance: float = ROC_TOLER
         .withColumn("crowded", F.expr(f"score < top AND {heavy}"))
     )
     steps = histogram.where("NOT crowded").select("class_id", "score", "pos", "neg")
-    crowded = histogram.where("crowded").select("class_id", "level")
-    if crowded.isEmpty():
+    crowded = histogram.where("crowded")
+    rows = sum(step.pos + step.neg for step in crowded.collect())
+    if rows == 0:
         return steps.withColumn(RANGE, F.lit(0))
     refined = scores.join(F.broadcast(crowded), ["class_id", "level"], "left_semi")
     steps = steps.union(_count_steps(refined, ["class_id"]))
-    return Ranges.balanced(refined, ["class_id"], ["score"]).assign(steps)
+    return Ranges.balanced(refined, ["class_id"], ["score"], rows).assign(steps)
 
 
 def _down_the_range(groups: Sequence[str]) -> WindowSpec:
