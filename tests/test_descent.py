@@ -41,6 +41,13 @@ def test_gradient_matches_finite_differences(batch_norm):
     np.testing.assert_allclose(loss_and_gradient(weights)[1], np.array(rises) / 2e-6, atol=1e-7)
 
 
+@pytest.mark.parametrize("batch", [1, 7, 1008, 1500])
+def test_a_record_scores_the_same_in_any_batch(batch):
+    network, z = Network.random(SHAPE, 1), random_block(0, 2016).features
+    in_batches = [network.logits(z[:, start : start + batch]) for start in range(0, 2016, batch)]
+    np.testing.assert_array_equal(np.hstack(in_batches), network.logits(z))
+
+
 def test_adam_is_bias_corrected():
     state, weights, m, v = np.zeros((3, 2)), np.zeros(2), 0, 0
     for step, gradient in enumerate(np.array([[1.0, 1e-7], [-2.0, 0.0], [0.5, 3e-7]]), 1):

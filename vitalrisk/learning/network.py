@@ -12,8 +12,8 @@ import numpy as np
 
 KERNELS = ("w1", "w2", "w3")
 NORM_EPSILON = 1e-3
-# Few enough for the activations to stay in the processor's cache.
-RECORDS_AT_ONCE = 1024
+# Few enough for the activations to stay in the processor's cache, and a multiple of common tiles.
+RECORDS_AT_ONCE = 1008
 
 
 class Shape(NamedTuple):
@@ -142,8 +142,16 @@ class Network:
         return first, second, _dense(t["w3"], t["b3"], second)
 
     def logits(self, z: np.ndarray) -> np.ndarray:
-        pieces = np.array_split(z, z.shape[1] // RECORDS_AT_ONCE + 1, axis=1)
-        return np.hstack([self.forward(piece)[-1] for piece in pieces])
+        """The logits alone, computed in pieces of one fixed shape.
+
+        A matrix library may round the ragged edge of a product differently. Padding leaves no such
+        edge, so a record's result does not depend on where in a batch it stands.
+        """
+        pieces = z.shape[1] // RECORDS_AT_ONCE + 1
+        padded = np.zeros((len(z), pieces * RECORDS_AT_ONCE))
+        padded[:, : z.shape[1]] = z
+        logits = [self.forward(piece)[-1] for piece in np.hsplit(padded, pieces)]
+        return np.hstack(logits)[:, : z.shape[1]]
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
