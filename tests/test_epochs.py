@@ -33,6 +33,14 @@ def test_rate_schedule_carries_over_pages(epochs, register, awkward_dir, page_ep
     assert_matches_sql(audited, runs_sql.LR_SCHEDULE_AUDIT, awkward_dir)
 
 
+def test_wide_gaps_between_epochs_cost_no_turns(epochs, register):
+    dense = epochs.where("epoch <= 300")
+    audited = audit_rates(dense.withColumn("epoch", dense.epoch * 1_000_000), register)
+    assert {path.split("/")[-2] for path in audited.inputFiles() if "turn=" in path} == {"turn=0"}
+    restored = audited.withColumn("epoch", (audited.epoch / 1_000_000).cast("int"))
+    assert_same_rows(restored, audit_rates(dense, register))
+
+
 def test_the_audit_follows_the_trainers_own_schedule(epochs, register):
     schedule = Schedule(flat_patience=3, min_delta=0.002, rate_factor=0.3, min_rate=1e-5)
     counters = {run.run_id: Counters(run.learning_rate) for run in register.collect()}

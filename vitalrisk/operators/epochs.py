@@ -1,7 +1,7 @@
 """Reports over the epoch logs of many training runs.
 
-Nothing here assumes that a run is short. Whatever needs a run's epochs in order works on pages of
-at most `PAGE_EPOCHS` consecutive epoch numbers, and passes only a summary from page to page.
+Nothing here assumes that a run is short. Whatever needs a run's epochs in order works on pages,
+each a bounded stretch of epoch numbers, and passes only a summary from page to page.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from vitalrisk.functions.values import finite
 from vitalrisk.learning.settings import Schedule
-from vitalrisk.runtime import fresh_folder, materialize
-from vitalrisk.sources.files import Folder
-from vitalrisk.sources.outputs import write_table
+from vitalrisk.runtime import materialize
+from vitalrisk.sources.outputs import output_folder, write_table
 
 FIGURES = ("loss", "accuracy", "val_loss", "val_accuracy", "lr")
-PAGE_EPOCHS = 65_536
+# Pages that are worked on side by side are small. Those that must wait for each other are large.
+PAGE_EPOCHS, TURN_EPOCHS = 2_048, 131_072
 
 
 def latest_epochs(logs: DataFrame) -> DataFrame:
@@ -120,24 +120,24 @@ def audit_rates(
     runs: DataFrame,
     schedule: Schedule = Schedule(),
     tolerance: float = 1e-6,
-    page_epochs: int = PAGE_EPOCHS,
+    page_epochs: int = TURN_EPOCHS,
 ) -> DataFrame:
     """Per epoch of a registered run: the schedule's `expected_lr`, and `as_expected` for its log.
 
-    Whether an epoch is flat depends on every one before it, so the schedule is folded over each
-    page. All runs' first pages are folded at once, then the second pages of those that have one,
-    and so on.
+    Whether an epoch is flat depends on every one before it, so the schedule is folded over lists
+    of bounded length. All runs' first lists are folded at once, then the second lists of the runs
+    that are long enough to have one, and so on.
     """
-    lines = F.sort_array(F.collect_list(F.struct("epoch", "val_loss", "lr")))
-    pages = epochs.groupBy("run_id", _page(page_epochs)).agg(lines.alias("lines"))
-    first, last = epochs.select(_page(page_epochs)).agg(F.min("page"), F.max("page")).first()
+    paged = epochs.select("run_id", "epoch", "val_loss", "lr", _page(page_epochs))
+    first, last = paged.agg(F.min("page"), F.max("page")).first()
+    turns = [_listed(paged, "page")] if first == last else _in_turns(paged, page_epochs)
     states = runs.selectExpr(
         "run_id",
         "struct(double('inf') AS mark, 0 AS wait, "
         "array(struct(int(NULL) AS after, double(learning_rate) AS rate)) AS rates) AS state",
     )
     advanced, folded = F.aggregate("lines", "state", partial(_advance, schedule)), []
-    for turn in [pages] if first == last else _in_turns(pages):
+    for turn in turns:
         if folded:
             folded[-1] = materialize(folded[-1])
             states = folded[-1].select("run_id", "state")
@@ -153,14 +153,24 @@ def audit_rates(
     )
 
 
-def _in_turns(pages: DataFrame) -> list[DataFrame]:
-    """Every run's first page, then its second, and so on, stored so that each is read alone."""
-    spark = pages.sparkSession
-    turn = F.row_number().over(Window.partitionBy("run_id").orderBy("page"))
-    folder = Folder(spark, fresh_folder(spark, "epoch_pages"))
-    stored = write_table(pages.withColumn("turn", turn), folder, partition_by="turn")
-    (turns,) = stored.agg(F.max("turn")).first()
-    return [stored.where(F.col("turn") == number) for number in range(1, turns + 1)]
+def _listed(epochs: DataFrame, piece: str) -> DataFrame:
+    lines = F.sort_array(F.collect_list(F.struct("epoch", "val_loss", "lr")))
+    return epochs.groupBy("run_id", piece).agg(lines.alias("lines"))
+
+
+def _in_turns(paged: DataFrame, page_epochs: int) -> list[DataFrame]:
+    """Every run's first list of epochs, then its second, and so on, each stored to be read alone.
+
+    Sparse pages are merged, so a list is shorter than two full pages and gaps cost no turns.
+    """
+    so_far = F.sum("count").over(Window.partitionBy("run_id").orderBy("page"))
+    turn = F.floor((so_far - F.col("count")) / page_epochs).alias("turn")
+    pages = paged.groupBy("run_id", "page").count().select("run_id", "page", turn)
+    lists = _listed(paged.join(pages, ["run_id", "page"]), "turn")
+    folder = output_folder(paged.sparkSession, None, "epoch_lists")
+    stored = write_table(lists, folder, partition_by="turn")
+    (last,) = stored.agg(F.max("turn")).first()
+    return [stored.where(F.col("turn") == number) for number in range(last + 1)]
 
 
 def _advance(schedule: Schedule, state: Column, line: Column) -> Column:

@@ -43,7 +43,8 @@ class Profile:
     """The distributions of a table's features, all derived from one scan of it."""
 
     def __init__(self, df: DataFrame, spec: TableSpec):
-        self._df, self._spec, self._features = df, spec, spec.features
+        self._df, self._spec = df, spec
+        self._features = spec.features
         self._values = materialize(tally_readings(df, spec))
         self._labelled = self._values.where("label IS NOT NULL")
 
@@ -116,7 +117,8 @@ def sketch_groups(
     df: DataFrame, features: Sequence[str], by: Sequence[str], rank_error: float
 ) -> DataFrame:
     """A one-pass profile, with sketched quartiles, of each feature in each of many groups."""
-    sketches = [sketched_summary(finite(name).cast("double"), rank_error) for name in features]
-    wide = df.groupBy(*by).agg(F.array(*sketches).alias("summaries"))
+    clean = df.select(*by, *[finite(name).cast("double").alias(name) for name in features])
+    sketches = [sketched_summary(F.col(name), rank_error) for name in features]
+    wide = clean.groupBy(*by).agg(F.array(*sketches).alias("summaries"))
     long = wide.select(*by, F.posexplode("summaries").alias("position", "summary"))
     return name_features(long.select(*by, "position", "summary.*").where("n > 0"), features)

@@ -37,14 +37,15 @@ def write_evaluation(
 ) -> dict[str, DataFrame]:
     """Write the overall quality, report, confusion matrices and ROC of a stored scored table.
 
-    `with_confidence` adds the confidence histograms and the probabilities' box statistics.
+    The last class counts as the high-risk one. `with_confidence` adds the confidence histograms and
+    the probabilities' box statistics.
     """
     k = spec.n_classes
 
     def errors() -> dict[str, DataFrame]:
         judged = outcomes(scored, k)
-        counted = {"quality": metrics.quality(judged), "confusion": metrics.confusion(judged, k)}
-        counted = write_tables(folder, counted)
+        quality, cells = metrics.quality(judged, high_risk=k - 1), metrics.confusion(judged, k)
+        counted = write_tables(folder, {"quality": quality, "confusion": cells})
         derived = {
             "confusion_normalized": metrics.with_share(counted["confusion"]),
             "report": metrics.report(counted["confusion"], spec.class_names),
