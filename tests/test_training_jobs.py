@@ -9,8 +9,9 @@ import pytest
 from tests.support import assert_same_rows, plain_forward, stored_rows, usable_matrix, write_rows
 from vitalrisk.learning.settings import Settings
 from vitalrisk.plans import end_to_end, experiments, serving
+from vitalrisk.sources.files import Folder
 from vitalrisk.sources.outputs import current_version, read_output
-from vitalrisk.spec import RISK_NAMES, RISK_PROBABILITIES
+from vitalrisk.spec import RISK_NAMES, RISK_PROBABILITIES, TableSpec
 
 STUDY_TABLES = [
     *("class_counts", "feature_stats", "feature_boxes", "feature_densities", "correlations"),
@@ -66,6 +67,21 @@ def test_the_whole_job_takes_odd_rows(spark, awkward_dir, tmp_path):
     assert read_output(spark, str(tmp_path), "quarantine").count() == rejected
 
 
+def test_the_whole_job_runs_on_a_table_of_another_shape(spark, tmp_path):
+    visits = spark.range(1000).selectExpr(
+        "concat('visit ', id) AS `visit id`",
+        "if(id % 50 = 0, NULL, 60 + 20 * (id % 2) + id % 7) AS `weight (kg)`",
+        "int(id % 11) AS pulse",
+        "id % 2 AS outcome",
+    )
+    spec = TableSpec("visit id", ("weight (kg)", "pulse"), "outcome", ("well", "unwell"))
+    settings = Settings(max_epochs=5, learning_rate=0.01)
+    study = end_to_end.run_study(visits, spec, Folder(spark, str(tmp_path)), settings)
+    summary = study.tables["summary"].first()
+    assert (summary.n, summary.n_rejected, summary.n_test) == (980, 20, 196)
+    assert summary.test_accuracy == summary.high_risk_recall == 1
+
+
 def test_a_job_that_fails_publishes_nothing(spark, empty_dir, tmp_path):
     with pytest.raises(ValueError, match="no usable training rows"):
         end_to_end.train_evaluate_export(spark, empty_dir, str(tmp_path))

@@ -84,7 +84,7 @@ class Copies:
         kept, width = mask * self._boosts, w1.shape[-1]
 
         first = np.maximum(w1.mT @ z, 0)
-        normalised = self._normalise(first) if self._batch_norm else first
+        normalised, *for_later = self._normalise(first) if self._batch_norm else (first,)
         np.multiply(normalised, kept[:, :width], out=hidden[:, :-1])
         second = w2.mT @ hidden
         gate = (second > 0) * kept[:, width:]
@@ -97,28 +97,31 @@ class Copies:
         np.matmul(hidden, error.mT, out=slopes[1])
         error = (w2[:, :-1] @ error) * kept[:, :width]
         if self._batch_norm:
-            self._back_through_normalisation(error)
+            self._back_through_normalisation(error, *for_later)
         error *= first > 0
         np.matmul(z, error.mT, out=slopes[0])
         return p
 
-    def _normalise(self, active: np.ndarray) -> np.ndarray:
+    def _normalise(self, active: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The layer's output, its input at mean 0 and variance 1, and the factor that took."""
         norm = self._norm
         mean = active @ self._mean_of
-        self._unit = active - mean
-        variance = np.square(self._unit) @ self._mean_of
-        self._inverse_std = 1 / np.sqrt(variance + NORM_EPSILON)
-        self._unit *= self._inverse_std
+        unit = active - mean
+        variance = np.square(unit) @ self._mean_of
+        inverse_std = 1 / np.sqrt(variance + NORM_EPSILON)
+        unit *= inverse_std
         norm["bn_mean"] += (1 - NORM_MOMENTUM) * (mean - norm["bn_mean"])
         norm["bn_var"] += (1 - NORM_MOMENTUM) * (variance - norm["bn_var"])
-        return self._unit * norm["bn_gamma"] + norm["bn_beta"]
+        return unit * norm["bn_gamma"] + norm["bn_beta"], unit, inverse_std
 
-    def _back_through_normalisation(self, error: np.ndarray) -> None:
-        along_unit, mean = (error * self._unit) @ self._mean_of, error @ self._mean_of
+    def _back_through_normalisation(
+        self, error: np.ndarray, unit: np.ndarray, inverse_std: np.ndarray
+    ) -> None:
+        along_unit, mean = (error * unit) @ self._mean_of, error @ self._mean_of
         np.multiply(along_unit, error.shape[-1], out=self._norm_slopes["bn_gamma"])
         np.multiply(mean, error.shape[-1], out=self._norm_slopes["bn_beta"])
-        error -= self._unit * along_unit + mean
-        error *= self._norm["bn_gamma"] * self._inverse_std
+        error -= unit * along_unit + mean
+        error *= self._norm["bn_gamma"] * inverse_std
 
 
 @dataclass(frozen=True, eq=False)

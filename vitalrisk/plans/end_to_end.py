@@ -18,7 +18,7 @@ from vitalrisk.learning.model import RiskModel
 from vitalrisk.learning.settings import Settings
 from vitalrisk.learning.training import Fit, train
 from vitalrisk.operators import importance, metrics, scoring, splitting
-from vitalrisk.operators.classes import balanced_weights, class_sizes
+from vitalrisk.operators.classes import balanced_weights
 from vitalrisk.operators.profiling import Profile
 from vitalrisk.operators.records import rejected_rows, usable_rows
 from vitalrisk.operators.requests import RESULT
@@ -60,13 +60,12 @@ def run_study(
     """
     spark, usable = df.sparkSession, usable_rows(df, spec)
     rows = splitting.with_stratified_split(usable, spec, seed=settings.seed)
-    fit, tables, n_rejected, sizes = concurrently(
+    fit, tables, n_rejected = concurrently(
         spark,
         [
             partial(train, rows, spec, settings, progress_dir),
             lambda: write_profile(usable, Profile(usable, spec), spec, folder),
             lambda: write_table(rejected_rows(df, spec), folder / "quarantine").count(),
-            lambda: splitting.split_sizes(class_sizes(usable, spec)),
         ],
     )
     save_model(fit.model, folder / "model", settings)
@@ -75,6 +74,8 @@ def run_study(
     test_rows = rows.where(F.col("split") == splitting.TEST).drop("split")
     scored = write_table(scoring.score_labelled(test_rows, exported, spec), folder / "test_scores")
     tables |= write_evaluation(scored, spec, folder, with_confidence)
+    counts = tables["class_counts"].where("n > 0").select("label", "n")
+    sizes = splitting.split_sizes(dict(counts.collect()))
     summary = _summary(fit, tables["quality"], sizes, n_rejected)
     tables |= write_tables(folder, {"history": fit.history(spark), "summary": summary})
     return Study(fit, exported, test_rows, sizes, tables)
@@ -170,6 +171,7 @@ def study_synthetic_cohort(
             .join(study.tables["roc_areas"].withColumnRenamed("class_id", "label"), "label")
             .join(design, "label")
             .select("label", "name", *design.columns[1:], "precision", "recall", "auc")
+            .sortWithinPartitions("label")
         )
         return write_table(per_class, folder / "class_summary")
 

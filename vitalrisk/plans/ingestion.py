@@ -36,7 +36,7 @@ def ingest_uploads(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def merged_checkups(root: Folder) -> KeyedTable:
-    """The table that `merge_uploads` keeps under its output folder: one row per record."""
+    """The table that `merge_uploads` keeps: each record's current vitals and risk level."""
     schema = StructType.fromDDL(f"{uploads.VERSION_SCHEMA}, action string")
     return KeyedTable(root / "checkups", schema, ["record_id"])
 

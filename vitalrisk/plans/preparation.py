@@ -131,18 +131,15 @@ def prepare_training_data(
         F.array(*scaler.scaled(VITALS)).alias("features"),
         "weight",
     )
-    side_tables = {
-        "quarantine": records.rejected_rows(checkups, CHECKUPS),
-        "class_weights": weights,
-        "split_sizes": splitting.split_counts(rows),
-    }
+    beside = {"quarantine": records.rejected_rows(checkups, CHECKUPS), "class_weights": weights}
     with new_version(output_folder(spark, output_dir, "prepare_training_data")) as folder:
-        written, *_ = concurrently(
+        written, _ = concurrently(
             spark,
             [
                 partial(write_table, prepared, folder / "prepared", partition_by="split"),
-                partial(write_tables, folder, side_tables),
-                partial(save_scaler, scaler, folder),
+                partial(write_tables, folder, beside),
             ],
         )
+        write_table(splitting.split_counts(written), folder / "split_sizes")
+        save_scaler(scaler, folder)
     return written
