@@ -89,6 +89,11 @@ def test_rejected_uploads_are_quarantined_once(spark, awkward_dir, tmp_path):
     assert_same_rows(*(df.select("upload_id", "status") for df in (quarantine, rejected)))
 
 
+def test_a_kept_table_can_be_read_without_running_its_job(spark, awkward_dir, tmp_path):
+    returned = requests.stream_daily_risk_counts(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(requests.daily_counts(Folder(spark, str(tmp_path))).read(), returned)
+
+
 def test_a_job_leaves_the_session_as_it_was(spark, small_dir):
     with setting(spark, "spark.sql.shuffle.partitions", 123):
         monitors.stream_accuracy_monitor(spark, small_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -64,9 +64,8 @@ class StreamJob:
         self._run(stream.writeStream.format("parquet").option("path", path))
         return self.root.spark.read.schema(stream.schema).parquet(path)
 
-    def keep_current(self, aggregate: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
-        """Upsert the groups that each batch changes into the keyed table `name`, and return it."""
-        table = KeyedTable(self.root / name, aggregate.schema, key)
+    def keep_current(self, aggregate: DataFrame, table: KeyedTable) -> DataFrame:
+        """Upsert the groups that each batch changes into `table`, and return its rows."""
         self.for_each_batch(aggregate, table.upsert, "update")
         return table.read()
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitalrisk.functions.probabilities import is_sound, likeliest_class
 from vitalrisk.functions.values import utc_day
 from vitalrisk.operators import metrics
 from vitalrisk.operators.groups import without_nearby_copies
 from vitalrisk.operators.predictions import outcomes
+from vitalrisk.sources.files import Folder
+from vitalrisk.sources.keyed_table import KeyedTable
 from vitalrisk.sources.outputs import output_folder
 from vitalrisk.spec import N_RISKS
 from vitalrisk.streaming.job import StreamJob
@@ -18,6 +21,14 @@ from vitalrisk.streaming.job import StreamJob
 SALTS = 1024
 
 
+def daily_quality(root: Folder) -> KeyedTable:
+    """The table that `stream_accuracy_monitor` keeps: one row per day."""
+    schema = StructType.fromDDL(
+        "day date, n bigint, accuracy double, grade string, n_high bigint, high_risk_recall double"
+    )
+    return KeyedTable(root / "daily_quality", schema, ["day"])
+
+
 def stream_accuracy_monitor(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, poll_seconds: int = 0
 ) -> DataFrame:
@@ -26,7 +37,7 @@ def stream_accuracy_monitor(
     job = StreamJob(input_dir, root, poll_seconds)
     marked = outcomes(job.arrivals("holdout_scores"), N_RISKS)
     daily = metrics.quality(marked.withColumn("day", utc_day("scored_at")), ["day"])
-    return job.keep_current(daily.select("day", *metrics.SCREENING), "daily_quality", ["day"])
+    return job.keep_current(daily.select("day", *metrics.SCREENING), daily_quality(root))
 
 
 def parity_alerts(device: DataFrame, server: DataFrame) -> DataFrame:

@@ -7,16 +7,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitalrisk.functions.values import utc_day
 from vitalrisk.operators import requests
 from vitalrisk.sources import models
+from vitalrisk.sources.files import Folder
+from vitalrisk.sources.keyed_table import KeyedTable
 from vitalrisk.sources.outputs import output_folder
 from vitalrisk.streaming.job import StreamJob
 
 RISK_COUNTS = ("n_low", "n_moderate", "n_high")
 
 
+def daily_counts(root: Folder) -> KeyedTable:
+    """The table that `stream_daily_risk_counts` keeps: one row per clinic and day."""
+    counts = ", ".join(f"{name} bigint" for name in (*RISK_COUNTS, "n_unscorable"))
+    schema = StructType.fromDDL(f"clinic_id bigint, day date, {counts}")
+    return KeyedTable(root / "daily_counts", schema, ["clinic_id", "day"])
+
+
 def score_stream(
     spark: SparkSession,
     input_dir: str,
@@ -54,4 +64,4 @@ def stream_daily_risk_counts(
         *[F.count_if(F.col("prediction") == c).alias(name) for c, name in enumerate(RISK_COUNTS)],
         F.count_if(F.isnull("prediction")).alias("n_unscorable"),
     )
-    return job.keep_current(counts, "daily_counts", key)
+    return job.keep_current(counts, daily_counts(root))
