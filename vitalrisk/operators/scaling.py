@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalrisk.functions.values import finite, quoted
+from vitalrisk.functions.values import doubles, finite, quoted
 from vitalrisk.operators.records import name_features
 from vitalrisk.spec import TableSpec
 
@@ -21,22 +21,19 @@ DOCUMENT_SCHEMA = (
 DOCUMENT_NOTE = "Apply: z = (x - mean[i]) / scale[i] for each feature i"
 
 
-def scaler_stats(train: DataFrame, spec: TableSpec) -> DataFrame:
-    """`feature`, `n`, `mean` and `scale` over a table or a stream of usable rows.
+def _figures(name: str) -> list[Column]:
+    """A column's `n`, `mean` and `scale`: its population standard deviation, or 1 if constant.
 
-    The scale is the population standard deviation, or 1 for a constant feature. Constancy is read
-    from the extremes, because merged variances of equal values need not be exactly 0.
+    Constancy is read from the extremes, because merged variances of equal values need not be 0.
     """
+    x = f"double({quoted(name)})"
+    scale = f"if(min({x}) = max({x}), 1D, stddev_pop({x})) AS scale"
+    return [F.expr(figure) for figure in ("count(*) AS n", f"avg({x}) AS mean", scale)]
 
-    def figures(name: str) -> list[Column]:
-        x = f"double({quoted(name)})"
-        scale = f"if(min({x}) = max({x}), 1D, stddev_pop({x})) AS scale"
-        return [F.expr(figure) for figure in ("count(*) AS n", f"avg({x}) AS mean", scale)]
 
-    if spec.packed_in:
-        values = train.select(F.posexplode(spec.packed_in).alias("position", "value"))
-        return name_features(values.groupBy("position").agg(*figures("value")), spec.features)
-    stats = [F.struct(F.lit(name).alias("feature"), *figures(name)) for name in spec.features]
+def scaler_stats(train: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each `feature`'s `n`, `mean` and `scale` over a table or a stream of usable rows."""
+    stats = [F.struct(F.lit(name).alias("feature"), *_figures(name)) for name in spec.features]
     return train.agg(F.array(*stats).alias("stats")).select(F.inline("stats"))
 
 
@@ -50,7 +47,11 @@ class Scaler:
 
     @classmethod
     def fit(cls, train: DataFrame, spec: TableSpec) -> Scaler:
-        return cls.from_stats(scaler_stats(train, spec), spec)
+        """Fit on usable rows. Grouping by position keeps the generated code short at any width."""
+        listed = spec.packed_in or doubles(spec.features)
+        values = train.select(F.posexplode(listed).alias("position", "value"))
+        stats = values.groupBy("position").agg(*_figures("value"))
+        return cls.from_stats(name_features(stats, spec.features), spec)
 
     @classmethod
     def from_stats(cls, stats: DataFrame, spec: TableSpec) -> Scaler:
