@@ -53,18 +53,19 @@ def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return characters, offsets_of(pc.utf8_length(strings).to_numpy())
 
 
-def split_words(texts: pa.Array, detach_marks: bool = False) -> tuple[pa.Array, np.ndarray]:
+def split_words(texts: pa.Array, detached: bytes = b"") -> tuple[pa.Array, np.ndarray]:
     """The runs between ASCII white space in all texts, and the offsets of each text's own.
 
-    With `detach_marks`, a word also ends where one of A-Z or a-z meets an ASCII sign or digit.
+    A word also ends where one of A-Z or a-z meets one of the `detached` ASCII signs.
     """
     data, offsets = string_parts(texts)
     solid = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     after_gap = np.concatenate([[True], ~solid])
     after_gap[offsets] = True
-    if detach_marks:
+    if detached:
         letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-        after_gap[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+        borders = 1 + np.flatnonzero(letter[:-1] & ~letter[1:] & solid[1:])
+        after_gap[borders[np.isin(data[borders], list(detached))]] = True
     first = solid & after_gap[:-1]
     packed = data[solid]
     words = as_string_array(packed, np.append(np.flatnonzero(first[solid]), len(packed)))

@@ -9,6 +9,7 @@ lost and repeated tasks on any file system. `parts` is written last and marks th
 from __future__ import annotations
 
 import json
+import string
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -70,6 +71,9 @@ class TextEncoder:
         self.tokenizer.no_padding()
         config = json.loads(self.tokenizer.to_str())
         self.cache = WordCache(bytes_at_once=8192) if _ignores_white_space(config) else None
+        # Parting a word from its comma spares a cache entry, but special tokens must stay whole.
+        special = "".join(token["content"] for token in config["added_tokens"])
+        self.signs = "".join(sign for sign in string.punctuation if sign not in special).encode()
         suffix, vocabulary = config["model"].get("end_of_word_suffix"), self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix:
@@ -78,7 +82,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """One list of ids per text."""
         if self.cache:
-            return self.cache.encode(*split_words(texts, detach_marks=True), self._encode_words)
+            return self.cache.encode(*split_words(texts, self.signs), self._encode_words)
         return pa.array([self._ids(text) for text in texts.tolist()], pa.list_(pa.int32()))
 
     def _ids(self, text: str) -> np.ndarray:
