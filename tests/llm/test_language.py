@@ -14,9 +14,9 @@ RANDOM = Random(6)
 ROWS = [(i, prose(RANDOM, 40, lang), lang) for i, lang in enumerate([*SYLLABLES] * 30)]
 
 
-def fitted(texts, labels):
+def fitted(texts, labels, **options):
     sample = pa.table({"text": texts, "label": labels})
-    return language.fit_language_model(sample, language.LanguageSettings())
+    return language.fit_language_model(sample, language.LanguageSettings(**options))
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +49,7 @@ def test_scores_are_the_chance_of_being_right():
         return " ".join(RANDOM.choices(["ka", "lo", "mi", "ne"], shares, k=words))
 
     labels = ["x", "y"] * 1500
-    close_kin = fitted([text(lang, 60) for lang in labels[:600]], labels[:600])
+    close_kin = fitted([text(lang, 60) for lang in labels[:600]], labels[:600], min_confidence=0.6)
     texts = pa.array([text(lang, RANDOM.randint(1, 30)) for lang in labels])
     predicted, score, rejected = close_kin.predict(texts)
     right = predicted == np.array(labels)

@@ -33,7 +33,11 @@ _TRAINING_WORDS, _CALIBRATION_WORDS, _CALIBRATION_SNIPPETS = 16, 48, 3000
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """The first three bound the training sample."""
+    """The first three bound the training sample.
+
+    By default a text is rejected if its likeliest language is more likely wrong than right, which
+    keeps one that quotes another known language at length.
+    """
 
     texts_per_language: int = 1000
     max_texts: int = 50_000
@@ -43,7 +47,7 @@ class LanguageSettings:
     steps_per_language: int = 200
     batch_size: int = 64
     learning_rate: float = 1.0
-    min_confidence: float = 0.6
+    min_confidence: float = 0.5
     seed: int = 42
 
 
