@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -24,6 +26,8 @@ NAN, INF = math.nan, math.inf
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample tables {scale}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -70,12 +74,52 @@ def plain_forward(scaler: Mapping, tensors: Mapping, x: np.ndarray) -> np.ndarra
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+class Stage(NamedTuple):
+    """A finished Spark stage: the tables that it scanned and the rows that it shuffled."""
+
+    scanned: list[str]
+    shuffled: int
+
+
+@contextmanager
+def logged_stages(spark: SparkSession) -> Iterator[list[Stage]]:
+    """After the block, the list holds the stages that ran in it, from the session's event log."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    events, stages, locations = spark.sparkContext._jsc.sc().listenerBus(), [], {}
+
+    def note_scans(node: dict) -> None:
+        for metric in node["metrics"]:
+            if metric["name"] == "number of output rows" and "Location" in node["metadata"]:
+                locations[metric["accumulatorId"]] = node["metadata"]["Location"]
+        for child in node["children"]:
+            note_scans(child)
+
+    events.waitUntilEmpty()
+    start = log.stat().st_size
+    yield stages
+    events.waitUntilEmpty()
+    with log.open("rb") as file:
+        file.seek(start)
+        lines = [line for line in file if line.startswith(b'{"Event"') and line.endswith(b"\n")]
+    for event in map(json.loads, lines):
+        if "sparkPlanInfo" in event:
+            note_scans(event["sparkPlanInfo"])
+        elif event["Event"] == "SparkListenerStageCompleted":
+            totals = event["Stage Info"]["Accumulables"]
+            written = [t["Value"] for t in totals if t["Name"].endswith("write.recordsWritten")]
+            scanned = [locations[total["ID"]] for total in totals if total["ID"] in locations]
+            stages.append(Stage(scanned, sum(written)))
 
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
