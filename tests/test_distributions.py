@@ -12,7 +12,7 @@ from vitalrisk.operators.density import kernel_density, spread
 from vitalrisk.operators.distributions import (
     BOX,
     DESCRIPTION,
-    MAX_VALUES_IN_MEMORY,
+    FINER_BINS,
     quartiles,
     summarize,
     tally,
@@ -67,13 +67,23 @@ def test_small_summaries(spark):
     assert_same_rows(summary.where("g = 'b'").select(*BOX), [(5, 2.0, 3.0, 4.0, 1.0, 4.0, 1)])
 
 
-@pytest.mark.parametrize("max_in_memory", [0, MAX_VALUES_IN_MEMORY])
+@pytest.mark.parametrize("finer_bins", [20, FINER_BINS])
 @pytest.mark.parametrize("tallied", [False, True])
-def test_quartiles_are_exact_by_either_method(spark, max_in_memory, tallied):
+def test_quartiles_are_exact_however_many_scans_they_take(spark, finer_bins, tallied):
     groups = GROUPS | {f"small {n}": RANDOM.random(n) for n in range(1, 40)}
+    groups["around zero"] = np.array([-1e300, -5e-324, -0.0, 0.0, 5e-324, 1e-323, 1e300])
     values = tally(as_values(spark, groups), ["g"]) if tallied else as_values(spark, groups)
     expected = [(g, len(v), *np.quantile(v, [0.25, 0.5, 0.75]).tolist()) for g, v in groups.items()]
-    assert_same_rows(quartiles(values, ["g"], max_in_memory), expected, tolerance=1e-14)
+    assert_same_rows(quartiles(values, ["g"], finer_bins), expected, tolerance=1e-14)
+
+
+def test_quartiles_do_not_depend_on_how_many_other_values_and_groups_there_are(spark):
+    values = as_values(spark, {f"own {n}": RANDOM.random(n) for n in range(1, 200)})
+    others = spark.range(150_000).selectExpr("string(id % 12000) AS g", "1e6 + sqrt(id) AS value")
+    among = quartiles(values.union(values_of(others, ["g"])), ["g"]).collect()
+    assert len(among) == 12_199 and set(quartiles(values, ["g"]).collect()) <= set(among)
+    last = next(row for row in among if row.g == "11999")
+    assert last.median == pytest.approx(np.median(1e6 + np.sqrt(range(11_999, 150_000, 12_000))))
 
 
 def test_variance_survives_a_large_offset(spark):

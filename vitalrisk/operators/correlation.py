@@ -31,22 +31,45 @@ class _Moments:
         self.n, self.mean, self.squares, self.products = np.zeros((4, width, width))
         self.min, self.max = np.full((width, width), np.inf), np.full((width, width), -np.inf)
 
-    def add(self, x: np.ndarray, present: np.ndarray) -> None:
-        """Merge in records, one per column of `x`, that all have just the `present` features."""
-        x, cells, count = x[present], np.ix_(present, present), x.shape[1]
-        if x.size == 0:
+    def add_complete(self, x: np.ndarray) -> None:
+        """Merge in records, one per column of `x`, whose features are all finite."""
+        if x.size:
+            mean = x.mean(axis=1, keepdims=True)
+            centred = x - mean
+            products = centred @ centred.T
+            self._merge(x.shape[1], mean, products.diagonal()[:, None], products)
+            np.minimum(self.min, x.min(axis=1, keepdims=True), out=self.min)
+            np.maximum(self.max, x.max(axis=1, keepdims=True), out=self.max)
+
+    def add_gappy(self, x: np.ndarray) -> None:
+        """Merge in any records. A product with the mask sums over the rows that have both features.
+
+        Sums are taken about the median, which an outlier without a partner cannot pull away.
+        """
+        if not x.size:
             return
-        centre = x.mean(axis=1, keepdims=True)
-        centred = x - centre
-        products = centred @ centred.T
-        shift, share = centre - self.mean[cells], count / (self.n[cells] + count)
-        between = self.n[cells] * share * shift
-        self.products[cells] += products + between * shift.T
-        self.squares[cells] += products.diagonal()[:, None] + between * shift
-        self.mean[cells] += share * shift
-        self.n[cells] += count
-        self.min[cells] = np.minimum(self.min[cells], x.min(axis=1, keepdims=True))
-        self.max[cells] = np.maximum(self.max[cells], x.max(axis=1, keepdims=True))
+        present = np.isfinite(x)
+        low, high = np.where(present, x, np.inf), np.where(present, x, -np.inf)
+        middle = present.sum(axis=1, keepdims=True) // 2
+        centre = np.nan_to_num(np.take_along_axis(np.sort(low), middle, axis=1), posinf=0.0)
+        mask, centred = present.astype(float), np.where(present, x, centre) - centre
+        count, sums = mask @ mask.T, centred @ mask.T
+        offset = sums / np.maximum(count, 1)
+        squares = np.square(centred) @ mask.T - sums * offset
+        self._merge(count, centre + offset, squares, centred @ centred.T - sums * offset.T)
+        for b, has_b in enumerate(present):
+            self.min[:, b] = np.minimum(self.min[:, b], low[:, has_b].min(axis=1, initial=np.inf))
+            self.max[:, b] = np.maximum(self.max[:, b], high[:, has_b].max(axis=1, initial=-np.inf))
+
+    def _merge(
+        self, count: np.ndarray | int, mean: np.ndarray, squares: np.ndarray, products: np.ndarray
+    ) -> None:
+        shift, share = mean - self.mean, count / np.maximum(self.n + count, 1)
+        between = self.n * share * shift
+        self.products += products + between * shift.T
+        self.squares += squares + between * shift
+        self.mean += share * shift
+        self.n += count
 
     def triangle(self) -> pa.RecordBatch:
         a, b = (index.astype(np.int32) for index in np.tril_indices(len(self.n)))
@@ -61,11 +84,8 @@ def column_correlations(df: DataFrame, columns: Mapping[str, Column]) -> DataFra
     def add_batch(moments: _Moments, batch: pa.RecordBatch) -> None:
         x = stack_columns(batch.columns)
         complete = np.isfinite(x).all(axis=0)
-        moments.add(x.compress(complete, axis=1), np.ones(len(x), bool))
-        gappy = x.compress(~complete, axis=1)
-        patterns, pattern_of = np.unique(np.isfinite(gappy).T, axis=0, return_inverse=True)
-        for number, present in enumerate(patterns):
-            moments.add(gappy[:, pattern_of == number], present)
+        moments.add_complete(x.compress(complete, axis=1))
+        moments.add_gappy(x.compress(~complete, axis=1))
 
     names = list(columns)
     numbers = df.select(*[c.cast("double").alias(f"c{i}") for i, c in enumerate(columns.values())])
@@ -79,7 +99,7 @@ def vector_correlations(df: DataFrame, vector: str, width: int) -> DataFrame:
 
     def add_batch(moments: _Moments, batch: pa.RecordBatch) -> None:
         x = stack_lists(batch.column(0), width)
-        moments.add(x[:, np.isfinite(x).all(axis=0)], np.ones(width, bool))
+        moments.add_complete(x[:, np.isfinite(x).all(axis=0)])
 
     return _correlations(df.where(F.size(vector) == width).select(vector), width, add_batch)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vitalrisk.functions.values import all_finite
 from vitalrisk.operators.groups import with_group_stats
-from vitalrisk.operators.ranges import RANGE, Ranges, with_range_offsets
+from vitalrisk.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 DESCRIPTION = ("n", "mean", "std", "min", "q1", "median", "q3", "max")
@@ -20,8 +20,10 @@ BOX = ("n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")
 
 # Fences lie this many interquartile ranges outside the box. Values this close still count as in.
 FENCE_REACH, FENCE_TOLERANCE = 1.5, 1e-9
-# Up to this many values, `percentile` may hold them all in one task's memory.
-MAX_VALUES_IN_MEMORY = 100_000
+# The first bins are this many to each doubling, which parts any readings of three digits.
+BINS_PER_OCTAVE = 1024
+# A bin that is searched further is divided into this many at most.
+FINER_BINS = 16_384
 
 
 def values_of(df: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
@@ -35,45 +37,67 @@ def tally(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.groupBy(*by, "value").agg(F.sum("weight").alias("weight"))
 
 
-def quartiles(
-    values: DataFrame, by: Sequence[str], max_in_memory: int = MAX_VALUES_IN_MEMORY
-) -> DataFrame:
-    """`n` and the exact quartiles of each group, interpolated linearly at p * (n - 1)."""
-    rows = values.count()
-    if rows > max_in_memory:
-        return _select_quartiles(values, by, rows)
-    levels = F.percentile("value", list(QUARTILES.values()), F.col("weight"))
-    named = [levels[i].alias(name) for i, name in enumerate(QUARTILES)]
-    return values.groupBy(*by).agg(F.sum("weight").alias("n"), *named)
+def _quartile_bins(binned: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, `n` and the `bins` that hold a value next to a quartile: six at most.
 
-
-def _select_quartiles(values: DataFrame, by: Sequence[str], rows: int) -> DataFrame:
-    """Count the values in each range, then shuffle and sort only those that hold a quartile."""
-    ranged = Ranges.balanced(values, by, ["value"], rows).assign(values)
-    holds_quartile = " OR ".join(
-        f"(_before <= ceil({p}D * (_total - 1)) AND floor({p}D * (_total - 1)) < _through)"
-        for p in QUARTILES.values()
+    Rows carry their `bin`, and the weight `before` the coarser bin that it divides. Their `n` is
+    null if they are their whole group.
+    """
+    counted = binned.groupBy(*by, "n", "before", "bin").agg(
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.sum("weight").alias("weight"),
+        F.count("*").alias("rows"),
     )
-    needed = with_range_offsets(ranged, by, F.col("weight"))
-    needed = needed.where(f"_total IS NULL OR {holds_quartile}")
-    in_range = Window.partitionBy(*by, RANGE)
-    rising = in_range.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rising = Window.partitionBy(*by, "before").orderBy("low")
+    so_far = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = tally(needed, [*by, RANGE, "_before", "_total"]).withColumns(
+    placed = counted.repartition(*by).withColumns(
         {
-            "reached": F.coalesce("_before", F.lit(0)) + F.sum("weight").over(rising),
-            "n": F.coalesce("_total", F.sum("weight").over(whole)),
+            "through": F.col("before") + F.sum("weight").over(so_far),
+            "n": F.coalesce("n", F.sum("weight").over(whole)),
         }
     )
+    holds_quartile = " OR ".join(
+        f"{to}({p}D * (n - 1)) BETWEEN through - weight AND through - 1"
+        for p in QUARTILES.values()
+        for to in ("floor", "ceil")
+    )
+    bins = F.collect_list(F.struct("low", "high", "through", "weight", "rows")).alias("bins")
+    return placed.where(holds_quartile).groupBy(*by, "n").agg(bins)
+
+
+def quartiles(values: DataFrame, by: Sequence[str], finer_bins: int = FINER_BINS) -> DataFrame:
+    """`n` and the exact quartiles of each group, interpolated linearly at p * (n - 1).
+
+    Values are counted in bins. The few bins that hold a quartile are divided, scan by scan, until
+    each has a single value. Only counts are shuffled, and a group has a bounded number of them.
+    """
+    # No double is nearer to 0 than 2^-1074, so the offset keeps the bins of the two signs apart.
+    octaves = f"signum(value) * floor((log2(abs(value)) + 1075) * {BINS_PER_OCTAVE})"
+    binned = values.selectExpr("*", "bigint(NULL) AS n", "0L AS before", f"{octaves} AS bin")
+    unsettled = "exists(bins, b -> b.low < b.high)"
+    found = materialize(_quartile_bins(binned, by))
+    while not found.where(unsettled).isEmpty():
+        open_bins = "filter(bins, b -> b.low < b.high) AS bins"
+        searched = with_group_stats(values, found.selectExpr(*by, "n", open_bins), by)
+        inside = searched.selectExpr("*", "explode(bins) AS b").where("value BETWEEN b.low AND b.high")
+        step = f"floor((value - b.low) / (b.high - b.low) * {finer_bins})"
+        binned = inside.selectExpr(
+            "*", "b.through - b.weight AS before", f"if(b.rows > {finer_bins}, {step}, value) AS bin"
+        )
+        settled = found.selectExpr(*by, "n", "filter(bins, b -> b.low = b.high) AS bins")
+        both = settled.union(_quartile_bins(binned, by)).groupBy(*by, "n")
+        found = materialize(both.agg(F.flatten(F.collect_list("bins")).alias("bins")))
 
     def interpolated(p: float) -> Column:
         at = f"({p}D * (n - 1))"
-        below, above = (f"min(if(reached > {to}({at}), value, NULL))" for to in ("floor", "ceil"))
+        below, above = (
+            f"array_min(filter(bins, b -> b.through > {to}({at})).low)" for to in ("floor", "ceil")
+        )
         return F.expr(f"{below} + ({above} - {below}) * ({at} - floor({at}))")
 
-    return counted.groupBy(*by, "n").agg(
-        *[interpolated(p).alias(name) for name, p in QUARTILES.items()]
-    )
+    return found.select(*by, "n", *[interpolated(p).alias(name) for name, p in QUARTILES.items()])
 
 
 def summarize(values: DataFrame, by: Sequence[str]) -> DataFrame:

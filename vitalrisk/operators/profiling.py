@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +47,7 @@ class Profile:
         self._features = spec.features
         self._values = materialize(tally_readings(df, spec))
         self._labelled = self._values.where("label IS NOT NULL")
+        self._summary, self._summarizing = None, threading.Lock()
 
     def description(self) -> DataFrame:
         """Count, mean, spread, extremes and quartiles per feature, whatever the label."""
@@ -80,9 +81,13 @@ class Profile:
         means = [F.expr(f"sum({w} * value) / sum({w})").alias(name) for name, w in weights.items()]
         return name_features(self._labelled.groupBy("position").agg(*means), self._features)
 
-    @cached_property
+    @property
     def _class_summary(self) -> DataFrame:
-        return summarize(self._labelled, BY_CLASS)
+        """Computed once, even if several profiles are asked for side by side."""
+        with self._summarizing:
+            if self._summary is None:
+                self._summary = summarize(self._labelled, BY_CLASS)
+        return self._summary
 
 
 def correlations(df: DataFrame, spec: TableSpec) -> DataFrame:
