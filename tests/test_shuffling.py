@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, setting, usable_matrix
-from vitalrisk.operators.shuffling import permute, with_position
+from vitalrisk.functions.draws import lot
+from vitalrisk.operators.shuffling import in_buckets, permute, with_position
 from vitalrisk.plans import preparation
 from vitalrisk.sources.cohort import draw_cohort
 from vitalrisk.spec import CLINICAL_RANGES, VITALS, FeatureRanges
@@ -33,6 +34,14 @@ def test_positions_depend_on_keys_and_seed_alone(spark):
     assert with_position(spark.range(0), "id").isEmpty()
 
 
+@pytest.mark.parametrize("n", [1_000, 100_000])
+def test_sorted_buckets_do_not_grow_with_the_table(spark, n):
+    buckets = in_buckets(spark.range(n), "id", 42, bucket_rows=100).groupBy("_bucket").count()
+    assert buckets.agg(F.max("count")).first()[0] < 150
+    placed = with_position(spark.range(n), "id", bucket_rows=100).orderBy(lot("id", 42, "shuffle"))
+    assert placed.toArrow()["position"].to_pylist() == list(range(n))
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_every_record_donates_its_reading_once(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -7,7 +7,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, setting, stored_rows
+from tests.support import assert_same_rows, logged_stages, setting, stored_rows
+from vitalrisk.functions.draws import lot
+from vitalrisk.operators import splitting
 from vitalrisk.operators.splitting import (
     SPLITS,
     split_sizes,
@@ -67,6 +69,24 @@ def test_split_ignores_layout_and_cluster_size_but_not_the_seed(spark):
     assert first.exceptAll(with_stratified_split(df, SPEC, seed=1)).count() > 300
 
 
+def test_a_large_class_is_split_in_lot_order_with_bounded_work(spark, monkeypatch):
+    monkeypatch.setattr(splitting, "SEARCH_CELLS", 16)
+    for n in (2_000, 200_000):
+        df = spark.range(0, n, 1, 2).withColumn("label", F.lit(0))
+        with logged_stages(spark) as stages:
+            split = with_stratified_split(df, SPEC)
+        assert max(stage.shuffled for stage in stages) <= 2 * 2 * (16 + 3)
+        in_order = split.orderBy(lot("id", 42, "split")).toArrow()["split"].to_pylist()
+        assert in_order == np.repeat(SPLITS, split_sizes({0: n})[0]).tolist()
+
+
+def test_a_search_that_starts_in_the_wrong_place_still_finds_its_lot(spark):
+    lots = spark.range(1000).selectExpr("0 AS class", "id * 7 AS _lot")
+    searches = [splitting._Search(0, rank, 3000, 3100, 15) for rank in (10, 900)]
+    found = splitting._narrow(lots, splitting._narrow(lots, searches))
+    assert [(search.low, search.high) for search in found] == [(63, 63), (6293, 6293)]
+
+
 def test_split_takes_text_keys(spark):
     df = labelled(spark, {0: 400, 1: 400}).withColumn("id", F.expr("concat('visit ', id)"))
     counts = Counter(row.split for row in with_stratified_split(df, SPEC).collect())

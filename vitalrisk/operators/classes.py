@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalrisk.functions.values import is_class, name_at
@@ -21,6 +21,12 @@ def count_classes(df: DataFrame, spec: TableSpec) -> DataFrame:
     return counted.select("label", name_at(spec.class_names, "label").alias("name"), "n")
 
 
+def listed_classes(spark: SparkSession, sizes: Mapping[int, int], spec: TableSpec) -> DataFrame:
+    """`count_classes` of usable rows whose `class_sizes` are already known."""
+    rows = [(c, name, sizes.get(c, 0)) for c, name in enumerate(spec.class_names)]
+    return small_frame(spark, rows, "label int, name string, n bigint")
+
+
 def class_sizes(df: DataFrame, spec: TableSpec) -> dict[int, int]:
     """The number of rows of each known class that is present."""
     known = df.where(is_class(spec.label, spec.n_classes))
@@ -34,9 +40,12 @@ def balanced_weights(sizes: Mapping[int, int]) -> dict[int, float]:
 
 def weigh_classes(train: DataFrame, spec: TableSpec) -> DataFrame:
     """`label`, `n` and the balanced `weight` of each class present in the training rows."""
-    sizes = class_sizes(train, spec)
+    return listed_weights(train.sparkSession, class_sizes(train, spec))
+
+
+def listed_weights(spark: SparkSession, sizes: Mapping[int, int]) -> DataFrame:
     rows = [(c, sizes[c], weight) for c, weight in balanced_weights(sizes).items()]
-    return small_frame(train.sparkSession, rows, "label int, n bigint, weight double")
+    return small_frame(spark, rows, "label int, n bigint, weight double")
 
 
 def with_weight(df: DataFrame, weights: DataFrame, spec: TableSpec, trains: Column) -> DataFrame:

@@ -9,27 +9,42 @@ from pyspark.sql import functions as F
 
 from vitalrisk.functions.draws import lot, lot_bucket
 from vitalrisk.functions.values import constant
-from vitalrisk.operators.ranges import range_bits
+from vitalrisk.operators.ranges import ROWS_PER_RANGE, range_bits
 from vitalrisk.spec import SEED
 
 # Just under the number of rows that a window keeps in its fastest buffer.
 RING_ROWS = 3_800
 
 
-def with_position(df: DataFrame, key: str, seed: int = SEED) -> DataFrame:
-    """Add `position`, the row's place from 0 in a random order that depends only on the keys.
+def in_buckets(df: DataFrame, key: str, seed: int, bucket_rows: int) -> DataFrame:
+    """Add each row's `_lot`, the `_bucket` of lots that it lies in, and the rows `_before` that.
 
-    Rows are sorted inside even buckets of their lots, and each bucket starts where the one before
-    it ends.
+    A bucket holds about `bucket_rows` at most, however large the table. Buckets are grouped into a
+    bounded number of ranges whose starts are known, and add up their own starts inside a range.
     """
-    bits = range_bits(df.sparkSession)
-    drawn = df.withColumn("_lot", lot(key, seed, "shuffle"))
-    drawn = drawn.withColumn("_bucket", lot_bucket("_lot", bits))
-    sizes = dict(drawn.groupBy("_bucket").count().collect())
-    starts = list(accumulate((sizes.get(bucket, 0) for bucket in range(2**bits)), initial=0))
+    rows = df.count()
+    coarse = range_bits(df.sparkSession, rows)
+    fine = max(coarse, (rows // bucket_rows).bit_length())
+    drawn = df.withColumn("_lot", lot(key, seed, "shuffle")).withColumns(
+        {"_range": lot_bucket("_lot", coarse), "_bucket": F.shiftright("_lot", 64 - fine)}
+    )
+    sizes = dict(drawn.groupBy("_range").count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(2**coarse)), initial=0))
+    before = F.get(constant(starts, "array<bigint>"), "_range")
+    if fine == coarse:
+        return drawn.withColumn("_before", before)
+    before += F.sum("count").over(Window.partitionBy("_range").orderBy("_bucket")) - F.col("count")
+    buckets = drawn.groupBy("_range", "_bucket").count().select("_bucket", before.alias("_before"))
+    return drawn.join(buckets, "_bucket")
+
+
+def with_position(
+    df: DataFrame, key: str, seed: int = SEED, bucket_rows: int = 2 * ROWS_PER_RANGE
+) -> DataFrame:
+    """Add `position`, the row's place from 0 in a random order that depends only on the keys."""
     place = F.row_number().over(Window.partitionBy("_bucket").orderBy("_lot", key))
-    position = F.get(constant(starts, "array<bigint>"), "_bucket") + place - 1
-    return drawn.select(*df.columns, position.alias("position"))
+    position = (F.col("_before") + place - 1).alias("position")
+    return in_buckets(df, key, seed, bucket_rows).select(*df.columns, position)
 
 
 def in_rings(df: DataFrame, key: str, seed: int = SEED) -> DataFrame:

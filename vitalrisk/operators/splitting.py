@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalrisk.functions.draws import lot, lot_bucket, uniform
+from vitalrisk.functions.draws import lot, uniform
 from vitalrisk.functions.values import constant, is_class, quoted
-from vitalrisk.operators.ranges import range_bits
+from vitalrisk.operators import classes
 from vitalrisk.runtime import small_frame
 from vitalrisk.spec import SEED, TableSpec
 
 SPLITS = TRAIN, VAL, TEST = ("train", "val", "test")
 # The test share is of all rows, the validation share of the rows that then remain.
 TEST_SHARE, VAL_SHARE = 0.2, 0.125
-MIN_BUCKET_BITS = 8
+# A search for the end of a part counts lots in about this many cells at most.
+SEARCH_CELLS = 16_384
 
 
 def split_sizes(
@@ -48,6 +50,11 @@ def _hold_out(class_sizes: Mapping[int, int], share: float) -> dict[int, int]:
     return {c: whole + (c in favoured) for c, (whole, _) in due.items()}
 
 
+def training_sizes(sizes: Mapping[int, Sequence[int]]) -> dict[int, int]:
+    """From `split_sizes`, the training rows of each class that has any."""
+    return {c: train for c, (train, *_) in sizes.items() if train}
+
+
 def with_stratified_split(
     df: DataFrame,
     spec: TableSpec,
@@ -56,23 +63,28 @@ def with_stratified_split(
     seed: int = SEED,
 ) -> DataFrame:
     """The rows of a known class with a random `split`, in exactly the numbers of `split_sizes`."""
+    return with_split_of(df, spec, split_sizes(classes.class_sizes(df, spec), test, val), seed)
+
+
+def with_split_of(
+    df: DataFrame, spec: TableSpec, sizes: Mapping[int, Sequence[int]], seed: int = SEED
+) -> DataFrame:
+    """`with_stratified_split` for a table whose `split_sizes` are already known."""
     labelled = df.where(is_class(spec.label, spec.n_classes))
     drawn = labelled.withColumn("_lot", lot(spec.key, seed, "split"))
-    part = _deal(drawn, spec.label, lambda sizes: split_sizes(sizes, test, val))
+    part = _deal(drawn, spec.label, sizes)
     return drawn.withColumn("split", F.get(constant(SPLITS, "array<string>"), part)).drop("_lot")
 
 
 def with_folds(df: DataFrame, spec: TableSpec, folds: int, seed: int = SEED) -> DataFrame:
     """The rows of a known class with a random `fold`. A class's folds differ by at most one row."""
-
-    def fold_sizes(class_sizes: Mapping[int, int]) -> dict[int, list[int]]:
-        return {c: [(n + i) // folds for i in range(folds)] for c, n in class_sizes.items()}
-
     if folds < 2:
         raise ValueError(f"there must be at least two folds, got {folds}")
+    counted = classes.class_sizes(df, spec)
+    sizes = {c: [(n + i) // folds for i in range(folds)] for c, n in counted.items()}
     labelled = df.where(is_class(spec.label, spec.n_classes))
     drawn = labelled.withColumn("_lot", lot(spec.key, seed, "fold"))
-    return drawn.withColumn("fold", _deal(drawn, spec.label, fold_sizes)).drop("_lot")
+    return drawn.withColumn("fold", _deal(drawn, spec.label, sizes)).drop("_lot")
 
 
 def with_stable_split(
@@ -84,58 +96,89 @@ def with_stable_split(
     return df.withColumn("split", split)
 
 
-def _deal(
-    drawn: DataFrame,
-    label: str,
-    part_sizes: Callable[[Mapping[int, int]], Mapping[int, Sequence[int]]],
-) -> Column:
-    """An expression that deals each class's rows, in order of `_lot`, into parts of exact sizes.
+class _Search(NamedTuple):
+    """The lot at `rank` in a class is expected among about `rows` lots from `low` to `high`."""
 
-    Only the last lot of each part has to be found. A histogram of the lots shows which bucket
-    holds it, and those few buckets are sorted. The table itself is never shuffled.
-    """
-    spark = drawn.sparkSession
-    bits = max(range_bits(spark), MIN_BUCKET_BITS)
-    lots = drawn.select(
-        F.col(label).cast("int").alias("class"), lot_bucket("_lot", bits).alias("bucket"), "_lot"
+    label: int
+    rank: int
+    low: int
+    high: int
+    rows: int
+
+    @classmethod
+    def first(cls, label: int, rank: int, n: int) -> _Search:
+        """Lots are uniform, so the one at a rank is all but sure to lie within six deviations."""
+        margin = 3 * math.isqrt(n) + 16
+        places = (min(max(rank + side * margin, 0), n) for side in (-1, 1))
+        return cls(label, rank, *((2**64 - 1) * place // n - 2**63 for place in places), 2 * margin)
+
+    def cell_bits(self) -> int:
+        """How many low bits the lots of one cell may differ in."""
+        few = self.rows <= SEARCH_CELLS
+        return 0 if few else ((self.high - self.low) // SEARCH_CELLS).bit_length()
+
+
+def _narrow(lots: DataFrame, searches: Sequence[_Search]) -> list[_Search]:
+    """One scan that narrows each search to one of its cells, or to what lies outside them."""
+    windows = small_frame(
+        lots.sparkSession,
+        [(i, s.label, s.low, s.high, s.cell_bits()) for i, s in enumerate(searches)],
+        "search int, class int, low bigint, high bigint, bits int",
     )
-    histograms = defaultdict(lambda: [0] * 2**bits)
-    for c, bucket, n in lots.groupBy("class", "bucket").count().collect():
-        histograms[c][bucket] = n
-
-    ends, places = {}, defaultdict(list)
-    sizes = part_sizes({c: sum(histogram) for c, histogram in histograms.items()})
-    for c, histogram in sorted(histograms.items()):
-        starts = list(accumulate(histogram, initial=0))
-        for part, end in enumerate(accumulate(sizes[c][:-1])):
-            if end > 0:
-                bucket = bisect_left(starts, end) - 1
-                ends[c, part] = (c, bucket, end - starts[bucket])
-                places[c, bucket].append(end - starts[bucket])
-
-    wanted = [(c, bucket, found) for (c, bucket), found in places.items()]
-    wanted = small_frame(spark, wanted, "class int, bucket int, places array<int>")
-    in_bucket = Window.partitionBy("class", "bucket").orderBy("_lot")
-    boundaries = (
-        lots.join(F.broadcast(wanted), ["class", "bucket"])
-        .withColumn("place", F.row_number().over(in_bucket))
-        .where("array_contains(places, place)")
-        .select("class", "bucket", "place", "_lot")
+    cell = "if(_lot BETWEEN low AND high, shiftright(_lot, bits), NULL) AS cell"
+    cells = (
+        lots.join(F.broadcast(windows), "class")
+        .groupBy("search", F.expr("_lot > high AS above"), F.expr(cell))
+        .agg(F.min("_lot").alias("low"), F.max("_lot").alias("high"), F.count("*").alias("rows"))
+        .toArrow()
+        .sort_by("low")
     )
-    last_lot = {tuple(row[:3]): row[3] for row in boundaries.collect()}
+    narrowed = []
+    for i, search in enumerate(searches):
+        own = cells.filter(pc.equal(cells["search"], i))
+        through = np.cumsum(own["rows"].to_numpy())
+        if through[-1:].sum() < search.rank:
+            raise RuntimeError("the table lost rows while it was being split")
+        at = np.searchsorted(through, search.rank)
+        low, high, rows = (own[name][at].as_py() for name in ("low", "high", "rows"))
+        low = high if through[at] == search.rank else low
+        narrowed.append(search._replace(low=low, high=high, rows=rows))
+    return narrowed
+
+
+def _deal(drawn: DataFrame, label: str, sizes: Mapping[int, Sequence[int]]) -> Column:
+    """An expression that deals each class's rows, in order of `_lot`, into parts of exact sizes.
+
+    Only the last lot of each part has to be found, by counting lots in a bounded number of cells
+    around it. One scan settles a class of seven million rows, and two settle one of 10^15. No row
+    is shuffled or sorted.
+    """
+    lots = drawn.select(F.col(label).cast("int").alias("class"), "_lot")
+    ends = {
+        (c, part): end
+        for c, parts in sorted(sizes.items())
+        for part, end in enumerate(accumulate(parts[:-1]))
+        if end > 0
+    }
+    searches, last_lot = [_Search.first(c, end, sum(sizes[c])) for (c, _), end in ends.items()], {}
+    while searches:
+        searches = _narrow(lots, searches)
+        last_lot |= {(search.label, search.rank): search.high for search in searches}
+        searches = [search for search in searches if search.low < search.high]
 
     last_part = max(map(len, sizes.values()), default=1) - 1
     cases = [
-        f"WHEN {quoted(label)} = {c} AND _lot <= {last_lot[end]}L THEN {part}"
+        f"WHEN {quoted(label)} = {c} AND _lot <= {last_lot[c, end]}L THEN {part}"
         for (c, part), end in ends.items()
     ]
     return F.expr(f"CASE {' '.join(cases)} ELSE {last_part} END") if cases else F.lit(last_part)
 
 
-def split_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def split_counts(df: DataFrame, by: Sequence[str] = (), weight: str = "1L") -> DataFrame:
     """Five rows per group, with `n` and `pct`: each split, any `other` value, and the `total`."""
-    counts = [F.count_if(F.col("split") == name).alias(name) for name in SPLITS]
-    wide = df.groupBy(*by).agg(*counts, F.count("*").alias("total"))
+    conditions = {name: f"split = '{name}'" for name in SPLITS} | {"total": "true"}
+    counts = [f"coalesce(sum(if({c}, {weight}, 0L)), 0L) AS {name}" for name, c in conditions.items()]
+    wide = df.groupBy(*by).agg(*map(F.expr, counts))
     wide = wide.withColumns({"other": F.expr("total - train - val - test"), "_all": F.col("total")})
     long = wide.unpivot([*by, "_all"], [*SPLITS, "other", "total"], "split", "n")
     return long.withColumn("pct", F.expr("try_divide(100D * n, _all)")).drop("_all")
