@@ -9,7 +9,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plain_forward, setting, usable_matrix
+from tests.support import (
+    assert_same_rows,
+    plain_forward,
+    setting,
+    stored_rows,
+    usable_matrix,
+    write_rows,
+)
 from vitalrisk.learning.blocks import add_vectors
 from vitalrisk.learning.passes import run_pass
 from vitalrisk.learning.settings import Schedule, Settings
@@ -200,3 +207,17 @@ def test_the_classifier_fits_and_saves_inside_an_ml_pipeline(spark, small_dir, t
     assert_same_rows(scored, fitted.transform(checkups))
     evaluator = MulticlassClassificationEvaluator(labelCol="risk_level", metricName="accuracy")
     assert evaluator.evaluate(scored) > 0.85
+
+
+@pytest.mark.parametrize("reading", [3.4e38, 1e100])
+def test_refit_does_not_clip_an_extreme_reading(spark, small_dir, model_rows, tmp_path, reading):
+    checkups = stored_rows(small_dir, "checkups")[:300]
+    extreme = [row | {"blood_glucose": reading, "risk_level": 0} for row in checkups[:3]]
+    write_rows(tmp_path, "checkups", [*extreme, *checkups[3:]])
+    write_rows(tmp_path, "risk_models", model_rows)
+    stored = next(row for row in model_rows if row["model_name"] == "previous")
+    _, x, y = usable_matrix(tmp_path)
+    log_p = plain_forward(json.loads(stored["scaler_json"]), stored, x)[np.arange(len(y)), y]
+    expected = -(log_p / (3 * np.bincount(y)[y])).sum()
+    found = releases.refit_saved_model(spark, str(tmp_path), steps=0).first().objective
+    assert found == pytest.approx(expected) and expected > reading / 1e6

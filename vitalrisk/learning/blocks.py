@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vitalrisk.functions.batches import as_lists, stack_columns, stack_lists
 from vitalrisk.functions.draws import lot
+from vitalrisk.learning.model import safe_from_overflow
 from vitalrisk.operators.scaling import Scaler
 from vitalrisk.runtime import materialize
 from vitalrisk.spec import TableSpec
@@ -27,8 +28,6 @@ from vitalrisk.spec import TableSpec
 TASK_BYTES = 256 * 2**20
 # No task, and not the application either, adds up more partial sums than this.
 FAN_IN = 64
-# Held-out readings are kept within this many scales of the mean, to fit single precision.
-LARGEST_Z = 1e30
 
 
 class Block(NamedTuple):
@@ -61,7 +60,11 @@ class Blocks:
         held_out: Column | None = None,
         dtype: type = np.float32,
     ) -> Blocks:
-        """Deal `n_rows` usable rows, and as many blocks of any `held_out` rows beside them."""
+        """Deal `n_rows` usable rows, and as many blocks of any `held_out` rows beside them.
+
+        Held-out rows had no say in the scaler and can lie any distance from its mean, so they stay
+        in double precision whatever the `dtype`, exactly as scoring would see them.
+        """
         count = math.ceil(n_rows / block_rows)
         size = n_rows * len(spec.features) * np.dtype(dtype).itemsize
         cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -74,12 +77,15 @@ class Blocks:
                 x = stack_lists(group[spec.packed_in], len(spec.features))
             else:
                 x = stack_columns(group.select(features).columns)
-            z = scaler.standardized(x[:, order])
+            if key[1].as_py():
+                z = scaler.standardized(safe_from_overflow(x[:, order]))
+            else:
+                z = scaler.standardized(x[:, order]).astype(dtype)
             return pa.table(
                 {
                     "number": [key[0]],
                     "held_out": [key[1]],
-                    "features": [z.clip(-LARGEST_Z, LARGEST_Z).astype(dtype).tobytes()],
+                    "features": [z.tobytes()],
                     "labels": [group[label].to_numpy()[order].astype(np.int32).tobytes()],
                 }
             )
@@ -118,8 +124,8 @@ class Blocks:
             for batch in batches:
                 for number, held_out, features, labels in zip(*batch.columns):
                     y = np.frombuffer(labels.as_buffer(), np.int32)
-                    z = np.frombuffer(features.as_buffer(), dtype).reshape(-1, y.size)
-                    yield Block(number.as_py(), held_out.as_py(), z, y)
+                    z = np.frombuffer(features.as_buffer(), float if held_out.as_py() else dtype)
+                    yield Block(number.as_py(), held_out.as_py(), z.reshape(-1, y.size), y)
 
         def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"sums": as_lists(measure(unpack(batches))[None])})

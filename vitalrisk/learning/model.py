@@ -14,6 +14,11 @@ from vitalrisk.operators.scaling import Scaler
 LARGEST_READING = 1e150
 
 
+def safe_from_overflow(x: np.ndarray) -> np.ndarray:
+    """Records, one per column, unchanged unless they hold more than the `LARGEST_READING`."""
+    return x / np.maximum(np.abs(x).max(axis=0) / LARGEST_READING, 1.0)
+
+
 @dataclass(frozen=True, eq=False)
 class RiskModel:
     """Turns raw features into class probabilities."""
@@ -31,9 +36,11 @@ class RiskModel:
             raise ValueError(f"the scaler has {len(fitted.mean)} features, expected {features}")
         return cls(fitted, Network.from_tensors(tensors, features, classes))
 
+    def quantized(self, bits: int) -> RiskModel:
+        return RiskModel(self.scaler, self.network.quantized(bits))
+
     def probabilities(self, x: np.ndarray) -> np.ndarray:
         """Class probabilities of finite raw features. Both have one column per record."""
         if len(x) != self.network.shape.features:
             raise ValueError(f"expected {self.network.shape.features} features, got {len(x)}")
-        shrunk = x / np.maximum(np.abs(x).max(axis=0) / LARGEST_READING, 1.0)
-        return softmax(self.network.logits(self.scaler.standardized(shrunk)))
+        return softmax(self.network.logits(self.scaler.standardized(safe_from_overflow(x))))

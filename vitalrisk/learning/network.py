@@ -115,15 +115,21 @@ class Network:
         """The weight penalty: `l2` times the summed squares of the two hidden kernels."""
         return l2 * float(np.square(self.weights[self.shape.penalised]).sum())
 
-    def quantized(self, bits: int) -> Network:
-        """A copy for phones: each kernel rounded to signed `bits`-bit multiples of one step."""
+    def quantized_document(self, bits: int) -> dict[str, object]:
+        """A `document` for phones: each kernel as signed `bits`-bit `levels` of one `step`."""
         if bits < 2:
             raise ValueError("a signed weight needs at least two bits")
-        copy = Network(self.shape, self.weights.copy())
-        for kernel in (copy.tensors[name] for name in KERNELS):
-            step = np.abs(kernel).max() / (2 ** (bits - 1) - 1) or 1.0
-            kernel[:] = np.rint(kernel / step) * step
-        return copy
+        document: dict[str, object] = self.document()
+        for name in KERNELS:
+            kernel = self.tensors[name]
+            step = float(np.abs(kernel).max() / (2 ** (bits - 1) - 1)) or 1.0
+            document[name] = {"step": step, "levels": np.rint(kernel / step).astype(int).tolist()}
+        return document
+
+    def quantized(self, bits: int) -> Network:
+        """The network that a `quantized_document` stands for."""
+        document = self.quantized_document(bits)
+        return Network.from_tensors(document, self.shape.features, self.shape.classes)
 
     def normalisation(self) -> tuple[np.ndarray, np.ndarray]:
         """The gain and offset that batch normalisation amounts to outside training."""
@@ -175,11 +181,14 @@ def _dense(kernel: np.ndarray, bias: np.ndarray, inputs: np.ndarray) -> np.ndarr
 
 
 def _numbers(stored: Mapping[str, object], name: str) -> np.ndarray:
-    if stored.get(name) is None:
+    tensor = stored.get(name)
+    if tensor is None:
         raise ValueError(f"the model has no {name}")
     try:
-        values = np.array(stored[name], dtype=float)
-    except (TypeError, ValueError) as error:
+        if isinstance(tensor, Mapping):
+            tensor = np.multiply(tensor["levels"], tensor["step"])
+        values = np.array(tensor, dtype=float)
+    except (KeyError, TypeError, ValueError) as error:
         raise ValueError(f"{name} is not a rectangular array of numbers") from error
     if not np.isfinite(values).all():
         raise ValueError(f"{name} holds a value that is not finite")

@@ -48,10 +48,10 @@ class Counters(NamedTuple):
     mark: float = math.inf
     flat: int = 0
 
-    def after(self, val_loss: float, schedule: Schedule) -> Counters:
-        lowest, stale = (val_loss, 0) if val_loss < self.lowest else (self.lowest, self.stale + 1)
-        moved = val_loss < self.mark - schedule.min_delta
-        mark, flat = (val_loss, 0) if moved else (self.mark, self.flat + 1)
+    def after(self, loss: float, schedule: Schedule) -> Counters:
+        lowest, stale = (loss, 0) if loss < self.lowest else (self.lowest, self.stale + 1)
+        moved = loss < self.mark - schedule.min_delta
+        mark, flat = (loss, 0) if moved else (self.mark, self.flat + 1)
         rate = self.rate
         if flat == schedule.flat_patience:
             rate, flat = min(rate, max(rate * schedule.rate_factor, schedule.min_rate)), 0
@@ -76,7 +76,7 @@ class Progress:
         return cls(Optimiser.start(network), network, Counters(settings.learning_rate))
 
     def after(self, optimiser: Optimiser, figures: EpochFigures, schedule: Schedule) -> Progress:
-        counters = self.counters.after(figures.val_loss, schedule)
+        counters = self.counters.after(getattr(figures, schedule.monitor), schedule)
         best = optimiser.network if counters.stale == 0 else self.best
         return Progress(optimiser, best, counters, (*self.history, figures))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Literal
 
 from vitalrisk.spec import SEED
 
@@ -11,7 +12,7 @@ L2 = 0.001
 
 @dataclass(frozen=True)
 class Schedule:
-    """When to cut the learning rate and when to stop, both judged on validation loss.
+    """When to cut the learning rate and when to stop, both judged on the loss named by `monitor`.
 
     An epoch is flat unless it beats the last non-flat epoch by more than `min_delta`. After
     `flat_patience` flat epochs in a row the rate is multiplied by `rate_factor`, down to
@@ -23,6 +24,7 @@ class Schedule:
     min_delta: float = 1e-4
     rate_factor: float = 0.5
     min_rate: float = 1e-6
+    monitor: Literal["val_loss", "loss"] = "val_loss"
 
 
 @dataclass(frozen=True)

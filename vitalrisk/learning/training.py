@@ -119,11 +119,17 @@ class TrainingSet:
 
 
 @contextmanager
-def training_set(rows: DataFrame, spec: TableSpec, settings: Settings) -> Iterator[TrainingSet]:
-    """Fit the scaler and pack the usable `rows`, which carry a `split`. Test rows are left out."""
+def training_set(
+    rows: DataFrame, spec: TableSpec, settings: Settings, sizes: dict[int, int] | None = None
+) -> Iterator[TrainingSet]:
+    """Fit the scaler and pack the usable `rows`, which carry a `split`. Test rows are left out.
+
+    Pass the `sizes` of the classes among the training rows if they are known, to spare a scan.
+    """
     training = rows.where(F.col("split") == TRAIN)
     scaler, sizes = concurrently(
-        rows.sparkSession, [partial(fit, training, spec) for fit in (Scaler.fit, class_sizes)]
+        rows.sparkSession,
+        [partial(Scaler.fit, training, spec), lambda: sizes or class_sizes(training, spec)],
     )
     if not sizes:
         raise ValueError("there are no usable training rows")
