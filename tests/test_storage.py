@@ -12,6 +12,7 @@ from vitalrisk.runtime import fresh_folder, shared_folder, small_frame
 from vitalrisk.sources.files import Folder
 from vitalrisk.sources.keyed_table import KeyedTable
 from vitalrisk.sources.models import load_model, read_scaler, save_model, stored_model
+from vitalrisk.sources.outputs import HINT, new_version, sealed_versions
 from vitalrisk.spec import VITALS
 
 SCHEMA = "k int, version int, text string"
@@ -43,6 +44,45 @@ def test_precedence_outranks_the_order_of_writing(spark, folder):
     assert_same_rows(table.read(), [(1, 5, "stored"), (2, 6, "newer"), (3, 5, "stored")])
 
 
+def test_small_upserts_never_rewrite_the_snapshot(spark, folder):
+    def rows(count, version):
+        return spark.range(count).selectExpr("int(id) k", f"{version} version", "sha(id || '') text")
+
+    table = keyed_table(folder)
+    table.replace(rows(20_000, 0))
+    (snapshot,) = table.parts()
+    for k in range(100):
+        table.upsert(small_frame(spark, [(k % 70, k, "changed")], SCHEMA))
+    assert table.parts()[0] == snapshot and len(table.parts()) <= table.max_changes
+    changed = table.read().where("text = 'changed'")
+    assert_same_rows(changed, [(k % 70, k, "changed") for k in range(30, 100)])
+    assert table.read().count() == 20_000
+
+    keyed_table(folder, max_changes=2).upsert(rows(10_000, 1))
+    assert [part.buckets for part in table.parts()] == [snapshot.buckets]
+    assert dict(table.read().groupBy("version").count().collect()) == {0: 10_000, 1: 10_000}
+    assert not spark.catalog.listTables()
+
+
+def test_a_schema_without_nulls_survives_being_rewritten(spark, folder):
+    table = KeyedTable(folder / "a b's", spark.range(1).schema, ["id"], max_changes=2)
+    for start in range(5):
+        table.upsert(spark.range(start, start + 2))
+    assert_same_rows(table.read(), spark.range(6))
+    assert_same_rows(table.look_up(spark.range(4, 9)), spark.range(4, 6))
+
+
+def test_the_newest_version_is_found_without_listing_or_despite_a_broken_hint(folder, monkeypatch):
+    for _ in range(3):
+        with new_version(folder) as version:
+            pass
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "names")
+        assert next(sealed_versions(folder)).path == version.path
+    folder.write_json(HINT, "cut off")
+    assert [found.path[-1] for found in sealed_versions(folder)] == ["3", "2", "1"]
+
+
 def test_a_stop_in_mid_upsert_leaves_the_earlier_table(spark, folder):
     table = keyed_table(folder)
     table.replace(small_frame(spark, [(1, 1, "stored")], SCHEMA))

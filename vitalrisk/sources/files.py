@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 import json
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Extent(NamedTuple):
+    """How much a file or folder holds, and when it last changed: enough to notice new rows."""
+
+    files: int
+    size: int
+    modified: int
+
+
 class Folder:
     """A folder reached through Hadoop's file system API, so the same paths work as for tables."""
 
@@ -26,6 +35,16 @@ class Folder:
         system, path = self._resolve("")
         return system.getFileStatus(path).isFile()
 
+    def extent(self) -> Extent:
+        system, path = self._resolve("")
+        summary, status = system.getContentSummary(path), system.getFileStatus(path)
+        return Extent(summary.getFileCount(), summary.getLength(), status.getModificationTime())
+
+    def qualified(self) -> str:
+        """The path with its scheme and from the root, as a catalog needs it."""
+        system, path = self._resolve("")
+        return system.makeQualified(path).toString()
+
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder does not exist."""
         system, path = self._resolve("")

@@ -2,65 +2,100 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitalrisk.operators.groups import join_groups, latest
+from vitalrisk.operators.groups import latest
 from vitalrisk.sources.files import Folder
 from vitalrisk.sources.outputs import new_version, sealed_versions
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
+SNAPSHOT, CHANGES, LIVE_FILE = "snapshot", "changes", "live.json"
+BUCKET_ROWS, MAX_BUCKETS = 4_000_000, 100_000
+
+
+class Part(NamedTuple):
+    """A folder of rows under the table's root. Only a snapshot has `buckets`."""
+
+    name: str
+    size: int
+    buckets: int = 0
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored as a snapshot and the changes made since.
+    """A table with one row per key, stored as a bucketed snapshot and the changes made since.
+
+    An upsert writes its own rows as a new sealed version, so a stop in the middle leaves the
+    earlier state readable. Of a key's rows, the one that is greatest in the `precedence` columns
+    counts, then the one written last. Repeating an upsert therefore changes nothing.
 
-    An upsert writes only its own rows, as a new sealed version, so its cost does not grow with the
-    table and a stop in the middle leaves the earlier state readable. Of a key's rows, the one that
-    is greatest in the `precedence` columns counts, then the one written last. Repeating an upsert
-    therefore changes nothing. After `max_changes` upserts they are folded into a new snapshot.
+    When there are `max_changes` sets of changes, the newest ones of similar size are merged with
+    each other. The snapshot is rewritten only if the changes then amount to `rewrite_share` of its
+    bytes, so the cost of that stays in proportion to what was changed.
     """
 
     root: Folder
     schema: StructType
     key: Sequence[str]
     precedence: Sequence[str] = ()
-    max_changes: int = 32
+    max_changes: int = 16
+    rewrite_share: float = 0.25
 
     def exists(self) -> bool:
-        return next(sealed_versions(self.root), None) is not None
+        return bool(self.parts())
+
+    def parts(self) -> list[Part]:
+        """The folders that make up the table, oldest first. All others may be expired."""
+        version = next(sealed_versions(self.root), None)
+        return [Part(*part) for part in version.read_json(LIVE_FILE)["parts"]] if version else []
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, one per key, the whole content of the table."""
-        self._write(rows, SNAPSHOT)
+        self._write_snapshot(rows, rows.count())
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or update `rows`, one per key."""
-        self._write(rows, CHANGES)
-        if len(self._layout()[1]) >= self.max_changes:
-            self.replace(self.read())
+        parts = self._write_changes(rows, self.parts())
+        changes = [part for part in parts if not part.buckets]
+        if len(changes) < self.max_changes:
+            return
+        if len(newest := _similar_newest(changes)) > 1:
+            merged = self._winners([self._rows(part) for part in newest])
+            parts = self._write_changes(merged, parts[: -len(newest)])
+        snapshot_size = sum(part.size for part in parts if part.buckets)
+        if sum(part.size for part in parts) >= (1 + self.rewrite_share) * snapshot_size:
+            self._write_snapshot(self.read(), self._rows(*parts).count())
 
     def read(self) -> DataFrame:
-        snapshot, changes = self._layout()
-        if snapshot is None and not changes:
+        """The current rows. Changed keys are sent to the snapshot's buckets, which never move."""
+        parts = self.parts()
+        if not parts:
             return self.root.spark.createDataFrame([], self.schema)
-        changed = [self._read(folder) for folder in changes]
-        if snapshot is None:
-            return self._winners(changed)
-        stored = self._read(snapshot)
+        changed = [self._rows(part) for part in parts if not part.buckets]
         if not changed:
-            return stored
-        # Only rows with a changed key are regrouped; the rest of the snapshot streams through.
-        keys = reduce(DataFrame.union, changed).select(*self.key)
+            return self._rows(parts[0])
+        if not parts[0].buckets:
+            return self._winners(changed)
+        stored, keys = self._bucketed(parts[0]), self._keyed(self._rows(*parts[1:])).select("_key")
         if self.precedence:
-            changed.insert(0, join_groups(stored, keys, self.key, "left_semi"))
-        return join_groups(stored, keys, self.key, "left_anti").union(self._winners(changed))
+            changed.insert(0, stored.join(keys, "_key", "left_semi").drop("_key"))
+        return stored.join(keys, "_key", "left_anti").drop("_key").union(self._winners(changed))
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows for the keys in `wanted`, again without moving the snapshot."""
+        typed = wanted.select(*[F.col(k).cast(self.schema[k].dataType) for k in self.key])
+        keys, parts = self._keyed(typed).select("_key"), self.parts()
+        keyed = (self._bucketed(p) if p.buckets else self._keyed(self._rows(p)) for p in parts)
+        found = [rows.join(keys, "_key", "left_semi").drop("_key") for rows in keyed]
+        return self._winners(found) if found else self.read()
 
     def _winners(self, parts: Sequence[DataFrame]) -> DataFrame:
         if len(parts) == 1:
@@ -69,18 +104,66 @@ class KeyedTable:
         rows = reduce(DataFrame.union, numbered)
         return latest(rows, self.key, [*self.precedence, "_written"]).drop("_written")
 
-    def _layout(self) -> tuple[Folder | None, list[Folder]]:
-        """The newest snapshot, and the changes after it from oldest to newest."""
-        changes = []
-        for version in sealed_versions(self.root):
-            if version.has(SNAPSHOT):
-                return version / SNAPSHOT, changes
-            changes.insert(0, version / CHANGES)
-        return None, changes
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        """Inside a struct null equals null, so a plain, bucketed join matches such keys too."""
+        return rows.withColumn("_key", F.struct(*self.key))
+
+    def _rows(self, *parts: Part) -> DataFrame:
+        paths = [(self.root / part.name).path for part in parts]
+        return self.root.spark.read.schema(self.schema).parquet(*paths)
+
+    def _bucketed(self, snapshot: Part) -> DataFrame:
+        spark, columns = self.root.spark, self._keyed(self._rows(snapshot)).schema.toNullable()
+        with _table_name(spark) as name:
+            spark.sql(
+                f"CREATE TABLE {name} ({columns.toDDL()}) USING parquet "
+                f"CLUSTERED BY (_key) INTO {snapshot.buckets} BUCKETS LOCATION {{path}}",
+                path=(self.root / snapshot.name).qualified(),
+            )
+            return spark.table(name)
+
+    def _write_snapshot(self, rows: DataFrame, count: int) -> None:
+        spark = rows.sparkSession
+        buckets = min(max(spark.sparkContext.defaultParallelism, count // BUCKET_ROWS), MAX_BUCKETS)
+        dealt = self._keyed(rows.to(self.schema.toNullable())).repartition(buckets, "_key")
+        with new_version(self.root) as version, _table_name(spark) as name:
+            path = (version / SNAPSHOT).qualified()
+            dealt.write.bucketBy(buckets, "_key").saveAsTable(name, "parquet", path=path)
+            self._note_parts(version, [], SNAPSHOT, buckets)
+
+    def _write_changes(self, rows: DataFrame, earlier: list[Part]) -> list[Part]:
+        with new_version(self.root) as version:
+            rows.to(self.schema.toNullable()).write.parquet((version / CHANGES).path)
+            return self._note_parts(version, earlier, CHANGES)
 
-    def _read(self, folder: Folder) -> DataFrame:
-        return self.root.spark.read.schema(self.schema).parquet(folder.path)
+    def _note_parts(
+        self, version: Folder, earlier: list[Part], kind: str, buckets: int = 0
+    ) -> list[Part]:
+        written = version / kind
+        name = written.path.removeprefix(f"{self.root.path}/")
+        parts = [*earlier, Part(name, written.extent().size, buckets)]
+        version.write_json(LIVE_FILE, {"parts": parts})
+        return parts
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        with new_version(self.root) as version:
-            rows.to(self.schema).write.parquet((version / kind).path)
+
+def _similar_newest(changes: Sequence[Part]) -> Sequence[Part]:
+    """The two newest parts, and each older one that is no larger than those together.
+
+    A part thus at least doubles when it is merged, so a row is rewritten only a few times.
+    """
+    count = 2
+    while count < len(changes):
+        if changes[-count - 1].size > sum(part.size for part in changes[-count:]):
+            break
+        count += 1
+    return changes[-count:]
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows of buckets only through its catalog. Dropping an external table keeps its files."""
+    name = f"keyed_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

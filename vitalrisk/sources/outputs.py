@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ from vitalrisk.runtime import concurrently, fresh_folder
 from vitalrisk.sources.files import Folder
 
 SEAL = "_SEALED"
+# Names a recent version, so that finding the newest needs no listing of all there ever were.
+HINT = "_RECENT"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Folder:
@@ -26,22 +29,35 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Fold
     return Folder(spark, output_dir or fresh_folder(spark, job))
 
 
-def _versions(root: Folder) -> list[str]:
-    return [name for name in root.names() if re.fullmatch(r"v\d{8}", name)]
+def _name(number: int) -> str:
+    return f"v{number:08d}"
+
+
+def _versions(root: Folder) -> Iterator[int]:
+    """The versions' numbers, newest first. The folder is listed only for those before the hint."""
+    try:
+        hinted = root.read_json(HINT)["version"]
+    except (FileNotFoundError, ValueError):
+        hinted = 0
+    recent = list(takewhile(lambda number: root.has(_name(number)), count(hinted)))
+    yield from reversed(recent)
+    listed = (int(name[1:]) for name in reversed(root.names()) if re.fullmatch(r"v\d{8}", name))
+    yield from (number for number in listed if number not in recent)
 
 
 @contextmanager
 def new_version(root: Folder) -> Iterator[Folder]:
     """An empty version to write into, sealed if the block ends without an error."""
-    last = max((int(name[1:]) for name in _versions(root)), default=0)
-    version = root / f"v{last + 1:08d}"
-    yield version
-    version.write_json(SEAL, {})
+    number = next(_versions(root), 0) + 1
+    yield root / _name(number)
+    root.write_json(HINT, {"version": number})
+    (root / _name(number)).write_json(SEAL, {})
 
 
 def sealed_versions(root: Folder) -> Iterator[Folder]:
     """The complete versions, newest first."""
-    return (root / name for name in reversed(_versions(root)) if (root / name).has(SEAL))
+    versions = (root / _name(number) for number in _versions(root))
+    return (version for version in versions if version.has(SEAL))
 
 
 def current_version(spark: SparkSession, output_dir: str) -> Folder:
