@@ -28,7 +28,7 @@ QUERIES = BATCH | STREAMING
 
 
 def test_every_statement_is_paired_with_its_query():
-    assert len(BATCH) == 55
+    assert len(BATCH) == 56
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])

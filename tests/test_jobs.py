@@ -13,7 +13,7 @@ from vitalrisk.operators.records import rejected_rows, usable_rows
 from vitalrisk.plans import ingestion, preparation, profiles, releases, serving
 from vitalrisk.sources.files import Folder
 from vitalrisk.sources.outputs import current_version, read_output
-from vitalrisk.sources.tables import read_table
+from vitalrisk.sources.tables import merged_checkups, read_table
 from vitalrisk.spec import CHECKUPS, VITALS
 
 # Patients and uploads in this file are made up for the tests.
@@ -93,12 +93,14 @@ def test_a_rerun_replaces_every_output(spark, small_dir, awkward_dir, tmp_path):
         assert_same_rows(read_output(spark, str(tmp_path), name), query(spark, awkward_dir))
 
 
-def test_missing_and_non_numeric_columns_fail_clearly(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("job", [profiles.profile_cohort, releases.predict_proba])
+def test_missing_and_non_numeric_columns_fail_clearly(spark, small_dir, model_rows, tmp_path, job):
+    write_rows(tmp_path, "risk_models", model_rows)
     checkups = read_table(spark, small_dir, "checkups")
     broken = checkups.drop("age").withColumn("risk_level", F.lit("high"))
     broken.write.parquet(str(tmp_path / "checkups.parquet"))
     with pytest.raises(ValueError, match="age is missing; risk_level is string, not numeric"):
-        profiles.profile_cohort(spark, str(tmp_path))
+        job(spark, str(tmp_path))
 
 
 def test_any_numeric_type_will_do(spark, small_dir, tmp_path):
@@ -173,3 +175,23 @@ def test_later_merges_apply_only_newer_versions(spark, tmp_path):
         merge(upload(12, 1, minute=4, age=40), upload(13, 3, minute=5, age=41)),
         [(1, "updated", 10, 30), (2, "kept", None, 27), (3, "inserted", 13, 41)],
     )
+
+
+def test_a_rerun_takes_in_the_rows_added_to_either_source(spark, small_dir, model_rows, tmp_path):
+    write_rows(tmp_path, "risk_models", model_rows)
+    for step in (2, 1):
+        for name in ("checkups", "checkup_uploads"):
+            write_rows(tmp_path, name, stored_rows(small_dir, name)[::step])
+        ingestion.merge_uploads(spark, str(tmp_path), str(tmp_path / "grown"))
+    ingestion.merge_uploads(spark, small_dir, str(tmp_path / "at once"))
+    tables = (merged_checkups(Folder(spark, tmp_path / name)) for name in ("grown", "at once"))
+    assert_same_rows(*(table.read() for table in tables))
+
+
+def test_other_jobs_read_the_merged_table(spark, small_dir, tmp_path):
+    clinics = ingestion.merge_and_reevaluate(spark, small_dir, str(tmp_path))
+    merged = read_table(spark, str(tmp_path), "checkups")
+    assert merged.dtypes == read_table(spark, small_dir, "checkups").dtypes
+    assert_same_rows(merged.groupBy("clinic_id").count(), clinics.select("clinic_id", "n"))
+    overview = read_output(spark, str(tmp_path), "overview")
+    assert_same_rows(profiles.profile_cohort(spark, str(tmp_path)), overview)

@@ -4,7 +4,17 @@ import re
 
 import pytest
 
-from vitalrisk.plans import holdout, ingestion, preparation, releases, runs
+from tests.support import logged_stages, setting, usable_matrix
+from vitalrisk.learning.settings import Settings
+from vitalrisk.plans import end_to_end, holdout, ingestion, preparation, profiles, releases, runs
+
+ONE_EPOCH = {"settings": Settings(max_epochs=1)}
+
+
+@pytest.fixture(autouse=True)
+def nothing_is_small_enough_to_broadcast(spark):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield
 
 
 @pytest.fixture
@@ -32,7 +42,6 @@ def name_of(value):
         preparation.attach_class_weights,
         releases.predict_proba,
         holdout.filter_predictions,
-        ingestion.merge_uploads,
     ],
     ids=name_of,
 )
@@ -81,3 +90,40 @@ def test_totals_and_rows_share_one_scan(plan_of, query):
 def test_all_models_score_in_one_visit_to_python(plan_of, query):
     plan = plan_of(query)
     assert plan.count("ArrowEvalPython") == plan.count("FileScan") == 1
+
+
+def scans_of(table: str, stages) -> int:
+    return sum(location.endswith(f"/{table}]") for stage in stages for location in stage.scanned)
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "table", "scans"),
+    [
+        (end_to_end.train_evaluate_export, ONE_EPOCH, "checkups", 3),
+        (end_to_end.train_diagnose_score, ONE_EPOCH, "checkups", 3),
+        (preparation.prepare_training_data, {}, "checkups", 4),
+        (profiles.describe_continuous, {}, "lineitem", 3),
+        (profiles.box_stats_skewed, {}, "events", 3),
+        (holdout.probability_profile, {}, "holdout_scores", 3),
+    ],
+    ids=name_of,
+)
+def test_a_table_is_scanned_only_a_few_times(spark, medium_dir, job, options, table, scans):
+    with logged_stages(spark) as stages:
+        job(spark, medium_dir, **options).collect()
+    assert 0 < scans_of(f"{table}.parquet", stages) <= scans
+
+
+def test_an_evaluation_shares_its_passes_over_the_scores(spark, medium_dir):
+    with logged_stages(spark) as stages:
+        releases.evaluate_saved_model(spark, medium_dir).collect()
+    records = len(usable_matrix(medium_dir)[0])
+    assert scans_of("checkups.parquet", stages) == 1 and 0 < scans_of("scores", stages) <= 6
+    assert 0 < sum(stage.shuffled > 2 * records for stage in stages) <= 2
+
+
+def test_reading_the_merged_table_shuffles_only_the_changed_keys(spark, small_dir):
+    merged = ingestion.merge_uploads(spark, small_dir)
+    with logged_stages(spark) as stages:
+        changed = sum(row.action != "kept" for row in merged.collect())
+    assert sum(stage.shuffled for stage in stages) == changed

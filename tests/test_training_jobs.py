@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, plain_forward, stored_rows, usable_matrix, write_rows
 from vitalrisk.learning.settings import Settings
+from vitalrisk.learning.training import TrainingSet
 from vitalrisk.plans import end_to_end, experiments, serving
 from vitalrisk.sources.files import Folder
 from vitalrisk.sources.outputs import current_version, read_output
@@ -104,7 +105,7 @@ def test_a_new_model_mostly_agrees_with_the_stored_one(spark, small_dir, tmp_pat
 def test_the_default_synthetic_cohort_is_classified_without_error(spark, tmp_path):
     expected = [(c, name, 280, 40, 80, 1.0, 1.0, 1.0, 1.0) for c, name in enumerate(RISK_NAMES)]
     assert_same_rows(end_to_end.study_synthetic_cohort(spark, output_dir=str(tmp_path)), expected)
-    # A typical low-, moderate- and high-risk patient, made up for the test.
+    # The baseline's three demo records: a low-, a moderate- and a high-risk patient.
     patients = [
         [22, 110, 72, 6.8, 36.9, 68],
         [34, 132, 85, 8.9, 37.8, 88],
@@ -145,12 +146,30 @@ def test_the_history_follows_the_schedule(spark, small_dir):
     assert history[-1].loss < history[0].loss and history[-1].lr < 0.001
 
 
+@pytest.fixture
+def every_run_ends_by_its_schedule(monkeypatch):
+    fits, original = [], TrainingSet.fit
+
+    def noted(*arguments):
+        fits.append(fit := original(*arguments))
+        return fit
+
+    monkeypatch.setattr(TrainingSet, "fit", noted)
+    yield
+    assert fits
+    for fit in fits:
+        losses = [getattr(epoch, fit.settings.schedule.monitor) for epoch in fit.epochs]
+        assert len(losses) in (80, np.argmin(losses) + 13)
+
+
+@pytest.mark.usefixtures("every_run_ends_by_its_schedule")
 def test_baseline_report(spark, small_dir):
     report = {r.name: r for r in experiments.baseline_classifier_report(spark, small_dir).collect()}
     assert report["accuracy"].support == split_totals(len(usable_matrix(small_dir)[0]))["test"]
     assert report["accuracy"].f1 >= 0.85 and report["High Risk"].recall >= 0.6
 
 
+@pytest.mark.usefixtures("every_run_ends_by_its_schedule")
 def test_tuning_tests_and_saves_only_the_best_trial(spark, small_dir, tmp_path):
     trials = experiments.tune_classifier(spark, small_dir, str(tmp_path)).sort("val_loss").collect()
     assert len({(trial.learning_rate, trial.weighted) for trial in trials}) == 4
@@ -162,6 +181,7 @@ def test_tuning_tests_and_saves_only_the_best_trial(spark, small_dir, tmp_path):
     assert (saved["learning_rate"], saved["class_weighted"]) == trials[0][:2]
 
 
+@pytest.mark.usefixtures("every_run_ends_by_its_schedule")
 def test_cross_validation_predicts_every_record_once(spark, small_dir, tmp_path):
     result = experiments.cross_validate_classifier(spark, small_dir, str(tmp_path)).toPandas()
     assert sorted(result.record_id) == sorted(usable_matrix(small_dir)[0])

@@ -18,6 +18,7 @@ from vitalrisk.plans import (
     preparation,
     profiles,
     releases,
+    rollout,
     runs,
     serving,
 )
@@ -28,7 +29,7 @@ from vitalrisk.streaming import monitors, records, requests
 
 MODULES = (
     *(end_to_end, profiles, preparation, experiments, releases, serving, holdout, runs, ingestion),
-    *(requests, monitors, records),
+    *(rollout, requests, monitors, records),
 )
 SETTINGS_OPTIONS = ("max_epochs", "learning_rate", "batch_size", "block_rows", "seed")
 ROWS_SHOWN = 40
@@ -55,8 +56,10 @@ def parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
-        command.add_argument("--output-dir", help="the folder to write the outputs to")
-        for argument in inspect.signature(job).parameters.values():
+        arguments = inspect.signature(job).parameters
+        writes = "output_dir" in arguments
+        command.add_argument("--output-dir", required=writes, help="the folder to write to")
+        for argument in arguments.values():
             if argument.name == "input_dir":
                 command.add_argument("input_dir", help="the folder of NAME.parquet tables")
             elif argument.name == "settings":

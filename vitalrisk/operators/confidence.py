@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalrisk.functions.probabilities import confidence, likeliest_class
 from vitalrisk.operators.density import kernel_density, spread
 from vitalrisk.operators.distributions import BOX, sketched_summary, summarize, values_of
 from vitalrisk.operators.predictions import class_scores, outcomes
@@ -16,29 +19,64 @@ CONFIDENCE_BINS, CALIBRATION_BINS = 30, 10
 BY_TRUE_CLASS = ("class_id", "label")
 
 
+def extremes() -> list[Column]:
+    """Aggregates over sound, labelled scores: the least and most confidence when right and wrong."""
+    correct = likeliest_class() == F.col("label")
+    return [
+        end(F.when(rows, confidence())).alias(f"{end.__name__}_{group}")
+        for group, rows in (("right", correct), ("wrong", ~correct))
+        for end in (F.min, F.max)
+    ]
+
+
+@dataclass(frozen=True)
+class ConfidenceBins:
+    """Equal bins of confidence, over one span for `correct` predictions and another for wrong."""
+
+    spans: Mapping[bool, tuple[float, float]]
+    bins: int
+
+    @classmethod
+    def between(cls, found: Mapping[str, float], bins: int = CONFIDENCE_BINS) -> ConfidenceBins:
+        """Span each group's `extremes`, or 0.5 either side of its only value."""
+        spans = {}
+        for correct, group in ((True, "right"), (False, "wrong")):
+            a, b = found[f"min_{group}"], found[f"max_{group}"]
+            if a is not None:
+                spans[correct] = (a - 0.5, b + 0.5) if a == b else (a, b)
+        return cls(spans, bins)
+
+    def place(self) -> Column:
+        """An outcome's `bin`. The last one includes its upper edge."""
+        place = F.lit(None)
+        for correct, (a, b) in self.spans.items():
+            own = F.floor(self.bins * (F.col("confidence") - a) / (b - a))
+            place = F.when(F.col("correct") == correct, own).otherwise(place)
+        return F.least(place, F.lit(self.bins - 1)).cast("int").alias("bin")
+
+    def histograms(self, counts: DataFrame) -> DataFrame:
+        """Every bin with its edges and `n`, from a table of `rows` by `correct` and `bin`."""
+        edges = [
+            (correct, i, a + (b - a) * i / self.bins, a + (b - a) * (i + 1) / self.bins, 0)
+            for correct, (a, b) in self.spans.items()
+            for i in range(self.bins)
+        ]
+        schema = "correct boolean, bin int, lo double, hi double, rows bigint"
+        both = small_frame(counts.sparkSession, edges, schema).unionByName(
+            counts.select("correct", "bin", "rows"), allowMissingColumns=True
+        )
+        return both.groupBy("correct", "bin").agg(
+            F.max("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("rows").alias("n")
+        )
+
+
 def confidence_histograms(
     scored: DataFrame, n_classes: int, bins: int = CONFIDENCE_BINS
 ) -> DataFrame:
-    """Equal bins of confidence, empty ones included, for `correct` and for wrong predictions.
-
-    Each group is binned between its own extremes, or 0.5 either side of its only value. The last
-    bin includes its upper edge.
-    """
-    rows = outcomes(scored, n_classes).select("correct", "confidence")
-    extremes = rows.groupBy("correct").agg(F.min("confidence"), F.max("confidence")).collect()
-    spans = [(c, a - 0.5, b + 0.5) if a == b else (c, a, b) for c, a, b in extremes]
-    spans = small_frame(scored.sparkSession, spans, "correct boolean, a double, b double")
-    place = f"int(least(floor({bins} * (confidence - a) / (b - a)), {bins - 1}))"
-    filled = rows.join(F.broadcast(spans), "correct").selectExpr("correct", "a", "b", place, "1")
-    empty = spans.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin", "0 AS n")
-    counts = empty.union(filled).groupBy("correct", "a", "b", "bin").agg(F.sum("n").alias("n"))
-    return counts.selectExpr(
-        "correct",
-        "bin",
-        f"a + (b - a) * bin / {bins} AS lo",
-        f"a + (b - a) * (bin + 1) / {bins} AS hi",
-        "n",
-    )
+    """Equal bins of confidence, empty ones included, for `correct` and for wrong predictions."""
+    rows = outcomes(scored, n_classes)
+    binning = ConfidenceBins.between(rows.agg(*extremes()).first().asDict(), bins)
+    return binning.histograms(rows.select("correct", binning.place(), F.lit(1).alias("rows")))
 
 
 def calibration(scored: DataFrame, n_classes: int, bins: int = CALIBRATION_BINS) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def with_group_stats(
 
     The `max_broadcast` largest groups are looked up by broadcast, so their rows never move. Any
     further groups are joined through a shuffle, and none of them can hold more than one row in
-    `max_broadcast`.
+    `max_broadcast`. `stats` is then read twice, so it should be materialised.
     """
     largest = stats.orderBy(F.desc("n"), *by).limit(max_broadcast).toArrow()
     lookup = F.broadcast(rows.sparkSession.createDataFrame(largest, stats.schema))
@@ -53,15 +54,23 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return rows.groupBy(*key).agg(winner).select(*key, "_winner.*").select(*rows.columns)
 
 
-def without_nearby_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def without_nearby_copies(
+    rows: DataFrame, key: Sequence[str], count_by: str | None = None
+) -> DataFrame:
     """Drop the copies that lie in the same Arrow batch, without state or a shuffle.
 
     A table's `dropDuplicates` merges copies before its shuffle, but a stream's does not. Put this
     in front of a stateful step, and a flood of copies of one row no longer lands in a single task.
+    With `count_by`, `nearby` says how many of a batch's remaining rows share that column's value.
     """
+    schema = rows.withColumn("nearby", F.lit(0).cast("bigint")).schema if count_by else rows.schema
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+            kept = batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+            if count_by:
+                group = kept[count_by].dictionary_encode(null_encoding="encode").indices.to_numpy()
+                kept = kept.append_column("nearby", pa.array(np.bincount(group)[group]))
+            yield kept
 
-    return rows.mapInArrow(first_of_each, rows.schema)
+    return rows.mapInArrow(first_of_each, schema)

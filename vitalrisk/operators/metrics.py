@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalrisk.functions.probabilities import grade
@@ -16,32 +16,55 @@ from vitalrisk.spec import HIGH_RISK
 SCREENING = ("n", "accuracy", "grade", "n_high", "high_risk_recall")
 
 
-def quality(outcomes: DataFrame, by: Sequence[str] = (), high_risk: int = HIGH_RISK) -> DataFrame:
-    """The headline figures of a table or a stream, per group.
+def tally_outcomes(outcomes: DataFrame, *by: Column) -> DataFrame:
+    """Merge rows of equal outcome into one, with their number of `rows` and their mean figures."""
+    return outcomes.groupBy("label", "prediction", "correct", *by).agg(
+        F.count("*").alias("rows"),
+        F.avg("cross_entropy").alias("cross_entropy"),
+        F.avg("confidence").alias("confidence"),
+    )
+
+
+def quality(
+    outcomes: DataFrame, by: Sequence[str] = (), high_risk: int = HIGH_RISK, weight: str = "1L"
+) -> DataFrame:
+    """The headline figures of a table or a stream, per group. Each row counts `weight` times.
 
     `n` counts the rows with an outcome and `n_skipped` the others. `accuracy` with its `grade`,
-    `log_loss` and `high_risk_recall` are null where they have no rows.
+    `log_loss`, `mean_confidence` and `high_risk_recall` are null where they have no rows.
     """
-    accuracy = F.expr("try_divide(count_if(correct), count(correct))")
-    n_high = f"count_if(correct IS NOT NULL AND label = {high_risk})"
-    caught = f"count_if(correct AND label = {high_risk})"
+
+    def count(condition: str) -> Column:
+        return F.expr(f"coalesce(sum(if({condition}, {weight}, 0L)), 0L)")
+
+    n, n_high = count("correct IS NOT NULL"), count(f"correct IS NOT NULL AND label = {high_risk}")
+    accuracy, judged = F.try_divide(count("correct"), n), "if(correct IS NULL, NULL, confidence)"
     return outcomes.groupBy(*by).agg(
-        F.expr("count(correct) AS n"),
-        F.expr("count(*) - count(correct) AS n_skipped"),
-        F.expr("count_if(correct) AS n_correct"),
+        n.alias("n"),
+        count("correct IS NULL").alias("n_skipped"),
+        count("correct").alias("n_correct"),
         accuracy.alias("accuracy"),
         grade(accuracy).alias("grade"),
-        F.expr("avg(cross_entropy) AS log_loss"),
-        F.expr(f"{n_high} AS n_high"),
-        F.expr(f"try_divide({caught}, {n_high}) AS high_risk_recall"),
+        F.try_divide(F.expr(f"sum({weight} * cross_entropy)"), n).alias("log_loss"),
+        F.try_divide(F.expr(f"sum({weight} * {judged})"), n).alias("mean_confidence"),
+        n_high.alias("n_high"),
+        F.try_divide(count(f"correct AND label = {high_risk}"), n_high).alias("high_risk_recall"),
     )
 
 
-def confusion(outcomes: DataFrame, n_classes: int) -> DataFrame:
+def rank_models(outcomes: DataFrame) -> DataFrame:
+    """The `quality` per `model_name`, with a `rank` by high-risk recall, accuracy and name."""
+    # The window has no partition, as it spans one row per model.
+    order = Window.orderBy(F.desc("high_risk_recall"), F.desc("accuracy"), "model_name")
+    per_model = quality(outcomes, ["model_name"]).fillna(0.0, "high_risk_recall")
+    return per_model.withColumn("rank", F.row_number().over(order))
+
+
+def confusion(outcomes: DataFrame, n_classes: int, weight: str = "1") -> DataFrame:
     """`n` for every true `label` and `prediction`, empty cells included."""
     zeros = [(*cell, 0) for cell in product(range(n_classes), repeat=2)]
     grid = small_frame(outcomes.sparkSession, zeros, "label int, prediction int, n int")
-    cells = grid.union(outcomes.selectExpr("int(label)", "prediction", "1"))
+    cells = grid.union(outcomes.selectExpr("int(label)", "prediction", weight))
     return cells.groupBy("label", "prediction").agg(F.sum("n").alias("n"))
 
 

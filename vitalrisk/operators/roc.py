@@ -19,6 +19,7 @@ from vitalrisk.runtime import materialize, small_frame
 ROC_TOLERANCE = 0.002
 BINS_PER_LOG_ODDS = 256
 _STEP_SCHEMA = f"class_id int, score double, pos bigint, neg bigint, {RANGE} int"
+_CURVE = ("class_id", "threshold", "fp", "tp", "fpr", "tpr")
 
 
 def _count_steps(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -36,9 +37,11 @@ def score_steps(
     return ranges.assign(_count_steps(scores, groups))
 
 
-def exact_steps(scored: DataFrame, n_classes: int) -> DataFrame:
-    """The exact steps of a scored table."""
-    return score_steps(class_scores(scored, n_classes))
+def exact_steps(scored: DataFrame, n_classes: int, records: int | None = None) -> DataFrame:
+    """The exact steps of a scored table. Its number of `records` only serves to size the ranges."""
+    scores = class_scores(scored, n_classes)
+    rows = n_classes * (scored.count() if records is None else records)
+    return score_steps(scores, ranges=Ranges.balanced(scores, ["class_id"], ["score"], rows))
 
 
 def _level() -> Column:
@@ -167,19 +170,34 @@ def _points(placed: DataFrame) -> DataFrame:
     )
 
 
-def curves(steps: DataFrame, n_classes: int, drop_intermediate: bool = True) -> DataFrame:
-    """Each class's curve: `threshold`, `fp`, `tp`, `fpr` and `tpr`, with a null-threshold origin.
-
-    `drop_intermediate` leaves out inner points that are reached and left by equal steps.
-    """
+def curve_points(steps: DataFrame, n_classes: int) -> DataFrame:
+    """Every step as a point of its class's curve, after an origin whose threshold is null."""
     above_all_ranges = 2**31 - 1
     origins = [(c, None, 0, 0, above_all_ranges) for c in range(n_classes)]
     steps = steps.unionByName(small_frame(steps.sparkSession, origins, _STEP_SCHEMA))
-    points = _points(_with_totals(steps))
-    if drop_intermediate:
-        is_first = "tp + fp = pos + neg"
-        points = points.where(f"{is_first} OR NOT (pos <=> next_pos AND neg <=> next_neg)")
-    return points.select("class_id", "threshold", "fp", "tp", "fpr", "tpr")
+    is_first = "tp + fp = pos + neg"
+    corner = f"{is_first} OR NOT (pos <=> next_pos AND neg <=> next_neg) AS corner"
+    return _points(_with_totals(steps)).selectExpr(*_CURVE, "pos", "neg", corner)
+
+
+def corners(points: DataFrame) -> DataFrame:
+    """The curves without the inner `curve_points` that are reached and left by equal steps."""
+    return points.where("corner").select(*_CURVE)
+
+
+def areas_under(points: DataFrame) -> DataFrame:
+    """`class_areas` from `curve_points`, which need no further sorting."""
+    return points.groupBy("class_id").agg(
+        F.sum("pos").alias("n_pos"),
+        F.sum("neg").alias("n_neg"),
+        F.expr("try_divide(sum(neg * (tp - pos / 2)), double(sum(pos)) * sum(neg)) AS auc"),
+    )
+
+
+def curves(steps: DataFrame, n_classes: int, drop_intermediate: bool = True) -> DataFrame:
+    """Each class's curve, `threshold`, `fp`, `tp`, `fpr` and `tpr`: its `corners`, or all points."""
+    points = curve_points(steps, n_classes)
+    return corners(points) if drop_intermediate else points.select(*_CURVE)
 
 
 def thinned_curves(steps: DataFrame, intervals: int = 100) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalrisk.operators.groups import latest
+from vitalrisk.operators.records import without_specials
+from vitalrisk.spec import VITALS
 
 # A payload's comma-separated fields in order, each with its type and the text that it may hold.
 WHOLE, DECIMAL, CLASS = r"[0-9]{1,3}", r"[0-9]{1,3}(?:\.[0-9]++)?", r"[012]"
@@ -54,21 +56,53 @@ def rejected_uploads(uploads: DataFrame) -> DataFrame:
     return rejected.dropDuplicates(["upload_id"])
 
 
-def winning_versions(uploads: DataFrame) -> DataFrame:
-    """Each record's latest accepted upload: `record_id`, its `VERSION` and its `FIELDS`."""
-    versions = accepted_uploads(uploads).select("record_id", *VERSION, *FIELDS)
+def winning_versions(uploads: DataFrame, *keep: str) -> DataFrame:
+    """Each record's latest accepted upload: `record_id`, `VERSION`, `FIELDS` and `keep`."""
+    versions = accepted_uploads(uploads).select("record_id", *VERSION, *FIELDS, *keep)
     return latest(versions, ["record_id"], VERSION)
 
 
-def merge_changes(winners: DataFrame, target: DataFrame) -> DataFrame:
-    """The winners that are newer than what `target` holds, each with its `action`.
+def as_kept(checkups: DataFrame) -> DataFrame:
+    """Checkups as rows of the merged table that no upload has touched."""
+    origin = {"action": F.lit("kept"), "checkup_clinic_id": F.col("clinic_id")}
+    unversioned = dict.fromkeys(VERSION, F.lit(None))
+    return without_specials(checkups, VITALS).withColumns(origin | unversioned)
 
-    A record that the target started with is `updated`. One that came by upload is `inserted`, and
-    stays so through later corrections.
+
+def checkup_changes(checkups: DataFrame, target: DataFrame) -> DataFrame:
+    """The rows by which `target` takes in the checkups that it has not seen.
+
+    Where an upload got there first, its values stay and the record becomes `updated`.
+    """
+    unseen = as_kept(checkups.join(target.where("action != 'inserted'"), "record_id", "left_anti"))
+    inserted = target.where("action = 'inserted'").select("record_id", F.struct("*").alias("upload"))
+    overtaken = F.isnotnull("upload")
+    uploaded = {
+        name: F.when(overtaken, F.col(f"upload.{name}")).otherwise(F.col(name))
+        for name in (*VERSION, *FIELDS, "received_at")
+    }
+    origin = {
+        "clinic_id": F.coalesce("upload.clinic_id", "clinic_id"),
+        "action": F.when(overtaken, "updated").otherwise("kept"),
+    }
+    return unseen.join(inserted, "record_id", "left").withColumns(uploaded | origin).drop("upload")
+
+
+def upload_changes(winners: DataFrame, touched: DataFrame) -> DataFrame:
+    """The winners that are newer than the `touched` rows of the merged table, as such rows.
+
+    A record that came from the checkups is `updated`. It keeps its `measured_at`, and its checkup's
+    clinic if the upload names none. One that came by upload is `inserted`, and stays so through
+    later corrections.
     """
-    # A few winners can be broadcast to this semi-join, which spares the target its shuffle.
-    touched = target.join(winners, "record_id", "left_semi")
-    stored = touched.select("record_id", F.struct(*VERSION).alias("stored"), "action")
+    version = F.struct(*VERSION)
+    stored = touched.select(
+        "record_id", version.alias("stored"), "action", "measured_at", "checkup_clinic_id"
+    )
     compared = winners.join(stored, "record_id", "left")
-    newer = compared.where(F.isnull("stored") | (F.struct(*VERSION) > F.col("stored")))
-    return newer.withColumn("action", F.expr("if(action != 'inserted', 'updated', 'inserted')"))
+    return compared.where(F.isnull("stored") | (version > F.col("stored"))).withColumns(
+        {
+            "action": F.expr("if(action != 'inserted', 'updated', 'inserted')"),
+            "clinic_id": F.coalesce("clinic_id", "checkup_clinic_id"),
+        }
+    )

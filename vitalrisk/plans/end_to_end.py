@@ -1,9 +1,10 @@
 """The whole job, from labelled records to a tested and exported model.
 
-All three variants write the profile tables of `profile_cohort`, `model` with its `scaler.json`,
-`history`, `test_scores`, `quality`, `report`, `confusion`, `confusion_normalized`, `roc_curves`,
-`roc_areas` and `summary`. Given a `progress_dir`, training saves its state there after each epoch,
-and a job that is started again carries on from it.
+All variants write the usable `records` by split, `quarantine`, the profile tables of
+`profile_cohort`, `model` with its `scaler.json`, `history`, `test_scores`, `quality`, `report`,
+`confusion`, `confusion_normalized`, `roc_curves`, `roc_areas` and `summary`. Those that diagnose add
+`confidence_histograms`, `probability_boxes` and `feature_importance`. Given a `progress_dir`,
+training saves its state there after each epoch, and a job that is started again carries on from it.
 """
 
 from __future__ import annotations
@@ -16,23 +17,25 @@ from pyspark.sql import functions as F
 
 from vitalrisk.learning.model import RiskModel
 from vitalrisk.learning.settings import Settings
-from vitalrisk.learning.training import Fit, train
-from vitalrisk.operators import importance, metrics, scoring, splitting
-from vitalrisk.operators.classes import balanced_weights
+from vitalrisk.learning.training import Fit, training_set
+from vitalrisk.operators import metrics, scoring, splitting
+from vitalrisk.operators.classes import balanced_weights, listed_classes
 from vitalrisk.operators.profiling import Profile
-from vitalrisk.operators.records import rejected_rows, usable_rows
+from vitalrisk.operators.records import usable_rows
 from vitalrisk.operators.requests import RESULT
-from vitalrisk.plans.inputs import COHORT_UNIT, matching_cohort_size
-from vitalrisk.plans.reports import write_evaluation, write_profile
+from vitalrisk.plans.inputs import COHORT_UNIT, matching_cohort_size, quarantine, usable_checkups
+from vitalrisk.plans.reports import write_evaluation, write_importance, write_profile
 from vitalrisk.plans.serving import write_answers
 from vitalrisk.runtime import concurrently, small_frame
 from vitalrisk.sources.cohort import draw_cohort
 from vitalrisk.sources.files import Folder
-from vitalrisk.sources.models import load_model, save_model
+from vitalrisk.sources.models import PHONE_BITS, load_model, save_model, save_phone_copy
 from vitalrisk.sources.outputs import new_version, output_folder, write_table, write_tables
-from vitalrisk.sources.tables import read_checked
+from vitalrisk.sources.tables import read_table
 from vitalrisk.spec import CHECKUPS, SEED, TableSpec
 
+COHORT = replace(CHECKUPS, key="row_id")
+
 
 @dataclass(frozen=True)
 class Study:
@@ -45,37 +48,50 @@ class Study:
     tables: dict[str, DataFrame]
 
 
+def _write_diagnostics(
+    rows: DataFrame, model: RiskModel, spec: TableSpec, folder: Folder, scores: str, seed: int
+) -> dict[str, DataFrame]:
+    evaluate = partial(write_evaluation, rows, model, spec, folder, scores, with_confidence=True)
+    explain = partial(write_importance, rows, model, spec, folder, seed)
+    tables, ranked = concurrently(folder.spark, [evaluate, explain])
+    return tables | {"feature_importance": ranked}
+
+
 def run_study(
     df: DataFrame,
     spec: TableSpec,
     folder: Folder,
     settings: Settings = Settings(),
     progress_dir: str | None = None,
-    with_confidence: bool = False,
+    diagnose: bool = False,
 ) -> Study:
     """Profile, split, train, export and test any labelled table, writing the results to `folder`.
 
-    Unusable rows go to `quarantine`. The test rows are scored by the model as loaded back from its
-    export, so every test figure describes what was saved.
+    The table is scanned three times: to set unusable rows aside, to find the split, and to write
+    `records`, of which each later step reads only its part. The test rows are scored by the model
+    as loaded back from its export, so every test figure describes what was saved.
     """
-    spark, usable = df.sparkSession, usable_rows(df, spec)
-    rows = splitting.with_stratified_split(usable, spec, seed=settings.seed)
-    fit, tables, n_rejected = concurrently(
-        spark,
-        [
-            partial(train, rows, spec, settings, progress_dir),
-            lambda: write_profile(usable, Profile(usable, spec), spec, folder),
-            lambda: write_table(rejected_rows(df, spec), folder / "quarantine").count(),
-        ],
-    )
+    spark = df.sparkSession
+    counts, n_rejected = quarantine(df, spec, folder)
+    sizes = splitting.split_sizes(counts)
+    split = splitting.with_split_of(usable_rows(df, spec), spec, sizes, settings.seed)
+    rows = write_table(split, folder / "records", partition_by="split")
+
+    def learn() -> Fit:
+        with training_set(rows, spec, settings, splitting.training_sizes(sizes)) as data:
+            return data.fit(settings, progress_dir)
+
+    def profile() -> dict[str, DataFrame]:
+        balance = listed_classes(spark, counts, spec)
+        return write_profile(rows, Profile(rows, spec), spec, folder, balance)
+
+    fit, tables = concurrently(spark, [learn, profile])
     save_model(fit.model, folder / "model", settings)
     exported = load_model(folder / "model", spec)
 
     test_rows = rows.where(F.col("split") == splitting.TEST).drop("split")
-    scored = write_table(scoring.score_labelled(test_rows, exported, spec), folder / "test_scores")
-    tables |= write_evaluation(scored, spec, folder, with_confidence)
-    counts = tables["class_counts"].where("n > 0").select("label", "n")
-    sizes = splitting.split_sizes(dict(counts.collect()))
+    test = partial(_write_diagnostics, seed=settings.seed) if diagnose else write_evaluation
+    tables |= test(test_rows, exported, spec, folder, "test_scores")
     summary = _summary(fit, tables["quality"], sizes, n_rejected)
     tables |= write_tables(folder, {"history": fit.history(spark), "summary": summary})
     return Study(fit, exported, test_rows, sizes, tables)
@@ -106,7 +122,7 @@ def train_evaluate_export(
     progress_dir: str | None = None,
 ) -> DataFrame:
     """Profile the checkups, train, test and export the risk network, and return a summary row."""
-    checkups = read_checked(spark, input_dir, "checkups")
+    checkups = read_table(spark, input_dir, "checkups")
     with new_version(output_folder(spark, output_dir, "train_evaluate_export")) as folder:
         return run_study(checkups, CHECKUPS, folder, settings, progress_dir).tables["summary"]
 
@@ -117,34 +133,37 @@ def train_diagnose_score(
     output_dir: str | None = None,
     settings: Settings = Settings(),
     progress_dir: str | None = None,
+    phone_bits: int = PHONE_BITS,
 ) -> DataFrame:
     """Train, write every diagnostic, verify the export, and return its answers to the requests.
 
-    Also writes `confidence_histograms`, `probability_boxes`, `feature_importance`,
-    `scored_requests` and `unscorable_requests`. Nothing is published if the export names another
-    class than the trained model on any test row.
+    Also writes `scored_requests`, `unscorable_requests`, a `phone_model` with rounded kernels, and
+    as `phone_mismatches` the test rows on which that copy names another class. Nothing is published
+    if the full export differs from the trained model on any test row.
     """
-    checkups = read_checked(spark, input_dir, "checkups")
-    incoming = read_checked(spark, input_dir, "scoring_requests")
+    checkups = read_table(spark, input_dir, "checkups")
+    incoming = read_table(spark, input_dir, "scoring_requests")
     with new_version(output_folder(spark, output_dir, "train_diagnose_score")) as folder:
-        study = run_study(checkups, CHECKUPS, folder, settings, progress_dir, with_confidence=True)
-        export = {"exported": study.exported}
-
-        def explain() -> None:
-            drops = importance.accuracy_drops(study.test_rows, export, CHECKUPS, settings.seed)
-            ranked = importance.rank_features(drops, CHECKUPS.features).drop("model_name")
-            write_table(ranked, folder / "feature_importance")
+        study = run_study(checkups, CHECKUPS, folder, settings, progress_dir, diagnose=True)
+        save_phone_copy(study.fit.model, folder / "phone_model", phone_bits)
+        copies = {"exported": study.exported, "phone": load_model(folder / "phone_model")}
 
         def verify() -> None:
-            differing = scoring.disagreements(study.test_rows, study.fit.model, export, CHECKUPS)
-            if mismatches := differing.count():
+            differing = scoring.disagreements(study.test_rows, study.fit.model, copies, CHECKUPS)
+            listed = write_table(differing, folder / "phone_mismatches")
+            if mismatches := listed.where("candidate = 'exported'").count():
                 raise RuntimeError(f"the exported model differs on {mismatches} test rows")
 
         answer = partial(write_answers, incoming, study.exported, folder)
-        answers, *_ = concurrently(spark, [answer, explain, verify])
+        answers, _ = concurrently(spark, [answer, verify])
     return answers.select("request_id", *RESULT)
 
 
+def _study_cohort(folder: Folder, rows_per_class: int, seed: int) -> Study:
+    cohort = draw_cohort(folder.spark, rows_per_class, seed=seed)
+    return run_study(cohort, COHORT, folder, Settings(seed=seed), diagnose=True)
+
+
 def study_synthetic_cohort(
     spark: SparkSession,
     rows_per_class: int = COHORT_UNIT,
@@ -156,10 +175,8 @@ def study_synthetic_cohort(
     Returns each class's split sizes and weight, and its precision, recall and ROC area on the test
     rows. The classes' blood pressures do not overlap, so these say nothing about real patients.
     """
-    spec = replace(CHECKUPS, key="row_id")
-    cohort = draw_cohort(spark, rows_per_class, seed=seed)
     with new_version(output_folder(spark, output_dir, "study_synthetic_cohort")) as folder:
-        study = run_study(cohort, spec, folder, Settings(seed=seed))
+        study = _study_cohort(folder, rows_per_class, seed)
         weights = balanced_weights({c: sizes[0] for c, sizes in study.split_sizes.items()})
         design = small_frame(
             spark,
@@ -167,7 +184,7 @@ def study_synthetic_cohort(
             "label int, n_train bigint, n_val bigint, n_test bigint, weight double",
         )
         per_class = (
-            metrics.class_metrics(study.tables["confusion"], spec.class_names)
+            metrics.class_metrics(study.tables["confusion"], COHORT.class_names)
             .join(study.tables["roc_areas"].withColumnRenamed("class_id", "label"), "label")
             .join(design, "label")
             .select("label", "name", *design.columns[1:], "precision", "recall", "auc")
@@ -181,3 +198,37 @@ def synthetic_cohort_run(
 ) -> DataFrame:
     """Run `study_synthetic_cohort` on a cohort as large as the checkups."""
     return study_synthetic_cohort(spark, matching_cohort_size(spark, input_dir), output_dir, seed)
+
+
+def synthetic_model_validation(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    rows_per_class: int = 0,
+    seed: int = SEED,
+) -> DataFrame:
+    """Train on a synthetic cohort alone, and see how far its findings hold on recorded checkups.
+
+    The cohort is as large as the checkups unless `rows_per_class` is given. Returns the quality, and
+    each vital's importance, on the `synthetic` test rows and on the usable `recorded` checkups.
+    Writes `model`, `validation`, and every diagnostic in a folder for each of the two populations.
+    """
+    recorded = usable_checkups(spark, input_dir)
+    rows_per_class = rows_per_class or matching_cohort_size(spark, input_dir)
+
+    def findings(population: str, tables: dict[str, DataFrame]) -> DataFrame:
+        name = F.lit(population).alias("population")
+        overall = tables["quality"].select(name, "accuracy", "high_risk_recall", "mean_confidence")
+        return tables["feature_importance"].select(name, "*").join(overall, "population")
+
+    with new_version(output_folder(spark, output_dir, "synthetic_model_validation")) as folder:
+        study = _study_cohort(folder / "synthetic", rows_per_class, seed)
+        model = study.exported
+        save_model(model, folder / "model", study.fit.settings)
+        tables = _write_diagnostics(recorded, model, CHECKUPS, folder / "recorded", "scores", seed)
+        both = findings("synthetic", study.tables).union(findings("recorded", tables))
+        validation = both.fillna(0.0, "high_risk_recall").select(
+            *("population", "feature", "n", "accuracy", "high_risk_recall", "mean_confidence"),
+            *("accuracy_drop", "rank", "important"),
+        )
+        return write_table(validation, folder / "validation")

@@ -20,20 +20,17 @@ from vitalrisk.plans.inputs import split_checkups, usable_checkups
 from vitalrisk.runtime import concurrently, small_frame
 from vitalrisk.sources.models import load_model, save_model
 from vitalrisk.sources.outputs import new_version, output_folder, write_table, write_tables
-from vitalrisk.sources.tables import read_checked
+from vitalrisk.sources.tables import read_table
 from vitalrisk.spec import CHECKUPS, EMBEDDINGS, N_RISKS, RISK_PROBABILITIES, VITALS, TableSpec
 
-# Accuracy levels off within ten epochs, which is enough for comparing settings or folds.
-TRIAL = Settings(max_epochs=10)
-# A fixed number of epochs at a fixed rate, so that only the training rows shape the baseline.
+# The schedule follows the training loss, so that only the training rows shape the baseline.
 PLAIN = Settings(
     dropout=(0.0, 0.0),
     batch_norm=False,
     l2=0.0,
     class_weighted=False,
     learning_rate=0.003,
-    max_epochs=10,
-    schedule=Schedule(rate_factor=1.0),
+    schedule=Schedule(monitor="loss"),
     restore_best=False,
 )
 TUNING_SCHEMA = (
@@ -106,7 +103,7 @@ def train_any_table(
     Nothing but the `TableSpec` differs from the checkups. Writes `model`, `history` and `report`.
     """
     spec = EMBEDDINGS
-    usable = usable_rows(read_checked(spark, input_dir, "embeddings"), spec)
+    usable = usable_rows(read_table(spark, input_dir, "embeddings"), spec)
     rows = splitting.with_stratified_split(usable, spec, seed=settings.seed)
     fit = train(rows, spec, settings)
     with new_version(output_folder(spark, output_dir, "train_any_table")) as folder:
@@ -119,7 +116,7 @@ def tune_classifier(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    settings: Settings = TRIAL,
+    settings: Settings = Settings(),
     rates: Sequence[float] = (0.001, 0.01),
 ) -> DataFrame:
     """Try each learning rate with and without class weights, and return one row per trial.
@@ -166,7 +163,7 @@ def cross_validate_classifier(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    settings: Settings = TRIAL,
+    settings: Settings = Settings(),
     folds: int = 3,
 ) -> DataFrame:
     """Give every usable checkup a prediction from a model, and a scaler, that never saw it.

@@ -158,7 +158,7 @@ def probability_density_approx(spark: SparkSession, input_dir: str) -> DataFrame
 
 def accuracy_by_clinic(spark: SparkSession, input_dir: str) -> DataFrame:
     """The screening quality in each clinic. Records whose clinic is unknown form one group."""
-    clinics = read_table(spark, input_dir, "checkups").select("record_id", "clinic_id")
+    clinics = read_table(spark, input_dir, "checkups", "clinic_id").select("record_id", "clinic_id")
     located = _outcomes(spark, input_dir).join(clinics, "record_id", "left")
     return metrics.quality(located, ["clinic_id"]).select("clinic_id", *metrics.SCREENING)
 
@@ -170,7 +170,8 @@ def missed_high_risk(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     missed = _outcomes(spark, input_dir).where(f"label = {HIGH_RISK} AND NOT correct")
     missed = missed.selectExpr("record_id", "prediction", f"probability[{HIGH_RISK}] AS p_high")
-    checkups = read_table(spark, input_dir, "checkups").select("record_id", "clinic_id", *VITALS)
+    checkups = read_table(spark, input_dir, "checkups", "clinic_id")
+    checkups = checkups.select("record_id", "clinic_id", *VITALS)
     located = materialize(without_specials(missed.join(checkups, "record_id", "left"), VITALS))
     ranked = with_rank(located, ["clinic_id"], ["p_high", "record_id"], "review_rank")
     return ranked.select("record_id", "clinic_id", "prediction", "p_high", "review_rank", *VITALS)

@@ -6,16 +6,25 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vitalrisk.operators import uploads
-from vitalrisk.operators.records import without_specials
+from vitalrisk.operators.predictions import with_outcome
+from vitalrisk.operators.scoring import score
+from vitalrisk.plans.reports import write_checkup_profile
 from vitalrisk.runtime import concurrently
+from vitalrisk.sources import models
 from vitalrisk.sources.files import Folder
-from vitalrisk.sources.keyed_table import KeyedTable
-from vitalrisk.sources.outputs import new_version, output_folder, write_tables
-from vitalrisk.sources.tables import read_checked
-from vitalrisk.spec import VITALS
+from vitalrisk.sources.outputs import (
+    new_version,
+    output_folder,
+    sealed_versions,
+    write_table,
+    write_tables,
+)
+from vitalrisk.sources.tables import merged_checkups, read_table, table_path
+from vitalrisk.spec import HIGH_RISK, N_RISKS, VITALS
+
+SOURCE_FILE = "source.json"
 
 
 def ingest_uploads(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,7 +32,7 @@ def ingest_uploads(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Writes `accepted`, and `quarantine` with the payload and status of the others.
     """
-    raw = read_checked(spark, input_dir, "checkup_uploads")
+    raw = read_table(spark, input_dir, "checkup_uploads")
     tables = {
         "accepted": uploads.accepted_uploads(raw).dropDuplicates(["upload_id"]),
         "quarantine": uploads.rejected_uploads(raw),
@@ -35,32 +44,91 @@ def ingest_uploads(spark: SparkSession, input_dir: str, output_dir: str | None =
     return both.select("upload_id", "record_id", "status", *uploads.FIELDS)
 
 
-def merged_checkups(root: Folder) -> KeyedTable:
-    """The table that `merge_uploads` keeps: each record's current vitals and risk level."""
-    schema = StructType.fromDDL(f"{uploads.VERSION_SCHEMA}, action string")
-    return KeyedTable(root / "checkups", schema, ["record_id"])
+def _merge(input_dir: str, root: Folder, folder: Folder) -> DataFrame:
+    """Bring the `merged_checkups` under `root` up to date, noting this run in `folder`."""
+    spark, target = root.spark, merged_checkups(root)
+    raw, checkups = (read_table(spark, input_dir, name) for name in ("checkup_uploads", "checkups"))
+    source = Folder(spark, table_path(input_dir, "checkups")).extent()._asdict()
+    last_run = next(sealed_versions(root), None)
+
+    def take_in_checkups() -> None:
+        if not target.exists():
+            target.replace(uploads.as_kept(checkups))
+        elif last_run is None or last_run.read_json(SOURCE_FILE) != source:
+            target.upsert(uploads.checkup_changes(checkups, target.read()))
+
+    sorted_out = {
+        "winners": uploads.winning_versions(raw, "clinic_id", "received_at"),
+        "quarantine": uploads.rejected_uploads(raw),
+    }
+    _, written = concurrently(spark, [take_in_checkups, partial(write_tables, folder, sorted_out)])
+    target.upsert(uploads.upload_changes(written["winners"], target.look_up(written["winners"])))
+    folder.write_json(SOURCE_FILE, source)
+    return target.read()
 
 
 def merge_uploads(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert each record's latest valid upload, and return the merged table as read back.
 
-    The `merged_checkups` table is started from the checkups if there is none. An upload that is
-    not newer than the stored version changes nothing. Also writes `winners` and `quarantine`.
+    The `merged_checkups` table starts from the checkups, and a rerun takes in those added since. An
+    upload that is not newer than the stored version changes nothing. Other jobs read the merged
+    table when given `output_dir` as their input. Also writes `winners` and `quarantine`.
     """
     root = output_folder(spark, output_dir, "merge_uploads")
-    raw, target = read_checked(spark, input_dir, "checkup_uploads"), merged_checkups(root)
+    with new_version(root) as folder:
+        merged = _merge(input_dir, root, folder)
+    return merged.select("record_id", "action", "upload_id", *uploads.FIELDS)
 
-    def start_target() -> None:
-        if not target.exists():
-            checkups = without_specials(read_checked(spark, input_dir, "checkups"), VITALS)
-            unversioned = dict.fromkeys(uploads.VERSION, F.lit(None))
-            target.replace(checkups.withColumns(unversioned | {"action": F.lit("kept")}))
 
-    sorted_out = {
-        "winners": uploads.winning_versions(raw),
-        "quarantine": uploads.rejected_uploads(raw),
+def _before_and_after(merged: DataFrame, checkups: DataFrame) -> DataFrame:
+    """The merged rows, and the replaced checkups under their new clinic.
+
+    A kept row stands for both times, so only the updated ones are joined and scored twice.
+    """
+    updated = merged.where("action = 'updated'")
+    replaced = checkups.drop("clinic_id").join(
+        updated.selectExpr("record_id", "clinic_id", "risk_level AS new_level"), "record_id"
+    )
+    shared = ("clinic_id", *VITALS, "risk_level AS label")
+    now = merged.selectExpr(*shared, "action", "action = 'kept' AS before", "true AS after")
+    then = replaced.selectExpr(
+        *shared, "NOT risk_level <=> new_level AS relabelled", "true AS before", "false AS after"
+    )
+    return now.unionByName(then, allowMissingColumns=True)
+
+
+def merge_and_reevaluate(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    model_name: str = models.CURRENT,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Merge the uploads, profile the result, and show per clinic how the model's quality moves.
+
+    Keeps and writes all that `merge_uploads` does, the tables of `profile_cohort` for the merged
+    checkups, and `clinic_quality`. A record counts under its merged clinic, before and after.
+    """
+    model = models.chosen_model(spark, input_dir, model_name, model_dir)
+    root = output_folder(spark, output_dir, "merge_and_reevaluate")
+    shares = {
+        "accuracy_before": "before",
+        "accuracy": "after",
+        "high_risk_recall_before": f"before AND label = {HIGH_RISK}",
+        "high_risk_recall": f"after AND label = {HIGH_RISK}",
     }
+    figures = [
+        "count_if(after) AS n",
+        "count_if(action = 'inserted') AS n_inserted",
+        "count_if(action = 'updated') AS n_updated",
+        "count_if(relabelled) AS n_relabelled",
+        "count_if(after AND correct IS NOT NULL) AS n_usable",
+        *(f"avg(if({rows}, int(correct), NULL)) AS {name}" for name, rows in shares.items()),
+    ]
     with new_version(root) as folder:
-        _, written = concurrently(spark, [start_target, partial(write_tables, folder, sorted_out)])
-        target.upsert(uploads.merge_changes(written["winners"], target.read()))
-    return target.read().select("record_id", "action", "upload_id", *uploads.FIELDS)
+        merged = _merge(input_dir, root, folder)
+        both = _before_and_after(merged, read_table(spark, input_dir, "checkups"))
+        judged = with_outcome(score(both, model, VITALS), N_RISKS)
+        per_clinic = judged.groupBy("clinic_id").agg(*map(F.expr, figures))
+        evaluate = partial(write_table, per_clinic, folder / "clinic_quality")
+        return concurrently(spark, [evaluate, partial(write_checkup_profile, merged, folder)])[0]

@@ -1,6 +1,6 @@
 """The upload jobs in DuckDB's SQL."""
 
-from vitalrisk.plans.inputs_sql import VITALS, each_vital
+from vitalrisk.plans.inputs_sql import USABLE, VITAL_LIST, VITALS, each_vital, judged, scored_by
 
 PARSED = r"""(
     SELECT upload_id, record_id, sent_at, status, v[1]::INT AS age, v[2]::INT AS systolic_bp,
@@ -37,3 +37,32 @@ MERGE_UPLOADS = f"""
     UNION ALL
     SELECT record_id, 'kept', NULL, {each_vital("if(isfinite({v}), {v}, NULL)")}, risk_level
     FROM checkups ANTI JOIN winners USING (record_id)"""
+
+
+def _clinic_quality(rows: str) -> str:
+    usable = f"(SELECT *, risk_level AS label, {VITAL_LIST} AS x FROM {rows} WHERE {USABLE})"
+    return f"""(
+        SELECT clinic, count(*) AS n_usable, avg(hit) AS accuracy,
+               avg(hit) FILTER (label = 2) AS recall
+        FROM {judged(scored_by(usable))} GROUP BY clinic)"""
+
+
+MERGE_AND_REEVALUATE = f"""
+    WITH merged AS (
+        SELECT m.*, coalesce(u.clinic_id, c.clinic_id) AS clinic, c.risk_level AS old_level
+        FROM ({MERGE_UPLOADS}) m
+        LEFT JOIN checkups c USING (record_id)
+        LEFT JOIN (SELECT DISTINCT upload_id, clinic_id FROM checkup_uploads) u USING (upload_id)),
+    earlier AS (SELECT c.*, clinic FROM checkups c JOIN merged USING (record_id)),
+    counts AS (
+        SELECT clinic AS clinic_id, count(*) AS n,
+               count(*) FILTER (action = 'inserted') AS n_inserted,
+               count(*) FILTER (action = 'updated') AS n_updated,
+               count(*) FILTER (action = 'updated' AND risk_level IS DISTINCT FROM old_level)
+                   AS n_relabelled
+        FROM merged GROUP BY clinic)
+    SELECT counts.*, coalesce(a.n_usable, 0) AS n_usable, b.accuracy AS accuracy_before, a.accuracy,
+           b.recall AS high_risk_recall_before, a.recall AS high_risk_recall
+    FROM counts
+    LEFT JOIN {_clinic_quality("merged")} a ON a.clinic IS NOT DISTINCT FROM clinic_id
+    LEFT JOIN {_clinic_quality("earlier")} b ON b.clinic IS NOT DISTINCT FROM clinic_id"""

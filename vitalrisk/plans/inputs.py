@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from vitalrisk.operators.records import usable_rows
+from vitalrisk.operators.records import is_usable, rejected_rows, usable_rows
 from vitalrisk.operators.splitting import with_stratified_split
-from vitalrisk.sources.tables import read_checked, read_table
+from vitalrisk.sources.files import Folder
+from vitalrisk.sources.outputs import write_table
+from vitalrisk.sources.tables import read_table
 from vitalrisk.spec import CHECKUPS, N_RISKS, SEED
 
 # Synthetic cohorts come in multiples of this many rows per class.
@@ -17,7 +20,7 @@ COHORT_UNIT = 400
 
 def usable_checkups(spark: SparkSession, input_dir: str) -> DataFrame:
     """The checkups with six finite vitals and a known risk level."""
-    return usable_rows(read_checked(spark, input_dir, "checkups"), CHECKUPS)
+    return usable_rows(read_table(spark, input_dir, "checkups"), CHECKUPS)
 
 
 def split_checkups(spark: SparkSession, input_dir: str, seed: int = SEED) -> DataFrame:
@@ -25,6 +28,21 @@ def split_checkups(spark: SparkSession, input_dir: str, seed: int = SEED) -> Dat
     return with_stratified_split(usable_checkups(spark, input_dir), CHECKUPS, seed=seed)
 
 
+def quarantine(df: DataFrame, spec: TableSpec, folder: Folder) -> tuple[dict[int, int], int]:
+    """Write the unusable rows to `quarantine`.
+
+    Returns the class sizes of the usable rows and the number of the others, from that same scan.
+    """
+    usable_class = F.when(is_usable(spec), F.col(spec.label))
+    counts = [F.count_if(F.col("_class") == c).alias(str(c)) for c in range(spec.n_classes)]
+    noted = Observation()
+    watched = df.withColumn("_class", usable_class).observe(noted, *counts, F.count("*").alias("n"))
+    write_table(rejected_rows(watched.drop("_class"), spec), folder / "quarantine")
+    found = noted.get
+    sizes = {c: found[str(c)] for c in range(spec.n_classes) if found[str(c)]}
+    return sizes, found["n"] - sum(sizes.values())
+
+
 def matching_cohort_size(spark: SparkSession, input_dir: str) -> int:
     """The rows per class of the smallest synthetic cohort that is as large as `checkups`."""
     rows = read_table(spark, input_dir, "checkups").count()

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from vitalrisk.functions.values import is_class
 from vitalrisk.operators import records, shuffling, splitting
-from vitalrisk.operators.classes import weigh_classes, with_weight
+from vitalrisk.operators.classes import listed_weights, weigh_classes, with_weight
 from vitalrisk.operators.requests import distinct_requests
 from vitalrisk.operators.scaling import Scaler, scaler_stats
-from vitalrisk.plans.inputs import matching_cohort_size, usable_checkups
-from vitalrisk.runtime import concurrently
+from vitalrisk.plans.inputs import matching_cohort_size, quarantine, usable_checkups
+from vitalrisk.runtime import concurrently, small_frame
 from vitalrisk.sources.cohort import draw_cohort
 from vitalrisk.sources.models import read_scaler, save_scaler
 from vitalrisk.sources.outputs import new_version, output_folder, write_table, write_tables
-from vitalrisk.sources.tables import read_checked, read_table
+from vitalrisk.sources.tables import read_table
 from vitalrisk.spec import CHECKUPS, N_RISKS, SEED, VITALS
 
 
@@ -117,29 +117,24 @@ def prepare_training_data(
     The scaler and the weights come from the training rows alone. Writes `prepared`, partitioned by
     split, `quarantine`, `class_weights`, `split_sizes` and `scaler.json`.
     """
-    checkups = read_checked(spark, input_dir, "checkups")
-    usable = records.usable_rows(checkups, CHECKUPS)
-    rows = splitting.with_stratified_split(usable, CHECKUPS, seed=seed)
+    checkups = read_table(spark, input_dir, "checkups")
     trains = F.col("split") == splitting.TRAIN
-    scaler, weights = concurrently(
-        spark, [partial(fit, rows.where(trains), CHECKUPS) for fit in (Scaler.fit, weigh_classes)]
-    )
-    prepared = with_weight(rows, weights, CHECKUPS, trains).select(
-        "record_id",
-        F.col("risk_level").alias("label"),
-        "split",
-        F.array(*scaler.scaled(VITALS)).alias("features"),
-        "weight",
-    )
-    beside = {"quarantine": records.rejected_rows(checkups, CHECKUPS), "class_weights": weights}
     with new_version(output_folder(spark, output_dir, "prepare_training_data")) as folder:
-        written, _ = concurrently(
-            spark,
-            [
-                partial(write_table, prepared, folder / "prepared", partition_by="split"),
-                partial(write_tables, folder, beside),
-            ],
-        )
-        write_table(splitting.split_counts(written), folder / "split_sizes")
+        sizes = splitting.split_sizes(quarantine(checkups, CHECKUPS, folder)[0])
+        usable = records.usable_rows(checkups, CHECKUPS)
+        rows = splitting.with_split_of(usable, CHECKUPS, sizes, seed)
+        scaler = Scaler.fit(rows.where(trains), CHECKUPS)
         save_scaler(scaler, folder)
-    return written
+        weights = listed_weights(spark, splitting.training_sizes(sizes))
+        prepared = with_weight(rows, weights, CHECKUPS, trains).select(
+            "record_id",
+            F.col("risk_level").alias("label"),
+            "split",
+            F.array(*scaler.scaled(VITALS)).alias("features"),
+            "weight",
+        )
+        parts = [part for of_class in sizes.values() for part in zip(splitting.SPLITS, of_class)]
+        totals = splitting.split_counts(small_frame(spark, parts, "split string, n bigint"), (), "n")
+        beside = partial(write_tables, folder, {"class_weights": weights, "split_sizes": totals})
+        write = partial(write_table, prepared, folder / "prepared", partition_by="split")
+        return concurrently(spark, [write, beside])[0]

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitalrisk.operators import profiling
 from vitalrisk.operators.classes import count_classes
 from vitalrisk.operators.correlation import vector_correlations
 from vitalrisk.operators.distributions import BOX, summarize, values_of
 from vitalrisk.operators.records import readings
-from vitalrisk.plans.reports import write_profile
-from vitalrisk.sources.outputs import new_version, output_folder, write_table
-from vitalrisk.sources.tables import read_checked, read_table
+from vitalrisk.plans.reports import write_checkup_profile
+from vitalrisk.sources.outputs import new_version, output_folder
+from vitalrisk.sources.tables import read_table
 from vitalrisk.spec import CHECKUPS, CLINICAL_RANGES, EMBEDDINGS, VITALS
 
 
@@ -59,7 +58,8 @@ def clinic_profile_approx(
     spark: SparkSession, input_dir: str, rank_error: float = 0.005
 ) -> DataFrame:
     """A quick profile of every vital in every clinic, to spot sites whose readings differ."""
-    return profiling.sketch_groups(_checkups(spark, input_dir), VITALS, ["clinic_id"], rank_error)
+    checkups = read_table(spark, input_dir, "checkups", "clinic_id")
+    return profiling.sketch_groups(checkups, VITALS, ["clinic_id"], rank_error)
 
 
 def describe_continuous(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -87,17 +87,6 @@ def profile_cohort(spark: SparkSession, input_dir: str, output_dir: str | None =
     Writes `class_counts`, `feature_stats`, `feature_boxes`, `feature_densities`, `correlations`
     and `overview`.
     """
-    checkups = read_checked(spark, input_dir, "checkups")
-    profile = profiling.Profile(checkups, CHECKUPS)
-    means = ("mean_low", "mean_moderate", "mean_high")
+    checkups = read_table(spark, input_dir, "checkups")
     with new_version(output_folder(spark, output_dir, "profile_cohort")) as folder:
-        tables = write_profile(checkups, profile, CHECKUPS, folder)
-        with_label = tables["correlations"].where(F.col("col_a") == CHECKUPS.label)
-        overview = (
-            tables["feature_stats"]
-            .join(profile.class_means(means), "feature", "left")
-            .join(with_label.selectExpr("col_b AS feature", "r AS r_label"), "feature")
-            .withColumn("n_missing", checkups.count() - F.col("n"))
-        )
-        figures = ("n", "n_missing", "mean", "std", "min", "median", "max", *means, "r_label")
-        return write_table(overview.select("feature", *figures), folder / "overview")
+        return write_checkup_profile(checkups, folder)

@@ -1,15 +1,18 @@
-"""Running, comparing, explaining and exporting the stored releases of the model."""
+"""Running, comparing, explaining and exporting the releases of the model.
+
+Given `model_dir`, a training job's output folder, a job uses the model exported there in place of
+the stored `model_name`. Jobs over all stored models add it to them as `candidate`.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalrisk.functions.probabilities import per_class
 from vitalrisk.functions.values import all_finite, constant
-from vitalrisk.learning.model import RiskModel
 from vitalrisk.learning.refitting import STEPS_SCHEMA, refit
 from vitalrisk.learning.settings import L2
 from vitalrisk.operators import importance, metrics, scoring
@@ -19,7 +22,7 @@ from vitalrisk.plans.reports import write_evaluation
 from vitalrisk.runtime import small_frame
 from vitalrisk.sources import models
 from vitalrisk.sources.outputs import new_version, output_folder, write_table
-from vitalrisk.sources.tables import read_checked, read_table
+from vitalrisk.sources.tables import read_table
 from vitalrisk.spec import (
     CHECKUPS,
     HIGH_RISK,
@@ -32,43 +35,49 @@ from vitalrisk.spec import (
 
 
 def predict_proba(
-    spark: SparkSession, input_dir: str, model_name: str = models.CURRENT
+    spark: SparkSession,
+    input_dir: str,
+    model_name: str = models.CURRENT,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """A stored model's three probabilities for every checkup; null unless all vitals are finite."""
-    model = models.stored_model(spark, input_dir, model_name)
+    """A model's three probabilities for every checkup; null unless all vitals are finite."""
+    model = models.chosen_model(spark, input_dir, model_name, model_dir)
     scored = scoring.score(read_table(spark, input_dir, "checkups"), model, VITALS)
     return scored.select("record_id", *per_class(RISK_PROBABILITIES))
 
 
-def compare_models(spark: SparkSession, input_dir: str) -> DataFrame:
+def compare_models(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every stored model's quality on the same checkups, ranked by high-risk recall first."""
-    stored = models.stored_models(spark, input_dir)
+    stored = models.models_to_compare(spark, input_dir, model_dir)
     rows = usable_checkups(spark, input_dir).withColumnRenamed(CHECKUPS.label, "label")
     marked = with_outcome(scoring.score_with_each(rows, stored, VITALS), N_RISKS)
-    quality = metrics.quality(marked, ["model_name"]).fillna(0.0, "high_risk_recall")
     penalties = {name: model.network.penalty(L2) for name, model in stored.items()}
     penalty = constant(penalties, "map<string, double>")[F.col("model_name")]
-    # The window has no partition, as it spans one row per model.
-    order = Window.orderBy(F.desc("high_risk_recall"), F.desc("accuracy"), "model_name")
-    return quality.select(
+    return metrics.rank_models(marked).select(
         *("model_name", "n", "accuracy", "grade", "high_risk_recall", "log_loss"),
         (F.col("log_loss") + penalty).alias("loss"),
-        F.row_number().over(order).alias("rank"),
+        "rank",
     )
 
 
 def permutation_importance(
-    spark: SparkSession, input_dir: str, model_name: str = models.CURRENT, seed: int = SEED
+    spark: SparkSession,
+    input_dir: str,
+    model_name: str = models.CURRENT,
+    seed: int = SEED,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """The accuracy that a stored model loses when each vital is shuffled."""
-    stored = models.stored_models(spark, input_dir, model_name)
-    drops = importance.accuracy_drops(usable_checkups(spark, input_dir), stored, CHECKUPS, seed)
+    """The accuracy that a model loses when each vital is shuffled."""
+    chosen = {model_name: models.chosen_model(spark, input_dir, model_name, model_dir)}
+    drops = importance.accuracy_drops(usable_checkups(spark, input_dir), chosen, CHECKUPS, seed)
     return drops.drop("model_name")
 
 
-def rank_importance(spark: SparkSession, input_dir: str, seed: int = SEED) -> DataFrame:
+def rank_importance(
+    spark: SparkSession, input_dir: str, seed: int = SEED, model_dir: str | None = None
+) -> DataFrame:
     """The vitals ranked by how much each stored model relies on them."""
-    stored = models.stored_models(spark, input_dir)
+    stored = models.models_to_compare(spark, input_dir, model_dir)
     drops = importance.accuracy_drops(usable_checkups(spark, input_dir), stored, CHECKUPS, seed)
     return importance.rank_features(drops, VITALS).drop("n", "permuted")
 
@@ -82,15 +91,13 @@ def evaluate_saved_model(
 ) -> DataFrame:
     """Score the usable checkups with a saved model, and return its quality per class and overall.
 
-    The model is a stored one, or the export in a training job's output folder `model_dir`.
     Writes `scores`, `quality`, `report`, `confusion`, `confusion_normalized`, `roc_curves`,
     `roc_areas`, `confidence_histograms`, `probability_boxes` and `summary`.
     """
     model = models.chosen_model(spark, input_dir, model_name, model_dir)
     rows = usable_checkups(spark, input_dir)
     with new_version(output_folder(spark, output_dir, "evaluate_saved_model")) as folder:
-        scored = write_table(scoring.score_labelled(rows, model, CHECKUPS), folder / "scores")
-        tables = write_evaluation(scored, CHECKUPS, folder, with_confidence=True)
+        tables = write_evaluation(rows, model, CHECKUPS, folder, with_confidence=True)
         overall = tables["quality"].first()
         areas = tables["roc_areas"].selectExpr("class_id AS label", "auc")
         summary = metrics.class_metrics(tables["confusion"], RISK_NAMES).join(areas, "label")
@@ -108,18 +115,25 @@ def verify_model_export(
     output_dir: str | None = None,
     model_name: str = models.CURRENT,
     phone_copy: str = models.COMPACT,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Export a stored model, and check that it and its phone copy still name the same classes.
+    """Export a model, and check that it and its phone copy still name the same classes.
 
     Every checkup with six finite vitals is compared. Returns a row for the `reloaded` export and
-    one for the phone copy. Writes `model`, `mismatches` and `summary`.
+    one for the phone copy. That is a stored one or, with `model_dir`, the model rounded to 8 bits.
+    Writes `model`, `mismatches` and `summary`.
     """
-    stored = models.stored_models(spark, input_dir, model_name, phone_copy)
-    complete = read_checked(spark, input_dir, "checkups").where(all_finite(*VITALS))
+    if model_dir:
+        model = models.chosen_model(spark, input_dir, model_name, model_dir)
+        rounded = model.quantized(models.PHONE_BITS)
+    else:
+        stored = models.stored_models(spark, input_dir, model_name, phone_copy)
+        model, rounded = stored[model_name], stored[phone_copy]
+    complete = read_table(spark, input_dir, "checkups").where(all_finite(*VITALS))
     with new_version(output_folder(spark, output_dir, "verify_model_export")) as folder:
-        models.save_model(stored[model_name], folder / "model")
-        copies = {"reloaded": models.load_model(folder / "model"), phone_copy: stored[phone_copy]}
-        differing = scoring.disagreements(complete, stored[model_name], copies, CHECKUPS)
+        models.save_model(model, folder / "model")
+        copies = {"reloaded": models.load_model(folder / "model"), phone_copy: rounded}
+        differing = scoring.disagreements(complete, model, copies, CHECKUPS)
         mismatches = write_table(differing, folder / "mismatches")
         candidates = small_frame(spark, [(name,) for name in copies], "candidate string")
         summary = (
@@ -140,14 +154,15 @@ def quantization_impact(
     input_dir: str,
     model_name: str = models.CURRENT,
     widths: Sequence[int] = (8, 6, 4),
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """What shrinking a stored model's kernels to each number of `bits` would cost on a phone.
+    """What shrinking a model's kernels to each number of `bits` would cost on a phone.
 
     Over all checkups with six finite vitals: the `mismatches` with the full model's class, those
     that lose a high-risk alert, and the largest change in any probability.
     """
-    model = models.stored_model(spark, input_dir, model_name)
-    copies = {str(bits): RiskModel(model.scaler, model.network.quantized(bits)) for bits in widths}
+    model = models.chosen_model(spark, input_dir, model_name, model_dir)
+    copies = {str(bits): model.quantized(bits) for bits in widths}
     complete = read_table(spark, input_dir, "checkups").where(all_finite(*VITALS))
     differs = "original_prediction != candidate_prediction"
     return (
@@ -168,12 +183,13 @@ def refit_saved_model(
     output_dir: str | None = None,
     model_name: str = models.PREVIOUS,
     steps: int = 20,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Adapt an outdated stored model to today's checkups, and return the figures of every step.
 
     Writes `model` and `steps`. The stored model is left as it is.
     """
-    outdated = models.stored_model(spark, input_dir, model_name)
+    outdated = models.chosen_model(spark, input_dir, model_name, model_dir)
     model, figures = refit(usable_checkups(spark, input_dir), CHECKUPS, outdated, steps)
     with new_version(output_folder(spark, output_dir, "refit_saved_model")) as folder:
         models.save_model(model, folder / "model")

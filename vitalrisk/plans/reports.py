@@ -4,27 +4,33 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from vitalrisk.operators import confidence, metrics, roc
+from vitalrisk.operators import confidence, importance, metrics, roc
 from vitalrisk.operators.classes import count_classes
 from vitalrisk.operators.predictions import outcomes
 from vitalrisk.operators.profiling import Profile, correlations
+from vitalrisk.operators.scoring import Scorer, score_labelled
 from vitalrisk.runtime import concurrently, materialize
 from vitalrisk.sources.files import Folder
-from vitalrisk.sources.outputs import write_tables
-from vitalrisk.spec import TableSpec
+from vitalrisk.sources.outputs import write_table, write_tables
+from vitalrisk.spec import CHECKUPS, TableSpec
 
 
 def write_profile(
-    df: DataFrame, profile: Profile, spec: TableSpec, folder: Folder
+    df: DataFrame,
+    profile: Profile,
+    spec: TableSpec,
+    folder: Folder,
+    class_counts: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Write the class counts, the features' distributions and their correlations."""
     return write_tables(
         folder,
         {
             "correlations": correlations(df, spec),
-            "class_counts": count_classes(df, spec),
+            "class_counts": count_classes(df, spec) if class_counts is None else class_counts,
             "feature_stats": profile.description,
             "feature_boxes": profile.box_stats,
             "feature_densities": profile.densities,
@@ -32,37 +38,72 @@ def write_profile(
     )
 
 
+def write_checkup_profile(checkups: DataFrame, folder: Folder) -> DataFrame:
+    """Write the profile of a table of checkups, and return its `overview` of one row per vital."""
+    profile, means = Profile(checkups, CHECKUPS), ("mean_low", "mean_moderate", "mean_high")
+    write = partial(write_profile, checkups, profile, CHECKUPS, folder)
+    tables, rows = concurrently(folder.spark, [write, checkups.count])
+    with_label = tables["correlations"].where(F.col("col_a") == CHECKUPS.label)
+    overview = (
+        tables["feature_stats"]
+        .join(profile.class_means(means), "feature", "left")
+        .join(with_label.selectExpr("col_b AS feature", "r AS r_label"), "feature")
+        .withColumn("n_missing", rows - F.col("n"))
+    )
+    figures = ("n", "n_missing", "mean", "std", "min", "median", "max", *means, "r_label")
+    return write_table(overview.select("feature", *figures), folder / "overview")
+
+
 def write_evaluation(
-    scored: DataFrame, spec: TableSpec, folder: Folder, with_confidence: bool = False
+    rows: DataFrame,
+    model: Scorer,
+    spec: TableSpec,
+    folder: Folder,
+    scores: str = "scores",
+    with_confidence: bool = False,
 ) -> dict[str, DataFrame]:
-    """Write the overall quality, report, confusion matrices and ROC of a stored scored table.
+    """Score usable rows into the table `scores`, and write its quality, report, confusion and ROC.
 
     The last class counts as the high-risk one. `with_confidence` adds the confidence histograms and
-    the probabilities' box statistics.
+    the probabilities' box statistics. The number of rows and the span of the confidences are noted
+    while the scores are written, so that one scan then serves everything but ROC and boxes.
     """
-    k = spec.n_classes
+    k, noted = spec.n_classes, Observation()
+    watched = score_labelled(rows, model, spec).observe(
+        noted, F.count("*").alias("rows"), *confidence.extremes()
+    )
+    scored = write_table(watched, folder / scores)
 
     def errors() -> dict[str, DataFrame]:
-        judged = outcomes(scored, k)
-        quality, cells = metrics.quality(judged, high_risk=k - 1), metrics.confusion(judged, k)
-        counted = write_tables(folder, {"quality": quality, "confusion": cells})
-        derived = {
-            "confusion_normalized": metrics.with_share(counted["confusion"]),
-            "report": metrics.report(counted["confusion"], spec.class_names),
+        bins = confidence.ConfidenceBins.between(noted.get)
+        tally = materialize(metrics.tally_outcomes(outcomes(scored, k), bins.place()))
+        cells = metrics.confusion(tally, k, "rows")
+        tables = {
+            "quality": metrics.quality(tally, high_risk=k - 1, weight="rows"),
+            "confusion": cells,
+            "confusion_normalized": metrics.with_share(cells),
+            "report": metrics.report(cells, spec.class_names),
         }
-        return counted | write_tables(folder, derived)
+        if with_confidence:
+            tables["confidence_histograms"] = bins.histograms(tally)
+        return write_tables(folder, tables)
 
     def ranking() -> dict[str, DataFrame]:
-        steps = materialize(roc.exact_steps(scored, k))
-        tables = {"roc_curves": roc.curves(steps, k), "roc_areas": roc.class_areas(steps, k)}
+        points = materialize(roc.curve_points(roc.exact_steps(scored, k, noted.get["rows"]), k))
+        tables = {"roc_curves": roc.corners(points), "roc_areas": roc.areas_under(points)}
         return write_tables(folder, tables)
 
-    def certainty() -> dict[str, DataFrame]:
-        tables = {
-            "confidence_histograms": partial(confidence.confidence_histograms, scored, k),
-            "probability_boxes": partial(confidence.probability_boxes, scored, k),
-        }
-        return write_tables(folder, tables)
+    def spread() -> dict[str, DataFrame]:
+        return write_tables(folder, {"probability_boxes": confidence.probability_boxes(scored, k)})
+
+    parts = concurrently(folder.spark, [errors, ranking, *[spread] * with_confidence])
+    return {scores: scored} | {name: df for part in parts for name, df in part.items()}
+
 
-    parts = [errors, ranking, certainty] if with_confidence else [errors, ranking]
-    return {name: df for part in concurrently(folder.spark, parts) for name, df in part.items()}
+def write_importance(
+    rows: DataFrame, model: Scorer, spec: TableSpec, folder: Folder, seed: int
+) -> DataFrame:
+    """Write the model's ranked `feature_importance` on usable rows."""
+    drops = importance.accuracy_drops(rows, {"model": model}, spec, seed)
+    ranked = importance.rank_features(drops, spec.features).drop("model_name")
+    return write_table(ranked, folder / "feature_importance")

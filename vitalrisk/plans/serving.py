@@ -13,7 +13,7 @@ from vitalrisk.sources import models
 from vitalrisk.sources.files import Folder
 from vitalrisk.sources.keyed_table import KeyedTable
 from vitalrisk.sources.outputs import new_version, output_folder, write_table, write_tables
-from vitalrisk.sources.tables import read_checked, read_table
+from vitalrisk.sources.tables import read_table
 from vitalrisk.spec import VITALS
 
 RESULTS_SCHEMA = (
@@ -44,7 +44,7 @@ def score_records(
     `scored_requests`, and `unscorable_requests` with the reason.
     """
     model = models.chosen_model(spark, input_dir, model_name, model_dir)
-    incoming = read_checked(spark, input_dir, "scoring_requests")
+    incoming = read_table(spark, input_dir, "scoring_requests")
     with new_version(output_folder(spark, output_dir, "score_records")) as folder:
         return write_answers(incoming, model, folder).select("request_id", "name", *requests.RESULT)
 
@@ -60,17 +60,25 @@ def rescore_requests(
     output_dir: str | None = None,
     old_model: str = models.PREVIOUS,
     new_model: str = models.CURRENT,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Roll out a new model, and return the requests whose risk class it changes.
 
     The `request_results` table is started from the old model if there is none, and the new model's
-    results are upserted into it. Both models score in one pass, written as `comparison`.
+    results are upserted into it. Both models score in one pass, written as `comparison`. With
+    `model_dir`, a training job's output folder, its export is rolled out as `candidate`, and takes
+    over from `new_model`.
     """
+    if model_dir:
+        old_model, new_model = new_model, models.CANDIDATE
     names = {"old": old_model, "new": new_model}
-    stored = models.stored_models(spark, input_dir, *names.values())
-    incoming = read_checked(spark, input_dir, "scoring_requests")
+    chosen = {
+        "old": models.stored_model(spark, input_dir, old_model),
+        "new": models.chosen_model(spark, input_dir, new_model, model_dir),
+    }
+    incoming = read_table(spark, input_dir, "scoring_requests")
     scored = requests.scorable_requests(incoming, "clinic_id").withColumns(
-        {side: probability(stored[name], VITALS) for side, name in names.items()}
+        {side: probability(model, VITALS) for side, model in chosen.items()}
     )
     both = scored.select(
         "request_id",
@@ -95,8 +103,11 @@ def rescore_requests(
 
 
 def request_drift(
-    spark: SparkSession, input_dir: str, model_name: str = models.CURRENT
+    spark: SparkSession,
+    input_dir: str,
+    model_name: str = models.CURRENT,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Month by month, whether incoming vitals still fit a stored model's scaler."""
-    scaler = models.stored_model(spark, input_dir, model_name).scaler
+    """Month by month, whether incoming vitals still fit a stored or exported model's scaler."""
+    scaler = models.chosen_model(spark, input_dir, model_name, model_dir).scaler
     return requests.monthly_drift(read_table(spark, input_dir, "scoring_requests"), scaler)

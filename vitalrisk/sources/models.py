@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitalrisk.learning.model import RiskModel
 from vitalrisk.learning.settings import Settings
 from vitalrisk.operators.scaling import DOCUMENT_SCHEMA, Scaler
+from vitalrisk.runtime import small_frame
 from vitalrisk.sources.files import Folder
 from vitalrisk.sources.outputs import current_version
-from vitalrisk.sources.tables import read_table
+from vitalrisk.sources.tables import SCHEMAS, read_table, table_path
 from vitalrisk.spec import CHECKUPS, N_RISKS, VITALS, TableSpec
 
 CURRENT, PREVIOUS, COMPACT = "current", "previous", "compact"
+# The name of a newly trained model beside the stored ones.
+CANDIDATE = "candidate"
+PHONE_BITS = 8
 SCALER_FILE, NETWORK_FILE, SETTINGS_FILE = "scaler.json", "network.json", "settings.json"
 # Loaded models are sent to every task, so their number is checked.
 MAX_MODELS = 256
@@ -49,6 +55,26 @@ def chosen_model(
     return stored_model(spark, input_dir, name)
 
 
+def models_to_compare(
+    spark: SparkSession, input_dir: str, model_dir: str | None = None
+) -> dict[str, RiskModel]:
+    """All stored models and, as the `CANDIDATE`, any export in a job's output folder `model_dir`."""
+    trained = {CANDIDATE: chosen_model(spark, input_dir, CANDIDATE, model_dir)} if model_dir else {}
+    return stored_models(spark, input_dir) | trained
+
+
+def write_models(named: Mapping[str, RiskModel], folder: Folder) -> None:
+    """Write a new `risk_models` table into `folder`."""
+    columns = StructType.fromDDL(SCHEMAS["risk_models"]).names
+    rows = []
+    for name, model in named.items():
+        scaler = json.dumps(model.scaler.document(), indent=2)
+        row = {"model_name": name, "scaler_json": scaler} | model.network.document()
+        rows.append([row[column] for column in columns])
+    table = small_frame(folder.spark, rows, SCHEMAS["risk_models"])
+    table.write.parquet(table_path(folder.path, "risk_models"))
+
+
 def _from_row(row: Row) -> RiskModel:
     try:
         scaler = json.loads(row.scaler_json or "{}")
@@ -79,6 +105,12 @@ def save_model(model: RiskModel, folder: Folder, settings: Settings | None = Non
         folder.write_json(SETTINGS_FILE, asdict(settings), indent=2)
 
 
+def save_phone_copy(model: RiskModel, folder: Folder, bits: int = PHONE_BITS) -> None:
+    """Export the model with each kernel as small whole numbers. `load_model` reads this too."""
+    save_scaler(model.scaler, folder)
+    folder.write_json(NETWORK_FILE, model.network.quantized_document(bits))
+
+
 def load_model(folder: Folder, spec: TableSpec = CHECKUPS) -> RiskModel:
     """Load an exported model, failing on a missing file or a shape that does not fit `spec`."""
     scaler, tensors = folder.read_json(SCALER_FILE), folder.read_json(NETWORK_FILE)

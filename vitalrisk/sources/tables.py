@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StructType
 
+from vitalrisk.sources.files import Folder
+from vitalrisk.sources.keyed_table import KeyedTable
+
 SCHEMAS = {
     "checkups": (
         "record_id bigint, clinic_id bigint, measured_at timestamp, received_at timestamp, "
@@ -40,7 +43,7 @@ SCHEMAS = {
     "lineitem": "l_quantity double, l_extendedprice double, l_discount double, l_tax double",
 }
 
-# Columns that only describe a row. A table without them is read as if they were null.
+# Columns that only describe a row. Unless a job needs them, missing ones are read as null.
 OPTIONAL_COLUMNS = frozenset({"clinic_id", "measured_at", "received_at", "name", "note"})
 
 
@@ -48,16 +51,30 @@ def table_path(input_dir: str, name: str) -> str:
     return f"{input_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read a table, one file or a folder of files, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
+def merged_checkups(root: Folder) -> KeyedTable:
+    """The table that `merge_uploads` keeps: every column of the checkups, and each row's origin."""
+    origin = "action string, upload_id bigint, sent_at timestamp, checkup_clinic_id bigint"
+    schema = StructType.fromDDL(f"{SCHEMAS['checkups']}, {origin}")
+    return KeyedTable(root / "checkups", schema, ["record_id"])
+
+
+def read_table(spark: SparkSession, input_dir: str, name: str, *needed: str) -> DataFrame:
+    """Read a table, one file or a folder of files, with its `checked_schema`.
+
+    The output folder of `merge_uploads` serves as an input folder too: its checkups are the merged.
+    """
+    folder = Folder(spark, input_dir)
+    if name == "checkups" and not folder.has(f"{name}.parquet") and folder.has(name):
+        return merged_checkups(folder).read().select(StructType.fromDDL(SCHEMAS[name]).names)
+    schema = checked_schema(spark, input_dir, name, *needed)
+    return spark.read.schema(schema).parquet(table_path(input_dir, name))
 
 
-def read_checked(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Like `read_table`, but fail at once if the stored columns do not fit the declared ones.
+def checked_schema(spark: SparkSession, input_dir: str, name: str, *needed: str) -> StructType:
+    """A table's declared schema. Fails at once if the stored columns do not fit it.
 
     Parquet would read a missing column as nulls, and fail on a wrong type only in mid-job. A
-    numeric column may be stored in any numeric type.
+    numeric column may be stored in any numeric type, and an optional one missing unless `needed`.
     """
     path = table_path(input_dir, name)
     stored = {field.name: field.dataType for field in spark.read.parquet(path).schema}
@@ -65,7 +82,7 @@ def read_checked(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     for field in StructType.fromDDL(SCHEMAS[name]):
         wanted, found = field.dataType, stored.get(field.name)
         if found is None:
-            if field.name not in OPTIONAL_COLUMNS:
+            if field.name in needed or field.name not in OPTIONAL_COLUMNS:
                 problems.append(f"{field.name} is missing")
         elif isinstance(wanted, NumericType):
             if not isinstance(found, NumericType):
@@ -75,4 +92,4 @@ def read_checked(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
         schema.add(field.name, found or wanted)
     if problems:
         raise ValueError(f"{path} is not a {name} table: {'; '.join(problems)}")
-    return spark.read.schema(schema).parquet(path)
+    return schema
