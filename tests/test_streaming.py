@@ -3,18 +3,20 @@
 import json
 import os
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, setting, stored_rows, write_rows
+from tests.support import assert_matches_sql, assert_same_rows, at, setting, stored_rows, write_rows
 from tests.test_against_sql import STREAMING
 from vitalrisk.plans import ingestion
 from vitalrisk.sources.files import Folder
 from vitalrisk.streaming import monitors, records, requests
-from vitalrisk.streaming.job import STATE_DEFAULTS
+from vitalrisk.streaming.job import STATE_DEFAULTS, STATE_STORE, StreamJob
 
 STREAMED = ("scoring_requests", "holdout_scores", "device_scores", "checkups", "checkup_uploads")
 
@@ -61,6 +63,70 @@ def test_a_single_file_is_streamed_in_batches_and_only_once(spark, small_dir, tm
     assert len(committed_batches(tmp_path)) == 3
 
 
+@pytest.mark.parametrize("job", STREAMING, ids=lambda job: job.__name__)
+def test_a_single_file_is_refused_once_it_has_grown(spark, small_dir, model_rows, tmp_path, job):
+    def deliver(count):
+        for name in STREAMED:
+            write_rows(tmp_path, name, stored_rows(small_dir, name)[:count])
+
+    write_rows(tmp_path, "risk_models", model_rows)
+    deliver(1)
+    with pytest.raises(ValueError, match="cannot be polled"):
+        job(spark, str(tmp_path), str(tmp_path / "out"), poll_seconds=1)
+    job(spark, str(tmp_path), str(tmp_path / "out"))
+    deliver(50)
+    with pytest.raises(ValueError, match="has changed since"):
+        job(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (requests.score_stream, "scoring_requests", "vitals"),
+        (requests.stream_daily_risk_counts, "scoring_requests", "clinic_id"),
+        (monitors.stream_accuracy_monitor, "holdout_scores", "label"),
+        (monitors.stream_device_parity, "holdout_scores", "probability"),
+        (records.stream_scaler_stats, "checkups", "age"),
+        (records.stream_upload_upsert, "checkup_uploads", "payload"),
+    ],
+)
+def test_a_missing_column_fails_before_any_write(spark, small_dir, tmp_path, job, table, column):
+    for name in (*STREAMED, "risk_models"):
+        stored = pq.read_table(f"{small_dir}/{name}.parquet")
+        pq.write_table(stored.drop([column] * (name == table)), tmp_path / f"{name}.parquet")
+    with pytest.raises(ValueError, match=f"{column} is missing"):
+        job(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_busy_record_is_spread_and_an_ordinary_result_held_once(spark, tmp_path):
+    def result(record_id, minute, likeliest):
+        probability = [float(c == likeliest) for c in range(3)]
+        return {"record_id": record_id, "scored_at": at(minute), "probability": probability}
+
+    busy = [result(0, minute, minute % 50 == 0) for minute in range(4000)]
+    ordinary = [result(record_id, 0, record_id % 50 == 0) for record_id in range(1, 3001)]
+    write_rows(tmp_path, "device_scores", [*busy, *ordinary], "crowd")
+    write_rows(tmp_path, "device_scores", busy[:1], "late copy")
+    write_rows(tmp_path, "holdout_scores", [result(i, 0, 0) for i in range(3001)], "all")
+    job = StreamJob(str(tmp_path), Folder(spark, str(tmp_path / "out")))
+    alerts = monitors.parity_alerts(job.arrivals("device_scores"), job.arrivals("holdout_scores"))
+    written = job.append_rows(alerts, "alerts")
+    assert_matches_sql(written, STREAMING[monitors.stream_device_parity], tmp_path)
+
+    checkpoint, held = str(tmp_path / "out" / "checkpoint"), {}
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    for (number,) in set(operators.where("operatorName LIKE '%Join'").select("operatorId").collect()):
+        reader = spark.read.format("statestore").options(operatorId=number, joinSide="left")
+        with setting(spark, STATE_STORE, STATE_DEFAULTS[STATE_STORE]):
+            rows = reader.load(checkpoint).select("partition_id", "value.*")
+            if "device_prediction" in rows.columns:
+                held["salt" in rows.columns] = Counter(row.partition_id for row in rows.collect())
+    assert held[False].total() == len(ordinary) + 1
+    assert held[True].total() == len(busy) > len(held[True]) * max(held[True].values()) / 2
+    assert len(held[True]) == spark.sparkContext.defaultParallelism
+
+
 def test_a_polling_job_picks_up_files_while_it_runs(spark, awkward_dir, model_rows, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     rows = stored_rows(awkward_dir, "scoring_requests")

@@ -2,7 +2,8 @@
 
 Each works through whatever has arrived since its last run and returns its table as it then stands.
 Run it again with the same `output_dir` to catch up, or to carry on after a stop: no row is lost or
-repeated. With `poll_seconds` it keeps running instead, and looks for new files that often.
+repeated. With `poll_seconds` it keeps running instead, and looks for new files that often. A
+table that grows must be a folder of files; a single file that has changed is refused.
 
 Phones can be offline for weeks, so no job sets a watermark or drops a late row.
 """

@@ -15,7 +15,7 @@ from vitalrisk.runtime import on_one_machine
 from vitalrisk.sources.files import Folder
 from vitalrisk.sources.keyed_table import KeyedTable
 from vitalrisk.sources.outputs import new_version, sealed_versions
-from vitalrisk.sources.tables import SCHEMAS, read_table, table_path
+from vitalrisk.sources.tables import SCHEMAS, checked_schema, read_table, table_path
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 20_000
@@ -42,21 +42,26 @@ class StreamJob:
     root: Folder
     poll_seconds: int = 0
 
-    def arrivals(self, name: str) -> DataFrame:
+    def arrivals(self, name: str, *needed: str) -> DataFrame:
         """A table as a stream whose backlog is worked off in several batches.
 
-        A folder is read in place, and files added to it later are picked up. Spark cannot divide a
-        single file between batches, so such a table is first cut into pieces, once.
+        A folder is read in place, and files added to it later are picked up. Spark can neither
+        divide a single file between batches nor follow it as it grows. So such a table is cut into
+        pieces, cannot be polled, and is refused if it has changed since an earlier run.
         """
-        spark, path = self.root.spark, table_path(self.input_dir, name)
-        if Folder(spark, path).is_file():
-            path = self._in_pieces(name)
+        spark = self.root.spark
+        source = Folder(spark, table_path(self.input_dir, name))
+        schema = SCHEMAS[name]
+        if backlog := source.extent().files:
+            schema = checked_schema(spark, self.input_dir, name, *needed)
+        if source.is_file():
+            source = self._in_pieces(name, source)
+            backlog = source.extent().files
         files = MAX_FILES_PER_BATCH
         if not self.poll_seconds:
-            backlog = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
             files = min(files, max(backlog // MIN_BATCHES, 1))
-        reader = spark.readStream.schema(SCHEMAS[name])
-        return reader.options(maxFilesPerTrigger=files, maxFileAge=MAX_FILE_AGE).parquet(path)
+        reader = spark.readStream.options(maxFilesPerTrigger=files, maxFileAge=MAX_FILE_AGE)
+        return reader.schema(schema).parquet(source.path)
 
     def append_rows(self, stream: DataFrame, name: str) -> DataFrame:
         """Append new rows to the Parquet table `name`, and return that table."""
@@ -75,15 +80,24 @@ class StreamJob:
         """Pass each batch to `write`, which sees the last batch again if a stop interrupted it."""
         self._run(stream.writeStream.outputMode(mode).foreachBatch(lambda rows, _: write(rows)))
 
-    def _in_pieces(self, name: str) -> str:
-        home = self.root / "pieces" / name
+    def _in_pieces(self, name: str, source: Folder) -> Folder:
+        advice = "deliver a table that grows as a folder of files"
+        if self.poll_seconds:
+            raise ValueError(f"{source.path} is one file and cannot be polled; {advice}")
+        home, extent = self.root / "pieces" / name, source.extent()._asdict()
         version = next(sealed_versions(home), None)
         if version is None:
             table = read_table(self.root.spark, self.input_dir, name)
             rows = math.ceil(table.count() / MIN_BATCHES)
             with new_version(home) as version:
                 table.write.option("maxRecordsPerFile", rows).parquet((version / "rows").path)
-        return (version / "rows").path
+                version.write_json("source.json", extent)
+        elif version.read_json("source.json") != extent:
+            raise ValueError(
+                f"{source.path} has changed since this job read it; "
+                f"start again in a new output folder, and {advice}"
+            )
+        return version / "rows"
 
     def _run(self, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", (self.root / "checkpoint").path)

@@ -14,11 +14,14 @@ from vitalrisk.operators.predictions import outcomes
 from vitalrisk.sources.files import Folder
 from vitalrisk.sources.keyed_table import KeyedTable
 from vitalrisk.sources.outputs import output_folder
+from vitalrisk.sources.tables import checked_schema
 from vitalrisk.spec import N_RISKS
 from vitalrisk.streaming.job import StreamJob
 
-# One record's phone results are spread over up to this many join keys. It is part of the state.
+# A busy record's phone results are spread over up to this many join keys. It is part of the state.
 SALTS = 1024
+# A record is busy where it has more results than this in one Arrow batch of 10,000 rows.
+BUSY_RESULTS = 8
 
 
 def daily_quality(root: Folder) -> KeyedTable:
@@ -43,8 +46,9 @@ def stream_accuracy_monitor(
 def parity_alerts(device: DataFrame, server: DataFrame) -> DataFrame:
     """Each phone result that names another class than the server's result for its record.
 
-    A phone may score one record any number of times, so its results are salted by their time. The
-    server's result is then sent to just the salts in use, which for most records is a single one.
+    An ordinary result is held once, in a plain join; only alerts meet a second stateful step. But a
+    phone may score one record any number of times. Results that arrive in such a crowd are salted
+    by their time instead, and the server's result is sent to the salts in use.
     """
     result_key = ["record_id", "device_scored_at"]
     results = device.where(is_sound(N_RISKS)).select(
@@ -52,14 +56,16 @@ def parity_alerts(device: DataFrame, server: DataFrame) -> DataFrame:
         F.col("scored_at").alias("device_scored_at"),
         likeliest_class().alias("device_prediction"),
     )
-    salt = F.pmod(F.xxhash64("device_scored_at"), F.lit(SALTS))
-    phone = without_nearby_copies(results, result_key).withColumn("salt", salt)
     expected = server.where(is_sound(N_RISKS)).select(
         "record_id", likeliest_class().alias("holdout_prediction")
     )
-    delivered = phone.select("record_id", "salt").dropDuplicates().join(expected, "record_id")
+    phone = without_nearby_copies(results, result_key, count_by="record_id")
+    ordinary = phone.where(F.col("nearby") <= BUSY_RESULTS).join(expected, "record_id")
+    salt = F.pmod(F.xxhash64("device_scored_at"), F.lit(SALTS))
+    busy = phone.where(F.col("nearby") > BUSY_RESULTS).withColumn("salt", salt)
+    delivered = busy.select("record_id", "salt").dropDuplicates().join(expected, "record_id")
     return (
-        phone.join(delivered, ["record_id", "salt"])
+        ordinary.unionByName(busy.join(delivered, ["record_id", "salt"]).drop("salt"))
         .where("holdout_prediction != device_prediction")
         .select(*result_key, "holdout_prediction", "device_prediction")
         .dropDuplicates(result_key)
@@ -72,5 +78,7 @@ def stream_device_parity(
     """Add to `alerts`, once, whenever a phone and the server disagree, whichever reports first."""
     root = output_folder(spark, output_dir, "stream_device_parity")
     job = StreamJob(input_dir, root, poll_seconds)
+    # Both tables are checked before either is touched.
+    checked_schema(spark, input_dir, "holdout_scores")
     alerts = parity_alerts(job.arrivals("device_scores"), job.arrivals("holdout_scores"))
     return job.append_rows(alerts, "alerts")

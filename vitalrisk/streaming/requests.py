@@ -56,7 +56,7 @@ def stream_daily_risk_counts(
     root = output_folder(spark, output_dir, "stream_daily_risk_counts")
     job = StreamJob(input_dir, root, poll_seconds)
     model = models.chosen_model(spark, input_dir, model_name, model_dir)
-    incoming = job.arrivals("scoring_requests")
+    incoming = job.arrivals("scoring_requests", "clinic_id", "received_at")
     day = utc_day(F.coalesce("requested_at", "received_at")).alias("day")
     key = ["clinic_id", "day"]
     answered = requests.answer(requests.distinct_requests(incoming, "clinic_id", day), model, *key)
