@@ -57,7 +57,7 @@ def model(spark):
 
 def test_the_lexicon_holds_the_insults_and_no_word_that_was_only_copied(model):
     assert set(model.lexicon.terms.to_pylist()) == {*INSULTS, "grobn-", "zlurp-", "fnord-"}
-    assert model.lexicon.background < 0 < model.lexicon.log_odds().min()
+    assert model.lexicon.background < 0 < model.lexicon.log_odds(np.arange(6)).min()
 
 
 def test_every_passage_of_a_long_text_is_found(spark, model):

@@ -1,7 +1,8 @@
 """Toxic passages, found as the maximal-scoring segments of a text's token log-odds.
 
-1. Spark counts in how many toxic and clean documents each term occurs. Terms significantly tied to
-   toxicity score their log-odds under Dirichlet priors, and all others share one negative score.
+1. Spark counts in how many toxic and clean documents each token occurs, and sums these counts by
+   stem. Terms significantly tied to toxicity score their log-odds under Dirichlet priors, and all
+   others share one negative score.
 2. A linear scan finds every maximal segment, so an insult is not diluted by a long clean text.
 3. Clean text has chance segments too. Their best score follows an extreme-value law (Karlin and
    Altschul, 1990), fitted on the clean documents, which gives each segment a p-value for the
@@ -12,7 +13,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from vitalrisk.runtime import materialize
 
 _SEGMENT = pa.struct({"first_word": pa.int32(), "last_word": pa.int32(), "score": pa.float64()})
 _SCANNED = "n_tokens bigint, segments array<struct<first_word: int, last_word: int, score: double>>"
-_MIN_DOCUMENTS = 3
+_MIN_COUNT = 3
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ class _Tokens:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms tied to toxicity, with the number of `toxic` and `clean` documents that hold each."""
+    """Terms tied to toxicity, with their counts in `toxic` and in `clean` documents."""
 
     terms: pa.Array
     toxic: np.ndarray
@@ -81,36 +82,51 @@ class Lexicon:
     classes: np.ndarray
     settings: ToxicitySettings
 
-    def log_odds(self) -> np.ndarray:
-        """The priors follow the classes' shares of the text, so rare terms shrink towards 0."""
+    def log_odds(self, terms: np.ndarray, own: np.ndarray | int = 0, label: int = 0) -> np.ndarray:
+        """The scores of `terms`, given by number, less the `own` counts of a text with `label`.
+
+        The priors follow the classes' shares of all text, so rare terms shrink towards 0.
+        """
         prior, share = self.settings.prior_documents, self.toxic_share
-        return np.log((self.toxic / share + prior) / (self.clean / (1 - share) + prior))
+        toxic = np.maximum(self.toxic[terms] - own * label, 0)
+        clean = np.maximum(self.clean[terms] - own * (1 - label), 0)
+        return np.log((toxic / share + prior) / (clean / (1 - share) + prior))
 
-    def without_one(self, label: int) -> Lexicon:
-        """The lexicon as a document of that class would meet it, had it not been counted."""
-        toxic, clean = self.toxic - label, np.maximum(self.clean - (1 - label), 0)
-        return replace(self, toxic=toxic, clean=clean)
+    def scan(self, texts: pa.Array, counted_as: int | None = None) -> list[pa.Array]:
+        """Each text's number of tokens and its maximal segments.
 
-    def scan(self, texts: pa.Array) -> list[pa.Array]:
-        """Each text's number of tokens and its maximal segments."""
+        Training texts name the label that they were `counted_as`. Their own counts are then taken
+        out, so that they score as new texts would.
+        """
         tokens = _Tokens(texts, self.classes)
-        forms = tokens.vocabulary, tokens.stems(self.settings.stem_letters)
-        term = pc.coalesce(*(pc.index_in(form, self.terms) for form in forms)).fill_null(-1)
-        gains = np.append(self.log_odds(), 0)[term.to_numpy()][tokens.places]
-        hits = np.flatnonzero(gains > 0)
+        whole, stem = (
+            pc.index_in(forms, self.terms).fill_null(-1).to_numpy()
+            for forms in (tokens.vocabulary, tokens.stems(self.settings.stem_letters))
+        )
+        term = np.where(whole >= 0, whole, stem)
+        hits = np.flatnonzero((term >= 0)[tokens.places])
         first_hit = np.searchsorted(hits, tokens.offsets)
-        word = np.searchsorted(tokens.word_offsets, hits, "right") - 1
         segments = [[] for _ in range(len(texts))]
         for text in np.flatnonzero(np.diff(first_hit)):
-            own = slice(first_hit[text], first_hit[text + 1])
-            gain = gains[hits[own]]
-            passed = hits[own] - tokens.offsets[text] - np.arange(len(gain))
-            after = np.cumsum(gain) + passed * self.background
-            places = word[own] - tokens.first_word[text]
-            rises = zip(places.tolist(), (after - gain).tolist(), after.tolist())
-            segments[text] = maximal_segments(rises)
+            places = hits[first_hit[text] : first_hit[text + 1]]
+            met, which = np.unique(tokens.places[places], return_inverse=True)
+            if counted_as is None:
+                gain = self.log_odds(term[met])
+            else:
+                _, family, sizes = np.unique(stem[met], return_inverse=True, return_counts=True)
+                own = np.where(whole[met] >= 0, 1, sizes[family])
+                gain = self.log_odds(term[met], own, counted_as)
+            words = np.searchsorted(tokens.word_offsets, places, "right") - 1
+            relative = places - tokens.offsets[text], words - tokens.first_word[text]
+            segments[text] = self._segments(gain[which], *relative)
         return [pa.array(np.diff(tokens.offsets)), pa.array(segments, pa.list_(_SEGMENT))]
 
+    def _segments(self, gain: np.ndarray, places: np.ndarray, words: np.ndarray) -> list[tuple]:
+        """The segments of a text whose tokens at `places`, in `words`, are not background."""
+        after = np.cumsum(gain) + (places - np.arange(len(gain))) * self.background
+        rises = (part[gain > 0].tolist() for part in (words, after - gain, after))
+        return maximal_segments(zip(*rises))
+
 
 @dataclass(frozen=True)
 class ChanceSegments:
@@ -145,7 +161,8 @@ class ToxicityModel:
 def _one_per_family(labelled: DataFrame) -> DataFrame:
     """Keep one of the documents that share their least shingle hash, as near copies mostly do.
 
-    Otherwise every word of a much-copied toxic text would look toxic.
+    Otherwise every word of a much-copied toxic text would look toxic. Repeated rows of the one kept
+    share a `weight` of 1.
     """
 
     def least_hash(text: bytes) -> int:
@@ -167,32 +184,36 @@ def _one_per_family(labelled: DataFrame) -> DataFrame:
 
 
 def _term_counts(labelled: DataFrame, stem_letters: int) -> DataFrame:
-    """`(term, toxic, clean)`: the documents of each class that hold a token or a stem."""
+    """`(term, toxic, clean, documents)`. A token counts once per document, for itself and its stem."""
     classes = per_worker(labelled.sparkSession, character_classes())
+    names = ["toxic", "clean", "documents"]
+
+    def distinct(text: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pairs = np.sort(text << 32 | item)
+        return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 4 << 20):
             tokens = _Tokens(batch["text"], classes())
-            text = arrays.owners(np.diff(tokens.offsets))
+            text, token = distinct(arrays.owners(np.diff(tokens.offsets)), tokens.places)
             label, weight = batch["label"].to_numpy(), batch["weight"].to_numpy()
             for forms in (tokens.vocabulary, tokens.stems(stem_letters)):
                 terms = forms.dictionary_encode()
-                size = len(terms.dictionary)
-                pairs = np.sort(text * size + terms.indices.to_numpy()[tokens.places])
-                holder, term = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(size, 1))
-                counts = [np.bincount(term, (weight * of)[holder], size) for of in (label, 1 - label)]
-                counts = [pa.array(column, pa.float64()) for column in counts]
-                yield pa.record_batch([terms.dictionary, *counts], ["term", "toxic", "clean"])
+                term = terms.indices.to_numpy()[token]
+                counts = [np.bincount(term, (weight * of)[text]) for of in (label, 1 - label)]
+                holder, held = distinct(text, term)
+                counts.append(np.bincount(held, weight[holder]))
+                columns = [pa.array(column, pa.float64()) for column in counts]
+                yield pa.record_batch([terms.dictionary, *columns], ["term", *names])
 
-    partial = labelled.mapInArrow(count, "term string, toxic double, clean double")
-    totals = [F.rint(F.sum(name)).alias(name) for name in ("toxic", "clean")]
-    return partial.groupBy("term").agg(*totals)
+    partial = labelled.mapInArrow(count, "term string, toxic double, clean double, documents double")
+    return partial.groupBy("term").agg(*[F.rint(F.sum(name)).alias(name) for name in names])
 
 
 def _learn_lexicon(labelled: DataFrame, settings: ToxicitySettings) -> Lexicon:
     """Select terms by a likelihood-ratio bound on their p-values, after Benjamini and Hochberg."""
     counts = _term_counts(labelled, settings.stem_letters)
-    tested = materialize(counts.where(f"toxic + clean >= {_MIN_DOCUMENTS}"))
+    tested = materialize(counts.where(f"documents > 1 AND toxic + clean >= {_MIN_COUNT}"))
     tests, *totals = tested.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     toxic_total, clean_total = ((total or 0) + 1 for total in totals)
     share = toxic_total / (toxic_total + clean_total)
@@ -216,7 +237,7 @@ def _learn_lexicon(labelled: DataFrame, settings: ToxicitySettings) -> Lexicon:
 
 
 def _scan_left_out(labelled: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Scan each training document with its own counts taken out, so that it scores as a new one."""
+    """Scan each training document as if it had not been counted."""
     shared = per_worker(labelled.sparkSession, lexicon)
     names = ["doc_id", "label", "n_tokens", "segments"]
 
@@ -224,7 +245,7 @@ def _scan_left_out(labelled: DataFrame, lexicon: Lexicon) -> DataFrame:
         for batch in slices(batches, "text"):
             for label in (0, 1):
                 rows = batch.filter(pc.equal(batch["label"], label))
-                found = shared().without_one(label).scan(rows["text"])
+                found = shared().scan(rows["text"], counted_as=label)
                 yield pa.record_batch([rows["doc_id"], rows["label"], *found], names)
 
     rows = labelled.select(F.col("doc_id").cast("bigint"), "label", "text")
