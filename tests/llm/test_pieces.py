@@ -1,3 +1,6 @@
+import base64
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,7 +16,8 @@ from vitalrisk.llm.pieces import PieceModel, decode_pieces, encode_pieces
 
 MODEL_FILE = queries.tokenizer_path(queries.PIECE_MODEL)
 LIBRARY = SentencePieceProcessor(model_file=MODEL_FILE)
-RUNS = st.builds(str.__mul__, st.sampled_from([*" -=*\n\r.aé▁語🙂\x00", "the", "in"]), st.integers(1, 40))
+UNITS = st.sampled_from([*" -=*\n\r.aé▁語🙂\x00", "the", "in"])
+RUNS = st.builds(str.__mul__, UNITS, st.integers(1, 40))
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +53,15 @@ def test_any_pieces_side_by_side_get_the_ids_of_the_library(model):
     assert model.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
 
 
+def test_a_text_without_spaces_is_encoded_in_bounded_memory(model):
+    text = base64.b64encode(np.random.default_rng(0).bytes(1_500_000)).decode()
+    tracemalloc.start()
+    encoded = model.encode(pa.array([text]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100 * len(text) and encoded.to_pylist() == LIBRARY.encode([text])
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 31_999)), min_size=1))
 def test_any_ids_decode_as_in_the_library(model, lists):

@@ -13,11 +13,13 @@ can follow the piece that ends at its start, and exactly one edge into each posi
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from vitalrisk.llm.arrays import offsets_of, ranges
+from vitalrisk.llm.tasks import spans_of_size
 
 NO_PIECE = -1
 # With fewer edges than this in a step, a plain loop is faster than array operations.
@@ -28,7 +30,7 @@ def _last_merge(piece: str, scores: Mapping[str, float]) -> list[str] | None:
     """The two halves that merging makes of a piece's own text, if it gets that far."""
     parts = list(piece)
     while len(parts) > 2:
-        gains = [scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        gains = [scores.get(a + b, -np.inf) for a, b in pairwise(parts)]
         best = gains.index(max(gains))
         if gains[best] == -np.inf:
             return None
@@ -60,6 +62,7 @@ class Merges:
             made.append(piece)
         self.longest = max(map(len, made))
         self.ids = np.array([ids[piece] for piece in made], np.int32)
+        self.pairs = np.unique([ord(a) << 21 | ord(b) for text in made for a, b in pairwise(text)])
         # The first and the last string of the longest length that begin with each piece.
         self.lowest = np.array(made)
         self.highest = np.array([piece.ljust(self.longest, "\U0010ffff") for piece in made])
@@ -173,3 +176,22 @@ class Lattice:
             chosen[position] = True
         ends = np.flatnonzero(chosen)[1:]
         return ends, last[ends]
+
+
+def segment(
+    text: np.ndarray, offsets: np.ndarray, merges: Merges, at_once: int = 1 << 17
+) -> tuple[np.ndarray, np.ndarray]:
+    """The `Lattice.path` of concatenated words, from lattices of about `at_once` characters.
+
+    A longer word is parted between two characters that stand side by side in no piece.
+    """
+    if len(text) > at_once:
+        neighbours = text[:-1].astype(np.int64) << 21 | text[1:]
+        offsets = np.union1d(offsets, 1 + np.flatnonzero(~np.isin(neighbours, merges.pairs)))
+    ends, pieces = [], []
+    for first, last in spans_of_size(np.diff(offsets), at_once):
+        start, stop = offsets[first], offsets[last]
+        found = Lattice(text[start:stop], offsets[first : last + 1] - start, merges).path()
+        ends.append(start + found[0])
+        pieces.append(found[1])
+    return np.concatenate(ends), np.concatenate(pieces)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from vitalrisk.llm import arrays
-from vitalrisk.llm.lattice import NO_PIECE, Lattice, Merges
+from vitalrisk.llm.lattice import NO_PIECE, Merges, segment
 from vitalrisk.llm.tasks import map_texts, per_worker
 from vitalrisk.llm.word_cache import WordCache
 
@@ -34,7 +35,7 @@ class PieceModel:
         library = SentencePieceProcessor(model_file=model_file)
         self.unknown_id = library.unk_id()
         self.byte_ids = np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
-        probe = " A  ﬁ é\n"
+        probe = " A  ﬁ\u00a0e\u0301\n"
         if library.normalize(probe) != f" {probe}".replace(" ", SPACE_MARK):
             raise ValueError(f"{model_file} normalises text, so decoding could not restore it")
         if self.unknown_id in self.byte_ids:
@@ -75,7 +76,7 @@ class PieceModel:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         text, offsets = arrays.code_points(words)
-        ends, pieces = Lattice(text, offsets, self.merges).path()
+        ends, pieces = segment(text, offsets, self.merges)
         # A character that is no piece is spelled out in its UTF-8 bytes.
         unknown = pieces == NO_PIECE
         characters = text[ends[unknown] - 1]
@@ -97,14 +98,19 @@ class PieceModel:
         # The space that encoding puts in front belongs to the first id that has any text.
         filled = starts < ends
         starts[filled] += self.opens_word[ids[np.searchsorted(places, starts[filled], "right") - 1]]
-        return pa.array([_as_text(data[a:b]) for a, b in zip(starts, ends)], pa.string())
+        # A control id has no text, but the bytes on its two sides form no character together.
+        controls, texts = places[:-1][np.diff(places) == 0], []
+        for start, end, low, high in zip(starts, ends, *np.searchsorted(controls, [starts, ends])):
+            runs = pairwise([start, *controls[low:high], end])
+            texts.append("".join(_as_text(data[a:b]) for a, b in runs))
+        return pa.array(texts, pa.string())
 
 
 def _as_text(data: np.ndarray) -> str:
     try:
         return str(data, "utf-8")
     except UnicodeDecodeError:
-        return re.sub("[\udc80-\udcff]", "�", str(data, "utf-8", "surrogateescape"))
+        return re.sub("[\udc80-\udcff]", "\ufffd", str(data, "utf-8", "surrogateescape"))
 
 
 def encode_pieces(docs: DataFrame, model_file: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
