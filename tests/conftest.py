@@ -14,13 +14,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        # Scans and shuffles are counted from the event log.
-        "spark.eventLog.enabled": "true",
-        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
-        "spark.eventLog.compress": "false",
-        "spark.eventLog.rolling.enabled": "false",
-        "spark.eventLog.excludedPatterns": "SparkListenerTaskStart,SparkListenerTaskEnd",
-        "spark.sql.maxMetadataStringLength": "400",
         "spark.driver.memory": "3g",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from typing import NamedTuple
 
 import duckdb
@@ -92,11 +93,35 @@ class Stage(NamedTuple):
     shuffled: int
 
 
+@contextmanager
+def _event_log(spark: SparkSession) -> Iterator[list[dict]]:
+    """After the block, the list holds the entries of an event log kept just for that block."""
+    jvm, context, events = spark._jvm, spark.sparkContext._jsc.sc(), []
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    with TemporaryDirectory() as folder, setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events",
+            jvm.scala.Option.empty(),
+            jvm.java.net.URI(Path(folder).as_uri()),
+            plain.set("spark.eventLog.rolling.enabled", "false"),
+            context.hadoopConfiguration(),
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield events
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events.extend(map(json.loads, (Path(folder) / "events").read_bytes().splitlines()))
+
+
 @contextmanager
 def logged_stages(spark: SparkSession) -> Iterator[list[Stage]]:
-    """After the block, the list holds the stages that ran in it, from the session's event log."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
-    events, stages, locations = spark.sparkContext._jsc.sc().listenerBus(), [], {}
+    """After the block, the list holds the stages that ran in it."""
+    stages, locations = [], {}
 
     def note_scans(node: dict) -> None:
         for metric in node["metrics"]:
@@ -105,14 +130,9 @@ def logged_stages(spark: SparkSession) -> Iterator[list[Stage]]:
         for child in node["children"]:
             note_scans(child)
 
-    events.waitUntilEmpty()
-    start = log.stat().st_size
-    yield stages
-    events.waitUntilEmpty()
-    with log.open("rb") as file:
-        file.seek(start)
-        lines = [line for line in file if line.startswith(b'{"Event"') and line.endswith(b"\n")]
-    for event in map(json.loads, lines):
+    with _event_log(spark) as events:
+        yield stages
+    for event in events:
         if "sparkPlanInfo" in event:
             note_scans(event["sparkPlanInfo"])
         elif event["Event"] == "SparkListenerStageCompleted":

@@ -17,10 +17,14 @@ QUICK = Settings(max_epochs=5, learning_rate=0.01)
 MODELS = {"previous", "current", "compact", "candidate"}
 
 
+def by_name(models):
+    return {row.model_name: row for row in models.collect()}
+
+
 def test_a_trained_model_is_compared_explained_exported_and_rolled_out(spark, small_dir, tmp_path):
     trained = {"model_dir": str(tmp_path / "model")}
     scored = experiments.train_classifier(spark, small_dir, trained["model_dir"], QUICK)
-    compared = {r.model_name: r for r in releases.compare_models(spark, small_dir, **trained).collect()}
+    compared = by_name(releases.compare_models(spark, small_dir, **trained))
     accuracy = scored.selectExpr("avg(int(label = prediction))").first()[0]
     assert compared.keys() == MODELS and compared["candidate"].accuracy == pytest.approx(accuracy)
 
@@ -53,7 +57,7 @@ def test_the_best_model_on_the_test_rows_is_released(spark, small_dir, tmp_path)
     sent = {row["request_id"]: row["vitals"] for row in stored_rows(small_dir, "scoring_requests")}
     asked = np.array([vitals for vitals in sent.values() if len(vitals or ()) == 6], dtype=float)
     asked = asked[np.isfinite(asked).all(axis=1)]
-    registry = {row.model_name: row for row in read_output(spark, out, "risk_models.parquet").collect()}
+    registry = by_name(read_output(spark, out, "risk_models.parquet"))
 
     def classes(name, records):
         tensors = registry[name].asDict()

@@ -46,7 +46,8 @@ def test_precedence_outranks_the_order_of_writing(spark, folder):
 
 def test_small_upserts_never_rewrite_the_snapshot(spark, folder):
     def rows(count, version):
-        return spark.range(count).selectExpr("int(id) k", f"{version} version", "sha(id || '') text")
+        columns = "int(id) AS k", f"{version} AS version", "sha(string(id)) AS text"
+        return spark.range(count).selectExpr(*columns)
 
     table = keyed_table(folder)
     table.replace(rows(20_000, 0))

@@ -116,7 +116,7 @@ def test_a_busy_record_is_spread_and_an_ordinary_result_held_once(spark, tmp_pat
 
     checkpoint, held = str(tmp_path / "out" / "checkpoint"), {}
     operators = spark.read.format("state-metadata").load(checkpoint)
-    for (number,) in set(operators.where("operatorName LIKE '%Join'").select("operatorId").collect()):
+    for number in {row.operatorId for row in operators.collect() if "Join" in row.operatorName}:
         reader = spark.read.format("statestore").options(operatorId=number, joinSide="left")
         with setting(spark, STATE_STORE, STATE_DEFAULTS[STATE_STORE]):
             rows = reader.load(checkpoint).select("partition_id", "value.*")

@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,11 +36,11 @@ SETTINGS_OPTIONS = ("max_epochs", "learning_rate", "batch_size", "block_rows", "
 ROWS_SHOWN = 40
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that starts from a session, by name."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -48,14 +49,15 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def parser() -> argparse.ArgumentParser:
+def parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
     """A command per job, with an option for each of the job's own arguments."""
     root = argparse.ArgumentParser(prog="vitalrisk", description=__doc__)
-    commands = root.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    commands = root.add_subparsers(metavar="JOB", required=True)
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
+        command.set_defaults(job=job)
         arguments = inspect.signature(job).parameters
         writes = "output_dir" in arguments
         command.add_argument("--output-dir", required=writes, help="the folder to write to")
@@ -83,7 +85,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
 
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the chosen job. A query that writes nothing itself is saved as the output `result`."""
-    job, given = jobs()[options.job], vars(options)
+    job, given = options.job, vars(options)
     accepted = inspect.signature(job).parameters
     arguments = {name: given[name] for name in accepted if name in given}
     if "settings" in accepted:
@@ -96,8 +98,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return result
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
+    options = parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("vitalrisk").setLevel(logging.INFO)
     with build_session() as spark:

@@ -20,7 +20,7 @@ BY_TRUE_CLASS = ("class_id", "label")
 
 
 def extremes() -> list[Column]:
-    """Aggregates over sound, labelled scores: the least and most confidence when right and wrong."""
+    """Aggregates over labelled scores: the least and most confidence when right and when wrong."""
     correct = likeliest_class() == F.col("label")
     return [
         end(F.when(rows, confidence())).alias(f"{end.__name__}_{group}")

@@ -81,10 +81,12 @@ def quartiles(values: DataFrame, by: Sequence[str], finer_bins: int = FINER_BINS
     while not found.where(unsettled).isEmpty():
         open_bins = "filter(bins, b -> b.low < b.high) AS bins"
         searched = with_group_stats(values, found.selectExpr(*by, "n", open_bins), by)
-        inside = searched.selectExpr("*", "explode(bins) AS b").where("value BETWEEN b.low AND b.high")
         step = f"floor((value - b.low) / (b.high - b.low) * {finer_bins})"
-        binned = inside.selectExpr(
-            "*", "b.through - b.weight AS before", f"if(b.rows > {finer_bins}, {step}, value) AS bin"
+        binned = (
+            searched.withColumn("b", F.explode("bins"))
+            .where("value BETWEEN b.low AND b.high")
+            .withColumn("before", F.expr("b.through - b.weight"))
+            .withColumn("bin", F.expr(f"if(b.rows > {finer_bins}, {step}, value)"))
         )
         settled = found.selectExpr(*by, "n", "filter(bins, b -> b.low = b.high) AS bins")
         both = settled.union(_quartile_bins(binned, by)).groupBy(*by, "n")

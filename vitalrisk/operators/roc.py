@@ -195,7 +195,7 @@ def areas_under(points: DataFrame) -> DataFrame:
 
 
 def curves(steps: DataFrame, n_classes: int, drop_intermediate: bool = True) -> DataFrame:
-    """Each class's curve, `threshold`, `fp`, `tp`, `fpr` and `tpr`: its `corners`, or all points."""
+    """Each class's `threshold`, `fp`, `tp`, `fpr` and `tpr`, at its `corners` or at all points."""
     points = curve_points(steps, n_classes)
     return corners(points) if drop_intermediate else points.select(*_CURVE)
 

@@ -176,8 +176,8 @@ def _deal(drawn: DataFrame, label: str, sizes: Mapping[int, Sequence[int]]) -> C
 
 def split_counts(df: DataFrame, by: Sequence[str] = (), weight: str = "1L") -> DataFrame:
     """Five rows per group, with `n` and `pct`: each split, any `other` value, and the `total`."""
-    conditions = {name: f"split = '{name}'" for name in SPLITS} | {"total": "true"}
-    counts = [f"coalesce(sum(if({c}, {weight}, 0L)), 0L) AS {name}" for name, c in conditions.items()]
+    tests = {name: f"split = '{name}'" for name in SPLITS} | {"total": "true"}
+    counts = [f"coalesce(sum(if({c}, {weight}, 0L)), 0L) AS {name}" for name, c in tests.items()]
     wide = df.groupBy(*by).agg(*map(F.expr, counts))
     wide = wide.withColumns({"other": F.expr("total - train - val - test"), "_all": F.col("total")})
     long = wide.unpivot([*by, "_all"], [*SPLITS, "other", "total"], "split", "n")

@@ -75,7 +75,7 @@ def checkup_changes(checkups: DataFrame, target: DataFrame) -> DataFrame:
     Where an upload got there first, its values stay and the record becomes `updated`.
     """
     unseen = as_kept(checkups.join(target.where("action != 'inserted'"), "record_id", "left_anti"))
-    inserted = target.where("action = 'inserted'").select("record_id", F.struct("*").alias("upload"))
+    inserted = target.where("action = 'inserted'").selectExpr("record_id", "struct(*) AS upload")
     overtaken = F.isnotnull("upload")
     uploaded = {
         name: F.when(overtaken, F.col(f"upload.{name}")).otherwise(F.col(name))

@@ -2,8 +2,8 @@
 
 All variants write the usable `records` by split, `quarantine`, the profile tables of
 `profile_cohort`, `model` with its `scaler.json`, `history`, `test_scores`, `quality`, `report`,
-`confusion`, `confusion_normalized`, `roc_curves`, `roc_areas` and `summary`. Those that diagnose add
-`confidence_histograms`, `probability_boxes` and `feature_importance`. Given a `progress_dir`,
+`confusion`, `confusion_normalized`, `roc_curves`, `roc_areas` and `summary`. Those that diagnose
+add `confidence_histograms`, `probability_boxes` and `feature_importance`. Given a `progress_dir`,
 training saves its state there after each epoch, and a job that is started again carries on from it.
 """
 
@@ -209,8 +209,8 @@ def synthetic_model_validation(
 ) -> DataFrame:
     """Train on a synthetic cohort alone, and see how far its findings hold on recorded checkups.
 
-    The cohort is as large as the checkups unless `rows_per_class` is given. Returns the quality, and
-    each vital's importance, on the `synthetic` test rows and on the usable `recorded` checkups.
+    The cohort is as large as the checkups unless `rows_per_class` is given. Returns the quality
+    and each vital's importance on the `synthetic` test rows and on the usable `recorded` checkups.
     Writes `model`, `validation`, and every diagnostic in a folder for each of the two populations.
     """
     recorded = usable_checkups(spark, input_dir)

@@ -134,7 +134,8 @@ def prepare_training_data(
             "weight",
         )
         parts = [part for of_class in sizes.values() for part in zip(splitting.SPLITS, of_class)]
-        totals = splitting.split_counts(small_frame(spark, parts, "split string, n bigint"), (), "n")
+        counted = small_frame(spark, parts, "split string, n bigint")
+        totals = splitting.split_counts(counted, weight="n")
         beside = partial(write_tables, folder, {"class_weights": weights, "split_sizes": totals})
         write = partial(write_table, prepared, folder / "prepared", partition_by="split")
         return concurrently(spark, [write, beside])[0]

@@ -42,7 +42,7 @@ def train_compare_rollout(
     settings: Settings = Settings(),
     progress_dir: str | None = None,
 ) -> DataFrame:
-    """Train a `candidate`, compare it with the stored models on its test rows, and release the best.
+    """Train a `candidate`, test all models on its test rows, and release the best.
 
     Returns each model's test quality and rank, and what it would change for the requests. Writes
     `risk_models.parquet` with the candidate added, `test_scores` of every model, the candidate's

@@ -161,7 +161,7 @@ def _similar_newest(changes: Sequence[Part]) -> Sequence[Part]:
 
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
-    """Spark knows of buckets only through its catalog. Dropping an external table keeps its files."""
+    """Spark knows buckets only through its catalog. Dropping an external table keeps its files."""
     name = f"keyed_{uuid.uuid4().hex}"
     try:
         yield name

@@ -16,7 +16,7 @@ from vitalrisk.operators.scaling import DOCUMENT_SCHEMA, Scaler
 from vitalrisk.runtime import small_frame
 from vitalrisk.sources.files import Folder
 from vitalrisk.sources.outputs import current_version
-from vitalrisk.sources.tables import SCHEMAS, read_table, table_path
+from vitalrisk.sources.tables import SCHEMAS, table_path
 from vitalrisk.spec import CHECKUPS, N_RISKS, VITALS, TableSpec
 
 CURRENT, PREVIOUS, COMPACT = "current", "previous", "compact"
@@ -30,7 +30,7 @@ MAX_MODELS = 256
 
 def stored_models(spark: SparkSession, input_dir: str, *names: str) -> dict[str, RiskModel]:
     """The named rows of `risk_models`, a fixed table of a few releases, or all of them."""
-    table = read_table(spark, input_dir, "risk_models")
+    table = spark.read.schema(SCHEMAS["risk_models"]).parquet(table_path(input_dir, "risk_models"))
     if names:
         table = table.where(F.col("model_name").isin(*names))
     rows = {row.model_name: row for row in table.take(MAX_MODELS + 1)}
@@ -58,7 +58,7 @@ def chosen_model(
 def models_to_compare(
     spark: SparkSession, input_dir: str, model_dir: str | None = None
 ) -> dict[str, RiskModel]:
-    """All stored models and, as the `CANDIDATE`, any export in a job's output folder `model_dir`."""
+    """All stored models and, as the `CANDIDATE`, any export in the output folder `model_dir`."""
     trained = {CANDIDATE: chosen_model(spark, input_dir, CANDIDATE, model_dir)} if model_dir else {}
     return stored_models(spark, input_dir) | trained
 
