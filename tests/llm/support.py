@@ -41,7 +41,7 @@ ODD_ROWS = [
     (7, "kalo mine suta", "aa", "s"),
     (7, "kalo mine suta", "aa", "s"),
     (8, "kalo  mine\nsuta", "aa", "t"),
-    (9, "Schung  BERGRÜN \x00 🙂 é İ", "bb", "é"),
+    (9, "Schung\u00a0\u2003BERGRÜN \x00 🙂 e\u0301 İ", "bb", "é"),
     (None, "achver zuber eitsch", "bb", "s"),
     (-(2**63), "ripo", "aa", "s"),
 ]

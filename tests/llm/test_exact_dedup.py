@@ -29,8 +29,8 @@ def test_the_query_matches_sql(spark, medium_dir):
 
 @pytest.mark.parametrize("hash_bytes", [16, 1, 0])
 def test_colliding_hashes_never_merge_different_texts(spark, hash_bytes):
-    random = Random(1)
-    texts = ["".join(random.choices("aA \t\n\x0b ", k=random.randrange(6))) for _ in range(900)]
+    random, characters = Random(1), "aA \t\n\x0b\u00a0"
+    texts = ["".join(random.choices(characters, k=random.randrange(6))) for _ in range(900)]
     rows = list(enumerate([*texts, None, *["a third of the rows"] * 450]))
     assert_same_rows(exact_duplicates(documents(spark, rows), hash_bytes), brute_force(rows))
 

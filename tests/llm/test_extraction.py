@@ -81,7 +81,7 @@ def test_labelled_pages_teach_that_an_article_goes_on_in_another_section(spark):
         ("<p> a\n\t<b>b</b>c<br>d <a href='x>y'>e</a>.</p><p> </p><p>f", "a bc d e.\n\nf"),
         ("<p>a<script>'</p>'</script><!-- <p>x --><style>p{}</style>b<svg><g>x</g></svg>", "ab"),
         ("<p>a <span class=ad>x<span>y</span>z</span>b</p><p hidden>x</p><p>c</div>", "a b\n\nc"),
-        ("﻿plain text", "plain text"),
+        ("\ufeffplain text", "plain text"),
         ("<title>x</title><nav>y</nav><footer>z", ""),
         ("<p>cut off <a href='", "cut off"),
     ],
@@ -95,7 +95,7 @@ def test_any_soup_is_read(parts):
     assert "\n\n\n" not in Weights().main_text("".join(parts))
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<a ", "<a b='", "<!--", "<script ", "</p>", "&#1", "<"])
+@pytest.mark.parametrize("unit", ["<div>x", "<a ", "<a b='", "<!--", "<style ", "</p>", "&#1", "<"])
 def test_hostile_pages_take_linear_time(unit):
     started = time.process_time()
     Weights().main_text(unit * 50_000 + "1" * 5000)
@@ -105,7 +105,7 @@ def test_hostile_pages_take_linear_time(unit):
 def test_the_query_returns_each_marked_article(spark, medium_dir):
     expected = []
     for page in stored_rows(medium_dir, "pages"):
-        parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
+        parts = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
         text = "\n\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert sorted(queries.page_texts(spark, medium_dir).collect()) == sorted(expected)

@@ -23,7 +23,7 @@ def plain_targets(sizes):
     while True:
         left = sum(sizes.values()) - sum(capped.values())
         free = {name: weight for name, weight in weights.items() if name not in capped}
-        shares = {name: Fraction(left * weight, sum(free.values())) for name, weight in free.items()}
+        shares = {name: Fraction(left * free[name], sum(free.values())) for name in free}
         over = {name: 3 * sizes[name] for name in free if shares[name] > 3 * sizes[name]}
         if not over:
             return capped | shares
@@ -38,7 +38,8 @@ def assert_meets_targets(shares):
         cut[row.source] += row.taken % max(row.size, 1) > 0
     targets = plain_targets(sizes)
     for row in shares:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
     assert max(cut.values()) <= 1
@@ -53,7 +54,7 @@ def test_the_query_meets_every_target_to_the_word(spark, medium_dir):
 
 def test_a_skewed_mix_is_the_prefix_of_its_random_order(spark, separate_tasks):
     random = Random(5)
-    counts = {"hot": 900, "Z": 150, "a": 2, "é": 90, "￿": 40, "🙂": 200, "null": 9, None: 70}
+    counts = {"hot": 900, "Z": 150, "a": 2, "é": 90, "\uffff": 40, "🙂": 200, "null": 9, None: 70}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(i, prose(random, random.randrange(30)), None, s) for i, s in enumerate(sources)]
     rows.append((-1, "", None, "no words"))

@@ -61,7 +61,8 @@ def test_clustered_vectors_need_few_visits_across_shards_and_blocks(spark):
     rows = table(spark, vectors.items())
     index = build_index(rows, SearchSettings(shard_rows=64, block_queries=4))
     assert index.entries.count() == index.sizes.sum() == 4000 and index.entries_to_visit < 800
-    assert recall_of(index.search(rows.where("vec_id % 20 = 0")), vectors, range(0, 4000, 20)) >= 0.9
+    found = index.search(rows.where("vec_id % 20 = 0"))
+    assert recall_of(found, vectors, range(0, 4000, 20)) >= 0.9
 
 
 def test_a_flood_of_copies_ties_to_the_smallest_ids(spark):

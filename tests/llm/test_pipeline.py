@@ -31,7 +31,7 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, medium_dir, t
     raw, identified, unique, distinct, mixed, encoded = run_stages(spark, medium_dir, tmp_path)
     assert set(identified) <= set(raw) and len(identified) >= 0.99 * len(raw)
 
-    kept = {doc_id for doc_id, _, _, stays, _ in brute_force(row[:2] for row in identified) if stays}
+    kept = {keep_id for _, keep_id, *_ in brute_force(row[:2] for row in identified)}
     assert sorted(unique) == sorted(row for row in identified if row.doc_id in kept)
 
     roots = plain_components({row.doc_id: plain_fingerprint(row.text) for row in unique})

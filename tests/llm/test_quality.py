@@ -33,9 +33,9 @@ def test_gradients_match_finite_differences():
 def test_attention_finds_the_one_bad_passage_from_document_labels_alone():
     random = Random(8)
 
-    def text(passages, bad_at):
+    def text(count, bad_at):
         # The junk passage is made up for the test.
-        return " ".join("BUY!!! " * 64 if i == bad_at else prose(random, 64) for i in range(passages))
+        return " ".join("BUY!!! " * 64 if i == bad_at else prose(random, 64) for i in range(count))
 
     labels = [0, 1] * 60
     texts = [text(8, None if label else random.randrange(8)) for label in labels]
@@ -48,7 +48,8 @@ def test_attention_finds_the_one_bad_passage_from_document_labels_alone():
 
 def test_passages_are_even_and_cover_every_word():
     offsets, bags = quality._passage_offsets(np.array([0, 0, 1, 65, 130, 130]), 64)
-    assert np.diff(offsets).tolist() == [0, 1, 64, 32, 33, 0] and bags.tolist() == [0, 1, 2, 3, 5, 6]
+    assert np.diff(offsets).tolist() == [0, 1, 64, 32, 33, 0]
+    assert bags.tolist() == [0, 1, 2, 3, 5, 6]
 
 
 def test_held_out_documents_are_told_apart(spark, medium_dir):

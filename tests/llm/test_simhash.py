@@ -65,7 +65,8 @@ def test_chains_crowds_and_near_misses(spark, bucket_rows):
     centre, values = random.getrandbits(64), [flipped(random.getrandbits(64), [])]
     for _ in range(40):
         values.append(flipped(values[-1], random.sample(range(64), 4)))
-    values += [flipped(centre, random.sample(range(0, 64, 3), random.randrange(9))) for _ in range(900)]
+    for _ in range(900):
+        values.append(flipped(centre, random.sample(range(0, 64, 3), random.randrange(9))))
     for _ in range(100):
         values += [lone := flipped(random.getrandbits(64), []), flipped(lone, range(59, 64))]
     prints = dict(zip(random.sample(range(10**6), len(values)), values))
@@ -86,14 +87,15 @@ def test_a_crowded_bucket_is_split(spark):
 def test_contracting_a_batch_keeps_its_components(links):
     nodes, roots = contract(*np.array(links, np.int64).reshape(-1, 2).T)
     expected = components({node for link in links for node in link}, links)
-    assert dict(zip(nodes, roots)) == {node: root for node, root in expected.items() if node != root}
+    assert dict(zip(nodes, roots)) == {a: root for a, root in expected.items() if a != root}
 
 
 def test_components_of_a_chain_and_of_a_hub(spark):
     chain = Random(3).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(100, 300)), (5, 5), (7, 8)]
     found = connected_components(small_frame(spark, links, "node bigint, other bigint")).collect()
-    assert dict(found) == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 300), 999], 100)
+    around_hub = dict.fromkeys([*range(101, 300), 999], 100)
+    assert dict(found) == dict.fromkeys(range(1, 60), 0) | around_hub
 
 
 def test_odd_rows(spark):

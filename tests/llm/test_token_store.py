@@ -1,3 +1,4 @@
+import os
 import zlib
 from itertools import accumulate
 from random import Random
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
@@ -15,7 +17,7 @@ from vitalrisk.llm import queries, token_store
 from vitalrisk.llm.addressable_codes import CHUNK_WIDTHS, AddressableCodes
 
 WORD_FILE = queries.tokenizer_path(queries.WORD_TOKENIZER)
-FRAGMENTS = [*"aZs' \n\t.=1é語Σİ̸́  \x1c\x00", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"aZs' \n\t.=1é語Σİ\u0301\u0338\u00a0\u2003\x1c\x00", "'ll", "<|endoftext|>"]
 
 
 def plain_ids(texts, file=WORD_FILE):
@@ -81,6 +83,25 @@ def test_any_position_is_found_across_tasks_and_segments(spark, tmp_path, separa
         token_store.write_token_store(docs, store, WORD_FILE, 2)
 
 
+def test_a_worker_lost_in_mid_write_changes_nothing(spark, tmp_path, monkeypatch):
+    class DyingCodes(AddressableCodes):
+        written = 0
+
+        @classmethod
+        def encode(cls, ids, chunk_bits):
+            cls.written += 1
+            if cls.written == 3 and TaskContext.get().attemptNumber() == 0:
+                (tmp_path / "died").touch()
+                os._exit(1)
+            return AddressableCodes.encode(ids, chunk_bits)
+
+    texts, store = [prose(Random(i), 50) for i in range(100)], str(tmp_path / "store")
+    monkeypatch.setattr(token_store, "AddressableCodes", DyingCodes)
+    token_store.write_token_store(documents(spark, enumerate(texts)), store, WORD_FILE, 2, 4, 2000)
+    found = token_store.read_documents(spark, store).sort("start").collect()
+    assert (tmp_path / "died").exists() and [row.ids[:-1] for row in found] == plain_ids(texts)
+
+
 def test_odd_rows(spark, tmp_path):
     token_store.write_token_store(odd_documents(spark), str(tmp_path), WORD_FILE, 2)
     found = token_store.read_documents(spark, str(tmp_path)).sort("start").collect()

@@ -36,7 +36,7 @@ def initial_weights(features: int, hidden: int, random: np.random.Generator) ->
         "attention": (hidden // 2,),
         "output": (hidden,),
     }
-    kernels = {name: random.normal(0, 0.5 / np.sqrt(size[0]), size) for name, size in shapes.items()}
+    kernels = {name: random.normal(0, 0.5 / np.sqrt(n[0]), n) for name, n in shapes.items()}
     return kernels | {"encoder_bias": np.zeros(hidden), "output_bias": np.zeros(1)}
 
 

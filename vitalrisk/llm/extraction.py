@@ -39,7 +39,7 @@ _PRIORS = {
     FRINGE: (0.1, 0.01, 0.5, 0.03),
 }
 _PRIOR_ITEMS = 20
-# Pages without marks are built differently from those with, so counts move their priors only so far.
+# Pages without marks are built differently, so counts move their priors only so far.
 _TRUST = {MARKED: 1.0, UNMARKED: 1.0, CORE: 0.5, FRINGE: 0.5}
 _NAMED = TEXT_LEVEL | {"div", "section", "table", "tbody", "td", "th", "tr"}
 
@@ -180,8 +180,9 @@ def _count_kinds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 tally.update(zip(layout.kinds(marked, MARKED, UNMARKED), content))
                 tally.update(zip(layout.kinds(layout.core(), CORE, FRINGE), content))
     if tally:
-        rows = [kind._asdict() | {"content": n * yes, "seen": n} for (kind, yes), n in tally.items()]
-        yield pa.RecordBatch.from_pylist(rows)
+        yield pa.RecordBatch.from_pylist(
+            [kind._asdict() | {"content": n * yes, "seen": n} for (kind, yes), n in tally.items()]
+        )
 
 
 def learn_weights(pages: DataFrame) -> Weights:
@@ -195,10 +196,10 @@ def learn_weights(pages: DataFrame) -> Weights:
 def extract_text(
     pages: DataFrame, weights: Weights, keep: Sequence[str] = ("page_id", "url")
 ) -> DataFrame:
-    """The `keep` columns and the main `text` of each page's `html`: empty if it is null or has none.
+    """The `keep` columns and the main `text` of each page's `html`, empty if there is none.
 
-    Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by an empty line. Of equally good regions the first is taken.
+    A null page is empty. Character references are decoded, white space inside a block becomes one
+    space, and blocks are joined by an empty line. Of equally good regions the first is taken.
     """
 
     def compute(sources: pa.Array) -> list[list[str]]:

@@ -96,7 +96,7 @@ class LanguageModel:
         return sum(self.table.take(of_one_length, axis=0) for of_one_length in buckets)
 
     def _averages(self, words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per text: the logits, the share of familiar subwords, and their count if it has letters."""
+        """Per text: the logits, the share of familiar subwords, and their number."""
         coded = words.dictionary_encode()
         buckets, letters, word_offsets = self._subwords(coded.dictionary)
         per_word = sums(self._rows(buckets), word_offsets)

@@ -9,8 +9,8 @@ from html import unescape
 
 # Element names, by their role in the HTML standard.
 _INLINE = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr picture q "
-    "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr picture "
+    "q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _CONTROLS = frozenset("audio button canvas embed input object select svg video".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,14 +41,15 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Words by which classes, ids and roles commonly name the parts around an article.
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header "
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr header "
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "widget".split()
+    "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar".split()
 )
 # Classes such as "has-sidebar" and "tag-social" describe an article rather than name a part.
 _DESCRIPTIVE_CLASS = re.compile(r"(?:^|(?<=[\s_-]))(?:category|has|no|tag|with)[_-]\S*")
+# Stands for a line break among the parts of a block. Python counts it as white space.
+_BREAK = "\x1e"
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -110,7 +111,7 @@ class Page:
         # The name and nesting depth of an inline element whose text is left out.
         self._muted, self._muted_depth = "", 0
 
-        pieces = _MARKUP.split(html.removeprefix("﻿"))
+        pieces = _MARKUP.split(html.removeprefix("\ufeff"))
         self._text(pieces[0])
         for start in range(1, len(pieces), 5):
             _, slash, name, attributes, text = pieces[start : start + 5]
@@ -166,12 +167,12 @@ class Page:
 
     def _line_break(self) -> None:
         """One break is white space, and two in a row end the block."""
-        if self._parts and not self._parts[-1].strip() and self._parts[-1] != "\x1e":
+        if self._parts and not self._parts[-1].strip() and self._parts[-1] != _BREAK:
             self._parts.pop()
-        if self._parts[-1:] == ["\x1e"]:
+        if self._parts[-1:] == [_BREAK]:
             self._end_block()
         else:
-            self._parts.append("\x1e")
+            self._parts.append(_BREAK)
 
     def _close(self) -> str:
         element = self._open.pop()
@@ -191,4 +192,4 @@ class Page:
 
 def _decoded(text: str) -> str:
     """Resolve character references. One with absurdly many digits stands for no character."""
-    return unescape(re.sub(r"&#\d{100,};?", "�", text)) if "&" in text else text
+    return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text)) if "&" in text else text

@@ -4,8 +4,8 @@ Each source's documents are put in a hash-random order. The mix takes as many wh
 source as fit into its budget, and then that order up to the word at which the budget is spent.
 
 The running word count comes in two levels: over the totals of the order's ranges, then inside the
-one range in which a budget ends. Each level sorts about the square root of a source's documents, and
-what remains is one cut per source, so texts are never shuffled.
+one range in which a budget ends. Each level sorts about the square root of a source's documents,
+and what remains is one cut per source, so texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def cyclic_weights(cycle: Sequence[float]) -> Weighing:
 
 
 def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Share the budget by weight, and reshare what capped sources cannot take until none is over."""
+    """Share the budget by weight, resharing what capped sources cannot take until none is over."""
     cap = F.col("source_size") * max_epochs
     uncapped, open_sources = F.lit(0.0), None
     while True:

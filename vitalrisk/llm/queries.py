@@ -95,7 +95,7 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every document's chance of being good, and the weight of each passage. A fifth is held out."""
+    """Every document's chance of being good, and each passage's weight. A fifth is held out."""
     docs, held_out = _read(spark, input_dir, "documents"), in_fold(*QUALITY_FOLD)
     model = quality.train_quality_model(docs, _read(spark, input_dir, "labels").where(~held_out))
     return _verdicts(quality.score_quality(docs, model), held_out, GOOD_FROM, "attention")

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 
 def best_segment(scores: Iterable[float]) -> tuple[int, int]:
-    """The run `[start, end)` with the largest sum: the first such, and empty if none is positive."""
+    """The first run `[start, end)` with the largest sum; empty if no score is positive."""
     best, best_sum, start, running = (0, 0), 0.0, 0, 0.0
     for end, score in enumerate(scores, 1):
         running += score

@@ -184,7 +184,7 @@ def _one_per_family(labelled: DataFrame) -> DataFrame:
 
 
 def _term_counts(labelled: DataFrame, stem_letters: int) -> DataFrame:
-    """`(term, toxic, clean, documents)`. A token counts once per document, for itself and its stem."""
+    """`(term, toxic, clean, documents)`. A document counts each token once, also for its stem."""
     classes = per_worker(labelled.sparkSession, character_classes())
     names = ["toxic", "clean", "documents"]
 
@@ -206,7 +206,8 @@ def _term_counts(labelled: DataFrame, stem_letters: int) -> DataFrame:
                 columns = [pa.array(column, pa.float64()) for column in counts]
                 yield pa.record_batch([terms.dictionary, *columns], ["term", *names])
 
-    partial = labelled.mapInArrow(count, "term string, toxic double, clean double, documents double")
+    schema = "term string, toxic double, clean double, documents double"
+    partial = labelled.mapInArrow(count, schema)
     return partial.groupBy("term").agg(*[F.rint(F.sum(name)).alias(name) for name in names])
 
 
