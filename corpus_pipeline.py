@@ -7,11 +7,14 @@ lost executor never costs more than part of one stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalrisk.llm import exact_dedup, language, mixing, pieces, simhash
 from vitalrisk.llm.queries import LANGUAGE_FOLD, PIECE_MODEL, SOURCE_WEIGHTS, tokenizer_path
 from vitalrisk.llm.sampling import in_fold
+from vitalrisk.runtime import build_session
 from vitalrisk.sources.outputs import output_folder, write_table
 from vitalrisk.sources.tables import table_path
 
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), folder / name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the stages' tables")
+    options = parser.parse_args()
+    with build_session() as spark:
+        run(spark, options.input_dir, options.output_dir).show(truncate=60)
+
+
+if __name__ == "__main__":
+    main()
