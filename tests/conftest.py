@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hypothesis
 import pytest
 
 from tests import awkward
@@ -7,6 +8,10 @@ from tests.support import sample_dir, stored_rows, write_rows
 from vitalrisk.runtime import build_session
 from vitalrisk.sources.tables import SCHEMAS
 
+# Properties are about results, so a busy machine must not fail them.
+hypothesis.settings.register_profile("patient", deadline=None, suppress_health_check=["too_slow"])
+hypothesis.settings.load_profile("patient")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

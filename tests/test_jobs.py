@@ -103,6 +103,11 @@ def test_missing_and_non_numeric_columns_fail_clearly(spark, small_dir, model_ro
         job(spark, str(tmp_path))
 
 
+def test_a_folder_without_files_is_an_empty_table(spark, tmp_path):
+    (tmp_path / "checkups.parquet").mkdir()
+    assert read_table(spark, str(tmp_path), "checkups").isEmpty()
+
+
 def test_any_numeric_type_will_do(spark, small_dir, tmp_path):
     checkups = read_table(spark, small_dir, "checkups").drop("clinic_id")
     types = {"age": "decimal(9, 1)", "heart_rate": "bigint", "risk_level": "double"}

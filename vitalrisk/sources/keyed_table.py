@@ -37,9 +37,9 @@ class KeyedTable:
     earlier state readable. Of a key's rows, the one that is greatest in the `precedence` columns
     counts, then the one written last. Repeating an upsert therefore changes nothing.
 
-    When there are `max_changes` sets of changes, the newest ones of similar size are merged with
-    each other. The snapshot is rewritten only if the changes then amount to `rewrite_share` of its
-    bytes, so the cost of that stays in proportion to what was changed.
+    When there are `max_changes` sets of changes, or they outgrow the snapshot, the newest ones of
+    similar size are merged with each other. The snapshot is rewritten only if the changes then
+    amount to `rewrite_share` of its bytes, so that cost stays in proportion to what was changed.
     """
 
     root: Folder
@@ -65,12 +65,13 @@ class KeyedTable:
         """Add or update `rows`, one per key."""
         parts = self._write_changes(rows, self.parts())
         changes = [part for part in parts if not part.buckets]
-        if len(changes) < self.max_changes:
+        snapshot_size = sum(part.size for part in parts if part.buckets)
+        outgrown = 0 < snapshot_size < sum(part.size for part in changes[1:])
+        if len(changes) < self.max_changes and not outgrown:
             return
         if len(newest := _similar_newest(changes)) > 1:
             merged = self._winners([self._rows(part) for part in newest])
             parts = self._write_changes(merged, parts[: -len(newest)])
-        snapshot_size = sum(part.size for part in parts if part.buckets)
         if sum(part.size for part in parts) >= (1 + self.rewrite_share) * snapshot_size:
             self._write_snapshot(self.read(), self._rows(*parts).count())
 
@@ -147,16 +148,14 @@ class KeyedTable:
 
 
 def _similar_newest(changes: Sequence[Part]) -> Sequence[Part]:
-    """The two newest parts, and each older one that is no larger than those together.
+    """The parts from the oldest that is no larger than all after it, or else the last two.
 
-    A part thus at least doubles when it is merged, so a row is rewritten only a few times.
+    That part at least doubles by being merged, so a row is rewritten only a few times.
     """
-    count = 2
-    while count < len(changes):
-        if changes[-count - 1].size > sum(part.size for part in changes[-count:]):
-            break
-        count += 1
-    return changes[-count:]
+    for start, part in enumerate(changes):
+        if part.size <= sum(later.size for later in changes[start + 1 :]):
+            return changes[start:]
+    return changes[-2:]
 
 
 @contextmanager

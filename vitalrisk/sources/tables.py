@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StructType
 
@@ -77,7 +78,13 @@ def checked_schema(spark: SparkSession, input_dir: str, name: str, *needed: str)
     numeric column may be stored in any numeric type, and an optional one missing unless `needed`.
     """
     path = table_path(input_dir, name)
-    stored = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+    try:
+        stored = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # The folder has no files yet.
+        return StructType.fromDDL(SCHEMAS[name])
     schema, problems = StructType(), []
     for field in StructType.fromDDL(SCHEMAS[name]):
         wanted, found = field.dataType, stored.get(field.name)

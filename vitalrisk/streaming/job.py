@@ -15,7 +15,7 @@ from vitalrisk.runtime import on_one_machine
 from vitalrisk.sources.files import Folder
 from vitalrisk.sources.keyed_table import KeyedTable
 from vitalrisk.sources.outputs import new_version, sealed_versions
-from vitalrisk.sources.tables import SCHEMAS, checked_schema, read_table, table_path
+from vitalrisk.sources.tables import checked_schema, read_table, table_path
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 20_000
@@ -50,16 +50,13 @@ class StreamJob:
         pieces, cannot be polled, and is refused if it has changed since an earlier run.
         """
         spark = self.root.spark
+        schema = checked_schema(spark, self.input_dir, name, *needed)
         source = Folder(spark, table_path(self.input_dir, name))
-        schema = SCHEMAS[name]
-        if backlog := source.extent().files:
-            schema = checked_schema(spark, self.input_dir, name, *needed)
         if source.is_file():
             source = self._in_pieces(name, source)
-            backlog = source.extent().files
         files = MAX_FILES_PER_BATCH
         if not self.poll_seconds:
-            files = min(files, max(backlog // MIN_BATCHES, 1))
+            files = min(files, max(source.extent().files // MIN_BATCHES, 1))
         reader = spark.readStream.options(maxFilesPerTrigger=files, maxFileAge=MAX_FILE_AGE)
         return reader.schema(schema).parquet(source.path)
 
