@@ -41,7 +41,7 @@ def test_binary_search_finds_every_occurrence_of_every_piece(model):
     assert sorted(zip(*found)) == sorted((a, pieces[part]) for a, part in spans if part in pieces)
 
 
-@settings(deadline=None, max_examples=60)
+@settings(max_examples=60)
 @given(st.lists(st.lists(RUNS).map("".join) | st.text(), min_size=1, max_size=40))
 def test_texts_get_the_ids_of_the_library(model, texts):
     assert model.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
@@ -62,7 +62,6 @@ def test_a_text_without_spaces_is_encoded_in_bounded_memory(model):
     assert peak < 100 * len(text) and encoded.to_pylist() == LIBRARY.encode([text])
 
 
-@settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 31_999)), min_size=1))
 def test_any_ids_decode_as_in_the_library(model, lists):
     decoded = model.decode(pa.array(lists, pa.list_(pa.int32())))

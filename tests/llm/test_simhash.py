@@ -76,11 +76,14 @@ def test_chains_crowds_and_near_misses(spark, bucket_rows):
     assert {row.doc_id: row.component_id for row in found} == plain_components(prints)
 
 
-def test_a_crowded_bucket_is_split(spark):
+@pytest.mark.parametrize("broadcast", [simhash.MAX_BROADCAST_BUCKETS, 0])
+def test_a_crowded_bucket_is_split(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(simhash, "MAX_BROADCAST_BUCKETS", broadcast)
     mask = simhash.covering_masks(4)[0]
     prints = spark.range(3000).select(F.xxhash64("id").bitwiseAND(~mask).alias("fingerprint"))
     buckets = simhash._bucketed(prints, 4, 1024).groupBy("mask", F.expr("fingerprint & mask"))
-    assert buckets.count().agg(F.max("count")).first()[0] < 20
+    largest, entries = buckets.count().agg(F.max("count"), F.sum("count")).first()
+    assert largest < 20 and entries == 3000 * (30 + 31)
 
 
 @given(st.lists(st.tuples(st.integers(-9, 30), st.integers(-9, 30))))

@@ -30,7 +30,7 @@ def encoder(request):
     return token_store.TextEncoder(queries.tokenizer_path(request.param))
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_texts_get_the_ids_of_the_library(encoder, texts):
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

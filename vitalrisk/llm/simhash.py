@@ -26,6 +26,7 @@ from vitalrisk.runtime import materialize, parallelism, small_frame
 
 HASH_SEED = 42
 MAX_RADIUS = 7
+MAX_BROADCAST_BUCKETS = 500_000
 # Buckets up to this size are compared all at once; larger ones are flooded one by one.
 _SMALL_BUCKET = 24
 _PROBES_PER_FULL_BUCKET = 64
@@ -84,21 +85,21 @@ def _bucketed(prints: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
     probes = prints.where(F.xxhash64("fingerprint") % step == 0).withColumn("mask", every_table)
     sizes = probes.groupBy("mask", key).count()
     crowded = materialize(sizes.where(F.col("count") * step > bucket_rows).drop("count"))
-    if crowded.isEmpty():
+    if not (count := crowded.count()):
         return entries
 
+    keyed, crowded = entries.select("*", key), crowded.withColumn("crowded_mask", F.col("mask"))
+    if count <= MAX_BROADCAST_BUCKETS:
+        marked = keyed.join(F.broadcast(crowded), ["mask", "key"], "left")
+    else:
+        salts = parallelism(prints.sparkSession)
+        copies = crowded.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
+        salted = keyed.selectExpr("*", f"pmod(hash(fingerprint), {salts}) AS salt")
+        marked = salted.join(copies, ["mask", "key", "salt"], "left")
     finer = [(mask, covering_masks(radius, mask)) for mask in masks]
     finer = small_frame(prints.sparkSession, finer, "crowded_mask bigint, finer array<bigint>")
-    salts = parallelism(prints.sparkSession)
-    spread = crowded.selectExpr(
-        "*", "mask AS crowded_mask", f"explode(sequence(0, {salts - 1})) AS salt"
-    )
-    return (
-        entries.select("*", key, F.pmod(F.hash("fingerprint"), F.lit(salts)).alias("salt"))
-        .join(spread, ["mask", "key", "salt"], "left")
-        .join(F.broadcast(finer), "crowded_mask", "left")
-        .selectExpr("fingerprint", "explode(coalesce(finer, array(mask))) AS mask")
-    )
+    refined = marked.join(F.broadcast(finer), "crowded_mask", "left")
+    return refined.selectExpr("fingerprint", "explode(coalesce(finer, array(mask))) AS mask")
 
 
 def _flood(prints: np.ndarray, radius: int) -> np.ndarray:
