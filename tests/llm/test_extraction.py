@@ -35,6 +35,7 @@ LAYOUTS = {
     f"<section>{comments('<article>', '</article>', 9)}</section></main><footer>{CHATTER}</footer>",
     "interrupted": f"<article>{body(between=f'<aside>{LINKS}</aside><p class=ad>{CHATTER}</p>')}"
     f"<form><p>{CHATTER}</p><button>Send</button></form><div id=comments>{comments()}</div>",
+    "links inside": f"<article>{body(between=LINKS)}<div><a href=s>Share</a></div></article>",
     "article header": f"<article><header><h1>{TITLE}</h1><p>By someone</p></header>"
     f"{body().partition('</h1>')[2]}<footer>Share</footer></article>",
     "named parts": f'<div class="cookie-notice">{CHATTER}</div><div class="page has-sidebar">'

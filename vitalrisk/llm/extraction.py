@@ -10,7 +10,8 @@ The chances are counted, by Spark, on labelled pages: those that mark their own
 the weights for the pages that really have none. There are a few hundred kinds of item at most.
 
 Elements that call themselves menus, adverts, comments and so on are taken out before the scan, so
-one in the middle of an article neither appears in it nor cuts it in two.
+one in the middle of an article neither appears in it nor cuts it in two. Bare rows and lists of
+links take part in the scan, but are left out of the text.
 """
 
 from __future__ import annotations
@@ -168,7 +169,8 @@ class Weights:
             weight[kind] * (item.words if isinstance(item, Block) else 1)
             for kind, item in zip(kinds, layout.items)
         )
-        return "\n\n".join(item.text for item in layout.items[start:end] if isinstance(item, Block))
+        blocks = (item for item in layout.items[start:end] if isinstance(item, Block))
+        return "\n\n".join(block.text for block in blocks if not block.is_menu)
 
 
 def _count_kinds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,12 +65,21 @@ class Element:
 
 @dataclass
 class Block:
-    """Text between two block-level tags. Its inline tags only decide what is `linked`."""
+    """Text between two block-level tags. Its inline tags only decide its `link_share`."""
 
     element: Element
     text: str
     words: int
-    linked: bool
+    link_share: float
+
+    @property
+    def linked(self) -> bool:
+        return self.link_share > 0.5
+
+    @property
+    def is_menu(self) -> bool:
+        """Hardly anything but links, and not set as a paragraph or a heading."""
+        return self.link_share > 0.75 and self.element.name not in ("p", *_HEADINGS)
 
 
 @dataclass
@@ -185,8 +194,7 @@ class Page:
             text = " ".join(words)
             # Scripts that are written without spaces still count by their length.
             count = max(len(words), len(text) // 12)
-            linked = 2 * self._linked_length > len(text)
-            self.items.append(Block(self._open[-1], text, count, linked))
+            self.items.append(Block(self._open[-1], text, count, self._linked_length / len(text)))
         self._parts, self._linked_length, self._muted_depth = [], 0, 0
 
 
