@@ -19,7 +19,7 @@ SYLLABLES = {
 # Names that the operators use for their own columns.
 CLASHING = (
     "_text _salt _word _bits row key lot size score kept hash content label weight least "
-    "group_size fingerprint mask rejected ids n_tokens segments copy pos n whole cell rank"
+    "group_size fingerprint mask rejected ids n_tokens segments copy pos n whole cell rank id a.b"
 ).split()
 
 

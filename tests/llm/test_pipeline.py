@@ -4,7 +4,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from tests.llm.support import documents, odd_documents
+from tests.llm.support import ODD_ROWS, documents, odd_documents
 from tests.llm.test_exact_dedup import brute_force
 from tests.llm.test_mixing import plain_targets, words_in
 from tests.llm.test_simhash import plain_components, plain_fingerprint
@@ -48,6 +48,22 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, medium_dir, t
     assert all(row.round_trip for row in encoded)
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped", "copies"),
+    [
+        ("language_id", {1, 2, 3, 4}, 2),
+        ("exact_dedup", {2, 8}, 1),
+        ("simhash_near_dedup", {2, 3, 8}, 1),
+        ("mix_sources", {1, 2, 3}, 6),
+        ("sentencepiece", set(), 2),
+    ],
+)
+def test_each_stage_takes_odd_rows_directly(spark, name, dropped, copies):
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd_documents(spark), "")
+    found = Counter(row.doc_id for row in result.collect())
+    assert {row[0] for row in ODD_ROWS} - found.keys() == dropped and found[7] == copies
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_odd_rows_and_no_rows(spark, tmp_path, empty):
     docs = documents(spark, []) if empty else odd_documents(spark)

@@ -299,13 +299,13 @@ def score_toxicity(
 
     A passage gives its first and last word, counted from 0, its log-odds and its p-value. A text
     without segments, such as a null or empty one, scores the rate at which such texts were toxic in
-    training. That is 0.5 if there were no labels.
+    training, and no text scores less. That is 0.5 if there were no labels.
     """
     shared = per_worker(docs.sparkSession, model.lexicon)
     scanned = map_texts(docs, lambda texts: shared().scan(texts), _SCANNED, keep)
     significance = model.lexicon.settings.significance
     logit = model.slope * F.log1p(model.chance.evidence(significance)) + model.intercept
-    score = F.coalesce(1 / (1 + F.exp(-logit)), F.lit(model.score_without_segments))
+    score = F.greatest(1 / (1 + F.exp(-logit)), F.lit(model.score_without_segments))
     rated = F.transform("segments", lambda s: s.withField("p_value", model.chance.p_value(s)))
     passages = F.filter(rated, lambda segment: segment.p_value <= significance)
     return scanned.withColumns({"score": score, "passages": passages}).drop("n_tokens", "segments")
