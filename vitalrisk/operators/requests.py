@@ -25,8 +25,9 @@ def distinct_requests(requests: DataFrame, *keep: Column | str) -> DataFrame:
     """`request_id`, the `keep` columns and a column per vital, without the copies of retries."""
     bound = bind_positions(requests, "vitals", VITALS).select("request_id", *keep, *VITALS)
     if bound.isStreaming:
-        bound = without_nearby_copies(bound, ["request_id"])
-    return bound.dropDuplicates(["request_id"])
+        return without_nearby_copies(bound, ["request_id"]).dropDuplicates(["request_id"])
+    # Copies are equal throughout. Grouping by id alone would sort, with the long notes in tow.
+    return bound.distinct()
 
 
 def scorable_requests(requests: DataFrame, *keep: Column | str) -> DataFrame:
@@ -38,7 +39,7 @@ def unscorable_requests(requests: DataFrame) -> DataFrame:
     """Each other request once, as it came, with the `reason`."""
     reason = F.when(F.isnull("vitals"), "missing_vitals")
     reason = reason.when(F.size("vitals") != len(VITALS), "wrong_length")
-    unscorable = requests.where(~_is_scorable().eqNullSafe(True)).dropDuplicates(["request_id"])
+    unscorable = requests.where(~_is_scorable().eqNullSafe(True)).distinct()
     return unscorable.withColumn("reason", reason.otherwise("unusable_vital"))
 
 

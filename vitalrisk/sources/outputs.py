@@ -16,6 +16,7 @@ from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalrisk.functions.values import quoted
 from vitalrisk.runtime import concurrently, fresh_folder
 from vitalrisk.sources.files import Folder
 
@@ -76,7 +77,8 @@ def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, target: Folder, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back, so later steps do not recompute it."""
     df.write.parquet(target.path, partitionBy=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(target.path).select(*df.columns)
+    written = df.sparkSession.read.schema(df.schema).parquet(target.path)
+    return written.select(*map(quoted, df.columns))
 
 
 def write_tables(
