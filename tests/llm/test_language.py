@@ -38,6 +38,16 @@ def test_a_language_never_learned_is_rejected(model):
     assert rejected.all() and set(predicted) <= set(SYLLABLES)
 
 
+def test_a_language_with_many_characters_is_not_taken_for_an_unknown_one():
+    def ideographs():
+        return "".join(chr(0x4E00 + RANDOM.randrange(500)) for _ in range(200))
+
+    texts = [*(row[1] for row in ROWS), *(ideographs() for _ in range(20))]
+    mixed = fitted(texts, [row[2] for row in ROWS] + ["zz"] * 20)
+    predicted, _, rejected = mixed.predict(pa.array([ideographs() for _ in range(20)]))
+    assert set(predicted) == {"zz"} and not rejected.any()
+
+
 def test_the_end_of_a_long_text_counts(model):
     text = prose(RANDOM, 3000, "aa") + " " + prose(RANDOM, 30_000, "bb")
     assert model.predict(pa.array([text]))[0].tolist() == ["bb"]

@@ -54,7 +54,8 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, medium_dir, t
         ("language_id", {1, 2, 3, 4}, 2),
         ("exact_dedup", {2, 8}, 1),
         ("simhash_near_dedup", {2, 3, 8}, 1),
-        ("mix_sources", {1, 2, 3}, 6),
+        # The largest source is thinned, and document 6 lies past its cut.
+        ("mix_sources", {1, 2, 3, 6}, 6),
         ("sentencepiece", set(), 2),
     ],
 )

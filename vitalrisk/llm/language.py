@@ -4,7 +4,7 @@ The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classifica
 fitted on a bounded sample and then scores every whole text in one pass, without a shuffle.
 
 Rejection is calibrated on texts kept out of training. They set a temperature, which depends on a
-text's length, so that a score is the chance of being right. They also show what share of a known
+text's length, so that a score is the chance of being right. They also show what share of each known
 language's subwords the model has met, so that text in a language never learned can be told apart.
 """
 
@@ -69,7 +69,8 @@ class LanguageModel:
         self.table[1:, -1] = 1
         start = np.random.default_rng(settings.seed).normal(size=(len(languages), width))
         self.output = 3 * np.linalg.qr(start).Q.T
-        self.sharpness, self.growth, self.ample_subwords, self.min_familiar = 1.0, 0.0, 1.0, 0.0
+        self.sharpness, self.growth, self.ample_subwords = 1.0, 0.0, 1.0
+        self.min_familiar = np.zeros(len(languages))
 
     def _subwords(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bucket of each subword, by length and start; which characters are letters; offsets.
@@ -123,7 +124,7 @@ class LanguageModel:
         self.table[used, -2] = 1
 
     def calibrate(self, words: pa.Array, offsets: np.ndarray, labels: np.ndarray) -> None:
-        """Fit the temperature and the least familiar share to snippets not learned from."""
+        """Fit the temperature, and each language's least familiar share, to new snippets."""
         logits, familiar, counts = self._averages(words, offsets)
         usable = np.flatnonzero(counts)
         if not usable.size:
@@ -136,7 +137,8 @@ class LanguageModel:
         choices = product(np.geomspace(0.05, 4, 20), np.linspace(0, 1, 6))
         self.sharpness, self.growth = min(choices, key=loss)
         self.ample_subwords = np.quantile(counts[usable], 0.95)
-        self.min_familiar = np.median(familiar[usable]) / 2
+        for label in np.unique(labels[usable]):
+            self.min_familiar[label] = np.median(familiar[usable][labels[usable] == label]) / 2
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's language, its calibrated probability, and whether it is rejected."""
@@ -145,9 +147,10 @@ class LanguageModel:
             return [np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), counts == 0]
         scale = self.sharpness * np.minimum(counts, self.ample_subwords) ** self.growth
         chances = _softmax(logits * scale[:, None])
-        likeliest = np.array(self.languages, object)[chances.argmax(axis=1)]
+        best = chances.argmax(axis=1)
+        likeliest = np.array(self.languages, object)[best]
         score = np.where(counts > 0, chances.max(axis=1), 0.0)
-        doubtful = (score < self.settings.min_confidence) | (familiar < self.min_familiar)
+        doubtful = (score < self.settings.min_confidence) | (familiar < self.min_familiar[best])
         return [np.where(counts > 0, likeliest, UNDETERMINED), score, doubtful | (counts == 0)]
 
 
@@ -172,8 +175,8 @@ def fit_language_model(sample: pa.Table, settings: LanguageSettings) -> Language
     steps = settings.steps_per_language * len(languages)
     for rate in np.linspace(settings.learning_rate, 0, steps, endpoint=False):
         model.learn(*snippets(learned, settings.batch_size, _TRAINING_WORDS), rate)
-    pool = held_back if held_back.size else learned
-    model.calibrate(*snippets(pool, _CALIBRATION_SNIPPETS, _CALIBRATION_WORDS))
+    if held_back.size:
+        model.calibrate(*snippets(held_back, _CALIBRATION_SNIPPETS, _CALIBRATION_WORDS))
     return model
 
 

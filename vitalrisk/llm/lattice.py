@@ -156,12 +156,12 @@ class Lattice:
             fits[inner - done] = self._can_follow(last[starts[inner]], pieces[inner], starts[inner])
             last[ends[done:bound][fits]] = pieces[done:bound][fits]
             done = bound
-        verdicts: dict[tuple[int, int], bool] = {}
+        known: dict[tuple[int, int], bool] = {}
         for edge in range(done, len(starts)):
             pair = last.item(starts.item(edge)), pieces.item(edge)
-            if not opening[edge] and pair not in verdicts:
-                verdicts[pair] = self._can_follow(*np.array([[*pair, starts[edge]]]).T).item()
-            if opening[edge] or verdicts[pair]:
+            if not opening[edge] and pair not in known:
+                known[pair] = self._can_follow(*np.array([[*pair, starts[edge]]]).T).item()
+            if opening[edge] or known[pair]:
                 last[ends[edge]] = pair[1]
         return last
 
