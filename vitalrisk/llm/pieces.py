@@ -25,7 +25,7 @@ from vitalrisk.llm.word_cache import WordCache
 
 SPACE_MARK = "▁"
 UNKNOWN_SURFACE = " ⁇ "
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 class PieceModel:
@@ -59,7 +59,7 @@ class PieceModel:
         self.surfaces = pa.array(surfaces, pa.binary())
         self.opens_word = np.zeros(len(surfaces), bool)
         self.opens_word[[number for piece, number in ids.items() if piece[0] == " "]] = True
-        self.cache = WordCache(bytes_at_once=192 << 10, max_bytes=16 << 20)
+        self.cache = WordCache(bytes_at_once=96 << 10, max_bytes=16 << 20)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One list of ids per text."""

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def whole_text(column: str = "text") -> Column:
@@ -50,6 +50,8 @@ def slices(
     for batch in batches:
         for start, end in spans_of_size(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch.slice(start, end - start)
+            # Workers are reused, and Arrow would otherwise hold on to its peak for good.
+            pa.default_memory_pool().release_unused()
 
 
 def map_texts(
