@@ -72,7 +72,7 @@ def test_the_sample_is_bounded_fair_and_independent_of_layout(spark):
     rows = [(i, f"text {i}", "rare" if i < 2 else "common") for i in range(200)]
     rows += [(999, "x" * 500, "rare"), *rows[:50]]
     tables = [documents(spark, rows, 1), documents(spark, rows[::-1], 5)]
-    labelled = (table.selectExpr("text", "lang AS label") for table in tables)
+    labelled = (table.selectExpr("doc_id", "text", "lang AS label") for table in tables)
     first, second = (collect_texts(table, 50, 20, 100) for table in labelled)
     texts = first["text"].to_pylist()
     assert first == second and len(set(texts)) == len(texts)

@@ -183,11 +183,13 @@ def fit_language_model(sample: pa.Table, settings: LanguageSettings) -> Language
 def train_language_model(
     docs: DataFrame, settings: LanguageSettings = LanguageSettings()
 ) -> LanguageModel:
-    """Learn from the rows of `(text, lang)` that have a language and a letter."""
-    rows = docs.select(whole_text().alias("text"), F.col("lang").cast("string").alias("label"))
-    usable = rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    """Learn from the rows of `(doc_id, text, lang)` that have a language and a letter."""
+    label = F.col("lang").cast("string").alias("label")
+    rows = docs.where("lang IS NOT NULL").select("doc_id", whole_text().alias("text"), label)
     bounds = settings.texts_per_language, settings.max_texts, settings.max_bytes
-    return fit_language_model(collect_texts(usable, *bounds), settings)
+    sample = collect_texts(rows, *bounds)
+    has_letter = pc.match_substring_regex(sample["text"], r"\pL")
+    return fit_language_model(sample.filter(has_letter), settings)
 
 
 def identify_languages(

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalrisk.llm.tasks import whole_text
+from vitalrisk.operators.groups import with_group_stats
 from vitalrisk.runtime import materialize, small_frame
 
 
@@ -32,24 +33,26 @@ def with_sampled_labels(docs: DataFrame, labels: DataFrame, label: str, max_rows
 
 
 def collect_texts(rows: DataFrame, per_label: int, max_rows: int, max_bytes: int) -> pa.Table:
-    """Distinct whole texts of `(text, label)`, drawn by hash, within all three bounds.
+    """Distinct whole texts of `(doc_id, text, label)`: at most `max_rows`, of `max_bytes` in all.
 
-    The labels take turns, so a rare one is not crowded out. A text that does not fit into the bytes
-    left is passed over.
+    About `per_label` are drawn from each label by hash, in one scan of the texts. The labels take
+    turns, so a rare one is not crowded out. A text too long for the bytes left is passed over.
     """
-    drawn = rows.select("text", "label", F.xxhash64("text", "label").alias("lot"))
-    candidates = (
-        drawn.select("label", "lot", F.octet_length("text").alias("size"))
-        .distinct()
-        .withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy("lot")))
-        .where(F.col("turn") <= per_label)
-        .orderBy("turn", "lot")
-        .limit(max_rows)
+    labels = rows.groupBy("label").agg(F.count("*").alias("n"))
+    # Hashes are uniform, so a row's place within its label is known well enough without a sort.
+    turn = (F.xxhash64("doc_id", "text") / float(2**64) + 0.5) * F.col("n")
+    drawn = materialize(
+        with_group_stats(rows, labels, ["label"])
+        .where(turn <= per_label)
+        .groupBy("text", "label")
+        .agg(F.min(turn).alias("turn"))
+        .withColumn("lot", F.xxhash64("text", "label"))
     )
+    sizes = drawn.selectExpr("turn", "lot", "octet_length(text)")
     lots, room = [], max_bytes
-    for candidate in candidates.collect():
-        if candidate.size <= room:
-            lots.append((candidate.lot,))
-            room -= candidate.size
+    for _, lot, size in sizes.orderBy("turn", "lot").limit(max_rows).collect():
+        if size <= room:
+            lots.append((lot,))
+            room -= size
     chosen = F.broadcast(small_frame(rows.sparkSession, lots, "lot bigint"))
-    return drawn.join(chosen, "lot", "left_semi").distinct().toArrow().sort_by("lot")
+    return drawn.join(chosen, "lot", "left_semi").toArrow().sort_by("lot")
