@@ -80,11 +80,11 @@ def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
         .where("NOT kept OR n > 1")
     )
     doubtful, untouched = split_by_ids(packed, affected)
-    dropped = affected.where("NOT kept").select(F.col("doc_id").alias("dropped_id"))
-    copies = Window.partitionBy("doc_id", "row.text").orderBy(F.col("row").cast("string"))
-    survivors = (
-        doubtful.join(dropped, F.expr("doc_id <=> dropped_id"), "left_anti")
-        .withColumn("copy", F.row_number().over(copies))
-        .where("copy = 1")
-    )
-    return untouched.select("row.*").union(survivors.select("row.*"))
+    listed, same_id = affected.withColumnRenamed("doc_id", "id"), F.expr("doc_id <=> id")
+    kept = untouched.union(doubtful.join(listed, same_id, "left_anti"))
+    if not (repeated := listed.where("kept")).isEmpty():
+        copies = Window.partitionBy("doc_id", "row.text").orderBy(F.col("row").cast("string"))
+        sharing = doubtful.join(repeated, same_id, "left_semi")
+        first = sharing.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+        kept = kept.union(first.drop("copy"))
+    return kept.select("row.*")
