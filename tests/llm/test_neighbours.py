@@ -59,7 +59,7 @@ def test_clustered_vectors_need_few_visits_across_shards_and_blocks(spark):
     points = RANDOM.normal(size=(40, 16)).repeat(100, axis=0) + RANDOM.normal(0, 0.1, (4000, 16))
     vectors = dict(enumerate(points.tolist()))
     rows = table(spark, vectors.items())
-    index = build_index(rows, SearchSettings(shard_rows=64, block_queries=4))
+    index = build_index(rows, SearchSettings(shard_rows=(1, 64), block_queries=4))
     assert index.entries.count() == index.sizes.sum() == 4000 and index.entries_to_visit < 800
     found = index.search(rows.where("vec_id % 20 = 0"))
     assert recall_of(found, vectors, range(0, 4000, 20)) >= 0.9

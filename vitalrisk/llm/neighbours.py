@@ -23,22 +23,25 @@ from pyspark.sql import functions as F
 from vitalrisk.llm.arrays import as_list_array, list_parts, offsets_of, ranges
 from vitalrisk.llm.multi_index import MultiIndex, squared_distances
 from vitalrisk.llm.tasks import per_worker
-from vitalrisk.runtime import materialize, small_frame
+from vitalrisk.runtime import materialize, parallelism, small_frame
 
 NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """`sample_rows`, `trial_queries` and `max_centroids` bound all that leaves the executors."""
+    """`sample_values`, `trial_queries` and `max_centroids` bound all that leaves the executors.
+
+    A shard is as large as keeps all tasks busy, within the bounds of `shard_rows`.
+    """
 
     k: int = 10
     recall: float = 0.97
-    sample_rows: int = 32_768
+    sample_values: int = 1 << 22
     trial_queries: int = 200
     max_centroids: int = 1024
     cell_rows: int = 16
-    shard_rows: int = 8192
+    shard_rows: tuple[int, int] = (512, 16_384)
     block_queries: int = 2048
 
 
@@ -59,6 +62,18 @@ def _first(rows: DataFrame, by: str, order: list[str], count: int) -> DataFrame:
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
+def _sample(vectors: DataFrame, rows: int, wanted: int) -> np.ndarray:
+    """At most `wanted` distinct vectors out of `rows`, in an order drawn by hash."""
+    lot = F.xxhash64("vec_id", "embedding")
+    # Thinning first keeps each task from sending its own `wanted` best. The margin is for chance.
+    thinned = vectors.where(lot / float(2**64) + 0.5 <= (2 * wanted + 100) / rows)
+    for source in (thinned, vectors):
+        if len(drawn := source.orderBy(lot).limit(wanted).toArrow()):
+            break
+    sample = _matrix(drawn["embedding"])
+    return sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
+
+
 def _indexed(vectors: DataFrame, index: MultiIndex) -> DataFrame:
     shared = per_worker(vectors.sparkSession, index)
     cell = F.arrow_udf(lambda lists: pa.array(shared().cells(_matrix(lists)), pa.int32()), "int")
@@ -135,9 +150,13 @@ class VectorIndex:
     entries_to_visit: int
     settings: SearchSettings
 
+    def _layout(self) -> tuple[np.ndarray, np.ndarray]:
+        even_share = self.sizes.sum() // parallelism(self.entries.sparkSession)
+        return _shard_layout(self.sizes, np.clip(even_share, *self.settings.shard_rows))
+
     def _visits(self, queries: DataFrame) -> DataFrame:
         """One row for each query and shard that it needs, with the cells to search there."""
-        layout = _shard_layout(self.sizes, self.settings.shard_rows)
+        layout = self._layout()
         shared = per_worker(queries.sparkSession, (self.codebooks, self.sizes.tolist(), *layout))
         wanted, names = self.entries_to_visit, ["query_id", "query", "shard", "cells"]
 
@@ -158,7 +177,7 @@ class VectorIndex:
         return queries.mapInArrow(route, schema)
 
     def _sharded_entries(self) -> DataFrame:
-        first, spread = _shard_layout(self.sizes, self.settings.shard_rows)
+        first, spread = self._layout()
         cells = np.flatnonzero(self.sizes)
         layout = pa.table({"cell": cells, "first": first[cells], "spread": spread[cells]})
         one_per_cell = F.broadcast(self.entries.sparkSession.createDataFrame(layout))
@@ -202,13 +221,13 @@ def build_index(
     commonest = widths.orderBy(F.desc("count"), "width").first()
     if commonest is None:
         return None
-    rows = usable.where(F.size("embedding") == commonest.width).distinct()
-    rows = materialize(_first(rows, "embedding", ["vec_id"], settings.k + 1).drop("rank"))
-    drawn = rows.orderBy(F.xxhash64("vec_id", "embedding")).limit(settings.sample_rows)
-    sample = _matrix(drawn.toArrow()["embedding"])
+    rows = usable.where(F.size("embedding") == commonest.width)
     centroids = math.ceil(math.sqrt(commonest["count"] / settings.cell_rows))
+    sample = _sample(rows, commonest["count"], max(settings.sample_values // commonest.width, 1))
     codebooks = MultiIndex.fit(sample, min(centroids, settings.max_centroids))
-    entries = materialize(_indexed(rows, codebooks))
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    useful = rows.withColumn("place", place).where(F.col("place") <= settings.k + 1)
+    entries = materialize(_indexed(useful.drop("place").distinct(), codebooks))
     counts = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(codebooks.n_cells, np.int64)
     sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
