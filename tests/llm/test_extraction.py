@@ -68,8 +68,10 @@ def test_words_score_positive_and_tags_negative(learned):
 def test_labelled_pages_teach_that_an_article_goes_on_in_another_section(spark):
     first, second = prose(RANDOM, 50), prose(RANDOM, 12)
     sections = f"<section><p>{first}</p></section><section><p>{second}</p></section>"
-    pages = small_frame(spark, [(f"<article>{sections}</article>",)] * 200, "html string")
-    taught, kind = learn_weights(pages), Kind(FRINGE, "p", "text")
+    rows = [(i, f"<article>{sections}</article>") for i in range(2000)]
+    pages = small_frame(spark, rows, "page_id bigint, html string")
+    taught, kind = learn_weights(pages, sample_pages=200), Kind(FRINGE, "p", "text")
+    assert 150 < taught.counts[kind][1] < 250
     assert taught.of(kind) > 4 * Weights().of(kind)
     assert Weights().main_text(sections) == first
     assert taught.main_text(sections) == f"{first}\n\n{second}"

@@ -5,7 +5,7 @@ Subsequence Segmentation" (2009). Words score positive and tags negative, and a
 the contiguous region with the best sum. With p the chance that an item of its kind is content, a
 word scores p and a tag log p.
 
-The chances are counted, by Spark, on labelled pages: those that mark their own content with
+The chances are counted on a sample of labelled pages: those that mark their own content with
 `article` or `main`. Each is counted twice, the second time as if it had no such mark, which gives
 the weights for the pages that really have none. There are a few hundred kinds of item at most.
 
@@ -24,6 +24,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitalrisk.llm.markup import TEXT_LEVEL, Block, Element, Page
 from vitalrisk.llm.segments import best_segment
@@ -187,10 +188,15 @@ def _count_kinds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def learn_weights(pages: DataFrame) -> Weights:
-    """Count the kinds of item on all pages whose `html` marks its content."""
+def learn_weights(pages: DataFrame, sample_pages: int = 20_000) -> Weights:
+    """Count the kinds of item on those of `(page_id, html)` that mark their content.
+
+    About `sample_pages` are read at most, drawn by a hash of their id and content.
+    """
+    draw = F.xxhash64("page_id", "html") / float(2**64) + 0.5
+    sample = pages.where(draw * pages.count() <= sample_pages)
     schema = "zone string, name string, form string, content bigint, seen bigint"
-    counted = pages.select(whole_text("html").alias("html")).mapInArrow(_count_kinds, schema)
+    counted = sample.select(whole_text("html").alias("html")).mapInArrow(_count_kinds, schema)
     one_per_kind = counted.groupBy(*Kind._fields).sum("content", "seen").collect()
     return Weights({Kind(*row[:3]): tuple(row[3:]) for row in one_per_kind})
 
