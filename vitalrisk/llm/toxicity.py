@@ -279,7 +279,8 @@ def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
     """Learn from `(doc_id, text)` and `(doc_id, toxic)`. Null labels and copies add nothing."""
-    labelled = _one_per_family(with_sampled_labels(docs, labels, "toxic", settings.max_labelled))
+    sample = with_sampled_labels(docs, labels, "toxic", settings.max_labelled)
+    labelled = _one_per_family(materialize(sample))
     lexicon = _learn_lexicon(labelled, settings)
     scanned = materialize(_scan_left_out(labelled, lexicon))
     chance = _fit_chance(scanned.where("label = 0"))
