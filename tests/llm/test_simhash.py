@@ -93,10 +93,13 @@ def test_contracting_a_batch_keeps_its_components(links):
     assert dict(zip(nodes, roots)) == {a: root for a, root in expected.items() if a != root}
 
 
-def test_components_of_a_chain_and_of_a_hub(spark):
+@pytest.mark.parametrize("block_links", [1, 500_000])
+def test_components_of_a_chain_and_of_a_hub(spark, block_links):
     chain = Random(3).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(100, 300)), (5, 5), (7, 8)]
-    found = connected_components(small_frame(spark, links, "node bigint, other bigint")).collect()
+    table = small_frame(spark, links, "node bigint, other bigint").repartition(3)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 2):
+        found = connected_components(table, block_links).collect()
     around_hub = dict.fromkeys([*range(101, 300), 999], 100)
     assert dict(found) == dict.fromkeys(range(1, 60), 0) | around_hub
 

@@ -6,7 +6,10 @@ never add links, and even a long chain needs only about the logarithm of its len
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,22 @@ def contract(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return nodes[moved], nodes[root[moved]]
 
 
+def _contracted(links: DataFrame, block_links: int) -> DataFrame:
+    """Contract blocks of about `block_links` links, which leaves the star steps less to do."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remaining = iter(batches)
+        for first in remaining:
+            block = [first]
+            while sum(map(len, block)) < block_links and (batch := next(remaining, None)):
+                block.append(batch)
+            ends = (column.to_numpy() for column in pa.Table.from_batches(block).columns)
+            yield pa.record_batch(list(contract(*ends)), ["node", "other"])
+
+    stored = materialize(links.select("node", "other"))
+    return stored.coalesce(stored.count() // block_links + 1).mapInArrow(run, stored.schema)
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
 
@@ -51,15 +70,12 @@ def _all_stars(links: DataFrame) -> bool:
     return degrees.where("least < node AND n > 1").count() == 0
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, block_links: int = 500_000) -> DataFrame:
     """`(node, component)` from links `(node, other)`, the component being its least node.
 
     That least node itself has no row. Links may repeat and point either way.
     """
-    falling = links.where("node != other").select(
-        F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    )
-    links = materialize(falling.distinct())
+    links = materialize(_contracted(links, block_links).distinct())
     step, following = _small_star, _large_star
     while not _all_stars(links):
         links = materialize(step(links).distinct())
