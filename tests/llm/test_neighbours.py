@@ -1,11 +1,12 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import with_clashes
-from tests.support import INF, NAN, stored_rows
-from vitalrisk.llm import queries
+from tests.support import INF, NAN, rows_of, stored_rows
+from vitalrisk.llm import neighbours, queries
 from vitalrisk.llm.multi_index import MultiIndex
 from vitalrisk.llm.neighbours import SearchSettings, _shard_layout, build_index, nearest_neighbours
 from vitalrisk.runtime import small_frame
@@ -37,10 +38,39 @@ def recall_of(result, vectors, asking):
 def test_the_heap_yields_every_cell_once_by_summed_distance():
     index, query = MultiIndex.fit(RANDOM.normal(size=(300, 7)), 9), RANDOM.normal(size=7)
     summed = np.add.outer(*index.half_distances(query)).ravel()
-    assert list(index.traverse(query)) == np.argsort(summed).tolist()
+    assert list(index.traverse(query)) == sorted(zip(summed, range(index.n_cells)))
     assert index.cells(query[None]) == [summed.argmin()]
 
 
+@pytest.mark.parametrize("entries", [1, 2, 7, 1000])
+def test_the_reach_names_exactly_the_probed_cells_also_where_they_tie(entries):
+    grid = np.arange(-2.0, 3)[:, None]
+    index, query, sizes = MultiIndex(grid, grid), np.zeros(2), np.arange(25) % 3
+    cells, reach = index.probe(query, sizes.tolist(), entries)
+    filled = np.flatnonzero(sizes)
+    assert sorted(cells) == filled[index.cell_distances(query, filled) <= reach].tolist()
+    assert sizes[cells].sum() >= min(entries, sizes.sum())
+
+
+@pytest.mark.filterwarnings("ignore:overflow")
+@pytest.mark.parametrize(("centre", "step"), [(0, 1), (1e9, 0.01), (0, 1e-162), (1e160, 1e150)])
+@pytest.mark.parametrize("share", [0.05, 0.5])
+def test_reranking_is_exact_where_a_matrix_product_is_not(centre, step, share):
+    random = np.random.default_rng(3)
+    points = centre + step * random.integers(-3, 4, (300, 6)).astype(float)
+    ids, cells = random.permutation(300), random.integers(16, size=300)
+    index = MultiIndex(points[:4, :3], points[:4, 3:])
+    visits, expected = [], []
+    for asker, query in zip(ids[:20], points):
+        summed, exact = index.cell_distances(query, cells), np.linalg.norm(points - query, axis=1)
+        reach = np.quantile(summed, share)
+        visits.append({"query_id": asker, "query": query, "reach": reach})
+        seen = (summed <= reach) & (ids != asker)
+        expected += [(asker, i, score) for score, i in sorted(zip(exact[seen], ids[seen]))[:10]]
+    entries = pa.table({"vec_id": ids, "embedding": points.tolist(), "cell": cells})
+    assert rows_of(neighbours._rerank(index, 10, pa.Table.from_pylist(visits), entries)) == expected
+
+
 def test_shards_are_bounded_and_a_large_cell_has_its_own():
     sizes = np.array([30, 0, 90, 1000, 99, 100, 5, 101])
     first, spread = _shard_layout(sizes, 100)

@@ -62,31 +62,39 @@ class MultiIndex:
         left, right = np.array_split(query, 2)
         return np.square(self.first - left).sum(axis=1), np.square(self.second - right).sum(axis=1)
 
-    def traverse(self, query: np.ndarray) -> Iterator[int]:
-        """The cells, nearest first. A heap holds the frontier, one pair per first centroid."""
+    def cell_distances(self, query: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The summed distances at which a traversal meets `cells`."""
+        left, right = self.half_distances(query)
+        return left[cells // len(right)] + right[cells % len(right)]
+
+    def traverse(self, query: np.ndarray) -> Iterator[tuple[float, int]]:
+        """`(summed distance, cell)`, nearest first. A heap holds one pair per first centroid."""
         left, right = self.half_distances(query)
         rows, columns = np.argsort(left, kind="stable"), np.argsort(right, kind="stable")
         left, right = left[rows].tolist(), right[columns].tolist()
         row_starts, columns = (rows * len(columns)).tolist(), columns.tolist()
         frontier = [(left[0] + right[0], 0, 0)]
         while frontier:
-            _, i, j = heapq.heappop(frontier)
-            yield row_starts[i] + columns[j]
+            distance, i, j = heapq.heappop(frontier)
+            yield distance, row_starts[i] + columns[j]
             if j + 1 < len(right):
                 heapq.heappush(frontier, (left[i] + right[j + 1], i, j + 1))
             if j == 0 and i + 1 < len(left):
                 heapq.heappush(frontier, (left[i + 1] + right[0], i + 1, 0))
 
-    def probe(self, query: np.ndarray, sizes: list[int], entries: int) -> np.ndarray:
-        """The nearest filled cells that together hold `entries`, or all if they hold fewer."""
-        visited = []
-        for cell in self.traverse(query):
+    def probe(self, query: np.ndarray, sizes: list[int], entries: int) -> tuple[np.ndarray, float]:
+        """The nearest filled cells that together hold `entries`, and the distance of the last.
+
+        Cells that tie with the last are visited too, so that this reach alone names the whole set.
+        """
+        visited, reach = [], 0.0
+        for distance, cell in self.traverse(query):
+            if entries <= 0 and distance > reach:
+                break
             if sizes[cell]:
                 visited.append(cell)
-                entries -= sizes[cell]
-                if entries <= 0:
-                    break
-        return np.array(visited, np.int32)
+                entries, reach = entries - sizes[cell], distance
+        return np.array(visited, np.int32), reach
 
     def entries_before(self, query: np.ndarray, sizes: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """How many entries a traversal passes before it reaches each of `cells`."""

@@ -3,6 +3,7 @@
 Only the two codebooks are fitted on a sample; every row is indexed. Neighbouring cells are packed
 into shards of bounded size, and a cell too large for one is spread over several. A query traverses
 the cells, is sent to just the shards that hold them, and is reranked there on the original vectors.
+It carries no list of cells, only the distance at which its traversal stopped.
 
 How many entries a query must visit depends on the data: few if it is clustered, many if not. So it
 is measured. A bounded set of trial queries is searched by brute force, and the number is chosen
@@ -20,12 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalrisk.llm.arrays import as_list_array, list_parts, offsets_of, ranges
+from vitalrisk.llm.arrays import list_parts, offsets_of, ranges
 from vitalrisk.llm.multi_index import MultiIndex, squared_distances
 from vitalrisk.llm.tasks import per_worker
 from vitalrisk.runtime import materialize, parallelism, small_frame
 
 NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
+_DISTANCES_AT_ONCE = 1 << 19
+# Below this share of a shard, exact distances cost less than screening. No result depends on it.
+_WORTH_SCREENING = 0.15
 
 
 @dataclass(frozen=True)
@@ -116,27 +120,42 @@ def _shard_layout(sizes: np.ndarray, shard_rows: int) -> tuple[np.ndarray, np.nd
     return np.where(large, own, packed[:-1]), spread
 
 
-def _rerank(k: int, visits: pa.Table, entries: pa.Table) -> pa.Table:
-    """Each query's k nearest among a shard's entries in the cells that it visits."""
+def _contenders(
+    queries: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, visited: np.ndarray, k: int
+) -> np.ndarray:
+    """Of the `visited` pairs, those that can be among a query's k nearest.
+
+    One matrix product gives the squared distances, from the vectors' squared `lengths`. A pair is
+    ruled out only if k others are nearer by more than that product's rounding errors can explain.
+    """
+    rounding = np.finfo(float)
+    with np.errstate(over="ignore", invalid="ignore"):
+        scale = np.square(queries).sum(axis=1)[:, None] + lengths
+        rough = scale - 2 * queries @ vectors.T
+        doubt = 4 * (queries.shape[1] + 4) * rounding.eps * scale + rounding.tiny
+        at_most = np.where(visited, rough + doubt, np.inf)
+        last = min(k, len(vectors)) - 1
+        return visited & ~(rough - doubt > np.partition(at_most, last)[:, last, None])
+
+
+def _rerank(index: MultiIndex, k: int, visits: pa.Table, entries: pa.Table) -> pa.Table:
+    """Each query's k nearest among a shard's entries in the cells within its reach."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(visits) and len(entries):
-        entries = entries.sort_by("cell")
-        cells, ids = entries["cell"].to_numpy(), entries["vec_id"].to_numpy()
-        vectors = _matrix(entries["embedding"])
-        probed, offsets = list_parts(visits["cells"])
-        queries = zip(visits["query_id"].to_numpy(), _matrix(visits["query"]))
-        for (query_id, query), own in zip(queries, np.split(probed, offsets[1:-1])):
-            starts = np.searchsorted(cells, own)
-            rows = ranges(starts, np.searchsorted(cells, own, "right") - starts)
-            rows = rows[ids[rows] != query_id]
-            differences = vectors[rows]
-            differences -= query
-            distances = np.sqrt(np.square(differences, out=differences).sum(axis=1))
-            if len(rows) > k:
-                close = distances <= np.partition(distances, k - 1)[k - 1]
-                rows, distances = rows[close], distances[close]
-            best = np.lexsort((ids[rows], distances))[:k]
-            found.append((np.full(len(best), query_id), ids[rows[best]], distances[best]))
+        cells, cell_of = np.unique(entries["cell"].to_numpy(), return_inverse=True)
+        ids, vectors = entries["vec_id"].to_numpy(), _matrix(entries["embedding"])
+        lengths = np.square(vectors).sum(axis=1)
+        for block in visits.to_batches(max(1, _DISTANCES_AT_ONCE // len(ids))):
+            askers, queries = block["query_id"].to_numpy(), _matrix(block["query"])
+            summed = np.stack([index.cell_distances(query, cells) for query in queries])
+            reached = summed <= block["reach"].to_numpy()[:, None]
+            visited = reached.take(cell_of, axis=1) & (ids != askers[:, None])
+            if np.count_nonzero(visited) > _WORTH_SCREENING * visited.size:
+                visited = _contenders(queries, vectors, lengths, visited, k)
+            for asker, query, rows in zip(askers, queries, map(np.flatnonzero, visited)):
+                distances = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
+                best = np.lexsort((ids[rows], distances))[:k]
+                found.append((np.full(len(best), asker), ids[rows[best]], distances[best]))
     return pa.table([np.concatenate(part) for part in zip(*found)], ["query_id", "vec_id", "score"])
 
 
@@ -155,25 +174,22 @@ class VectorIndex:
         return _shard_layout(self.sizes, np.clip(even_share, *self.settings.shard_rows))
 
     def _visits(self, queries: DataFrame) -> DataFrame:
-        """One row for each query and shard that it needs, with the cells to search there."""
+        """One row for each query and shard that it needs, with the `reach` of its traversal."""
         layout = self._layout()
         shared = per_worker(queries.sparkSession, (self.codebooks, self.sizes.tolist(), *layout))
-        wanted, names = self.entries_to_visit, ["query_id", "query", "shard", "cells"]
+        wanted, names = self.entries_to_visit, ["query_id", "query", "shard", "reach"]
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codebooks, sizes, first_shard, spread = shared()
             for batch in batches:
                 for row, query in enumerate(_matrix(batch["embedding"])):
-                    cells = codebooks.probe(query, sizes, wanted)
-                    shard = ranges(first_shard[cells], spread[cells])
-                    cells = np.repeat(cells, spread[cells])[np.argsort(shard)]
-                    shards, counts = np.unique(shard, return_counts=True)
+                    cells, reach = codebooks.probe(query, sizes, wanted)
+                    shards = np.unique(ranges(first_shard[cells], spread[cells]))
                     asker = batch.take(np.full(len(shards), row)).columns
-                    lists = as_list_array(cells, offsets_of(counts))
-                    yield pa.record_batch([*asker, shards, lists], names)
+                    yield pa.record_batch([*asker, shards, np.full(len(shards), reach)], names)
 
         vector = queries.schema["embedding"].dataType.simpleString()
-        schema = f"query_id bigint, query {vector}, shard bigint, cells array<int>"
+        schema = f"query_id bigint, query {vector}, shard bigint, reach double"
         return queries.mapInArrow(route, schema)
 
     def _sharded_entries(self) -> DataFrame:
@@ -194,15 +210,16 @@ class VectorIndex:
         blocks = F.ceil(F.count("*") / self.settings.block_queries).alias("blocks")
         demand = materialize(visits.groupBy("shard").agg(blocks))
         asked = visits.join(demand, "shard").selectExpr(
-            "shard AS s", "pmod(xxhash64(query_id), blocks) AS b", "query_id", "query", "cells"
+            "shard AS s", "pmod(xxhash64(query_id), blocks) AS b", "query_id", "query", "reach"
         )
         entries = self._sharded_entries()
         offered = entries.join(demand, "shard").selectExpr(
             "shard AS s", "explode(sequence(0L, blocks - 1)) AS b", *self.entries.columns
         )
         k, schema = self.settings.k, "query_id bigint, vec_id bigint, score double"
+        index = per_worker(queries.sparkSession, self.codebooks)
         meetings = asked.groupBy("s", "b").cogroup(offered.groupBy("s", "b"))
-        found = meetings.applyInArrow(lambda left, right: _rerank(k, left, right), schema)
+        found = meetings.applyInArrow(lambda left, right: _rerank(index(), k, left, right), schema)
         nearest = _first(found, "query_id", ["score", "vec_id"], k)
         return nearest.select("query_id", "rank", "vec_id", "score")
 
