@@ -2,7 +2,7 @@
 
 Each stage takes `(spark, docs, sf_dir)`. All but the last return the columns of the documents.
 `run` writes every stage's result to the cluster's shared folder, where the next one reads it, so a
-lost executor never costs more than part of one stage.
+lost executor never costs more than part of one stage, and a stopped job never more than one.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalrisk.llm import exact_dedup, language, mixing, pieces, simhash
 from vitalrisk.llm.queries import LANGUAGE_FOLD, PIECE_MODEL, SOURCE_WEIGHTS, tokenizer_path
 from vitalrisk.llm.sampling import in_fold
+from vitalrisk.llm.stages import run_stages
 from vitalrisk.runtime import build_session
-from vitalrisk.sources.outputs import output_folder, write_table
-from vitalrisk.sources.tables import table_path
+from vitalrisk.sources.outputs import output_folder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,18 +55,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`, leaving one table per stage in a new `output_dir`."""
-    folder = output_folder(spark, output_dir, "corpus")
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folder / name)
-    return docs
+    """Apply all stages to `documents`, skipping those that `output_dir` holds for them already."""
+    return run_stages(STAGES, sf_dir, output_folder(spark, output_dir, "corpus"))
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("input_dir", help="the folder that holds documents.parquet")
-    parser.add_argument("output_dir", help="a new folder for the stages' tables")
+    parser.add_argument("output_dir", help="the folder for the stages' tables; reuse it to resume")
     options = parser.parse_args()
     with build_session() as spark:
         run(spark, options.input_dir, options.output_dir).show(truncate=60)
