@@ -9,13 +9,14 @@ from tests.llm.test_exact_dedup import brute_force
 from tests.llm.test_mixing import plain_targets, words_in
 from tests.llm.test_simhash import plain_components, plain_fingerprint
 from vitalrisk.llm import queries
+from vitalrisk.llm.stages import read_stage
 
 
 def run_stages(spark, input_dir, output):
     """The documents, then what each stage made of its predecessor's rows."""
     corpus_pipeline.run(spark, str(input_dir), str(output))
     tables = [spark.read.parquet(f"{input_dir}/documents.parquet")]
-    tables += [spark.read.parquet(str(output / name)) for name, _ in corpus_pipeline.STAGES]
+    tables += [read_stage(spark, str(output), name) for name, _ in corpus_pipeline.STAGES]
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
     return [table.collect() for table in tables]
 
