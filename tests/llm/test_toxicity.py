@@ -97,6 +97,13 @@ def test_odd_rows(spark, model):
     assert toxicity.score_toxicity(documents(spark, []), model).isEmpty()
 
 
+def test_kept_columns_come_back_unchanged_but_for_the_score(spark, model):
+    docs = odd_documents(spark).where("doc_id = 8")
+    found = toxicity.score_toxicity(docs, model, keep=docs.columns).first()
+    assert found.asDict() == docs.first().asDict() | {"score": found.score, "passages": []}
+    assert toxicity.score_toxicity(docs, model, keep=[]).collect() == [(found.score, [])]
+
+
 def test_without_labels_every_text_scores_a_half(spark):
     docs = documents(spark, ODD_ROWS[:4])
     model = toxicity.train_toxicity_model(docs, small_frame(spark, [], LABELS))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from vitalrisk.functions.values import quoted
+
 T = TypeVar("T")
 SLICE_BYTES = 1 << 20
 
@@ -64,17 +66,18 @@ def map_texts(
 ) -> DataFrame:
     """The `keep` columns, then the `added` ones, which `compute` derives from an array of texts.
 
-    An added column replaces a kept one of the same name. Nothing is shuffled.
+    Kept columns may have any name; an added column replaces its namesake. Nothing is shuffled.
     """
     new = StructType.fromDDL(added)
     types = [to_arrow_type(field.dataType) for field in new]
-    kept = [name for name in keep if name.lower() not in new.names]
-    source = df.select(*kept, whole_text(column).alias("_text"))
+    kept = [quoted(name) for name in keep if name.lower() not in new.names]
+    source = df.select(*kept, whole_text(column))
     schema = StructType([*source.schema.fields[:-1], *new.fields])
+    numbered = source.toDF(*(f"_{place}" for place in range(len(kept))), "_text")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text", slice_bytes):
             results = [pa.array(part, kind) for part, kind in zip(compute(batch["_text"]), types)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *results], schema.names)
 
-    return source.mapInArrow(run, schema)
+    return numbered.mapInArrow(run, schema)

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from vitalrisk.functions.values import quoted
 from vitalrisk.llm import arrays
 from vitalrisk.llm.characters import DIGIT, character_classes
 from vitalrisk.llm.sampling import with_sampled_labels
@@ -300,13 +301,18 @@ def score_toxicity(
 
     A passage gives its first and last word, counted from 0, its log-odds and its p-value. A text
     without segments, such as a null or empty one, scores the rate at which such texts were toxic in
-    training, and no text scores less. That is 0.5 if there were no labels.
+    training, and no text scores less. That is 0.5 if there were no labels. The two added columns
+    replace kept ones of the same name; all others come back as they were.
     """
     shared = per_worker(docs.sparkSession, model.lexicon)
-    scanned = map_texts(docs, lambda texts: shared().scan(texts), _SCANNED, keep)
+    kept = [name for name in keep if name.lower() not in ("score", "passages")]
+    aside = {f"_{place}": name for place, name in enumerate(kept)}
+    source = docs.select("text", *(F.col(quoted(name)).alias(slot) for slot, name in aside.items()))
+    scanned = map_texts(source, lambda texts: shared().scan(texts), _SCANNED, list(aside))
     significance = model.lexicon.settings.significance
     logit = model.slope * F.log1p(model.chance.evidence(significance)) + model.intercept
     score = F.greatest(1 / (1 + F.exp(-logit)), F.lit(model.score_without_segments))
     rated = F.transform("segments", lambda s: s.withField("p_value", model.chance.p_value(s)))
     passages = F.filter(rated, lambda segment: segment.p_value <= significance)
-    return scanned.withColumns({"score": score, "passages": passages}).drop("n_tokens", "segments")
+    restored = (F.col(slot).alias(name) for slot, name in aside.items())
+    return scanned.select(*restored, score.alias("score"), passages.alias("passages"))
