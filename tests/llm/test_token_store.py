@@ -15,6 +15,7 @@ from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
 from tests.support import stored_rows
 from vitalrisk.llm import queries, token_store
 from vitalrisk.llm.addressable_codes import CHUNK_WIDTHS, AddressableCodes
+from vitalrisk.runtime import small_frame
 
 WORD_FILE = queries.tokenizer_path(queries.WORD_TOKENIZER)
 FRAGMENTS = [*"aZs' \n\t.=1é語Σİ\u0301\u0338\u00a0\u2003\x1c\x00", "'ll", "<|endoftext|>"]
@@ -83,6 +84,26 @@ def test_any_position_is_found_across_tasks_and_segments(spark, tmp_path, separa
         token_store.write_token_store(docs, store, WORD_FILE, 2)
 
 
+def test_a_few_positions_fetch_only_their_segments(spark, tmp_path, separate_tasks, capsys):
+    texts, store = [prose(Random(i), 50) for i in range(300)], str(tmp_path / "store")
+    token_store.write_token_store(documents(spark, enumerate(texts)), store, WORD_FILE, 2, 4, 2000)
+    stream = [token for ids in plain_ids(texts) for token in (*ids, 2)]
+    segment = token_store.read_segments(spark, store).where("part = 1 AND offset > 0").first()
+    ends = [segment.start, segment.start + segment.n_tokens - 1]
+    outside = [None, -1, len(stream), -(2**63), 2**63 - 1]
+
+    def at(positions, **options):
+        asked = small_frame(spark, [(position,) for position in positions], "position bigint")
+        return token_store.tokens_at(asked, store, **options)
+
+    found = at([*ends, *ends, *outside])
+    found.explain("formatted")
+    assert f"EqualTo(part,1), EqualTo(offset,{segment.offset})" in capsys.readouterr().out
+    expected = [(position, stream[position]) for position in ends]
+    assert sorted(found.collect()) == expected == sorted(at(ends, max_listed=0).collect())
+    assert at(outside).collect() == []
+
+
 def test_a_worker_lost_in_mid_write_changes_nothing(spark, tmp_path, monkeypatch):
     class DyingCodes(AddressableCodes):
         written = 0

@@ -26,7 +26,7 @@ from vitalrisk.llm.addressable_codes import CHUNK_WIDTHS, CODES_SCHEMA, Addressa
 from vitalrisk.llm.arrays import as_list_array, list_parts, offsets_of, split_words
 from vitalrisk.llm.tasks import per_worker, slices, whole_text
 from vitalrisk.llm.word_cache import WordCache
-from vitalrisk.runtime import small_frame
+from vitalrisk.runtime import materialize, small_frame
 
 SEGMENTS = f"part int, offset bigint, doc_ids array<bigint>, lengths array<bigint>, {CODES_SCHEMA}"
 PARTS = "part int, part_start bigint"
@@ -188,14 +188,33 @@ def read_documents(
     return read_segments(spark, path).mapInArrow(documents, columns)
 
 
-def tokens_at(positions: DataFrame, path: str) -> DataFrame:
+def _narrowed(paged: DataFrame, wanted: DataFrame, max_listed: int) -> DataFrame:
+    """Filter segments so that Parquet skips the row groups that hold no `wanted` position.
+
+    The segments are located by their narrow columns alone, and listed if there are at most
+    `max_listed`. More than that are left to a scan of the store, which gives the same result.
+    """
+    holds = F.expr("exists(positions, p -> p >= start AND p < start + n_tokens)")
+    located = paged.join(wanted, "page").where(holds).select("part", "offset").distinct()
+    listed = located.limit(max_listed + 1).collect()
+    if len(listed) > max_listed:
+        return paged
+    if not listed:
+        return paged.limit(0)
+    parts, offsets = (", ".join(map(str, sorted(set(values)))) for values in zip(*listed))
+    return paged.where(f"part IN ({parts}) AND offset IN ({offsets})")
+
+
+def tokens_at(positions: DataFrame, path: str, max_listed: int = 50_000) -> DataFrame:
     """`(position, token_id)` for each distinct `position` that lies within a store's stream.
 
     Positions are gathered by pages of the stream and joined with the segments that overlap a page.
-    Each token is then read through the rank directories; no segment is decoded.
+    Each token is then read through the rank directories; no segment is decoded. While the positions
+    lie in at most `max_listed` segments, the codes of the rest are not even fetched. Null positions
+    and those outside the stream give no row.
     """
     page = _POSITIONS_PER_PAGE
-    wanted = (
+    wanted = materialize(
         positions.select(F.col("position").cast("bigint"))
         .groupBy(F.expr(f"position DIV {page}").alias("page"))
         .agg(F.collect_set("position").alias("positions"))
@@ -210,5 +229,5 @@ def tokens_at(positions: DataFrame, path: str) -> DataFrame:
             found = [places + row["start"], codes.at(places).astype(np.int32)]
             yield pa.record_batch(found, names=["position", "token_id"])
 
-    matched = segments.withColumn("page", pages).join(wanted, "page")
+    matched = _narrowed(segments.withColumn("page", pages), wanted, max_listed).join(wanted, "page")
     return matched.mapInArrow(look_up, "position bigint, token_id int")
