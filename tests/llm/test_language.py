@@ -53,6 +53,12 @@ def test_the_end_of_a_long_text_counts(model):
     assert model.predict(pa.array([text]))[0].tolist() == ["bb"]
 
 
+@pytest.mark.parametrize("phrase", [" wyxq jfdw", " zu ach"])
+def test_a_phrase_said_over_and_over_does_not_drown_out_the_prose(model, phrase):
+    predicted, _, rejected = model.predict(pa.array([prose(Random(1), 200) + phrase * 1000]))
+    assert (predicted.tolist(), rejected.tolist()) == (["aa"], [False])
+
+
 def test_scores_are_the_chance_of_being_right():
     def text(lang, words):
         shares = [6, 5, 4, 3] if lang == "x" else [3, 4, 5, 6]

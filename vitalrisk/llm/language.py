@@ -97,12 +97,20 @@ class LanguageModel:
         return sum(self.table.take(of_one_length, axis=0) for of_one_length in buckets)
 
     def _averages(self, words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per text: the logits, the share of familiar subwords, and their number."""
+        """Per text: the logits, the share of familiar subwords, and their number.
+
+        A word counts by the square root of its occurrences in the text. Repeats add little
+        evidence, and a phrase said over and over would otherwise drown out the prose around it.
+        """
         coded = words.dictionary_encode()
         buckets, letters, word_offsets = self._subwords(coded.dictionary)
         per_word = sums(self._rows(buckets), word_offsets)
         per_word[sums(letters.astype(np.int32), word_offsets) == 0] = 0
-        totals = sums(per_word.astype(float).take(coded.indices.to_numpy(), axis=0), offsets)
+        uses = owners(np.diff(offsets)) << 32 | coded.indices.to_numpy()
+        distinct, repeats = np.unique(uses, return_counts=True)
+        text, word = np.divmod(distinct, 1 << 32)
+        weighted = per_word.take(word, axis=0) * np.sqrt(repeats)[:, None]
+        totals = sums(weighted, np.searchsorted(text, np.arange(len(offsets))))
         means = totals / np.maximum(totals[:, -1:], 1)
         logits = (means[:, :-2, None] * self.output).sum(axis=1)
         return logits, means[:, -2], totals[:, -1]
