@@ -95,6 +95,24 @@ def test_clustered_vectors_need_few_visits_across_shards_and_blocks(spark):
     assert recall_of(found, vectors, range(0, 4000, 20)) >= 0.9
 
 
+def test_wide_clustered_vectors_reach_the_recall_from_a_small_sample(spark):
+    random = np.random.default_rng(4)
+    points = random.normal(size=(300, 256)).repeat(20, axis=0) + random.normal(0, 0.5, (6000, 256))
+    vectors = dict(enumerate((points / np.linalg.norm(points, axis=1)[:, None]).tolist()))
+    rows = table(spark, vectors.items())
+    index = build_index(rows, SearchSettings(sample_values=250 * 256))
+    found = index.search(rows.where("vec_id % 20 = 0"))
+    assert recall_of(found, vectors, range(0, 6000, 20)) >= 0.95
+    assert index.entries_to_visit < 3000
+
+
+def test_a_recall_of_one_is_exact(spark):
+    vectors = dict(enumerate(np.random.default_rng(5).normal(size=(600, 8)).tolist()))
+    rows = table(spark, vectors.items())
+    found = nearest_neighbours(rows, rows, SearchSettings(recall=1, trial_queries=5))
+    assert recall_of(found, vectors, range(600)) == 1
+
+
 def test_a_flood_of_copies_ties_to_the_smallest_ids(spark):
     rows = table(spark, [(i, [1.0, 2.0] if i % 3 == 0 else [i, -i]) for i in range(600)])
     found = sorted(nearest_neighbours(rows, rows.where("vec_id IN (6, 597)")).collect())

@@ -7,7 +7,8 @@ It carries no list of cells, only the distance at which its traversal stopped.
 
 How many entries a query must visit depends on the data: few if it is clustered, many if not. So it
 is measured. A bounded set of trial queries is searched by brute force, and the number is chosen
-that would have found the wanted share of their neighbours.
+that would have found the wanted share of their neighbours. The codebooks never see these trials:
+a centroid leans towards the rows it was fitted on, so their neighbours are unusually easy to find.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ _WORTH_SCREENING = 0.15
 class SearchSettings:
     """`sample_values`, `trial_queries` and `max_centroids` bound all that leaves the executors.
 
-    A shard is as large as keeps all tasks busy, within the bounds of `shard_rows`.
+    A shard is as large as keeps all tasks busy, within the bounds of `shard_rows`. With a `recall`
+    of 1 every entry is visited, and the search is exact.
     """
 
     k: int = 10
@@ -92,6 +94,8 @@ def _needed_entries(
     settings: SearchSettings,
 ) -> int:
     """The entries to visit for the wanted recall, from the cells of the trials' true neighbours."""
+    if settings.recall == 1 or not len(trials):
+        return int(sizes.sum())
     shared, wanted = per_worker(entries.sparkSession, trials), settings.k + 1
     schema = "trial bigint, distance double, vec_id bigint, cell int"
 
@@ -240,15 +244,17 @@ def build_index(
         return None
     rows = usable.where(F.size("embedding") == commonest.width)
     centroids = math.ceil(math.sqrt(commonest["count"] / settings.cell_rows))
-    sample = _sample(rows, commonest["count"], max(settings.sample_values // commonest.width, 1))
-    codebooks = MultiIndex.fit(sample, min(centroids, settings.max_centroids))
+    wanted = max(settings.sample_values // commonest.width, 1) + settings.trial_queries
+    sample = _sample(rows, commonest["count"], wanted)
+    held_out = min(settings.trial_queries, len(sample) // 2)
+    training, trials = np.split(sample, [len(sample) - held_out])
+    codebooks = MultiIndex.fit(training, min(centroids, settings.max_centroids))
     place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
     useful = rows.withColumn("place", place).where(F.col("place") <= settings.k + 1)
     entries = materialize(_indexed(useful.drop("place").distinct(), codebooks))
     counts = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(codebooks.n_cells, np.int64)
     sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    trials = sample[-settings.trial_queries :]
     needed = _needed_entries(entries, codebooks, sizes, trials, settings)
     return VectorIndex(entries, codebooks, sizes, needed, settings)
 
