@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.support import LONG_TEXT, prose, with_clashes
 from tests.support import stored_rows
 from vitalrisk.llm import queries
-from vitalrisk.llm.extraction import FRINGE, Kind, Weights, extract_text, learn_weights
+from vitalrisk.llm.extraction import CORE, FRINGE, Kind, Weights, extract_text, learn_weights
 from vitalrisk.runtime import small_frame
 
 RANDOM = Random(10)
@@ -61,6 +61,31 @@ def test_the_article_is_found_with_and_without_learning(learned, layout):
     assert Weights().main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_an_article_spread_over_siblings_is_whole(learned):
+    rest = [prose(Random(words), words) for words in (70, 25, 4)]
+    page = f"<article>{body()}</article>" + "".join(f"<article><p>{p}</article>" for p in rest)
+    assert learned.main_text(page) == Weights().main_text(page) == "\n\n".join([ARTICLE, *rest])
+
+
+@pytest.mark.parametrize("tag", ["main", "div", "article"])
+def test_a_teaser_does_not_displace_a_longer_story(learned, tag):
+    teaser = f"<article><h1>Read next</h1><p>{CHATTER}</p></article>"
+    untitled = body().partition("</h1>")[2]
+    for weights in (learned, Weights()):
+        assert weights.main_text(f"{teaser}<{tag}>{body()}</{tag}>") == ARTICLE
+        assert "\n\n".join(PARAGRAPHS) in weights.main_text(f"{teaser}<{tag}>{untitled}</{tag}>")
+
+
+def test_shorter_text_beside_an_article_stays_out(learned):
+    teaser = f"<article><h2><a href=n>Read next</a></h2><p>{CHATTER}</p></article>"
+    page = f"<article>{body()}</article>{teaser}<div><p>{CHATTER * 3}</p></div>"
+    assert learned.main_text(page) == ARTICLE
+
+
+def test_no_counted_kind_depends_on_the_label(learned):
+    assert {kind.zone for kind in learned.counts} == {CORE, FRINGE}
+
+
 def test_words_score_positive_and_tags_negative(learned):
     assert all((learned.of(kind) < 0) == (kind.form == "tag") for kind in learned.counts)
 

@@ -6,8 +6,9 @@ the contiguous region with the best sum. With p the chance that an item of its k
 word scores p and a tag log p.
 
 The chances are counted on a sample of labelled pages: those that mark their own content with
-`article` or `main`. Each is counted twice, the second time as if it had no such mark, which gives
-the weights for the pages that really have none. There are a few hundred kinds of item at most.
+`article` or `main`. The mark is only their label: the kinds that are counted, a few hundred at
+most, know nothing of it. When a page is read, its own marks count at fixed chances, and settle its
+text unless they name separate places or leave out a longer text. The scan then decides among those.
 
 Elements that call themselves menus, adverts, comments and so on are taken out before the scan, so
 one in the middle of an article neither appears in it nor cuts it in two. Bare rows and lists of
@@ -20,17 +21,18 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalrisk.llm.markup import TEXT_LEVEL, Block, Element, Page
+from vitalrisk.llm.markup import HEADINGS, TEXT_LEVEL, Block, Element, Page
 from vitalrisk.llm.segments import best_segment
 from vitalrisk.llm.tasks import map_texts, slices, whole_text
 
-# Where an item lies: in or out of the marked content or, on a page without, of its densest element.
+# Where an item lies: in or out of the marked content or, where that says nothing, of the densest.
 MARKED, UNMARKED, CORE, FRINGE = "marked", "unmarked", "core", "fringe"
 # The chance of being content before any page is counted, by zone: for running text, for text that
 # is mostly links, for a paragraph-like tag and for any other tag.
@@ -42,7 +44,7 @@ _PRIORS = {
 }
 _PRIOR_ITEMS = 20
 # Pages without marks are built differently, so counts move their priors only so far.
-_TRUST = {MARKED: 1.0, UNMARKED: 1.0, CORE: 0.5, FRINGE: 0.5}
+_TRUST = 0.5
 _NAMED = TEXT_LEVEL | {"div", "section", "table", "tbody", "td", "th", "tr"}
 
 
@@ -107,20 +109,40 @@ class Layout:
                 inside.add(element)
         return inside
 
-    def marked(self) -> set[Element]:
-        """The article with the headline or else the longest, or else the main part."""
+    def _length(self, inside: set[Element]) -> int:
+        return sum(block.words for block in self.prose if block.element in inside)
+
+    def _articles(self) -> set[Element]:
+        """Every article with a headline or much of the text, and the siblings that continue it."""
         words = self._totals(self.elements, ((block.element, block.words) for block in self.prose))
         headlines = self._totals(self.elements, ((e, 1) for e in self.elements if e.name == "h1"))
-        # An article with neither a headline nor much of the text is a teaser or a reader's comment.
-        enough = words[self.elements[0]] / 4
+        linked = (item.element for item in self.items if isinstance(item, Block) and item.linked)
+        linked_titles = self._totals(self.elements, ((e, 1) for e in linked if e.name in HEADINGS))
         articles = [e for e in self.elements if e.name == "article" and words[e]]
-        candidates = [e for e in articles if headlines[e] or words[e] >= enough]
-        candidates = candidates or [e for e in self.elements if e.main and words[e]]
-        ranked = sorted(candidates, key=lambda e: (not headlines[e], -words[e]))
-        return self._within(ranked[:1])
+        # A short article with a title of its own, beside a long one with a headline, is a teaser.
+        short = max((words[e] for e in articles if headlines[e]), default=0) / 4
+        parts = [e for e in articles if words[e] >= short or not (headlines[e] or linked_titles[e])]
+        enough = words[self.elements[0]] / 4
+        parents = {e.parent for e in parts if headlines[e] or words[e] >= enough}
+        return self._within(e for e in parts if e.parent in parents)
 
-    def core(self) -> set[Element]:
-        """The element with the most running text of its own; that with a headline counts more."""
+    def _rivals(self, marked: set[Element]) -> set[Element]:
+        """The elements outside `marked` whose own running text is longer than all inside it."""
+        (words, _), length = self._own_text, self._length(marked)
+        return {e for e in words if e not in marked and words[e] > length}
+
+    def marked(self) -> set[Element]:
+        """The articles, or else the main part. A longer main part or headed text outranks them."""
+        articles, (_, headed) = self._articles(), self._own_text
+        main = self._within(e for e in self.elements if e.main)
+        longer_main = main.isdisjoint(articles) and self._length(main) > self._length(articles)
+        if articles and not longer_main and headed.isdisjoint(self._rivals(articles)):
+            return articles
+        return main if self._length(main) else set()
+
+    @cached_property
+    def _own_text(self) -> tuple[Counter, set[Element]]:
+        """How many words of running text each element holds itself, and which hold a headline."""
         holder, words, headed = {}, Counter(), set()
         for element in self.elements:
             holder[element] = holder[element.parent] if element.name in TEXT_LEVEL else element
@@ -134,14 +156,26 @@ class Layout:
             words[element] += block.words
             if block.element.name == "h1":
                 headed.add(element)
+        return words, headed
+
+    def core(self) -> set[Element]:
+        """The element with the most running text of its own; that with a headline counts more."""
+        words, headed = self._own_text
         ranked = sorted(words, key=lambda e: -words[e] * (4 if e in headed else 1))
         return self._within(ranked[:1])
 
-    def kinds(self, inside: set[Element], inner: str, outer: str) -> Iterator[Kind]:
+    def zones(self, marked: set[Element]) -> dict[Element, str]:
+        """Each element's zone. Marks that leave out a longer text do not speak against the rest."""
+        core = self._within(self._rivals(marked)) if marked else self.core()
+        outer = UNMARKED if marked and not core else FRINGE
+        return {e: MARKED if e in marked else CORE if e in core else outer for e in self.elements}
+
+    def kinds(self, marked: set[Element]) -> Iterator[Kind]:
+        zones = self.zones(marked)
         for item in self.items:
             name = item.element.name if item.element.name in _NAMED else "div"
             form = ("links" if item.linked else "text") if isinstance(item, Block) else "tag"
-            yield Kind(inner if item.element in inside else outer, name, form)
+            yield Kind(zones[item.element], name, form)
 
 
 @dataclass(frozen=True)
@@ -157,14 +191,12 @@ class Weights:
         prior = {"text": text, "links": links, "tag": tag}[kind.form]
         content, seen = self.counts.get(kind, (0, 0))
         counted = (content + _PRIOR_ITEMS * prior) / (seen + _PRIOR_ITEMS)
-        chance = prior + _TRUST[kind.zone] * (counted - prior)
+        chance = prior + _TRUST * (counted - prior)
         return math.log(chance) if kind.form == "tag" else chance
 
     def main_text(self, html: str) -> str:
         layout = Layout(html)
-        marked = layout.marked()
-        zones = (marked, MARKED, UNMARKED) if marked else (layout.core(), CORE, FRINGE)
-        kinds = list(layout.kinds(*zones))
+        kinds = list(layout.kinds(layout.marked()))
         weight = {kind: self.of(kind) for kind in set(kinds)}
         start, end = best_segment(
             weight[kind] * (item.words if isinstance(item, Block) else 1)
@@ -180,8 +212,7 @@ def _count_kinds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for layout in map(Layout, batch["html"].to_pylist()):
             if marked := layout.marked():
                 content = [item.element in marked for item in layout.items]
-                tally.update(zip(layout.kinds(marked, MARKED, UNMARKED), content))
-                tally.update(zip(layout.kinds(layout.core(), CORE, FRINGE), content))
+                tally.update(zip(layout.kinds(marked=set()), content))
     if tally:
         yield pa.RecordBatch.from_pylist(
             [kind._asdict() | {"content": n * yes, "seen": n} for (kind, yes), n in tally.items()]

@@ -15,8 +15,8 @@ _INLINE = frozenset(
 _CONTROLS = frozenset("audio button canvas embed input object select svg video".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE = _CONTROLS | set("aside dialog footer form header menu nav template".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-TEXT_LEVEL = _HEADINGS | set(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_LEVEL = HEADINGS | set(
     "blockquote caption dd dl dt figcaption figure hr li ol p pre ul".split()
 )
 # An opening tag ends these elements if one of them is the innermost open block.
@@ -79,7 +79,7 @@ class Block:
     @property
     def is_menu(self) -> bool:
         """Hardly anything but links, and not set as a paragraph or a heading."""
-        return self.link_share > 0.75 and self.element.name not in ("p", *_HEADINGS)
+        return self.link_share > 0.75 and self.element.name not in ("p", *HEADINGS)
 
 
 @dataclass
@@ -93,7 +93,7 @@ def _element(name: str, source: str, parent: Element) -> Element:
     if source and name not in ("html", "body", "main"):
         attributes = {key: "".join(values) for key, *values in _ATTRIBUTE.findall(source.lower())}
         # The id of a heading or a section is often made from its words.
-        keys = ("class", "role") if name in _HEADINGS else ("class", "id", "role")
+        keys = ("class", "role") if name in HEADINGS else ("class", "id", "role")
         names = _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(key, "") for key in keys))
         element.main = attributes.get("role") == "main"
         element.furniture |= (
