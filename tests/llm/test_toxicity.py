@@ -71,6 +71,37 @@ def test_every_passage_of_a_long_text_is_found(spark, model):
     assert found[2].score < 0.1 and min(found[1].score, found[3].score) >= 0.7
 
 
+@pytest.fixture(scope="module")
+def lenient_model(spark):
+    """Some clean texts quote an insult, so a lone one in a long text may be chance."""
+    random = Random(11)
+    quoted = [*INSULTS * 3, *[""] * 391]
+    said = [" ".join(random.sample(INSULTS, 2)) for _ in range(60)]
+    texts = [f"{prose(random, 400)} {word}" for word in quoted]
+    texts += [f"{prose(random, 80)} {words}" for words in said]
+    labels = small_frame(spark, [(i, int(i >= len(quoted))) for i in range(len(texts))], LABELS)
+    return toxicity.train_toxicity_model(documents(spark, enumerate(texts)), labels)
+
+
+@pytest.mark.parametrize("length", [8000, 20_000, 100_000])
+def test_scattered_insults_count_together_in_a_long_text(spark, lenient_model, length):
+    words, places = LONG_TEXT.split()[:length], range(200, length, 400)
+    for place in places:
+        words[place] = INSULTS[place % 3]
+    found = toxicity.score_toxicity(documents(spark, [(1, " ".join(words))]), lenient_model).first()
+    assert found.score >= 0.7
+    assert [passage[:2] for passage in found.passages] == [(place, place) for place in places]
+
+
+def test_as_many_segments_as_chance_gives_a_long_text_are_no_evidence(spark):
+    random, chance = np.random.default_rng(2), toxicity.ChanceSegments(0.001, 0.5, 3.0)
+    drawn = [3 + random.exponential(2, random.poisson(50)) for _ in range(1000)]
+    rows = [(50_000, [{"score": score} for score in scores]) for scores in drawn]
+    clean = small_frame(spark, rows, "n_tokens bigint, segments array<struct<score: double>>")
+    significant = clean.where(chance.evidence(0.05) >= -np.log(0.05)).count()
+    assert significant / len(rows) == pytest.approx(0.05, abs=0.02)
+
+
 def test_the_chance_law_is_recovered_from_clean_segments(spark):
     random = np.random.default_rng(1)
     drawn = [3 + random.exponential(2, random.poisson(0.5)) for _ in range(4000)]

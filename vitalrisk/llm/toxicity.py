@@ -3,11 +3,13 @@
 1. Spark counts in how many toxic and clean documents each token occurs, and sums these counts by
    stem. Terms significantly tied to toxicity score their log-odds under Dirichlet priors, and all
    others share one negative score.
-2. A linear scan finds every maximal segment, so an insult is not diluted by a long clean text.
+2. A linear scan finds every maximal segment, whose score does not depend on the text around it.
 3. Clean text has chance segments too. Their best score follows an extreme-value law (Karlin and
    Altschul, 1990), fitted on the clean documents, which gives each segment a p-value for the
-   length of its text. A document's evidence sums its significant segments' -log p, and a logistic
-   curve turns that into a probability.
+   length of its text. The same insult is therefore less significant in a longer text.
+4. Segments too weak alone are significant together if the law expects far fewer at that length.
+   A document's evidence sums the -log p of its significant segments and of such an excess, and a
+   logistic curve turns that into a probability.
 """
 
 from __future__ import annotations
@@ -137,18 +139,52 @@ class ChanceSegments:
     decay: float
     floor: float
 
+    def _expected(self, score: Column) -> Column:
+        """How many segments that score as much a clean text of `n_tokens` has on average."""
+        tail = F.exp(-self.decay * F.greatest(score - self.floor, F.lit(0.0)))
+        return self.rate * F.col("n_tokens") * tail
+
     def p_value(self, segment: Column) -> Column:
         """The chance that a clean text of `n_tokens` has a segment that scores as much."""
-        tail = F.exp(-self.decay * F.greatest(segment.score - self.floor, F.lit(0.0)))
-        return F.greatest(-F.expm1(-self.rate * F.col("n_tokens") * tail), F.lit(1e-300))
+        return F.greatest(-F.expm1(-self._expected(segment.score)), F.lit(1e-300))
+
+    def _excess(self, significance: float) -> Column:
+        """The `surprise` and `least` score of the segments significant only together, or null.
+
+        The number of chance segments above a score is Poisson. Its tail is bounded from above for
+        the best k weak segments, and the least likely k is taken.
+        """
+
+        def rated(score: Column, place: Column) -> Column:
+            k = place + 1.0
+            mean = F.least(self._expected(score), k)
+            exactly = mean - k + k * F.log(k / mean) + F.log(2 * np.pi * k) / 2
+            at_least = exactly + F.log1p(-mean / (k + 1))
+            # Every k is tried, so each has only 1 / (k (k + 1)) of the significance level.
+            return F.struct((at_least - F.log(k * (k + 1))).alias("surprise"), score.alias("least"))
+
+        weak = F.filter("segments", lambda segment: self.p_value(segment) > significance)
+        counts = F.transform(F.sort_array(weak.score, asc=False), rated)
+        return F.array_max(F.filter(counts, lambda count: count.surprise >= -np.log(significance)))
 
     def evidence(self, significance: float) -> Column:
-        """The summed -log p of the significant segments, else the best one's; null without any."""
+        """The summed -log p of all that is significant, else the best segment's; null if none."""
         surprises = F.transform("segments", lambda segment: -F.log(self.p_value(segment)))
         significant = F.filter(surprises, lambda surprise: surprise >= -np.log(significance))
-        total = F.aggregate(significant, F.lit(0.0), lambda a, b: a + b)
+        excess = F.coalesce(self._excess(significance).surprise, F.lit(0.0))
+        total = F.aggregate(significant, excess, lambda a, b: a + b)
         return F.when(F.size("segments") > 0, F.greatest(total, F.array_max(surprises)))
 
+    def passages(self, significance: float) -> Column:
+        """The segments that are significant alone or together, each with its own `p_value`."""
+        rated = F.transform("segments", lambda s: s.withField("p_value", self.p_value(s)))
+
+        def chosen(least: Column) -> Column:
+            return F.filter(rated, lambda s: (s.p_value <= significance) | (s.score >= least))
+
+        # Passing the excess through an array computes it once, not once for each segment.
+        return F.transform(F.array(self._excess(significance).least), chosen)[0]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -299,10 +335,11 @@ def score_toxicity(
 ) -> DataFrame:
     """The `keep` columns, each text's `score` from 0 to 1, and its significant `passages`.
 
-    A passage gives its first and last word, counted from 0, its log-odds and its p-value. A text
-    without segments, such as a null or empty one, scores the rate at which such texts were toxic in
-    training, and no text scores less. That is 0.5 if there were no labels. The two added columns
-    replace kept ones of the same name; all others come back as they were.
+    A passage gives its first and last word, counted from 0, its log-odds and its own p-value, which
+    is above the significance level if it counts only together with others. A text without segments,
+    such as a null or empty one, scores the rate at which such texts were toxic in training, and no
+    text scores less. That is 0.5 if there were no labels. The two added columns replace kept ones
+    of the same name; all others come back as they were.
     """
     shared = per_worker(docs.sparkSession, model.lexicon)
     kept = [name for name in keep if name.lower() not in ("score", "passages")]
@@ -312,7 +349,6 @@ def score_toxicity(
     significance = model.lexicon.settings.significance
     logit = model.slope * F.log1p(model.chance.evidence(significance)) + model.intercept
     score = F.greatest(1 / (1 + F.exp(-logit)), F.lit(model.score_without_segments))
-    rated = F.transform("segments", lambda s: s.withField("p_value", model.chance.p_value(s)))
-    passages = F.filter(rated, lambda segment: segment.p_value <= significance)
+    rated = scanned.withColumns({"score": score, "passages": model.chance.passages(significance)})
     restored = (F.col(slot).alias(name) for slot, name in aside.items())
-    return scanned.select(*restored, score.alias("score"), passages.alias("passages"))
+    return rated.select(*restored, "score", "passages")
