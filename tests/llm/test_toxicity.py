@@ -60,6 +60,17 @@ def test_the_lexicon_holds_the_insults_and_no_word_that_was_only_copied(model):
     assert model.lexicon.background < 0 < model.lexicon.log_odds(np.arange(6)).min()
 
 
+def test_only_near_copies_are_left_out_of_training(spark):
+    random = Random(8)
+    passage, copied = prose(random, 120), prose(random, 60)
+    rows = [(i, f"{passage} {prose(random, 25)}", 1) for i in range(40)]
+    rows += [(i, f"{passage} {copied} {i}", 1) for i in range(100, 300)]
+    rows += [(300, f"{passage} {copied}", 0), rows[0]]
+    labelled = small_frame(spark, rows, "doc_id bigint, text string, label int").repartition(3)
+    kept = sorted(toxicity._one_per_family(labelled).select("doc_id", "weight").collect())
+    assert kept == [(0, 0.5), (0, 0.5), *((i, 1) for i in [*range(1, 40), 100, 300])]
+
+
 def test_every_passage_of_a_long_text_is_found(spark, model):
     words = LONG_TEXT.split()[:20_000]
     words[100:103] = ["GROBNAK!", "ka", "“zlurpish”,fnordle"]

@@ -29,12 +29,17 @@ from vitalrisk.llm import arrays
 from vitalrisk.llm.characters import DIGIT, character_classes
 from vitalrisk.llm.sampling import with_sampled_labels
 from vitalrisk.llm.segments import maximal_segments
+from vitalrisk.llm.skew import with_group_least
 from vitalrisk.llm.tasks import map_texts, per_worker, slices
 from vitalrisk.runtime import materialize
 
 _SEGMENT = pa.struct({"first_word": pa.int32(), "last_word": pa.int32(), "score": pa.float64()})
 _SCANNED = "n_tokens bigint, segments array<struct<first_word: int, last_word: int, score: double>>"
 _MIN_COUNT = 3
+_NEAR_COPY = 0.8
+# Odd multipliers, each of which reorders the shingle hashes: eight bands of four min-hashes.
+_BANDS = np.random.default_rng(0).integers(2**64, size=(8, 4, 1), dtype=np.uint64) | np.uint64(1)
+_COMPARED_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -195,29 +200,63 @@ class ToxicityModel:
     score_without_segments: float
 
 
-def _one_per_family(labelled: DataFrame) -> DataFrame:
-    """Keep one of the documents that share their least shingle hash, as near copies mostly do.
+def _shingles(text: bytes) -> np.ndarray:
+    """The hashes of a text's runs of five words, or of all its words if it has fewer."""
+    words = text.split()
+    runs = map(b" ".join, zip(*(words[skip:] for skip in range(min(5, len(words))))))
+    return np.fromiter(map(xxh3_64_intdigest, runs), np.uint64)
 
-    Otherwise every word of a much-copied toxic text would look toxic. Repeated rows of the one kept
-    share a `weight` of 1.
-    """
 
-    def least_hash(text: bytes) -> int:
-        words = text.split()
-        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(5, len(words))))))
-        return min(map(xxh3_64_intdigest, shingles), default=0) >> 1
+def _likely_copies(rows: DataFrame) -> DataFrame:
+    """`(member, least)`: a text, and the first with its label that shares a band of min-hashes."""
 
-    def compute(texts: pa.Array) -> list[list[int]]:
-        return [[least_hash(text) for text in texts.cast(pa.binary()).to_pylist()]]
+    def buckets(text: bytes) -> list[int]:
+        hashes = _shingles(text)
+        bands = ((band * hashes).min(axis=1, initial=2**64 - 1) for band in _BANDS)
+        return [xxh3_64_intdigest(band.tobytes()) >> 1 for band in bands]
 
-    signed = map_texts(labelled, compute, "family bigint", ["doc_id", "label"])
-    rows = signed.groupBy("doc_id", "label").agg(
-        F.min("family").alias("family"), (1 / F.count("*")).alias("weight")
-    )
-    first = rows.groupBy("family", "label").agg(
-        F.min("doc_id").alias("doc_id"), F.min_by("weight", "doc_id").alias("weight")
+    def compute(texts: pa.Array) -> list[list[list[int]]]:
+        return [[buckets(text) for text in texts.cast(pa.binary()).to_pylist()]]
+
+    signed = materialize(map_texts(rows, compute, "buckets array<bigint>", ["member", "label"]))
+    placed = signed.select("member", "label", F.explode("buckets").alias("bucket"))
+    paired = with_group_least(placed, ["label", "bucket"], "member")
+    return paired.where("member != least").select("member", "least").distinct()
+
+
+def _near_copies(rows: DataFrame) -> DataFrame:
+    """The likely copies, by `member`, that the exact Jaccard similarity of shingles confirms."""
+
+    def confirmed(group: pa.Table) -> pa.Table:
+        group = group.sort_by("later")
+        first, *others = (np.unique(_shingles(text.encode())) for text in group["text"].to_pylist())
+        shared = np.array([len(np.intersect1d(first, own, assume_unique=True)) for own in others])
+        either = len(first) + np.array([len(own) for own in others]) - shared
+        return group.select(["member"]).slice(1).filter(shared >= _NEAR_COPY * either)
+
+    pairs = materialize(_likely_copies(rows))
+    # A much-copied text is sent to several groups, each with a block of its copies.
+    demand = pairs.groupBy("least").agg(F.ceil(F.count("*") / _COMPARED_AT_ONCE).alias("blocks"))
+    seats = pairs.join(F.broadcast(demand), "least").selectExpr(
+        "least", "pmod(xxhash64(member), blocks) AS block", "explode(array(least, member)) AS guest"
     )
-    return labelled.join(F.broadcast(materialize(first.select("doc_id", "weight"))), "doc_id")
+    seated = rows.join(F.broadcast(seats.distinct()), F.col("member") == F.col("guest"))
+    texts = seated.selectExpr("least", "block", "member", "member != least AS later", "text")
+    groups = texts.repartition("least", "block").distinct().groupBy("least", "block")
+    return groups.applyInArrow(confirmed, pairs.select("member").schema)
+
+
+def _one_per_family(labelled: DataFrame) -> DataFrame:
+    """Leave out the near copies of documents with the same label and a smaller id.
+
+    Otherwise every word of a much-copied toxic text would look toxic. The rows kept of one id share
+    a `weight` of 1.
+    """
+    rows = labelled.withColumn("member", F.struct("doc_id", F.xxhash64("text").alias("content")))
+    copies = F.broadcast(materialize(_near_copies(rows).distinct()))
+    kept = rows.join(copies, "member", "left_anti").drop("member")
+    weights = kept.groupBy("doc_id").agg((1 / F.count("*")).alias("weight"))
+    return kept.join(F.broadcast(materialize(weights)), "doc_id")
 
 
 def _term_counts(labelled: DataFrame, stem_letters: int) -> DataFrame:
