@@ -1,5 +1,6 @@
 """The arithmetic inside a training task."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from vitalrisk.learning.blocks import Block
 from vitalrisk.learning.descent import Copies, Epoch, Optimiser, adam_step
 from vitalrisk.learning.network import Network, Shape, log_softmax
+from vitalrisk.learning.passes import _measure
 from vitalrisk.learning.progress import Counters
 from vitalrisk.learning.settings import Schedule, Settings
 
@@ -67,6 +69,50 @@ def test_a_block_trains_the_same_alone_and_stacked():
             np.testing.assert_allclose(totals, alone_totals, rtol=1e-6)
 
 
+def test_uneven_blocks_share_every_full_step(monkeypatch):
+    steps, backpropagate = [], Copies.backpropagate
+
+    def noted(copies, z, *others):
+        steps.append((len(z), z.shape[-1]))
+        return backpropagate(copies, z, *others)
+
+    monkeypatch.setattr(Copies, "backpropagate", noted)
+    blocks = (random_block(number, rows) for number, rows in enumerate([64, 128] * 20 + [101]))
+    epoch = Epoch(1, 0.01, Optimiser.start(Network.random(SHAPE, 1)), WEIGHTS, SETTINGS)
+    _measure(epoch, None, blocks)
+    assert steps == [(41, 32), (41, 32), (21, 32), (1, 5), (20, 32)]
+
+
+@pytest.mark.parametrize("batch_size", [7, 32])
+def test_results_do_not_depend_on_how_much_is_held_at_once(monkeypatch, batch_size):
+    network, settings = Network.random(SHAPE, 1), replace(SETTINGS, batch_size=batch_size)
+    epoch = Epoch(2, 0.01, Optimiser.start(network), WEIGHTS, settings)
+    blocks = [random_block(i, 1 + 37 * i)._replace(held_out=i % 3 == 2) for i in range(12)]
+    expected = _measure(epoch, network, iter(blocks))
+    assert expected[0] + expected[3] == sum(block.labels.size for block in blocks)
+    monkeypatch.setattr("vitalrisk.learning.descent.BATCHES_AT_ONCE", 2)
+    monkeypatch.setattr("vitalrisk.learning.descent.STACK_COPIES", 3)
+    np.testing.assert_allclose(_measure(epoch, network, iter(blocks)), expected, rtol=1e-6)
+
+
+def test_an_epoch_holds_little_more_than_one_copy_of_its_rows():
+    blocks = [random_block(number, 24_000) for number in range(8)]
+    epoch = Epoch(1, 0.01, Optimiser.start(Network.random(SHAPE, 1)), WEIGHTS, SETTINGS)
+    tracemalloc.start()
+    try:
+        epoch.train(blocks)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * sum(block.features.nbytes + block.labels.nbytes for block in blocks)
+
+
+def test_a_tie_counts_as_the_lowest_class():
+    block, undecided = random_block(0, 32), Network(SHAPE, np.zeros(SHAPE.size))
+    _, ((_, right),) = Epoch(1, 0.01, Optimiser.start(undecided), WEIGHTS, SETTINGS).train([block])
+    assert right == (block.labels == 0).sum()
+
+
 def test_one_batch_reports_its_weighted_loss_plus_the_penalty():
     block, network = random_block(0, 20), Network.random(SHAPE, 1)
     settings = replace(SETTINGS, dropout=(0.0, 0.0), batch_norm=False, l2=0.05)

@@ -8,7 +8,7 @@ rows or gradients, so a copy's result does not depend on which others it is stac
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,10 @@ from vitalrisk.learning.settings import Settings
 # Adam's decay rates and epsilon, and the decay of batch normalisation's moving statistics.
 BETA_1, BETA_2, ADAM_EPSILON = 0.9, 0.999, 1e-7
 NORM_MOMENTUM = 0.99
+# Batches are drawn this many at a time, so that they are still in the processor's cache when used.
+BATCHES_AT_ONCE = 32
+# A stack holds at most this many copies, and about this many bytes of their rows.
+STACK_COPIES, STACK_BYTES = 64, 96 * 2**20
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,32 +48,45 @@ class Optimiser:
 def adam_step(state: np.ndarray, gradient: np.ndarray, rate: float, step: int) -> None:
     """Apply bias-corrected Adam step number `step`, counted from 1, to `state` in place."""
     weights, mean, square = state
-    mean += (1 - BETA_1) * (gradient - mean)
-    square += (1 - BETA_2) * (gradient * gradient - square)
+    change = gradient - mean
+    change *= 1 - BETA_1
+    mean += change
+    np.square(gradient, out=change)
+    change -= square
+    change *= 1 - BETA_2
+    square += change
     correction = math.sqrt(1 - BETA_2**step)
-    size = rate * correction / (1 - BETA_1**step)
-    weights -= size * mean / (np.sqrt(square) + ADAM_EPSILON * correction)
+    spread = np.sqrt(square)
+    spread += ADAM_EPSILON * correction
+    np.multiply(mean, rate * correction / (1 - BETA_1**step), out=change)
+    change /= spread
+    weights -= change
 
 
 class Copies:
-    """A stack of weight vectors run in training mode, on batches of `rows` records each."""
+    """A stack of weight vectors run in training mode, on batches of `rows` records each.
+
+    A step is bound by memory traffic, not by arithmetic, so it works in place on a few buffers.
+    """
 
     def __init__(self, shape: Shape, weights: np.ndarray, rows: int, settings: Settings):
+        def buffer(units: int, value: float = 0.0) -> np.ndarray:
+            return np.full((len(weights), units, rows), value, weights.dtype)
+
         self.gradient = np.zeros_like(weights)
         self._layers, self._layer_slopes = shape.layers(weights), shape.layers(self.gradient)
         self._norm, self._norm_slopes = (
             {name: view[..., None] for name, view in shape.views(stack).items()}
             for stack in (weights, self.gradient)
         )
-        self._batch_norm = settings.batch_norm
-        boosts = np.repeat([1 / (1 - rate) for rate in settings.dropout], settings.hidden_units)
-        self._boosts = np.tile(boosts[:, None], rows).astype(weights.dtype)
+        self._batch_norm, self._rows = settings.batch_norm, rows
+        self._boosts = [1 / (1 - rate) for rate in settings.dropout]
         self._mean_of = np.full((rows, 1), 1 / rows, weights.dtype)
         # The inputs of the later layers. Their last row stays 1, and meets the bias.
-        self._inputs = [
-            np.ones((len(weights), units + 1, rows), weights.dtype)
-            for units in settings.hidden_units
-        ]
+        self._inputs = [buffer(units + 1, 1.0) for units in settings.hidden_units]
+        self._kept = [buffer(units) for units in settings.hidden_units]
+        # NumPy takes a maximum several times faster against an array than against a scalar.
+        self._zeros = buffer(shape.first)
 
     def backpropagate(
         self, z: np.ndarray, targets: np.ndarray, shares: np.ndarray, mask: np.ndarray
@@ -81,47 +98,89 @@ class Copies:
         the cross-entropy's `gradient`, and moves the normalisation statistics.
         """
         (w1, w2, w3), slopes, (hidden, last) = self._layers, self._layer_slopes, self._inputs
-        kept, width = mask * self._boosts, w1.shape[-1]
+        (kept, gate), width = self._kept, w1.shape[-1]
 
-        first = np.maximum(w1.mT @ z, 0)
+        first = w1.mT @ z
+        firing = first > 0
+        np.maximum(first, self._zeros, out=first)
         normalised, *for_later = self._normalise(first) if self._batch_norm else (first,)
-        np.multiply(normalised, kept[:, :width], out=hidden[:, :-1])
+        kept[:] = mask[:, :width]
+        kept *= self._boosts[0]
+        normalised *= kept
+        hidden[:, :-1] = normalised
         second = w2.mT @ hidden
-        gate = (second > 0) * kept[:, width:]
-        np.multiply(second, gate, out=last[:, :-1])
+        gate[:] = (second > 0) & mask[:, width:]
+        gate *= self._boosts[1]
+        second *= gate
+        last[:, :-1] = second
         p = softmax(w3.mT @ last)
 
         error = (p - targets) * shares
         np.matmul(last, error.mT, out=slopes[2])
-        error = (w3[:, :-1] @ error) * gate
+        error = np.matmul(w3[:, :-1], error, out=second)
+        error *= gate
         np.matmul(hidden, error.mT, out=slopes[1])
-        error = (w2[:, :-1] @ error) * kept[:, :width]
+        error = w2[:, :-1] @ error
+        error *= kept
         if self._batch_norm:
             self._back_through_normalisation(error, *for_later)
-        error *= first > 0
+        error *= firing
         np.matmul(z, error.mT, out=slopes[0])
         return p
 
+    def _per_row(self, per_unit: np.ndarray) -> np.ndarray:
+        """A value per unit, written out for every row: faster than broadcasting along few rows."""
+        return per_unit.repeat(self._rows, axis=-1)
+
+    def _scaled(self, unit: np.ndarray, gain: np.ndarray, offset: np.ndarray) -> np.ndarray:
+        scaled = self._per_row(gain)
+        scaled *= unit
+        scaled += self._per_row(offset)
+        return scaled
+
     def _normalise(self, active: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The layer's output, its input at mean 0 and variance 1, and the factor that took."""
+        """The layer's output, `active` brought to mean 0 and variance 1, and the factor it took."""
         norm = self._norm
         mean = active @ self._mean_of
-        unit = active - mean
-        variance = np.square(unit) @ self._mean_of
+        active -= self._per_row(mean)
+        variance = np.square(active) @ self._mean_of
         inverse_std = 1 / np.sqrt(variance + NORM_EPSILON)
-        unit *= inverse_std
+        active *= self._per_row(inverse_std)
         norm["bn_mean"] += (1 - NORM_MOMENTUM) * (mean - norm["bn_mean"])
         norm["bn_var"] += (1 - NORM_MOMENTUM) * (variance - norm["bn_var"])
-        return unit * norm["bn_gamma"] + norm["bn_beta"], unit, inverse_std
+        return self._scaled(active, norm["bn_gamma"], norm["bn_beta"]), active, inverse_std
 
     def _back_through_normalisation(
         self, error: np.ndarray, unit: np.ndarray, inverse_std: np.ndarray
     ) -> None:
         along_unit, mean = (error * unit) @ self._mean_of, error @ self._mean_of
-        np.multiply(along_unit, error.shape[-1], out=self._norm_slopes["bn_gamma"])
-        np.multiply(mean, error.shape[-1], out=self._norm_slopes["bn_beta"])
-        error -= unit * along_unit + mean
-        error *= self._norm["bn_gamma"] * inverse_std
+        np.multiply(along_unit, self._rows, out=self._norm_slopes["bn_gamma"])
+        np.multiply(mean, self._rows, out=self._norm_slopes["bn_beta"])
+        error -= self._scaled(unit, along_unit, mean)
+        error *= self._per_row(self._norm["bn_gamma"] * inverse_std)
+
+
+class Batches:
+    """A block's rows in one epoch's order. Their dropout masks are drawn as they are needed."""
+
+    def __init__(self, block: Block, epoch: int, settings: Settings):
+        generator = np.random.default_rng([settings.seed, epoch, block.number])
+        self.rows, self._taken = block.labels.size, 0
+        order = generator.permutation(self.rows)
+        self._features, self._labels = block.features.take(order, axis=1), block.labels.take(order)
+        self._noise, self._words = generator.bit_generator, math.ceil(settings.batch_size / 4)
+        rates = np.repeat(settings.dropout, settings.hidden_units)[:, None]
+        self._cuts = np.tile((rates * 2**16).astype(np.uint16), settings.batch_size)
+
+    def fill(self, features: np.ndarray, labels: np.ndarray, masks: np.ndarray) -> None:
+        """Write the next batches into arrays of (batches, units, rows)."""
+        batches, units, rows = masks.shape
+        due = slice(self._taken, self._taken + batches * rows)
+        self._taken = due.stop
+        features[:] = self._features[:, due].reshape(-1, batches, rows).swapaxes(0, 1)
+        labels[:] = self._labels[due].reshape(labels.shape)
+        noise = self._noise.random_raw((batches, units, self._words)).view(np.uint16)
+        masks[:] = noise[..., :rows] >= self._cuts[:, :rows]
 
 
 @dataclass(frozen=True, eq=False)
@@ -134,56 +193,67 @@ class Epoch:
     class_weights: np.ndarray
     settings: Settings
 
-    def train(self, blocks: Sequence[Block]) -> tuple[np.ndarray, np.ndarray]:
+    @property
+    def stack_size(self) -> int:
+        """How many blocks to train at a time. More of them share the fixed cost of a step."""
+        block_bytes = 4 * (self.optimiser.shape.features + 1) * self.settings.block_rows
+        return min(STACK_COPIES, math.ceil(STACK_BYTES / block_bytes))
+
+    def train(self, blocks: Iterable[Block]) -> tuple[np.ndarray, np.ndarray]:
         """Each block's final optimiser state, and its summed loss and number of right answers.
 
-        The blocks step together while all have a full batch left. Each then finishes alone.
+        The blocks are stacked by falling size, and each leaves the stack when its full batches run
+        out. Only a short last batch is taken alone.
         """
-        state = np.repeat(self.optimiser.state[:, None].astype(np.float32), len(blocks), axis=1)
-        drawn = [self._draw(block) for block in blocks]
-        shared = min(block.labels.size for block in blocks) // self.settings.batch_size
-        stacked = [np.stack([part[:shared] for part in parts], axis=1) for parts in zip(*drawn)]
-        totals = self._descend(state, 0, *stacked)
-        for i, (block, parts) in enumerate(zip(blocks, drawn)):
-            full, rest = divmod(block.labels.size, self.settings.batch_size)
-            own = slice(i, i + 1)
-            whole = (part[shared:full, None] for part in parts)
-            totals[own] += self._descend(state[:, own], shared, *whole)
-            short = (part[full:, None, :, :rest] for part in parts)
-            totals[own] += self._descend(state[:, own], full, *short)
-        return state.swapaxes(0, 1), totals
-
-    def _draw(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """This epoch's features, labels and dropout masks, as (batches, units, rows)."""
-        settings, n = self.settings, block.labels.size
-        generator = np.random.default_rng([settings.seed, self.number, block.number])
-        batches = math.ceil(n / settings.batch_size)
-        order = np.resize(generator.permutation(n), (batches, settings.batch_size))
-        z = np.vstack([block.features, np.ones(n, np.float32)]).take(order, axis=1)
-        rates = np.repeat(settings.dropout, settings.hidden_units)[:, None]
-        words = (batches, len(rates), math.ceil(settings.batch_size / 4))
-        noise = generator.bit_generator.random_raw(words).view(np.uint16)
-        mask = noise[..., : settings.batch_size] >= (rates * 2**16).astype(np.uint16)
-        return z.swapaxes(0, 1), block.labels[order][:, None], mask
+        sources = [Batches(block, self.number, self.settings) for block in blocks]
+        order = np.argsort([-source.rows for source in sources])
+        sources = [sources[i] for i in order]
+        state = np.repeat(self.optimiser.state[:, None].astype(np.float32), len(sources), axis=1)
+        totals, done = np.zeros((len(sources), 2)), 0
+        for last in reversed(range(len(sources))):
+            full, rest = divmod(sources[last].rows, self.settings.batch_size)
+            stack, own = slice(last + 1), slice(last, last + 1)
+            while batches := min(full - done, BATCHES_AT_ONCE):
+                drawn = self._draw(sources[stack], batches, self.settings.batch_size)
+                totals[stack] += self._descend(state[:, stack], done, *drawn)
+                done += batches
+            if rest:
+                drawn = self._draw(sources[own], 1, rest)
+                totals[own] += self._descend(state[:, own], done, *drawn)
+        as_given = np.argsort(order)
+        return state.swapaxes(0, 1)[as_given], totals[as_given]
+
+    def _draw(
+        self, sources: Sequence[Batches], batches: int, rows: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The next features, labels and dropout masks, as (batches, copies, units, rows)."""
+        shape, stacked = self.optimiser.shape, (batches, len(sources))
+        z = np.ones((*stacked, shape.features + 1, rows), np.float32)
+        labels = np.empty((*stacked, 1, rows), np.int32)
+        masks = np.empty((*stacked, shape.first + shape.second, rows), bool)
+        for i, source in enumerate(sources):
+            source.fill(z[:, i, :-1], labels[:, i], masks[:, i])
+        return z, labels, masks
 
     def _descend(
         self, state: np.ndarray, done: int, z: np.ndarray, labels: np.ndarray, masks: np.ndarray
     ) -> np.ndarray:
         """Step through (batches, copies, units, rows), `done` batches into the epoch."""
-        if labels.size == 0:
-            return np.zeros((state.shape[1], 2))
         shape, weights, rows = self.optimiser.shape, state[0], labels.shape[-1]
         copies = Copies(shape, weights, rows, self.settings)
-        targets = (labels == np.arange(shape.classes)[:, None]).astype(np.float32)
-        shares = (self.class_weights / rows).astype(np.float32)[labels]
-        decay = np.float32(2 * self.settings.l2) * shape.penalised
+        classes = np.arange(shape.classes, dtype=labels.dtype)[:, None]
+        targets = (labels == classes).astype(np.float32)
+        shares = (self.class_weights / rows).astype(np.float32).take(labels)
+        decay = np.tile(np.float32(2 * self.settings.l2) * shape.penalised, (len(weights), 1))
         p, penalties = np.empty_like(targets), np.empty(labels.shape[:2])
         for i, batch in enumerate(zip(z, targets, shares, masks)):
             p[i] = copies.backpropagate(*batch)
             pull = decay * weights
             penalties[i] = np.vecdot(pull, weights)
-            adam_step(state, copies.gradient + pull, self.rate, self.optimiser.steps + done + i + 1)
-        true = np.take_along_axis(p, labels, axis=2).clip(PROBABILITY_CLIP)
-        losses = penalties / 2 - (shares * np.log(true)).sum(axis=(2, 3))
-        right = (p.argmax(axis=2, keepdims=True) == labels).sum(axis=(0, 2, 3))
+            pull += copies.gradient
+            adam_step(state, pull, self.rate, self.optimiser.steps + done + i + 1)
+        true = (p * targets).sum(axis=2, keepdims=True)
+        losses = penalties / 2 - (shares * np.log(true.clip(PROBABILITY_CLIP))).sum(axis=(2, 3))
+        preferred = (p > true) | ((p == true) & (classes < labels))
+        right = np.count_nonzero(~preferred.any(axis=2), axis=(0, 2))
         return np.column_stack([rows * losses.sum(axis=0), right])

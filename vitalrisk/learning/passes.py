@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +15,6 @@ from vitalrisk.learning.blocks import Block, Blocks
 from vitalrisk.learning.descent import Epoch, Optimiser
 from vitalrisk.learning.network import Network, softmax
 
-# A task holds this many blocks at a time, about half of them training blocks.
-BLOCKS_AT_ONCE = 24
-
 
 class Trained(NamedTuple):
     """The blocks' averaged state after an epoch, and the mean figures during it."""
@@ -57,18 +54,34 @@ def run_pass(
     return trained, validated
 
 
+def _validate(network: Network, block: Block) -> tuple[int, float, int]:
+    p = softmax(network.logits(block.features))
+    true = np.take_along_axis(p, block.labels[None], axis=0)
+    loss = -np.log(true.clip(PROBABILITY_CLIP, 1 - PROBABILITY_CLIP)).sum()
+    return block.labels.size, loss, (p.argmax(axis=0) == block.labels).sum()
+
+
 def _measure(epoch: Epoch | None, validate: Network | None, blocks: Iterator[Block]) -> np.ndarray:
-    """Rows, loss and right answers in validation, the same in training, and the weighted states."""
+    """Rows, loss and right answers in validation, the same in training, and the weighted states.
+
+    Blocks are taken as they arrive, so a task holds the rows of one stack at a time.
+    """
     validated, trained = np.zeros(3), np.zeros(3)
-    states = np.zeros(epoch.optimiser.state.size if epoch else 0)
-    for group in batched(blocks, BLOCKS_AT_ONCE):
-        for block in (block for block in group if block.held_out):
-            p = softmax(validate.logits(block.features))
-            true = np.take_along_axis(p, block.labels[None], axis=0)
-            loss = -np.log(true.clip(PROBABILITY_CLIP, 1 - PROBABILITY_CLIP)).sum()
-            validated += (block.labels.size, loss, (p.argmax(axis=0) == block.labels).sum())
-        if learning := [block for block in group if not block.held_out]:
-            for block, state, totals in zip(learning, *epoch.train(learning)):
-                trained += (block.labels.size, *totals)
-                states += block.labels.size * state.ravel().astype(float)
+    states, sizes = np.zeros(epoch.optimiser.state.size if epoch else 0), []
+
+    def training_blocks() -> Iterator[Block]:
+        for block in blocks:
+            if block.held_out:
+                validated[:] += _validate(validate, block)
+            else:
+                sizes.append(block.labels.size)
+                yield block
+
+    learning = training_blocks()
+    for first in learning:
+        results = epoch.train(chain([first], islice(learning, epoch.stack_size - 1)))
+        for size, state, totals in zip(sizes, *results, strict=True):
+            trained += (size, *totals)
+            states += size * state.ravel().astype(float)
+        sizes.clear()
     return np.concatenate([validated, trained, states])
