@@ -1,5 +1,6 @@
 import json
 import os
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -17,19 +18,20 @@ from tests.support import (
     usable_matrix,
     write_rows,
 )
-from vitalrisk.learning.blocks import add_vectors
+from vitalrisk.learning.blocks import Blocks, add_vectors
 from vitalrisk.learning.passes import run_pass
 from vitalrisk.learning.settings import Schedule, Settings
 from vitalrisk.learning.stages import RiskClassifier
 from vitalrisk.learning.training import train, training_set
 from vitalrisk.operators import metrics
 from vitalrisk.operators.predictions import outcomes
+from vitalrisk.operators.scaling import Scaler
 from vitalrisk.operators.scoring import score_labelled
 from vitalrisk.plans import releases
 from vitalrisk.plans.inputs import split_checkups, usable_checkups
 from vitalrisk.sources.models import load_model
 from vitalrisk.sources.outputs import current_version
-from vitalrisk.spec import CHECKUPS
+from vitalrisk.spec import CHECKUPS, TableSpec
 
 SHORT = Settings(max_epochs=4, block_rows=300)
 
@@ -49,6 +51,10 @@ def quality_on(rows, split, model):
     return metrics.quality(outcomes(scored, 3)).first()
 
 
+def features_of(packed_row):
+    return np.frombuffer(packed_row.features, float if packed_row.held_out else np.float32)
+
+
 def assert_same_run(a, b):
     np.testing.assert_allclose(a.epochs, b.epochs, rtol=1e-6)
     np.testing.assert_allclose(a.model.network.weights, b.model.network.weights, atol=1e-6)
@@ -86,6 +92,22 @@ def test_the_number_of_tasks_has_no_influence(rows, short_fit):
         assert_same_run(replace(data, blocks=one_task).fit(SHORT), short_fit)
 
 
+def test_packing_sorts_by_one_key_and_keeps_a_block_with_its_held_out_rows(
+    spark, monkeypatch, capsys
+):
+    monkeypatch.setattr("vitalrisk.learning.blocks.materialize", lambda df: df.explain() or df)
+    spec = TableSpec(key="id", features=("x",), label="y", class_names=("no", "yes"))
+    table = spark.range(2200).selectExpr("id", "double(id) AS x", "int(id % 2) AS y")
+    unscaled = Scaler(("x",), (0.0,), (1.0,))
+    with Blocks.pack(table, spec, unscaled, 1100, 100, 1, F.col("id") >= 1100) as blocks:
+        packed = blocks.table.withColumn("task", F.spark_partition_id()).collect()
+    assert re.search(r"Sort \[[^,]+\]", capsys.readouterr().out)
+    expected = [(n, held_out, n % blocks.tasks) for n in range(11) for held_out in (False, True)]
+    assert sorted((row.number, row.held_out, row.task) for row in packed) == expected
+    found = [(x, row.held_out) for row in packed for x in features_of(row)]
+    assert sorted(found) == [(x, x >= 1100) for x in range(2200)]
+
+
 def test_passes_survive_lost_workers_and_a_lost_cache(rows):
     def checksum(blocks):
         weighted = [block.features @ np.arange(block.labels.size) for block in blocks]

@@ -70,37 +70,37 @@ class Blocks:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = min(count, max(cores, math.ceil(size / TASK_BYTES)))
         features, label = list(spec.stored_columns), spec.label
+        # One integer names a group, so Spark sorts by radix and not by comparing rows. Held-out
+        # groups start at a multiple of `tasks`, which keeps each in the task of its training block.
+        first_held_out = math.ceil(count / tasks) * tasks
 
         def pack_block(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+            is_held_out, number = divmod(key[0].as_py(), first_held_out)
             order = np.argsort(group["_lot"].to_numpy(), kind="stable")
             if spec.packed_in:
                 x = stack_lists(group[spec.packed_in], len(spec.features))
             else:
                 x = stack_columns(group.select(features).columns)
-            if key[1].as_py():
+            if is_held_out:
                 z = scaler.standardized(safe_from_overflow(x[:, order]))
             else:
                 z = scaler.standardized(x[:, order]).astype(dtype)
             return pa.table(
                 {
-                    "number": [key[0]],
-                    "held_out": [key[1]],
+                    "number": [number],
+                    "held_out": [bool(is_held_out)],
                     "features": [z.tobytes()],
                     "labels": [group[label].to_numpy()[order].astype(np.int32).tobytes()],
                 }
             )
 
-        dealt = rows.select(
-            *features,
-            label,
-            lot(spec.key, seed, "block").alias("_lot"),
-            (F.lit(False) if held_out is None else held_out).alias("_held_out"),
-        )
-        dealt = dealt.withColumn("_block", F.pmod("_lot", F.lit(count)))
+        drawn = lot(spec.key, seed, "block")
+        start = 0 if held_out is None else F.when(held_out, first_held_out).otherwise(0)
+        group = (F.pmod(drawn, F.lit(count)) + start).cast("int")
         table = (
-            dealt.withColumn("_task", F.pmod("_block", F.lit(tasks)).cast("int"))
-            .repartitionById(tasks, "_task")
-            .groupBy("_block", "_held_out", "_task")
+            rows.select(*features, label, drawn.alias("_lot"), group.alias("_group"))
+            .repartitionById(tasks, "_group")
+            .groupBy("_group")
             .applyInArrow(
                 pack_block, "number bigint, held_out boolean, features binary, labels binary"
             )
