@@ -1,9 +1,12 @@
 import json
 import os
 import re
+import tracemalloc
+from contextlib import ExitStack
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.ml import Pipeline, PipelineModel
@@ -29,6 +32,7 @@ from vitalrisk.operators.scaling import Scaler
 from vitalrisk.operators.scoring import score_labelled
 from vitalrisk.plans import releases
 from vitalrisk.plans.inputs import split_checkups, usable_checkups
+from vitalrisk.runtime import BATCH_BYTES_SETTING, SMALL_BATCH_BYTES, small_arrow_batches
 from vitalrisk.sources.models import load_model
 from vitalrisk.sources.outputs import current_version
 from vitalrisk.spec import CHECKUPS, TableSpec
@@ -108,6 +112,32 @@ def test_packing_sorts_by_one_key_and_keeps_a_block_with_its_held_out_rows(
     assert sorted(found) == [(x, x >= 1100) for x in range(2200)]
 
 
+def test_a_worker_receives_its_blocks_a_few_at_a_time(spark):
+    def count_and_most_bytes(blocks):
+        before = pa.total_allocated_bytes()
+        tracemalloc.start()
+        held = [tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() for _ in blocks]
+        tracemalloc.stop()
+        return np.array([len(held), max(held) - before], float)
+
+    half = f"binary(repeat(string(id % 10), {2**19}))"
+    table = spark.range(0, 48, 1, 1).selectExpr(
+        "id AS number", "false AS held_out", f"{half} AS features", f"{half} AS labels"
+    )
+    count, most_bytes = Blocks(table, 48, 1, np.float32).total(count_and_most_bytes)
+    assert count == 48 and most_bytes < 16 * 2**20
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is None
+
+
+def test_the_batch_size_returns_when_the_last_overlapping_pass_ends(spark):
+    with setting(spark, BATCH_BYTES_SETTING, "32m"):
+        with ExitStack() as second:
+            with small_arrow_batches(spark):
+                second.enter_context(small_arrow_batches(spark))
+            assert spark.conf.get(BATCH_BYTES_SETTING) == str(SMALL_BATCH_BYTES)
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "32m"
+
+
 def test_passes_survive_lost_workers_and_a_lost_cache(rows):
     def checksum(blocks):
         weighted = [block.features @ np.arange(block.labels.size) for block in blocks]

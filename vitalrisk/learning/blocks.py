@@ -22,7 +22,7 @@ from vitalrisk.functions.batches import as_lists, stack_columns, stack_lists
 from vitalrisk.functions.draws import lot
 from vitalrisk.learning.model import safe_from_overflow
 from vitalrisk.operators.scaling import Scaler
-from vitalrisk.runtime import materialize
+from vitalrisk.runtime import materialize, small_arrow_batches
 from vitalrisk.spec import TableSpec
 
 TASK_BYTES = 256 * 2**20
@@ -130,7 +130,9 @@ class Blocks:
         def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"sums": as_lists(measure(unpack(batches))[None])})
 
-        return add_vectors(self.table.mapInArrow(measure_task, "sums array<double>"), self.tasks)
+        with small_arrow_batches(self.table.sparkSession):
+            partial = self.table.mapInArrow(measure_task, "sums array<double>")
+            return add_vectors(partial, self.tasks)
 
 
 def add_vectors(partial: DataFrame, partitions: int, fan_in: int = FAN_IN) -> np.ndarray:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,6 +18,12 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 2 * 2**20
+# Per session with small batches: how many jobs need them, and the setting to go back to.
+_small_batch_users: dict[SparkSession, tuple[int, str | None]] = {}
+_small_batch_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """A session for these jobs. Without `master`, the choice is left to `spark-submit`."""
@@ -73,6 +81,29 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand very large rows to Python a few at a time, so that a worker's memory stays small.
+
+    Jobs may overlap. The session's own setting returns when the last of them ends.
+    """
+    with _small_batch_lock:
+        users, own = _small_batch_users.get(spark) or (0, spark.conf.get(BATCH_BYTES_SETTING, None))
+        spark.conf.set(BATCH_BYTES_SETTING, str(SMALL_BATCH_BYTES))
+        _small_batch_users[spark] = users + 1, own
+    try:
+        yield
+    finally:
+        with _small_batch_lock:
+            users, own = _small_batch_users.pop(spark)
+            if users > 1:
+                _small_batch_users[spark] = users - 1, own
+            elif own is None:
+                spark.conf.unset(BATCH_BYTES_SETTING)
+            else:
+                spark.conf.set(BATCH_BYTES_SETTING, own)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows of statistics as a local relation, which needs no Python workers to read."""
     struct = StructType.fromDDL(schema)
