@@ -8,9 +8,11 @@ from tests.support import assert_same_rows, plain_forward, setting, usable_matri
 from vitalrisk.operators import confidence, importance, metrics, roc, scoring
 from vitalrisk.operators.predictions import outcomes
 from vitalrisk.operators.shuffling import permute
-from vitalrisk.plans import holdout, releases
+from vitalrisk.plans import holdout, releases, reports
 from vitalrisk.plans.inputs import usable_checkups
-from vitalrisk.runtime import small_frame
+from vitalrisk.runtime import materialize, small_frame
+from vitalrisk.sources.cohort import draw_cohort
+from vitalrisk.sources.files import Folder
 from vitalrisk.sources.models import stored_model
 from vitalrisk.spec import CHECKUPS, RISK_NAMES, VITALS
 
@@ -168,3 +170,32 @@ def test_the_later_feature_ranks_first_on_ties(spark):
     drops = small_frame(spark, rows, "model_name string, feature string, accuracy_drop double")
     ranked = importance.rank_features(drops, "abcd").select("feature", "rank", "important")
     assert_same_rows(ranked, [("d", 1, True), ("c", 2, False), ("a", 3, False), ("b", 4, False)])
+
+
+def test_an_evaluation_stores_few_points_of_a_straight_curve_and_loses_no_corner(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    stored = []
+
+    def noted(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr(reports, "materialize", noted)
+    model, folder = stored_model(spark, small_dir), Folder(spark, str(tmp_path))
+    tables = reports.write_evaluation(draw_cohort(spark, 2000), model, CHECKUPS, folder)
+    scored = tables["scores"].toPandas()
+    corners, areas, n_steps = [], [], 0
+    for c, scores in enumerate(np.stack(scored.probability).T):
+        falling, step = np.unique(-scores, return_inverse=True)
+        pos, neg = (np.bincount(step, side) for side in (scored.label == c, scored.label != c))
+        tp, fp = pos.cumsum().astype(int), neg.cumsum().astype(int)
+        turns = np.r_[True, (np.diff(pos) != 0)[1:] | (np.diff(neg) != 0)[1:], True]
+        corners.append((c, None, 0, 0))
+        corners += [(c, -float(falling[i]), int(fp[i]), int(tp[i])) for i in np.flatnonzero(turns)]
+        areas.append((c, float(np.trapezoid(np.r_[0, tp], np.r_[0, fp]) / (tp[-1] * fp[-1]))))
+        n_steps += falling.size
+    assert_same_rows(tables["roc_curves"].select("class_id", "threshold", "fp", "tp"), corners, 0)
+    assert_same_rows(tables["roc_areas"].select("class_id", "auc"), areas, tolerance=1e-14)
+    (points,) = (df for df in stored if "corner" in df.columns)
+    assert points.count() < len(corners) + (n_steps - len(corners)) / 2

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# NumPy works in place on runs of at least this many numbers, and gathers shorter ones first.
+SHORTEST_RUN = 512
+
 
 def stack_columns(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     """Numeric columns as a matrix of doubles with one column per record. Nulls become NaN."""
@@ -24,3 +28,11 @@ def as_lists(rows: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
     offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
     mask = None if missing is None else pa.array(missing)
     return pa.ListArray.from_arrays(offsets, rows.ravel(), mask=mask)
+
+
+@contextmanager
+def unbuffered() -> Iterator[None]:
+    """Keep NumPy from copying sliced and broadcast arrays through its buffer in every operation."""
+    with np.errstate():
+        np.setbufsize(SHORTEST_RUN)
+        yield

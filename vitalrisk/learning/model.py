@@ -16,6 +16,8 @@ LARGEST_READING = 1e150
 
 def safe_from_overflow(x: np.ndarray) -> np.ndarray:
     """Records, one per column, unchanged unless they hold more than the `LARGEST_READING`."""
+    if np.abs(x).max(initial=0) <= LARGEST_READING:
+        return x
     return x / np.maximum(np.abs(x).max(axis=0) / LARGEST_READING, 1.0)
 
 

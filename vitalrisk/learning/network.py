@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from vitalrisk.functions.batches import unbuffered
+
 KERNELS = ("w1", "w2", "w3")
 NORM_EPSILON = 1e-3
 # Few enough for the activations to stay in the processor's cache, and a multiple of common tiles.
@@ -137,15 +139,16 @@ class Network:
         gain = t["bn_gamma"] / np.sqrt(t["bn_var"] + NORM_EPSILON)
         return gain, t["bn_beta"] - gain * t["bn_mean"]
 
-    def forward(self, z: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Both hidden layers' activations and the logits, with one column per record."""
+    def _dense_layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each layer's kernel and bias, with the normalisation folded into the second."""
         t = self.tensors
         gain, offset = self.normalisation()
-        first = _dense(t["w1"], t["b1"], z)
-        np.maximum(first, 0, out=first)
-        second = _dense(gain[:, None] * t["w2"], offset @ t["w2"] + t["b2"], first)
-        np.maximum(second, 0, out=second)
-        return first, second, _dense(t["w3"], t["b3"], second)
+        folded = gain[:, None] * t["w2"], offset @ t["w2"] + t["b2"]
+        return [(t["w1"], t["b1"]), folded, (t["w3"], t["b3"])]
+
+    def forward(self, z: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Both hidden layers' activations and the logits, with one column per record."""
+        return _forward(self._dense_layers(), z)
 
     def logits(self, z: np.ndarray) -> np.ndarray:
         """The logits alone, computed in pieces of one fixed shape.
@@ -156,7 +159,9 @@ class Network:
         pieces = z.shape[1] // RECORDS_AT_ONCE + 1
         padded = np.zeros((len(z), pieces * RECORDS_AT_ONCE))
         padded[:, : z.shape[1]] = z
-        logits = [self.forward(piece)[-1] for piece in np.hsplit(padded, pieces)]
+        layers = self._dense_layers()
+        with unbuffered():
+            logits = [_forward(layers, piece)[-1] for piece in np.hsplit(padded, pieces)]
         return np.hstack(logits)[:, : z.shape[1]]
 
 
@@ -174,6 +179,18 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
     return shifted
 
 
+def _forward(
+    layers: list[tuple[np.ndarray, np.ndarray]], z: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    # NumPy takes a maximum several times faster against an array than against a scalar.
+    zeros = np.zeros(z.shape[1])
+    first = _dense(*layers[0], z)
+    np.maximum(first, zeros, out=first)
+    second = _dense(*layers[1], first)
+    np.maximum(second, zeros, out=second)
+    return first, second, _dense(*layers[2], second)
+
+
 def _dense(kernel: np.ndarray, bias: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     outputs = kernel.T @ inputs
     outputs += bias[:, None]

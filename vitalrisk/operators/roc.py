@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
@@ -19,6 +21,9 @@ from vitalrisk.runtime import materialize, small_frame
 ROC_TOLERANCE = 0.002
 BINS_PER_LOG_ODDS = 256
 _STEP_SCHEMA = f"class_id int, score double, pos bigint, neg bigint, {RANGE} int"
+_WALK_SCHEMA = (
+    "_piece bigint, score double, tp bigint, fp bigint, pos bigint, neg bigint, turns boolean"
+)
 _CURVE = ("class_id", "threshold", "fp", "tp", "fpr", "tpr")
 
 
@@ -153,31 +158,57 @@ def _with_totals(steps: DataFrame) -> DataFrame:
     return steps.join(F.broadcast(_range_totals(steps)), ["class_id", RANGE])
 
 
+def _with_rates(counted: DataFrame) -> DataFrame:
+    rates = {"fpr": F.try_divide("fp", "n_neg"), "tpr": F.try_divide("tp", "n_pos")}
+    return counted.withColumns({"threshold": F.col("score"), **rates})
+
+
 def _points(placed: DataFrame) -> DataFrame:
-    """Each step as a threshold: the `tp` and `fp` rows that reach it, and the next step's size."""
-    down = _down_the_range(["class_id"])
-    counted = placed.withColumns(
-        {
-            "threshold": F.col("score"),
-            "tp": F.col("pos_above") + F.sum("pos").over(_so_far(down)),
-            "fp": F.col("neg_above") + F.sum("neg").over(_so_far(down)),
-            "next_pos": F.coalesce(F.lead("pos").over(down), "pos_below"),
-            "next_neg": F.coalesce(F.lead("neg").over(down), "neg_below"),
-        }
-    )
-    return counted.withColumns(
-        {"fpr": F.try_divide("fp", "n_neg"), "tpr": F.try_divide("tp", "n_pos")}
-    )
+    """Each step as a threshold, with the `tp` and `fp` rows that reach it."""
+    so_far = _so_far(_down_the_range(["class_id"]))
+    reached = {
+        "tp": F.col("pos_above") + F.sum("pos").over(so_far),
+        "fp": F.col("neg_above") + F.sum("neg").over(so_far),
+    }
+    return _with_rates(placed.withColumns(reached))
 
 
-def curve_points(steps: DataFrame, n_classes: int) -> DataFrame:
-    """Every step as a point of its class's curve, after an origin whose threshold is null."""
+def curve_points(steps: DataFrame, n_classes: int, merge_equal: bool = False) -> DataFrame:
+    """Every step as a point of its class's curve, after an origin whose threshold is null.
+
+    With `merge_equal`, a run of equal steps inside a range becomes one longer step. That changes
+    neither the `corners` nor the `areas_under` them, and leaves far fewer points.
+    """
     above_all_ranges = 2**31 - 1
     origins = [(c, None, 0, 0, above_all_ranges) for c in range(n_classes)]
     steps = steps.unionByName(small_frame(steps.sparkSession, origins, _STEP_SCHEMA))
+
+    def walk_down(piece: pa.Table) -> pa.Table:
+        order = np.argsort(-piece["score"].to_numpy())
+        sizes = np.array([piece[n].to_numpy()[order] for n in ("pos", "neg")])
+        turns = np.append(np.diff(sizes).any(axis=0), True)
+        kept = turns | (not merge_equal)
+        # The first and the last step stay as they are, to be judged against the other ranges.
+        kept[:1] = kept[-2:] = True
+        reached = sizes.cumsum(axis=1).compress(kept, axis=1)
+        counts = dict(zip(("tp", "fp", "pos", "neg"), [*reached, *np.diff(reached, prepend=0)]))
+        own = {name: piece[name].take(order[kept]) for name in ("_piece", "score")}
+        is_last = order[kept] == order[-1]
+        return pa.table(own | counts | {"turns": pa.array(turns[kept], mask=is_last)})
+
+    # One integer names a class's range, so Spark sorts by radix. As it is never null, no filter
+    # sets the totals apart from the steps, and both read the same shuffle.
+    piece = f"coalesce(shiftleft(bigint(class_id), 31) + {RANGE}, 0L) AS _piece"
+    named = ("int(shiftright(_piece, 31)) AS class_id", f"int(_piece % {2**31}) AS {RANGE}")
+    pieces = steps.selectExpr(piece, "score", "pos", "neg").repartition("_piece")
+    walked = pieces.groupBy("_piece").applyInArrow(walk_down, _WALK_SCHEMA).selectExpr("*", *named)
+    totals = F.broadcast(_range_totals(pieces.selectExpr("*", *named)))
+    points = walked.join(totals, ["class_id", RANGE]).withColumns(
+        {"tp": F.expr("pos_above + tp"), "fp": F.expr("neg_above + fp")}
+    )
     is_first = "tp + fp = pos + neg"
-    corner = f"{is_first} OR NOT (pos <=> next_pos AND neg <=> next_neg) AS corner"
-    return _points(_with_totals(steps)).selectExpr(*_CURVE, "pos", "neg", corner)
+    turns = "coalesce(turns, NOT (pos <=> pos_below AND neg <=> neg_below))"
+    return _with_rates(points).selectExpr(*_CURVE, "pos", "neg", f"{is_first} OR {turns} AS corner")
 
 
 def corners(points: DataFrame) -> DataFrame:
@@ -196,7 +227,7 @@ def areas_under(points: DataFrame) -> DataFrame:
 
 def curves(steps: DataFrame, n_classes: int, drop_intermediate: bool = True) -> DataFrame:
     """Each class's `threshold`, `fp`, `tp`, `fpr` and `tpr`, at its `corners` or at all points."""
-    points = curve_points(steps, n_classes)
+    points = curve_points(steps, n_classes, merge_equal=drop_intermediate)
     return corners(points) if drop_intermediate else points.select(*_CURVE)
 
 

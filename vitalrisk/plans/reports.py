@@ -89,7 +89,8 @@ def write_evaluation(
         return write_tables(folder, tables)
 
     def ranking() -> dict[str, DataFrame]:
-        points = materialize(roc.curve_points(roc.exact_steps(scored, k, noted.get["rows"]), k))
+        steps = roc.exact_steps(scored, k, noted.get["rows"])
+        points = materialize(roc.curve_points(steps, k, merge_equal=True))
         tables = {"roc_curves": roc.corners(points), "roc_areas": roc.areas_under(points)}
         return write_tables(folder, tables)
 
