@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalrisk.functions.batches import as_lists, stack_columns, stack_lists
+from vitalrisk.functions.batches import as_lists
 from vitalrisk.functions.draws import lot
 from vitalrisk.learning.model import safe_from_overflow
+from vitalrisk.operators.parcels import in_parcels, open_parcels
 from vitalrisk.operators.scaling import Scaler
 from vitalrisk.runtime import materialize, small_arrow_batches
 from vitalrisk.spec import TableSpec
@@ -69,18 +70,14 @@ class Blocks:
         size = n_rows * len(spec.features) * np.dtype(dtype).itemsize
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = min(count, max(cores, math.ceil(size / TASK_BYTES)))
-        features, label = list(spec.stored_columns), spec.label
         # One integer names a group, so Spark sorts by radix and not by comparing rows. Held-out
         # groups start at a multiple of `tasks`, which keeps each in the task of its training block.
         first_held_out = math.ceil(count / tasks) * tasks
 
         def pack_block(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
             is_held_out, number = divmod(key[0].as_py(), first_held_out)
-            order = np.argsort(group["_lot"].to_numpy(), kind="stable")
-            if spec.packed_in:
-                x = stack_lists(group[spec.packed_in], len(spec.features))
-            else:
-                x = stack_columns(group.select(features).columns)
+            lots, labels, x = open_parcels(group, spec)
+            order = np.argsort(lots, kind="stable")
             if is_held_out:
                 z = scaler.standardized(safe_from_overflow(x[:, order]))
             else:
@@ -90,15 +87,14 @@ class Blocks:
                     "number": [number],
                     "held_out": [bool(is_held_out)],
                     "features": [z.tobytes()],
-                    "labels": [group[label].to_numpy()[order].astype(np.int32).tobytes()],
+                    "labels": [labels[order].astype(np.int32).tobytes()],
                 }
             )
 
         drawn = lot(spec.key, seed, "block")
         start = 0 if held_out is None else F.when(held_out, first_held_out).otherwise(0)
-        group = (F.pmod(drawn, F.lit(count)) + start).cast("int")
         table = (
-            rows.select(*features, label, drawn.alias("_lot"), group.alias("_group"))
+            in_parcels(rows, spec, drawn, F.pmod(drawn, F.lit(count)) + start)
             .repartitionById(tasks, "_group")
             .groupBy("_group")
             .applyInArrow(

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalrisk.functions.batches import stack_columns
 from vitalrisk.functions.values import constant
+from vitalrisk.operators.parcels import in_parcels, open_parcels
 from vitalrisk.operators.records import name_features
 from vitalrisk.operators.scoring import Scorer
 from vitalrisk.operators.shuffling import in_rings
@@ -27,12 +28,12 @@ def accuracy_drops(
     The permutation is that of `shuffling.permute`, and one shuffle of the usable `rows` serves all
     features and models: each ring is scored as it is, and with each feature moved on by one row.
     """
-    features, label = list(spec.features), spec.label
+    unpacked = replace(spec, packed_in=None)
 
     def count_right(ring: pa.Table) -> pa.Table:
-        order = np.argsort(ring["_lot"].to_numpy())
-        x = stack_columns(ring.select(features).columns).take(order, axis=1)
-        labels = ring[label].to_numpy()[order]
+        lots, labels, x = open_parcels(ring, unpacked)
+        order = np.argsort(lots)
+        x, labels = x.take(order, axis=1), labels[order]
 
         def right(model: Scorer, shuffled: int | None = None) -> int:
             variant = x.copy()
@@ -49,8 +50,8 @@ def accuracy_drops(
             }
         )
 
-    rings = in_rings(rows, spec.key, seed).select("_ring", "_lot", label, *features)
-    counts = rings.groupBy("_ring").applyInArrow(
+    parcels = in_parcels(in_rings(rows, spec.key, seed), unpacked, F.col("_lot"), F.col("_ring"))
+    counts = parcels.groupBy("_group").applyInArrow(
         count_right, "model_name string, n bigint, intact bigint, shuffled array<bigint>"
     )
     drops = (
